@@ -1,6 +1,6 @@
 """Laying the overlay over the ledger's customers. Both sides must have one row per id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
@@ -30,21 +30,28 @@ def merge_customers(base: DataFrame, overlay: DataFrame, by_field: bool = False)
     return merged.fillna({"terms": UNKNOWN_TERMS})
 
 
+def _compare(ledger: Column, overlay: Column) -> Column:
+    return (
+        F.when(ledger == overlay, "agree")
+        .when(ledger != overlay, "conflict")
+        .when(ledger.isNotNull(), "ledger_only")
+        .when(overlay.isNotNull(), "overlay_only")
+        .otherwise("both_null")
+    )
+
+
 def source_conflicts(base: DataFrame, overlay: DataFrame) -> DataFrame:
     """Per attribute, how the two sources compare over the customers that both know."""
-    outcomes = [
-        f"""CASE WHEN {name} = overlay.{name} THEN 'agree'
-                 WHEN {name} != overlay.{name} THEN 'conflict'
-                 WHEN {name} IS NOT NULL THEN 'ledger_only'
-                 WHEN overlay.{name} IS NOT NULL THEN 'overlay_only'
-                 ELSE 'both_null' END AS {name}"""
-        for name in CUSTOMER_ATTRIBUTES
-    ]
-    compared = _pair(base, overlay, "inner").selectExpr(*outcomes)
+
+    def listed(template: str) -> Column:
+        return F.expr(f"array({', '.join(map(template.format, CUSTOMER_ATTRIBUTES))})")
+
+    outcomes = F.zip_with(listed("string({})"), listed("string(overlay.{})"), _compare)
     # A row without outcomes counts nowhere, but lists every attribute even if the sources share no customer.
-    padded = compared.unionByName(base.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    no_outcomes = base.sparkSession.range(1, numPartitions=1).select(listed("string(NULL)"))
+    compared = _pair(base, overlay, "inner").select(outcomes.alias("outcomes")).union(no_outcomes)
     return (
-        padded.unpivot([], list(CUSTOMER_ATTRIBUTES), "attribute", "outcome")
+        compared.select(F.explode(F.map_from_arrays(listed("'{}'"), "outcomes")).alias("attribute", "outcome"))
         .groupBy("attribute")
         .agg(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _COMPARISONS))
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from duebook.feeds.layouts import CUSTOMER_FEED, FEED_DIALECT, REPORT_DIALECT, Feed
 from duebook.feeds.marks import FeedMarks
 from duebook.functions.dates import run_id, timestamp
-from duebook.operators.columns import clean_text
+from duebook.functions.text import clean
 from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, TEXT
 from duebook.sources.delimited import Dialect, breaks_layout, read_delimited, write_delimited
@@ -41,10 +41,9 @@ def read_fields(folder: Location, columns: Sequence[str]) -> DataFrame:
 
 
 def _write(workspace: Workspace, name: str, rows: DataFrame, folder: Location, dialect: Dialect, note: str) -> None:
-    cleaned = clean_text(rows)
-    unsendable = breaks_layout(cleaned, dialect)
-    workspace.quarantine.write(name, cleaned.where(unsendable))
-    write_delimited(cleaned.where(~unsendable), folder.path, dialect)
+    unsendable = breaks_layout(rows, dialect)
+    workspace.quarantine.write(name, rows.where(unsendable))
+    write_delimited(rows.where(~unsendable), folder.path, dialect)
     folder.write_marker(COMPLETE, note)
 
 
@@ -90,7 +89,7 @@ def resend_customers_since(workspace: Workspace, day: date, name: str) -> Locati
 
 def stage_resend_list(workspace: Workspace, path: str) -> DataFrame:
     """Stage the different ids in a text file, or folder of them, with a header and one id per line."""
-    listed = clean_text(read_fields(Location(workspace.spark, path), ["custid"]))
+    listed = read_fields(Location(workspace.spark, path), ["custid"]).select(clean("custid").alias("custid"))
     return workspace.staging.write(RESEND_LIST, listed.dropna().distinct())
 
 

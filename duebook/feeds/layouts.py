@@ -11,8 +11,8 @@ from duebook.rules import DORMANT_STAMP, REPORTING_CURRENCY
 from duebook.schemas import CUSTOMER_EXTRACT, CUSTOMER_MASTER, ITEM_MASTER, SETTLEMENT_MASTER, Table
 from duebook.sources.delimited import Dialect
 
-FEED_DIALECT = Dialect()
-REPORT_DIALECT = Dialect(date_format="MM/dd/yyyy")
+FEED_DIALECT = Dialect(cleaned=True)
+REPORT_DIALECT = Dialect(cleaned=True, date_format="MM/dd/yyyy")
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from duebook.functions.documents import (
     is_receivable_line,
 )
 from duebook.operators.columns import conform_schema, project_columns
-from duebook.operators.joins import having_key_in, lookup
+from duebook.operators.joins import having_key_in, lookup, sieve
 from duebook.schemas import DOCUMENT_KEY, ITEM_EXTRACT
 from duebook.sources.tables import Sources
 
@@ -50,7 +50,8 @@ def company_currencies(companies: DataFrame) -> DataFrame:
 
 def lines_of_items_with(lines: DataFrame, condition: Column) -> DataFrame:
     """All ``item_lines`` of the items in which some line passes ``condition``."""
-    return having_key_in(lines, lines.where(condition), ITEM_KEY, nulls_match=True)
+    passing = lines.where(condition)
+    return having_key_in(sieve(lines, passing, DOCUMENT_KEY), passing, ITEM_KEY, nulls_match=True)
 
 
 def _status_totals() -> list[Column]:
@@ -158,36 +159,36 @@ def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> Da
     return conform_schema(project_columns(reportable.select("*", "first_line.*"), columns), ITEM_EXTRACT)
 
 
-def _fold_in_scope(sources: Sources, some_line: Column | None = None) -> DataFrame:
+def _items_with(sources: Sources, some_line: Column) -> DataFrame:
+    """The reportable items in which a line passes the test. Other documents are sieved out at the scan."""
     lines = item_lines(sources.lines.where(is_in_scope()))
-    return fold_items(lines if some_line is None else lines_of_items_with(lines, some_line), sources.elements)
+    folded = fold_items(lines_of_items_with(lines, some_line), sources.elements)
+    return reportable_items(folded, sieve(sources.heads, lines.where(some_line), DOCUMENT_KEY), sources.companies)
 
 
-def all_items(sources: Sources) -> DataFrame:
-    """The current state of every item, open or cleared."""
-    return describe_items(reportable_items(_fold_in_scope(sources), sources.heads, sources.companies))
+def all_items(sources: Sources, documents: Column | None = None) -> DataFrame:
+    """The current state of every item, or of those whose company and type pass the test ``documents``."""
+    wanted = is_in_scope() if documents is None else is_in_scope() & documents
+    folded = fold_items(item_lines(sources.lines.where(wanted)), sources.elements)
+    return describe_items(reportable_items(folded, sources.heads.where(wanted), sources.companies))
 
 
 def all_invoices(sources: Sources) -> DataFrame:
-    """The invoices among ``all_items``, found without folding any other document."""
-    folded = _fold_in_scope(sources).where(is_invoice())
-    return describe_items(reportable_items(folded, sources.heads, sources.companies))
+    return all_items(sources, is_invoice())
 
 
 def open_items(sources: Sources, today: date) -> DataFrame:
     """The items that have an open line and were entered before ``today``, so that only whole days count."""
-    entered = sources.heads.where(F.col("inpdate") < timestamp(today))
-    items = describe_items(reportable_items(_fold_in_scope(sources, is_open_line()), entered, sources.companies))
-    return items.withColumn("cleardate", F.lit(None).cast("timestamp_ntz"))
+    entered = _items_with(sources, is_open_line()).where(F.col("inpdate") < timestamp(today))
+    return describe_items(entered).withColumn("cleardate", F.lit(None).cast("timestamp_ntz"))
 
 
 def item_delta(sources: Sources, window: DayWindow) -> DataFrame:
     """The current state of the items with a line that changed in the window, taken over all their lines."""
-    folded = _fold_in_scope(sources, window.contains("moddate"))
-    return describe_items(reportable_items(folded, sources.heads, sources.companies))
+    return describe_items(_items_with(sources, window.contains("moddate")))
 
 
 def closed_items(sources: Sources, window: DayWindow, alternate_is_dual: bool = True) -> DataFrame:
     """The items of ``item_delta`` with no open amount. Open lines that net to zero leave an item open."""
-    folded = _fold_in_scope(sources, window.contains("moddate")).where("open_doc IS NULL")
-    return describe_items(reportable_items(folded, sources.heads, sources.companies), alternate_is_dual)
+    closed = _items_with(sources, window.contains("moddate")).where("open_doc IS NULL")
+    return describe_items(closed, alternate_is_dual)

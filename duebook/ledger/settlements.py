@@ -8,7 +8,7 @@ from duebook.functions.codes import customer_id
 from duebook.functions.dates import DayWindow, midnight
 from duebook.functions.documents import is_in_scope, is_receivable_line
 from duebook.functions.text import as_number, clean
-from duebook.operators.joins import lookup
+from duebook.operators.joins import lookup, sieve
 from duebook.schemas import DOCUMENT_KEY, LINE_KEY
 from duebook.sources.tables import Sources
 
@@ -28,12 +28,13 @@ def settled_amounts(paylines: DataFrame, lines: DataFrame, heads: DataFrame) ->
     matched = paylines.where(is_matched() & is_in_scope() & F.isnotnull("moddate"))
     receivable = lines.where(is_receivable_line()).select(*LINE_KEY, "el5", "valuedoc")
     amounts = (
-        lookup(matched, receivable, LINE_KEY, "inner")
+        lookup(matched, sieve(receivable, matched, DOCUMENT_KEY), LINE_KEY, "inner")
         .withColumns({"custid": customer_id("el5"), "paydate": midnight("moddate")})
         .groupBy(*SETTLEMENT_KEY)
         .agg(money.total("valuedoc").alias("payval_doc"))
     )
-    return lookup(amounts, heads.select(*DOCUMENT_KEY, "curdoc"), DOCUMENT_KEY, "inner")
+    currencies = sieve(heads.select(*DOCUMENT_KEY, "curdoc"), matched, DOCUMENT_KEY)
+    return lookup(amounts, currencies, DOCUMENT_KEY, "inner")
 
 
 def describe_settlements(amounts: DataFrame) -> DataFrame:

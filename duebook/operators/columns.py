@@ -20,11 +20,6 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if field.dataType == TEXT]
 
 
-def clean_text(rows: DataFrame) -> DataFrame:
-    """Clean every text column."""
-    return rows.withColumns({name: clean(name) for name in text_columns(rows)})
-
-
 def conform_schema(rows: DataFrame, table: Table, by_position: bool = False) -> DataFrame:
     """Give rows exactly the declared columns of ``table``, with text cleaned and values typed.
 

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many words of 64 bits, whatever the data, which bounds its broadcast.
+_SIEVE_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -37,10 +38,23 @@ def lookup(
     equals = "<=>" if nulls_match else "="
     conditions = [f"{row_hash} = xxhash64({', '.join(table_key.values())})"]
     conditions += [f"{name} {equals} {renamed}" for name, renamed in table_key.items()]
-    joined = rows.join(table.withColumnsRenamed(table_key), reduce(and_, map(F.expr, conditions)), how)
+    joined = rows.join(table.withColumnsRenamed(table_key), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*table_key.values())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    Put it before a join that keeps a small part of a large table. The keys of ``wanted`` are hashed into a
+    bitmap of fixed size. It holds back most other rows up to some ten million keys; beyond that it lets more
+    and more through, and the join does the work.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    word, bit = f"shiftright({key_hash}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``, however often it does."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)

@@ -70,18 +70,21 @@ def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Seq
     old ones if the row was deleted; any others keep their old values. ``flag`` is ``new``, ``changed``,
     ``deleted`` or ``identical``, and ``changed_columns`` lists what differs in a changed row.
     """
-    before = old.selectExpr("*", "true AS _in_old")
-    after = new.selectExpr(*key, *(f"{name} AS _new_{name}" for name in columns), "true AS _in_new")
-    differing = ", ".join(f"IF({name} <=> _new_{name}, NULL, '{name}')" for name in columns)
-    paired = before.join(after, list(key), "full_outer").selectExpr("*", f"concat_ws(',', {differing}) AS _differing")
-    latest = {name: f"IF(_in_new, _new_{name}, {name}) AS {name}" for name in columns}
-    return paired.selectExpr(
-        *(latest.get(name, name) for name in old.columns),
-        """CASE WHEN _in_old IS NULL THEN 'new'
-                WHEN _in_new IS NULL THEN 'deleted'
-                WHEN _differing = '' THEN 'identical'
+    values = f"struct({', '.join(columns)})"
+    before = old.selectExpr(*(name for name in old.columns if name not in columns), f"{values} AS _old")
+    paired = before.join(new.selectExpr(*key, f"{values} AS _new"), list(key), "full_outer").selectExpr(
+        "*",
+        "coalesce(_new, _old) AS _latest",
+        """CASE WHEN _old IS NULL THEN 'new'
+                WHEN _new IS NULL THEN 'deleted'
+                WHEN _old = _new THEN 'identical'
                 ELSE 'changed' END AS flag""",
-        "IF(_in_old AND _in_new AND _differing != '', _differing, NULL) AS changed_columns",
+    )
+    differing = ", ".join(f"IF(_old.{name} <=> _new.{name}, NULL, '{name}')" for name in columns)
+    return paired.selectExpr(
+        *(f"_latest.{name}" if name in columns else name for name in old.columns),
+        "flag",
+        f"IF(flag = 'changed', array_join(array_compact(array({differing})), ','), NULL) AS changed_columns",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName
+from duebook.operators.joins import lookup
 from duebook.sources.scratch import materialize
 
 # A limit up to this many rows is merged in one task, from the leading rows of each partition.
@@ -43,18 +44,15 @@ def running_totals(
     carried = (
         sliced.groupBy(*run)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(F.struct(*run), *(F.sum(name).over(earlier_slices) for name in totals))
-        .toDF("_run", *(f"_carried_{name}" for name in totals))
-        .dropna()
+        .select(*run, *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in totals))
+        .dropna(subset=[f"_carried_{name}" for name in totals])
     )
     so_far = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {
-        name: F.sum(value).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name, value in totals.items()
-    }
+    within_slices = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
     # Only the first key of a slice can have begun earlier, so there is at most one carried row per slice.
-    joined = sliced.join(F.broadcast(carried), F.struct(*run) == F.col("_run"), "left")
-    return joined.withColumns(sums).drop("_slice", *carried.columns)
+    joined = lookup(within_slices, F.broadcast(carried), run, nulls_match=True)
+    sums = {name: F.expr(f"coalesce({name} + _carried_{name}, {name})") for name in totals}
+    return joined.withColumns(sums).select(*rows.columns, *totals)
 
 
 def limit_rows(rows: DataFrame, order: Sequence[ColumnOrName], max_rows: int, number: str = "row_no") -> DataFrame:

@@ -1,6 +1,5 @@
 """Delimited text with a header line and CRLF line ends, as the feeds, reports and dumps use it."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from duebook.functions.formats import money_text, timestamp_text
+from duebook.functions.text import clean
 from duebook.operators.columns import text_columns
 from duebook.schemas import DATE, MONEY, TEXT, TIMESTAMP
 
@@ -20,22 +20,31 @@ _ROWS_PER_PARTITION = 2**33
 
 @dataclass(frozen=True)
 class Dialect:
-    """How values stand in a file. With ``quoted``, text that needs it is put in double quotes."""
+    """How values stand in a file. Text may be ``quoted`` where it needs to be, and may be ``cleaned``."""
 
     separator: str = "|"
     quoted: bool = False
+    cleaned: bool = False
     null: str = ""
     date_format: str = "yyyy-MM-dd"
     time_format: str = "HH:mm:ss"
 
 
+def _needs_quoting(text: Column, dialect: Dialect) -> Column:
+    return text.contains(dialect.separator) | text.contains("\r") | text.contains("\n")
+
+
 def breaks_layout(rows: DataFrame, dialect: Dialect) -> Column:
-    """Whether some text of a row holds the separator or a line break, which only quoting could protect."""
-    all_text = F.concat_ws("", *text_columns(rows))
-    return all_text.contains(dialect.separator) | all_text.contains("\r") | all_text.contains("\n")
+    """Whether some text of a row, as it would be written, holds the separator or a line break."""
+    texts = F.expr(f"array({', '.join(text_columns(rows))})")
+    breaks = _needs_quoting(F.array_join(texts, ""), dialect)
+    if dialect.cleaned:
+        # Only the few rows that fail as they stand are cleaned for a second look.
+        breaks &= _needs_quoting(F.array_join(F.transform(texts, clean), ""), dialect)
+    return breaks
 
 
-def _field_text(field: StructField, dialect: Dialect) -> Column:
+def _as_text(field: StructField, dialect: Dialect) -> Column:
     value = F.expr(field.name)
     if field.dataType == MONEY:
         return money_text(value)
@@ -43,12 +52,13 @@ def _field_text(field: StructField, dialect: Dialect) -> Column:
         return F.date_format(value, dialect.date_format)
     if field.dataType == TIMESTAMP:
         return timestamp_text(value, dialect.date_format, dialect.time_format)
-    if field.dataType != TEXT:
-        return value.cast("string")
-    if dialect.quoted:
-        enclosed = F.expr(f"""concat('"', replace({field.name}, '"', '""'), '"')""")
-        return F.when(value.rlike(f'["\r\n{re.escape(dialect.separator)}]'), enclosed).otherwise(value)
-    return value
+    return value if field.dataType == TEXT else value.cast("string")
+
+
+def _quote(text: Column, dialect: Dialect) -> Column:
+    mark = F.lit('"')
+    enclosed = F.concat(mark, F.replace(text, mark, F.lit('""')), mark)
+    return F.when(_needs_quoting(text, dialect) | text.contains(mark), enclosed).otherwise(text)
 
 
 def header_line(rows: DataFrame, dialect: Dialect) -> str:
@@ -61,7 +71,11 @@ def record_text(rows: DataFrame, dialect: Dialect) -> Column:
     It is put together here because Spark's CSV writer cannot be kept from quoting and rewrites the line breaks
     inside values.
     """
-    fields = F.array(*(_field_text(field, dialect) for field in rows.schema))
+    fields = F.array(*(_as_text(field, dialect) for field in rows.schema))
+    if dialect.cleaned:
+        fields = F.transform(fields, clean)
+    if dialect.quoted:
+        fields = F.transform(fields, lambda text: _quote(text, dialect))
     return F.array_join(fields, dialect.separator, dialect.null)
 
 
