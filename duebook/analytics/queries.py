@@ -119,6 +119,12 @@ def assign_fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.fiscal_periods(sources.heads, sources.calendar)
 
 
+def fiscal_calendar_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps and overlaps of the fiscal calendar, with the number of documents dated on each such day."""
+    sources = ParquetSources(spark, data_dir)
+    return reconciliation.calendar_faults(sources.heads, sources.calendar)
+
+
 def unbalanced_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches in which payments and the charges they settle do not net to zero."""
     sources = ParquetSources(spark, data_dir)

@@ -11,7 +11,7 @@ from duebook.functions.dates import timestamp
 from duebook.functions.documents import is_in_scope, is_open_line, is_posted
 from duebook.ledger import items as ledger_items
 from duebook.operators.joins import lookup
-from duebook.operators.periods import period_lookup
+from duebook.operators.periods import calendar_days, period_lookup
 from duebook.schemas import DOCUMENT_KEY, ITEM_MASTER
 from duebook.sources.tables import Sources
 
@@ -73,6 +73,15 @@ def dropped_receivables(sources: Sources, today: date) -> DataFrame:
     )
 
 
+def calendar_faults(heads: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The days with documents that lie in no fiscal period or in several, which distorts their due dates."""
+    documents = heads.where("docdate IS NOT NULL").groupBy(F.col("docdate").alias("day"))
+    placed = lookup(documents.agg(F.count("*").alias("document_count")), calendar_days(calendar), ["day"])
+    return placed.where("periods IS DISTINCT FROM 1").selectExpr(
+        "day", "IF(periods IS NULL, 'gap', 'overlap') AS fault", "document_count"
+    )
+
+
 def fiscal_periods(heads: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each document's fiscal period, and whether it was entered after that period had closed."""
     entered_late = (F.to_date("inpdate") > F.col("closedate")).alias("entered_late")

@@ -185,6 +185,15 @@ ASSIGN_FISCAL_PERIODS = f"""
         FROM ledger_heads
     )"""
 
+FISCAL_CALENDAR_FAULTS = """
+    SELECT docdate AS day, if(periods = 0, 'gap', 'overlap') AS fault, count(*) AS document_count
+    FROM (
+        SELECT docdate,
+            (SELECT count(*) FROM fiscal_calendar WHERE startdate <= docdate AND docdate < cutoffdate) AS periods
+        FROM ledger_heads WHERE docdate IS NOT NULL
+    )
+    WHERE periods != 1 GROUP BY ALL"""
+
 _MATCH_MEMBERS = f"""
     SELECT {DOCUMENT}, doclinenum, part, matchref, valuehome, max(pay.moddate) AS matched_at
     FROM ledger_paylines pay JOIN ({ITEM_LINES}) USING ({DOCUMENT}, doclinenum) WHERE matchref != 0 GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from duebook.rules import SNAPSHOT_HISTORY_DAYS
 from duebook.session import run_together
 from duebook.sources.files import Location, OwnFolder
 from duebook.sources.store import COMPLETE, TableStore, Versions, read_folder, write_folder
+from duebook.workspace import Workspace
 
 _EXPIRED = "_EXPIRED"
 
@@ -22,6 +24,10 @@ class Snapshots:
         self.root = root
         self._made: dict[date, OwnFolder] = {}
 
+    @classmethod
+    def of(cls, workspace: Workspace) -> Self:
+        return cls(workspace.root / "snapshots")
+
     def days(self) -> list[date]:
         """The days that can be restored."""
         return [day for day in self._stored_days() if self._current(day)]

@@ -31,6 +31,17 @@ def capped_customer_extract(spark: SparkSession, data_dir: str, max_rows: int =
     return capped.selectExpr("row_no", *CUSTOMER_EXTRACT.columns)
 
 
+def overlay_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlay's clients that have a revenue row, in the customer layout."""
+    return extracts.overlay_clients(ParquetSources(spark, data_dir).clients)
+
+
+def overlay_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlay's accounts with what they inherit from their clients, in the customer layout."""
+    sources = ParquetSources(spark, data_dir)
+    return extracts.overlay_accounts(sources.accounts, sources.clients)
+
+
 def overlay_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlay's clients and their accounts in the customer layout, cleaned and typed."""
     sources = ParquetSources(spark, data_dir)
@@ -76,6 +87,22 @@ def clean_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_hierarchy(workspace).select("custid", "old_parent", "parent", "action")
 
 
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose parent is not in the master, for their service team to correct at the source."""
+    return hierarchy.orphan_rows(ParquetSources(spark, data_dir).customers.select("custid", "name", "cst", "parent"))
+
+
+def ancestor_chain(spark: SparkSession, data_dir: str, depth: int = hierarchy.AUDIT_DEPTH) -> DataFrame:
+    """Every customer with its nearest ancestors, as far as they are customers themselves."""
+    return hierarchy.ancestor_chain(ParquetSources(spark, data_dir).customers, depth)
+
+
+def flatten_hierarchy(spark: SparkSession, data_dir: str, levels: int = 4) -> DataFrame:
+    """The hierarchy from the top down for reports that use only so many of the five levels."""
+    flattened = hierarchy.flatten(ParquetSources(spark, data_dir).customers, levels)
+    return flattened.select("custid", *hierarchy.LEVEL_COLUMNS)
+
+
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with a cycle among themselves and their first five ancestors."""
     return hierarchy.short_cycles(ParquetSources(spark, data_dir).customers)

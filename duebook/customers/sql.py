@@ -32,7 +32,7 @@ DECODE_ELEMENTS = f"""
     ) notes(stored, letter, special) ON notes.stored = crref"""
 
 
-def lowest_address(role: str) -> str:
+def _lowest_address(role: str) -> str:
     order = listed("add1 add2 add3 add5 add6 country postcode lang".split(), "{0} NULLS FIRST")
     return f"""
         FROM (SELECT cmpcode, code, elmlevel, unnest(addresses, recursive := true) FROM ledger_elements)
@@ -40,7 +40,7 @@ def lowest_address(role: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY cmpcode, code, elmlevel ORDER BY {order}) = 1"""
 
 
-CURRENT_ELEMENTS = f"""
+_CURRENT_ELEMENTS = f"""
     SELECT * FROM (SELECT * EXCLUDE (terms) FROM ledger_elements)
     JOIN ({DECODE_ELEMENTS}) USING (cmpcode, code, elmlevel) JOIN ({CURRENCY_GROUPS}) USING (cmpcode, code)
     WHERE cmpcode IN ('C165', 'C310', 'U125') AND elmlevel = 5 AND deldate IS NULL
@@ -52,9 +52,9 @@ LEDGER_CUSTOMERS = _in_customer_layout(f"""
         dateaccopened, terms, if(parent IS NULL, crlim, NULL), NULL, NULL, repcode1, crlimdate, acctstat, statuser,
         bondtype, statmemo, sic, bill.lang, rep.add1, rep.add3, rep.add2, cragency, grpcode, paymentindex, NULL,
         parent, NULL, NULL, NULL
-    FROM ({CURRENT_ELEMENTS})
-    LEFT JOIN ({lowest_address("BILL TO")}) bill USING (cmpcode, code, elmlevel)
-    LEFT JOIN ({lowest_address("SALES REP")}) rep USING (cmpcode, code, elmlevel)""")
+    FROM ({_CURRENT_ELEMENTS})
+    LEFT JOIN ({_lowest_address("BILL TO")}) bill USING (cmpcode, code, elmlevel)
+    LEFT JOIN ({_lowest_address("SALES REP")}) rep USING (cmpcode, code, elmlevel)""")
 
 _INHERITED = """
     prev_co_no, sic_code, primary_ccst, cdn_name, cdn_title, us_name, bond_sign_status, inv_currency, credit_code,
@@ -147,6 +147,26 @@ def _repaired(customers: str) -> str:
         FROM linked LEFT JOIN (FROM ({_cycles("FROM linked")}) WHERE length(custid) <= 6) USING (custid)"""
 
 
+def flattened(levels: int) -> str:
+    return f"""
+        WITH links AS (SELECT custid, nullif(parent, custid) AS parent FROM customer_master),
+        ancestors AS (
+            SELECT own.custid, own.parent, up1.parent AS gparent, up2.parent AS ggparent, up3.parent AS gggparent,
+                [own.custid, own.parent, up1.parent, up2.parent, up3.parent] AS upward,
+                list_reverse(upward[: least(list_count(upward), {levels})]) AS path
+            FROM links own
+            LEFT JOIN links up1 ON up1.custid = own.parent
+            LEFT JOIN links up2 ON up2.custid = up1.parent
+            LEFT JOIN links up3 ON up3.custid = up2.parent
+        )
+        SELECT * EXCLUDE (upward, path), {listed("12345", "path[{0}] AS l{0}")} FROM ancestors"""
+
+
+FLATTEN_HIERARCHY = f"SELECT custid, l1, l2, l3, l4, l5 FROM ({flattened(4)})"
+
+ORPHAN_ROWS = """
+    SELECT custid, name, cst, parent FROM customer_master WHERE parent NOT IN (SELECT custid FROM customer_master)"""
+
 ANCESTOR_CHAIN = _ancestors("FROM customer_master")
 HIERARCHY_CYCLES = _cycles("FROM customer_master")
 CLEAN_HIERARCHY = _repaired("FROM customer_master")

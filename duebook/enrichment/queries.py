@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.defaults import OLDEST_STATEMENT_DAY, RUN_TIME, WEEK_AGO
 from duebook.enrichment import accounting_dates, activity, jobs
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER
+from duebook.sources.tables import ParquetSources
 from duebook.statements.files import StatementArchive
 from duebook.statements.jobs import load_staged_statements, stage_statements
 from duebook.statements.queries import archived_details
@@ -14,6 +15,11 @@ from duebook.statements.records import first_reports
 from duebook.workspace import open_trial
 
 
+def last_activity(spark: SparkSession, data_dir: str, since: datetime = WEEK_AGO) -> DataFrame:
+    """When the items of each customer, known to the master or not, last changed after a time."""
+    return activity.last_activity(ParquetSources(spark, data_dir).items, since)
+
+
 def stamp_customer_activity(spark: SparkSession, data_dir: str, since: datetime = WEEK_AGO) -> DataFrame:
     """Every customer with the time at which one of its items last changed."""
     sources, workspace = open_trial(spark, data_dir)

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from duebook.functions import ColumnOrName, to_column
 
@@ -18,7 +17,7 @@ def clean(text: ColumnOrName) -> Column:
     return F.nullif(F.btrim(text, F.lit(_PADDING)), F.lit(""))
 
 
-def as_number(text: ColumnOrName, integer_type: DataType | str = "bigint") -> Column:
+def as_number(text: ColumnOrName, integer_type: str = "bigint") -> Column:
     """Read padded ASCII digits, perhaps after a minus, that lie within the range of the type."""
     return F.regexp_extract(text, _PADDED_INTEGER, 1).try_cast(integer_type)
 

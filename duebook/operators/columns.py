@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
@@ -20,27 +20,31 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if field.dataType == TEXT]
 
 
-def conform_schema(rows: DataFrame, table: Table, by_position: bool = False) -> DataFrame:
-    """Give rows exactly the declared columns of ``table``, with text cleaned and values typed.
+def conform_schema(rows: DataFrame, table: Table, by_position: bool = False, clean_text: bool = True) -> DataFrame:
+    """Give rows exactly the declared columns of ``table``, typed and, unless told otherwise, with text cleaned.
 
     Columns are matched by name, whatever their case, or by position. Undeclared columns are dropped. A
     column that the rows lack is null, and so is a value that cannot be read as its type.
     """
     if by_position:
-        rows = project_columns(rows, {name: rows[i] for i, name in enumerate(table.columns[: len(rows.columns)])})
+        names = table.columns[: len(rows.columns)]
+        rows = project_columns(rows, {name: rows[position] for position, name in enumerate(names)})
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    return project_columns(rows, {field.name: _conformed(field, found.get(field.name)) for field in table.fields})
+    columns = {field.name: _typed(field, found.get(field.name)) for field in table.fields}
+    if clean_text:
+        texts = (field.name for field in table.fields if field.type == TEXT and field.name in found)
+        columns |= {name: clean(columns[name]) for name in texts}
+    return project_columns(rows, columns)
 
 
-def _conformed(field: Field, found: DataType | None) -> Column | str:
+def _typed(field: Field, found: DataType | None) -> ColumnOrName:
+    if found == field.type:
+        return field.name
     if found is None:
         return F.expr(f"CAST(NULL AS {field.type.simpleString()})")
-    if found == field.type:
-        return clean(field.name) if found == TEXT else field.name
     if found == TEXT and isinstance(field.type, IntegralType):
-        return as_number(field.name, field.type)
-    converted = F.col(field.name).try_cast(field.type)
-    return clean(converted) if field.type == TEXT else converted
+        return as_number(field.name, field.type.simpleString())
+    return F.expr(f"try_cast({field.name} AS {field.type.simpleString()})")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

@@ -80,7 +80,7 @@ class NightlyRun:
         run_together(self.workspace.spark, [partial(self._publish, feed) for feed in FEEDS])
 
     def archive(self) -> None:
-        snapshots, today = Snapshots(self.workspace.root / "snapshots"), self.as_of.date()
+        snapshots, today = Snapshots.of(self.workspace), self.as_of.date()
         self._stage("take_snapshot", lambda workspace: snapshots.take(today, workspace.masters.read_all()))
         self._stage("prune_snapshots", lambda _: snapshots.prune(today, self.snapshot_days))
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import PREVIOUS_RUN, RUN_TIME
 from duebook.functions.dates import timestamp
+from duebook.ledger.jobs import refresh_settlements
+from duebook.plans import status
 from duebook.plans.nightly import NightlyRun
 from duebook.rules import HISTORY_DAYS, STATEMENT_HISTORY_MONTHS
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER
+from duebook.session import run_together
 from duebook.statements.files import StatementArchive
+from duebook.statements.jobs import refresh_statements
 from duebook.workspace import open_trial
 
 LOADED_MASTERS = {
@@ -45,6 +49,17 @@ def nightly_run(
     return night.workspace.master(ITEM_MASTER)
 
 
+def high_water_marks(spark: SparkSession, data_dir: str, as_of: datetime = PREVIOUS_RUN) -> DataFrame:
+    """Where the next run takes up, given the stored items and a first load of settlements and statements."""
+    sources, workspace = open_trial(spark, data_dir)
+    loads = [
+        lambda: refresh_settlements(sources, workspace, as_of),
+        lambda: refresh_statements(StatementArchive(sources.statement_files), workspace, as_of),
+    ]
+    run_together(spark, loads)
+    return status.high_water_marks(workspace)
+
+
 def _load_counts(name: str, before: DataFrame, after: DataFrame, as_of: datetime) -> DataFrame:
     stamped = F.col("lastmod").eqNullSafe(timestamp(as_of)).alias("stamped")
     rows = before.selectExpr("boolean(NULL) AS stamped").union(after.select(stamped))

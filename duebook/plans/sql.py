@@ -20,4 +20,12 @@ MASTER_DELTA_LOAD = f"""
     UNION ALL {_counts("statements", "0", first_statement_load(RUN_TIME))}
     UNION ALL {_counts("customers", "SELECT count(*) FROM customer_master", REFRESH_CUSTOMERS)}"""
 
+_PREVIOUS_RUN = "TIMESTAMP '2016-06-27 06:00:00'"
+
+HIGH_WATER_MARKS = f"""
+    SELECT (SELECT max(postdate) + 1 FROM item_master) AS next_item_day,
+        (SELECT max(paydate)::DATE + 1 FROM ({first_settlement_load(_PREVIOUS_RUN)})) AS next_settlement_day,
+        max(acctdate)::DATE AS last_statement_day, min(acctdate)::DATE AS oldest_statement_day
+    FROM ({first_statement_load(_PREVIOUS_RUN)})"""
+
 NIGHTLY_RUN = enriched_items(REFRESH_RECEIVABLES, REFRESH_CUSTOMERS, first_statement_load(RUN_TIME))

@@ -104,6 +104,8 @@ LEDGER_BALANCES = Table(
     ),
 )
 
+ADDRESS_FIELDS = _fields("catagory add1 add2 add3 add5 add6 country postcode lang")
+
 LEDGER_ELEMENTS = Table(
     "ledger_elements",
     (
@@ -117,10 +119,7 @@ LEDGER_ELEMENTS = Table(
         Field("crlimdate", DATE),
         *_fields("repcode1 elmstat statuser statmemo sic cragency cur paymentindex"),
         Field("grpcodes", T.ArrayType(TEXT)),
-        Field(
-            "addresses",
-            T.ArrayType(_struct(_fields("catagory add1 add2 add3 add5 add6 country postcode lang"))),
-        ),
+        Field("addresses", T.ArrayType(_struct(ADDRESS_FIELDS))),
     ),
     key=("cmpcode", "code", "elmlevel"),
 )
@@ -152,6 +151,11 @@ OVERLAY_ACCOUNTS = Table(
     ),
 )
 
+# The nested parts of elements and clients, as a relational source keeps them.
+LEDGER_GROUPS = Table("ledger_groups", _fields("cmpcode code grpcode"))
+LEDGER_ADDRESSES = Table("ledger_addresses", (*_fields("cmpcode elmcode"), Field("elmlevel", INT), *ADDRESS_FIELDS))
+OVERLAY_REVENUE = Table("overlay_revenue", (Field("client_number"), Field("roll_12_mth_rev", MONEY)))
+
 STATEMENT_FILES = Table(
     "statement_files",
     (Field("file_path"), Field("modified_at", TIMESTAMP), Field("file_text")),
@@ -247,6 +251,17 @@ CUSTOMER_MASTER = Table(
     key=("custid",),
 )
 
+SOURCE_TABLES = (
+    LEDGER_COMPANIES,
+    LEDGER_HEADS,
+    LEDGER_LINES,
+    LEDGER_PAYLINES,
+    LEDGER_BALANCES,
+    LEDGER_ELEMENTS,
+    OVERLAY_CLIENTS,
+    OVERLAY_ACCOUNTS,
+    STATEMENT_FILES,
+)
 MASTERS = (ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER, CUSTOMER_MASTER, FISCAL_CALENDAR)
 
 # What the sources deliver: the masters without the columns that the jobs derive.

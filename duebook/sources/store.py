@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -78,6 +79,11 @@ class Versions:
         return int(folder.name.partition("_")[0])
 
 
+class TableSink(Protocol):
+    def write(self, name: str, rows: DataFrame) -> object:
+        """Replace the table of that name."""
+
+
 @dataclass(frozen=True)
 class TableStore:
     """A folder of versioned Parquet tables.
@@ -117,6 +123,10 @@ class TableStore:
             return read_folder(written)
         return write_folder(versions.upcoming(self.label), rows, verify)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with its own rows and these, matched by column name."""
+        return self.write(name, self.read(name).unionByName(rows) if name in self else rows)
+
     def obsolete(self) -> list[Location]:
         """Folders that no reader of the current tables needs."""
         return [folder for child in self.root.children() for folder in Versions(child).obsolete()]

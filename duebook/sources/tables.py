@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import cached_property
 from os import PathLike
 
@@ -20,6 +21,8 @@ def _source(table: Table) -> cached_property[DataFrame]:
 class Sources(ABC):
     """What the jobs read. A table is opened when a job first asks for it."""
 
+    spark: SparkSession
+
     companies = _source(schemas.LEDGER_COMPANIES)
     heads = _source(schemas.LEDGER_HEADS)
     lines = _source(schemas.LEDGER_LINES)
@@ -37,6 +40,16 @@ class Sources(ABC):
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, with exactly its declared columns."""
 
+    def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Run Spark SQL in which ``{name}`` stands for a table and ``:name`` for one of the ``parameters``."""
+        declared = (*schemas.SOURCE_TABLES, *schemas.MASTERS)
+        tables = {table.name: self.read(table) for table in declared if f"{{{table.name}}}" in statement}
+        return self.spark.sql(statement, dict(parameters or {}), **tables)
+
+    def master_paths(self) -> dict[str, str]:
+        """The master tables that the sources hold as Parquet, for a new workspace to start from."""
+        return {}
+
 
 class ParquetSources(Sources):
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
@@ -52,6 +65,5 @@ class ParquetSources(Sources):
         return self.spark.read.schema(table.schema).parquet(self.location(table).path)
 
     def master_paths(self) -> dict[str, str]:
-        """The master tables that the folder holds, for a new workspace to start from."""
         locations = {table.name: self.location(table) for table in schemas.MASTERS}
         return {name: location.path for name, location in locations.items() if location.exists()}

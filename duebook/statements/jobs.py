@@ -3,9 +3,8 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duebook.functions.dates import DayWindow, months_before, timestamp
+from duebook.functions.dates import DayWindow, months_before
 from duebook.operators.marks import latest_day
 from duebook.operators.merge import apply_retention, insert_missing, stamp_lastmod
 from duebook.rules import STATEMENT_HISTORY_MONTHS
@@ -30,16 +29,6 @@ def _add_to_master(workspace: Workspace, transactions: DataFrame, as_of: datetim
     return workspace.replace_master(STATEMENT_MASTER, apply_retention(loaded, "acctdate", months_before(as_of, months)))
 
 
-def new_statement_lines(
-    source: StatementSource, master: DataFrame, as_of: datetime, history_months: int = STATEMENT_HISTORY_MONTHS
-) -> DataFrame:
-    """The lines of the files for the days after the master's last one, without those left from last year."""
-    floor = months_before(as_of, history_months)
-    days = selection.wanted_days(latest_day(master, "acctdate"), floor, as_of.date())
-    has_arrived = F.col("modified_at") <= timestamp(as_of)
-    return source.lines(selection.is_named_for(days) & has_arrived & ~selection.is_from_last_year(floor))
-
-
 def refresh_statements(
     source: StatementSource, workspace: Workspace, as_of: datetime, history_months: int = STATEMENT_HISTORY_MONTHS
 ) -> DataFrame:
@@ -47,7 +36,8 @@ def refresh_statements(
 
     A file that arrives after a later day has been loaded is not picked up; ``backfill_statements`` fetches it.
     """
-    lines = new_statement_lines(source, workspace.master(STATEMENT_MASTER), as_of, history_months)
+    last_loaded = latest_day(workspace.master(STATEMENT_MASTER), "acctdate")
+    lines = source.lines(selection.is_new(last_loaded, as_of, history_months))
     return _add_to_master(workspace, _admit_transactions(workspace, lines), as_of, history_months)
 
 

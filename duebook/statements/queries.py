@@ -32,6 +32,14 @@ def select_statement_files(
     return selection.file_states(ParquetSources(spark, data_dir).statement_files, days, floor)
 
 
+def new_statements(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, last_loaded: date | None = date(2016, 6, 24)
+) -> DataFrame:
+    """The details that a run would pick up, given the last accounting day already loaded."""
+    archive = StatementArchive(ParquetSources(spark, data_dir).statement_files)
+    return records.read_details(archive.lines(selection.is_new(last_loaded, as_of, STATEMENT_HISTORY_MONTHS)))
+
+
 def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement file's headers, unreadable fields, and cut or repeated detail lines."""
     return audits.audit_files(StatementArchive(ParquetSources(spark, data_dir).statement_files).lines())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName
-from duebook.functions.dates import ONE_DAY, DayWindow, date_spine, timestamp
+from duebook.functions.dates import ONE_DAY, DayWindow, date_spine, months_before, timestamp
 from duebook.operators.joins import lookup
 
 # What stands before and after the month and day in a statement's name.
@@ -41,8 +41,11 @@ def is_named_for(days: DayWindow) -> Column:
     return F.expr(f"{_FILE_NAME} IN ({', '.join(sorted(names))})" if names else "false")
 
 
-def is_from_last_year(floor: datetime) -> Column:
-    return F.col("modified_at") < timestamp(floor)
+def is_new(last_loaded: date | None, as_of: datetime, history_months: int) -> Column:
+    """Whether a file is for a day still to load, had arrived by ``as_of`` and is not left from last year."""
+    floor = months_before(as_of, history_months)
+    is_current = F.col("modified_at").between(timestamp(floor), timestamp(as_of))
+    return is_named_for(wanted_days(last_loaded, floor, as_of.date())) & is_current
 
 
 def file_states(files: DataFrame, days: DayWindow, floor: datetime) -> DataFrame:
@@ -55,5 +58,6 @@ def file_states(files: DataFrame, days: DayWindow, floor: datetime) -> DataFrame
         .withColumn("acctday", date_spine(F.lit(days.start), F.lit(days.end - ONE_DAY)))
         .withColumn("file_name", statement_name("acctday"))
     )
-    state = F.when(F.isnull("modified_at"), "missing").when(is_from_last_year(floor), "stale").otherwise("selected")
+    modified = F.col("modified_at")
+    state = F.when(modified.isNull(), "missing").when(modified < timestamp(floor), "stale").otherwise("selected")
     return lookup(expected, listing, ["folder", "file_name"]).withColumn("file_state", state).drop("modified_at")

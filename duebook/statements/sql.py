@@ -1,6 +1,6 @@
 """The statement queries stated in DuckDB SQL, for the tests to compare with."""
 
-from duebook.sqltext import DOCUMENT, IS_IN_SCOPE, IS_RECEIVABLE, ITEM_KEY, TODAY, clean, number
+from duebook.sqltext import DOCUMENT, IS_IN_SCOPE, IS_RECEIVABLE, ITEM_KEY, RUN_TIME, TODAY, clean, number
 
 
 def _day(text: str) -> str:
@@ -43,7 +43,7 @@ def transactions(of_files: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY secid, xactid ORDER BY modified_at, file_path) = 1"""
 
 
-def is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
+def _is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
     floor = f"({run_time} - INTERVAL 6 MONTH)"
     first_day = f"if({last} >= {floor}, {last}, {floor})::DATE + 1"
     last_day = f"{run_time}::DATE - if({last} >= {floor}, 0, 1)"
@@ -51,7 +51,7 @@ def is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
 
 
 def new_transactions(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
-    return f"SELECT * EXCLUDE (file_path), {run_time} AS lastmod FROM ({transactions(is_new_file(run_time, last))})"
+    return f"SELECT * EXCLUDE (file_path), {run_time} AS lastmod FROM ({transactions(_is_new_file(run_time, last))})"
 
 
 def first_statement_load(run_time: str) -> str:
@@ -60,6 +60,8 @@ def first_statement_load(run_time: str) -> str:
 
 STATEMENT_TRANSACTIONS = transactions("true")
 
+NEW_STATEMENTS = f"""SELECT * FROM ({DETAILS}) WHERE {_is_new_file(RUN_TIME, "TIMESTAMP '2016-06-24'")}"""
+
 SELECT_STATEMENT_FILES = f"""
     WITH listing AS (
         SELECT string_split(file_path, '/') AS steps, coalesce(array_to_string(steps[:-2], '/'), '') AS folder,

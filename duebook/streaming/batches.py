@@ -13,6 +13,8 @@ from duebook.operators.ranking import first_per_key
 from duebook.sources.files import Location
 from duebook.sources.store import Versions, label_of, read_folder, write_folder
 
+_COMPACTED = "compacted"
+
 
 def start_batches(
     stream: DataFrame, folder: Location, on_batch: Callable[[DataFrame, int], None], every: str | None = None
@@ -60,7 +62,7 @@ class BatchTable:
         tagged = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         stored = write_folder(versions.upcoming(f"batch-{batch_id}"), tagged)
         if (batch_id + 1) % self.compact_every == 0:
-            write_folder(versions.upcoming("all"), self._latest(self._stored()))
+            write_folder(versions.upcoming(_COMPACTED), self._latest(self._stored()))
         return stored.drop("_batch")
 
     def commit_unseen(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,12 +79,20 @@ class BatchTable:
             touched = lookup(stored, rows.select(*self.key), self.key, "left_semi", nulls_match=True)
             return self.commit(batch_id, merge(rows.unionByName(self._latest(touched).drop("_batch"))))
 
-    def _stored(self) -> DataFrame | None:
+    def obsolete(self) -> list[Location]:
+        """The folders whose rows a later compaction has taken over."""
+        return list(Versions(self.root).newest_first())[len(self._live_folders()) :]
+
+    def _live_folders(self) -> list[Location]:
         folders = []
         for folder in Versions(self.root).newest_first():
             folders.append(folder)
-            if label_of(folder) == "all":
+            if label_of(folder) == _COMPACTED:
                 break
+        return folders
+
+    def _stored(self) -> DataFrame | None:
+        folders = self._live_folders()
         return read_folder(*folders) if folders else None
 
     def _latest(self, stored: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Refreshing the warehouse and the dashboard extracts. Each table is replaced all or nothing."""
+"""Refreshing the warehouse and the dashboard extracts."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
@@ -12,7 +12,7 @@ from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER
 from duebook.session import run_together
 from duebook.sources.scratch import materialize
-from duebook.sources.store import TableStore
+from duebook.sources.store import TableSink, TableStore
 from duebook.workspace import Workspace
 
 HIERARCHY = "customer_hierarchy"
@@ -20,13 +20,13 @@ HIERARCHY = "customer_hierarchy"
 _DASHBOARD_TYPES = {DecimalType: "DOUBLE", DateType: "TIMESTAMP_NTZ"}
 
 
-def _replace_all(target: TableStore, tables: Mapping[str, DataFrame]) -> None:
-    run_together(target.root.spark, [partial(target.write, name, rows) for name, rows in tables.items()])
+def _replace_all(spark: SparkSession, target: TableSink, tables: Mapping[str, DataFrame]) -> None:
+    run_together(spark, [partial(target.write, name, rows) for name, rows in tables.items()])
 
 
-def replicate_tables(source: TableStore, target: TableStore) -> None:
+def replicate_tables(source: TableStore, target: TableSink) -> None:
     """Copy whatever tables the source holds now, with whatever columns they have."""
-    _replace_all(target, source.read_all())
+    _replace_all(source.root.spark, target, source.read_all())
 
 
 def _compare(name: str, original: DataFrame, copy: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def compare_replicas(source: TableStore, target: TableStore) -> DataFrame:
     return reduce(DataFrame.union, (_compare(name, rows, target.read(name)) for name, rows in source.read_all().items()))
 
 
-def update_warehouse(masters: TableStore, warehouse: TableStore, levels: int = 5) -> DataFrame:
+def update_warehouse(masters: TableStore, warehouse: TableSink, levels: int = 5) -> DataFrame:
     """Replicate the masters, giving the customers their ancestors, and add the table of hierarchy levels.
 
     Returns each customer's ancestors and levels.
@@ -61,7 +61,7 @@ def update_warehouse(masters: TableStore, warehouse: TableStore, levels: int = 5
         *customers.columns, *hierarchy.ANCESTOR_COLUMNS[1:]
     )
     tables[HIERARCHY] = flattened.select("custid", *hierarchy.LEVEL_COLUMNS)
-    _replace_all(warehouse, tables)
+    _replace_all(masters.root.spark, warehouse, tables)
     return flattened
 
 
@@ -71,7 +71,7 @@ def for_dashboards(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" if to else name for name, to in types.items()))
 
 
-def publish_dashboard_extracts(workspace: Workspace, target: TableStore) -> None:
+def publish_dashboard_extracts(workspace: Workspace, target: TableSink) -> None:
     """Replace the full extracts of the item master and the customer master."""
-    masters = (ITEM_MASTER, CUSTOMER_MASTER)
-    _replace_all(target, {table.name: for_dashboards(workspace.master(table)) for table in masters})
+    extracts = {table.name: for_dashboards(workspace.master(table)) for table in (ITEM_MASTER, CUSTOMER_MASTER)}
+    _replace_all(workspace.spark, target, extracts)

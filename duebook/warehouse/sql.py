@@ -1,5 +1,6 @@
 """The warehouse queries stated in DuckDB SQL, for the tests to compare with."""
 
+from duebook.customers.sql import flattened
 from duebook.schemas import DATE, ITEM_MASTER, MONEY
 from duebook.sqltext import listed
 
@@ -10,18 +11,7 @@ _EXACT_COPY = """
 
 REPLICATE_TABLES = listed(("item_master", "customer_master", "fiscal_calendar"), _EXACT_COPY, " UNION ALL ")
 
-UPDATE_WAREHOUSE = f"""
-    WITH links AS (SELECT custid, nullif(parent, custid) AS parent FROM customer_master),
-    ancestors AS (
-        SELECT own.custid, own.parent, up1.parent AS gparent, up2.parent AS ggparent, up3.parent AS gggparent,
-            [own.custid, own.parent, up1.parent, up2.parent, up3.parent] AS upward,
-            list_reverse(upward[: list_count(upward)]) AS path
-        FROM links own
-        LEFT JOIN links up1 ON up1.custid = own.parent
-        LEFT JOIN links up2 ON up2.custid = up1.parent
-        LEFT JOIN links up3 ON up3.custid = up2.parent
-    )
-    SELECT * EXCLUDE (upward, path), {listed("12345", "path[{0}] AS l{0}")} FROM ancestors"""
+UPDATE_WAREHOUSE = flattened(5)
 
 _AMOUNTS = [field.name for field in ITEM_MASTER.fields if field.type == MONEY]
 _DATES = [field.name for field in ITEM_MASTER.fields if field.type == DATE]
