@@ -22,9 +22,9 @@ def exported_rows(sources: Sources) -> DataFrame:
     return rows.withColumns({name: as_money(F.bround(name, places)) for name, places in _DECIMALS.items()})
 
 
-def export_overlay(sources: Sources, path: str, separator: str = "|") -> int:
-    """Write the overlay to a new folder, and return the number of records."""
-    return write_delimited(exported_rows(sources), path, Dialect(separator, quoted=True))
+def export_overlay(sources: Sources, path: str, separator: str = "|") -> None:
+    """Write the overlay to a new folder."""
+    write_delimited(exported_rows(sources), path, Dialect(separator, quoted=True))
 
 
 def read_overlay(spark: SparkSession, path: str, separator: str, keep_malformed: bool = False) -> DataFrame:

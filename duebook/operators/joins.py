@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 _SIEVE_WORDS = 2**20
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str], prefix: str = "") -> str:
+    """SQL for the hash of a key, in the types that ``rows`` has it, since equal values must hash alike."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({prefix}{name} AS {types[name]})' for name in on)})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,15 +34,14 @@ def lookup(
     Where the key is often null, ``spread_nulls_by`` names columns by which those rows, which match nothing,
     are spread over all partitions.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
-    row_hash = key_hash
+    row_hash = _key_hash(rows, on)
     if spread_nulls_by:
         has_null = " OR ".join(f"{name} IS NULL" for name in on)
-        row_hash = f"IF({has_null}, xxhash64({', '.join(spread_nulls_by)}), {key_hash})"
+        row_hash = f"IF({has_null}, xxhash64({', '.join(spread_nulls_by)}), {row_hash})"
 
     table_key = {name: f"_lookup_{name}" for name in on}
     equals = "<=>" if nulls_match else "="
-    conditions = [f"{row_hash} = xxhash64({', '.join(table_key.values())})"]
+    conditions = [f"{row_hash} = {_key_hash(rows, on, '_lookup_')}"]
     conditions += [f"{name} {equals} {renamed}" for name, renamed in table_key.items()]
     joined = rows.join(table.withColumnsRenamed(table_key), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*table_key.values())
@@ -49,7 +54,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     bitmap of fixed size. It holds back most other rows up to some ten million keys; beyond that it lets more
     and more through, and the join does the work.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
+    key_hash = _key_hash(rows, on)
     word, bit = f"shiftright({key_hash}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key_hash} & 63))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) != 0"), "left_semi")

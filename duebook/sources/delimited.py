@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -79,25 +79,21 @@ def record_text(rows: DataFrame, dialect: Dialect) -> Column:
     return F.array_join(fields, dialect.separator, dialect.null)
 
 
-def write_lines(lines: DataFrame, header: str, path: str) -> int:
-    """Write one text column to a new folder of part files that each start with the header. Returns the count."""
+def write_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write one text column to a new folder of part files that each start with the header."""
+    # A partition without text of its own, so that there is a header even if there are no lines.
+    header_only = lines.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    written = Observation()
-    headed = lines.toDF("line").select(F.concat_ws(LINE_END, F.when(starts_file, header), "line").alias("line"))
-    writer = headed.observe(written, F.count("*").alias("rows")).write
-    writer.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
-    if not written.get["rows"]:
-        header_only = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-        header_only.write.mode("append").text(path, lineSep=LINE_END)
-    return written.get["rows"]
+    headed = header_only.union(lines).select(F.concat_ws(LINE_END, F.when(starts_file, header), "line"))
+    headed.toDF("line").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
 
 
-def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> int:
-    """Write rows to a new folder under an upper-case header, and return their number.
+def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
+    """Write rows to a new folder under an upper-case header.
 
     Without quoting, the caller must hold back the rows that ``breaks_layout`` finds.
     """
-    return write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path)
+    write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path)
 
 
 def read_delimited(
