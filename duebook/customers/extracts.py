@@ -75,6 +75,7 @@ _FROM_CLIENT_FOR_ITS_ACCOUNTS_TOO = {
     "language": "lang_cd",
 }
 _FROM_ACCOUNT = {
+    "custid": "custid",
     "name": "client_name",
     "add1": "address_1",
     "add2": "address_2",
@@ -138,7 +139,7 @@ def _client_rows(clients: DataFrame) -> DataFrame:
 
 
 def _account_rows(accounts: DataFrame, clients: DataFrame, keep_repeats: bool) -> DataFrame:
-    own = project_columns(accounts, {"custid": F.concat("client_number", "client_account"), **_FROM_ACCOUNT})
+    own = project_columns(accounts.withColumn("custid", F.concat("client_number", "client_account")), _FROM_ACCOUNT)
     inherited = project_columns(clients, {"parent": "client_number", **_FROM_CLIENT_FOR_ITS_ACCOUNTS_TOO})
     return lookup(own, inherited if keep_repeats else inherited.distinct(), ["parent"], "inner")
 

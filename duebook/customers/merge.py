@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import lookup
 from duebook.rules import UNKNOWN_TERMS
 from duebook.schemas import CUSTOMER_ATTRIBUTES
 
@@ -14,7 +13,7 @@ def _pair(base: DataFrame, overlay: DataFrame, how: str) -> DataFrame:
     """The base rows, each with its overlay row as the struct ``overlay``. Attributes it lacks are null."""
     all_attributes = base.limit(0).unionByName(overlay, allowMissingColumns=True)
     packed = all_attributes.selectExpr("custid", f"struct({', '.join(CUSTOMER_ATTRIBUTES)}) AS overlay")
-    return lookup(base, packed, ["custid"], how)
+    return base.join(packed, "custid", how)
 
 
 def merge_customers(base: DataFrame, overlay: DataFrame, by_field: bool = False) -> DataFrame:

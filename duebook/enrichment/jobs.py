@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.enrichment.accounting_dates import stamp_accounting_dates
 from duebook.enrichment.activity import reactivate, stamp_activity
@@ -24,7 +25,10 @@ def _with_due_dates(
 ) -> DataFrame:
     oldest = oldest_statement_day or earliest_day(workspace.master(STATEMENT_MASTER), "acctdate")
     calendar = workspace.masters.read(FISCAL_CALENDAR.name, FISCAL_CALENDAR.schema)
-    return set_due_dates(items, workspace.master(CUSTOMER_MASTER), calendar, oldest, as_of, rebuild)
+    # Items that keep their date need no terms, so they bypass the join.
+    keeps_date = F.lit(not rebuild) & F.isnotnull("duedate")
+    dated = set_due_dates(items.where(~keeps_date), workspace.master(CUSTOMER_MASTER), calendar, oldest, as_of, rebuild)
+    return dated.unionByName(items.where(keeps_date), allowMissingColumns=True)
 
 
 def enrich_customers(workspace: Workspace, since: datetime, as_of: datetime) -> DataFrame:
@@ -50,7 +54,7 @@ def enrich_masters(workspace: Workspace, since: datetime, as_of: datetime) -> Da
 def update_due_dates(
     workspace: Workspace, as_of: datetime, oldest_statement_day: date | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Fill or rebuild the stored due dates. Returns the items with ``due_rule`` and ``old_duedate``.
+    """Fill or rebuild the stored due dates. Returns the items, those looked at with their ``due_rule``.
 
     The oldest statement day is that of the statement master unless it is given.
     """

@@ -1,10 +1,18 @@
-"""Column expressions for the codes, dates, amounts and text of receivables data. All run inside the JVM."""
+"""Column expressions for the codes, dates, amounts and text of receivables data. All run inside the JVM.
+
+Each step in building an expression is a call into the JVM, and the result belongs to no particular table, so
+those that many plans use are cached.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_named_column = cache(F.col)
+
 
 def to_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return _named_column(value) if isinstance(value, str) else value

@@ -45,7 +45,7 @@ def client_id(custid: ColumnOrName) -> Column:
     return F.when(_is_whole_id(custid), to_column(custid)).otherwise(client_number)
 
 
-def source_system(doccode: ColumnOrName, code: ColumnOrName) -> Column:
+def source_system(doccode: str, code: ColumnOrName) -> Column:
     """The system that raised a document: invoices come from billing systems, the rest from the ledger."""
     billing_system = map_values(F.substring(code, 1, 3), rules.BILLING_SYSTEMS, rules.UNKNOWN_SYSTEM)
     return F.when(is_invoice(doccode), billing_system).otherwise(rules.LEDGER_SYSTEM)

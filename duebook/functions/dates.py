@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from duebook.functions import ColumnOrName, to_column
 ONE_DAY = timedelta(days=1)
 
 
+@lru_cache
 def timestamp(moment: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

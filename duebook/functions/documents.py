@@ -1,28 +1,34 @@
 """Tests on ledger documents and their lines. Each is a plain comparison that can reach the scan."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook import rules
-from duebook.functions import ColumnOrName, to_column
 
 
+@cache
 def is_receivable_line() -> Column:
     return F.col("el1").isin(*rules.RECEIVABLE_ACCOUNTS) & (F.col("matchlevel") == rules.CUSTOMER_LEVEL)
 
 
+@cache
 def is_open_line() -> Column:
     return F.col("statpay") == rules.OPEN
 
 
+@cache
 def is_paid_line() -> Column:
     return F.col("statpay") == rules.PAID
 
 
+@cache
 def is_posted() -> Column:
     return F.col("status") == rules.POSTED
 
 
+@cache
 def is_in_scope() -> Column:
     """Documents of the reporting companies, other than dispersals and year-end entries."""
     doccode = F.col("doccode")
@@ -33,12 +39,14 @@ def is_in_scope() -> Column:
     )
 
 
-def is_invoice(doccode: ColumnOrName = "doccode") -> Column:
-    return to_column(doccode).isin(*rules.INVOICE_TYPES)
+@cache
+def is_invoice(doccode: str = "doccode") -> Column:
+    return F.col(doccode).isin(*rules.INVOICE_TYPES)
 
 
-def has_original(doccode: ColumnOrName = "doccode") -> Column:
+@cache
+def has_original(doccode: str = "doccode") -> Column:
     """Whether a document raises an amount of its own, unlike a journal, which only moves amounts."""
-    column = to_column(doccode)
+    column = F.col(doccode)
     is_charge = column.isin(*rules.INVOICE_TYPES, rules.DUTY_CHARGE_TYPE)
     return is_charge | column.startswith(rules.RECEIVABLE_TYPE_PREFIX)

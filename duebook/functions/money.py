@@ -48,6 +48,6 @@ def alternate_value(applies: Column, use_dual: Column, home: ColumnOrName, dual:
     return F.when(applies, F.when(use_dual, to_column(dual)).otherwise(to_column(home)))
 
 
-def original_mask(doccode: ColumnOrName = "doccode") -> Column:
+def original_mask(doccode: str = "doccode") -> Column:
     """The factor for original amounts: 1 if the document raises an amount of its own, otherwise 0."""
     return has_original(doccode).cast("tinyint")

@@ -6,12 +6,14 @@ aggregation finds that line and the open and paid totals together, and it combin
 document of any size is folded by many tasks.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions import codes, money
+from duebook.functions import ColumnOrName, codes, money
 from duebook.functions.dates import DayWindow, timestamp
 from duebook.functions.documents import (
     has_original,
@@ -30,7 +32,7 @@ from duebook.sources.tables import Sources
 ITEM_KEY = (*DOCUMENT_KEY, "item_el5")
 
 _STORED_CURRENCIES = ("doc", "home", "dual")
-_FIRST_LINE_COLUMNS = "doclinenum el1 el5 grpcode valuedoc valuehome valuedual ref1 ref2 ref3 ref4 ref5 descr".split()
+_FIRST_LINE_COLUMNS = "doclinenum, el1, el5, grpcode, valuedoc, valuehome, valuedual, ref1, ref2, ref3, ref4, ref5, descr"
 
 
 def item_lines(lines: DataFrame) -> DataFrame:
@@ -54,14 +56,15 @@ def lines_of_items_with(lines: DataFrame, condition: Column) -> DataFrame:
     return having_key_in(sieve(lines, passing, DOCUMENT_KEY), passing, ITEM_KEY, nulls_match=True)
 
 
-def _status_totals() -> list[Column]:
+@cache
+def _status_totals() -> tuple[Column, ...]:
     is_open, is_paid = is_open_line(), is_paid_line()
-    return [
+    return (
         F.count_if(is_open).alias("open_lines"),
         *(money.total(f"value{view}", is_open).alias(f"open_{view}") for view in _STORED_CURRENCIES),
         *(money.total(f"value{view}", is_paid).alias(f"paid_{view}") for view in _STORED_CURRENCIES),
         F.max(F.when(is_paid, F.col("moddate"))).alias("last_paid"),
-    ]
+    )
 
 
 def status_totals(lines: DataFrame) -> DataFrame:
@@ -72,9 +75,10 @@ def status_totals(lines: DataFrame) -> DataFrame:
 def fold_items(lines: DataFrame, elements: DataFrame) -> DataFrame:
     """``status_totals`` with each item's ``first_line``, which is null if no line has a currency group."""
     groups = currency_groups(elements).withColumnRenamed("code", "el5")
-    grouped_line_number = F.when(F.isnotnull("grpcode"), F.col("doclinenum"))
-    first_line = F.min_by(F.struct(*_FIRST_LINE_COLUMNS), grouped_line_number).alias("first_line")
-    return lookup(lines, groups, ["cmpcode", "el5"]).groupBy(*ITEM_KEY).agg(*_status_totals(), first_line)
+    first_line = f"min_by(struct({_FIRST_LINE_COLUMNS}), doclinenum) FILTER (WHERE grpcode IS NOT NULL)"
+    # Keeping a whole line makes Spark aggregate by sorting, which is quicker on a number than on the key's texts.
+    by_item = lookup(lines, groups, ["cmpcode", "el5"]).groupBy(F.xxhash64(*ITEM_KEY).alias("hash"), *ITEM_KEY)
+    return by_item.agg(*_status_totals(), F.expr(first_line).alias("first_line")).drop("hash")
 
 
 def merge_folds(folds: DataFrame) -> DataFrame:
@@ -117,12 +121,8 @@ def reportable_items(folded: DataFrame, heads: DataFrame, companies: DataFrame)
     return join_documents(folded.where("first_line.valuedoc != 0"), posted, companies)
 
 
-def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> DataFrame:
-    """Lay out ``reportable_items`` as the item master does: three amounts, each in four currency views.
-
-    The alternate view shows a document in the currency that it was not raised in. With ``alternate_is_dual``
-    it is always the company's dual currency.
-    """
+@cache
+def _item_columns(alternate_is_dual: bool) -> Mapping[str, ColumnOrName]:
     has_alternate = F.isnotnull(money.equivalent_currency("cmpcode", "grpcode"))
     use_dual = F.lit(True) if alternate_is_dual else F.col("curdoc") == F.col("homecur")
     mask = money.original_mask()
@@ -156,7 +156,17 @@ def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> Da
         columns[f"{amount}_home"] = home
         columns[f"{amount}_alt"] = money.alternate_value(has_alternate, use_dual, home, dual)
         columns[f"{amount}_norm"] = money.normalized_value(home, dual)
-    return conform_schema(project_columns(reportable.select("*", "first_line.*"), columns), ITEM_EXTRACT)
+    return columns
+
+
+def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> DataFrame:
+    """Lay out ``reportable_items`` as the item master does: three amounts, each in four currency views.
+
+    The alternate view shows a document in the currency that it was not raised in. With ``alternate_is_dual``
+    it is always the company's dual currency.
+    """
+    described = project_columns(reportable.select("*", "first_line.*"), _item_columns(alternate_is_dual))
+    return conform_schema(described, ITEM_EXTRACT)
 
 
 def _items_with(sources: Sources, some_line: Column) -> DataFrame:

@@ -1,19 +1,22 @@
 """Reshaping rows to a declared layout."""
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from duebook.functions import ColumnOrName
+from duebook.functions import ColumnOrName, to_column
 from duebook.functions.text import as_number, clean
 from duebook.schemas import TEXT, Field, Table
 
 
 def project_columns(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select, order and name columns from a mapping of new names to what they hold."""
-    return rows.select(*columns.values()).toDF(*columns)
+    if all(isinstance(source, str) for source in columns.values()):
+        return rows.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()))
+    return rows.select(*map(to_column, columns.values())).toDF(*columns)
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -30,16 +33,18 @@ def conform_schema(rows: DataFrame, table: Table, by_position: bool = False, cle
         names = table.columns[: len(rows.columns)]
         rows = project_columns(rows, {name: rows[position] for position, name in enumerate(names)})
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    columns = {field.name: _typed(field, found.get(field.name)) for field in table.fields}
-    if clean_text:
-        texts = (field.name for field in table.fields if field.type == TEXT and field.name in found)
-        columns |= {name: clean(columns[name]) for name in texts}
-    return project_columns(rows, columns)
+    return rows.select(*(_conformed(field, found.get(field.name), clean_text) for field in table.fields))
 
 
-def _typed(field: Field, found: DataType | None) -> ColumnOrName:
+@cache
+def _conformed(field: Field, found: DataType | None, clean_text: bool) -> Column:
+    typed = _typed(field, found)
+    return (clean(typed) if clean_text and field.type == TEXT else typed).alias(field.name)
+
+
+def _typed(field: Field, found: DataType | None) -> Column:
     if found == field.type:
-        return field.name
+        return F.expr(field.name)
     if found is None:
         return F.expr(f"CAST(NULL AS {field.type.simpleString()})")
     if found == TEXT and isinstance(field.type, IntegralType):

@@ -1,5 +1,6 @@
 """Keys, required columns and text widths, which Parquet does not enforce."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ class _Rule(NamedTuple):
 
 def _rules(table: Table) -> list[_Rule]:
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
-    rules = [_Rule("repeated_key", None, f"_variants > 1 AND {has_key}", "_variants")]
+    rules = [_Rule("repeated_key", None, f"_variants > 1 AND {has_key}", "_variants")] if table.key else []
     for field in table.fields:
         if field.required:
             rules.append(_Rule("missing", field.name, f"{field.name} IS NULL"))
@@ -35,17 +36,21 @@ def _rules(table: Table) -> list[_Rule]:
     return rules
 
 
+def _with_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    different = rows.distinct()
+    repeated = different.groupBy(*key).agg(F.count("*").alias("_variants")).where("_variants > 1")
+    # Letting nulls match keeps null filters out of the second branch, so that both read one shuffle.
+    return lookup(different, repeated, key, nulls_match=True)
+
+
 def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
-    """Mark each different row as fit or unfit for ``table``, for ``fitting_rows`` and ``rejected_rows``.
+    """Mark each row as fit or unfit for ``table``, for ``fitting_rows`` and ``rejected_rows``.
 
     A row fits if its required columns are filled, no text is too wide and no different row has its key.
-    Identical rows count once.
+    Identical rows count once. A table without a key is checked row by row, with no shuffle.
     """
-    different = rows.distinct()
-    repeated = different.groupBy(*table.key).agg(F.count("*").alias("_variants")).where("_variants > 1")
-    # Letting nulls match keeps null filters out of the second branch, so that both read one shuffle.
-    counted = lookup(different, repeated, table.key, nulls_match=True)
-    unfit = " OR ".join(f"({rule.test})" for rule in _rules(table))
+    unfit = " OR ".join(f"({rule.test})" for rule in _rules(table)) or "false"
+    counted = _with_variants(rows, table.key) if table.key else rows
     return counted.withColumn("_fits", F.expr(f"({unfit}) IS NOT TRUE"))
 
 

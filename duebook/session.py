@@ -15,6 +15,12 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side where its measured partitions allow it, so that the larger is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Generated methods beyond this size are never compiled by the JVM; Spark then splits them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A nightly run generates several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression more than doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.joins import lookup
+from duebook.operators.joins import lookup, sieve
 from duebook.operators.ranking import first_per_key
 from duebook.sources.files import Location
 from duebook.sources.store import Versions, label_of, read_folder, write_folder
@@ -68,7 +68,10 @@ class BatchTable:
     def commit_unseen(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Commit those of the rows, one per key, whose key no earlier batch has brought."""
         stored = self._stored()
-        return self.commit(batch_id, rows if stored is None else lookup(rows, stored.select(*key), key, "left_anti"))
+        if stored is None:
+            return self.commit(batch_id, rows)
+        with cached(rows):
+            return self.commit(batch_id, lookup(rows, sieve(stored.select(*key), rows, key), key, "left_anti"))
 
     def commit_merged(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit rows, one per key, after ``merge`` has combined each with the stored row of its key."""
@@ -76,7 +79,8 @@ class BatchTable:
         if stored is None:
             return self.commit(batch_id, rows)
         with cached(rows):
-            touched = lookup(stored, rows.select(*self.key), self.key, "left_semi", nulls_match=True)
+            candidates = sieve(stored, rows, self.key)
+            touched = lookup(candidates, rows.select(*self.key), self.key, "left_semi", nulls_match=True)
             return self.commit(batch_id, merge(rows.unionByName(self._latest(touched).drop("_batch"))))
 
     def obsolete(self) -> list[Location]:

@@ -11,7 +11,8 @@ from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line
 from duebook.ledger import items
 from duebook.ledger.balances import postings
 from duebook.ledger.settlements import SETTLEMENT_KEY, describe_settlements, settled_amounts
-from duebook.operators.joins import lookup
+from duebook.operators.joins import lookup, sieve
+from duebook.schemas import DOCUMENT_KEY
 from duebook.sources.files import Location
 from duebook.sources.tables import Sources
 from duebook.streaming.batches import BatchTable, start_batches
@@ -31,7 +32,8 @@ class ItemStates:
         """Fold new lines into their items, which can change, clear or reopen them, or give them a new first line."""
         folds = BatchTable(self.folder / "folds", items.ITEM_KEY)
         changed = folds.commit_merged(batch_id, items.fold_items(lines, self.sources.elements), items.merge_folds)
-        reportable = items.reportable_items(changed, self.sources.heads, self.sources.companies)
+        heads = sieve(self.sources.heads, changed, DOCUMENT_KEY)
+        reportable = items.reportable_items(changed, heads, self.sources.companies)
         # An item that no longer counts is stored as its bare key, which replaces its earlier row.
         self._items.commit(batch_id, lookup(changed.select(*items.ITEM_KEY), reportable, items.ITEM_KEY, nulls_match=True))
 
@@ -82,7 +84,8 @@ class CustomerBalances:
 
     def add_batch(self, lines: DataFrame, batch_id: int) -> None:
         amount = F.col("amount_usd")
-        moves = postings(lines, self.sources.heads, self.sources.companies).select(
+        heads = sieve(self.sources.heads, lines, DOCUMENT_KEY)
+        moves = postings(lines, heads, self.sources.companies).select(
             "custid",
             F.when(is_open_line(), 1).otherwise(0).alias("open_lines"),
             F.when(is_open_line(), amount).alias("open_usd"),
