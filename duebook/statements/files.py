@@ -39,7 +39,10 @@ class StatementArchive:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Text files in any folders below ``root``. Paths are relative to it, and file times are in UTC."""
+    """Text files in any folders below ``root``. Paths are relative to it, and file times are in UTC.
+
+    A name that starts with a dot or an underscore is passed over, so a sender can use one until it has finished.
+    """
 
     root: Location
 

@@ -48,6 +48,9 @@ class BatchTable:
     key: Sequence[str] = ()
     compact_every: int = 20
 
+    def exists(self) -> bool:
+        return Versions(self.root).current() is not None
+
     def read(self) -> DataFrame:
         stored = self._stored()
         if stored is None:
