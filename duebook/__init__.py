@@ -1,3 +1 @@
 """Accounts-receivable masters, feeds and analytics on Apache Spark."""
-
-__version__ = "0.1.0"

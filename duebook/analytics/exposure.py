@@ -12,7 +12,6 @@ from duebook.customers import hierarchy
 from duebook.functions import money
 from duebook.functions.codes import client_id
 from duebook.operators.graph import subtree_totals
-from duebook.operators.joins import lookup
 
 
 def _owed_by_customer(items: DataFrame) -> DataFrame:

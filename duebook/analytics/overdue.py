@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import money
-from duebook.operators.joins import lookup
 from duebook.operators.periods import period_lookup
 from duebook.operators.ranking import top_per_key
 

@@ -53,6 +53,12 @@ class Invocation:
     def workspace(self) -> Workspace:
         return Workspace(Location(self.spark, self.given("workspace")), self.sources.master_paths())
 
+    @property
+    def stamp(self) -> datetime:
+        """The run time, for a job that stamps rows which the feeds must then send."""
+        feeds.feed_marks(self.workspace).require_unsent(self.args.as_of)
+        return self.args.as_of
+
     @property
     def landing(self) -> LandingFolder:
         return LandingFolder(Location(self.spark, self.given("landing")))
@@ -128,13 +134,13 @@ def load_calendar(run: Invocation) -> None:
 @_job(history_days=_HISTORY_DAYS)
 def rebuild_receivables(run: Invocation) -> None:
     """Rebuild the item and settlement masters from the ledger alone."""
-    ledger.rebuild_receivables(run.sources, run.workspace, run.args.as_of, run.args.history_days)
+    ledger.rebuild_receivables(run.sources, run.workspace, run.stamp, run.args.history_days)
 
 
 @_job(days={"type": int, "default": 1})
 def resync(run: Invocation) -> None:
     """Reload the items that changed in the last whole days."""
-    enrichment.resync_days(run.sources, run.workspace, run.args.as_of, run.args.days)
+    enrichment.resync_days(run.sources, run.workspace, run.stamp, run.args.days)
 
 
 @_job(history_days=_HISTORY_DAYS)
@@ -146,13 +152,13 @@ def trim_items(run: Invocation) -> None:
 @_job()
 def repair_alternate_amounts(run: Invocation) -> None:
     """Correct the alternate currency and amounts of open items."""
-    ledger.repair_alternate_amounts(run.sources, run.workspace, run.args.as_of)
+    ledger.repair_alternate_amounts(run.sources, run.workspace, run.stamp)
 
 
 @_job(rebuild={**_FLAG, "help": "also replace the stored due dates"})
 def due_dates(run: Invocation) -> None:
     """Derive the missing due dates."""
-    enrichment.update_due_dates(run.workspace, run.args.as_of, rebuild=run.args.rebuild)
+    enrichment.update_due_dates(run.workspace, run.stamp, rebuild=run.args.rebuild)
 
 
 @_job()

@@ -5,7 +5,6 @@ delivered. Parents are repaired there, so a fault that a source repeats every ni
 of the master and is not sent out again.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ def admit_extracts(sources: Sources, workspace: Workspace, staged_overlay: bool
 
     def ledger() -> DataFrame:
         one_row_per_id = extracts.ledger_customers(sources.elements)
-        return workspace.admit("ledger_customers", one_row_per_id, replace(CUSTOMER_EXTRACT, key=()))
+        return workspace.admit("ledger_customers", one_row_per_id, CUSTOMER_EXTRACT.without_key())
 
     def overlay() -> DataFrame:
         if staged_overlay:

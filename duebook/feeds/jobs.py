@@ -70,6 +70,8 @@ def write_feed(workspace: Workspace, feed: Feed, rows: DataFrame, since: datetim
     folder = feed_folder(workspace, feed, as_of)
     if folder.exists():
         return folder
+    if since and since > as_of:
+        raise ValueError(f"{feed.name} has been sent up to {since}; choose a run time after that")
     return _send(workspace, folder.name, feed.lay_out(feed.changes(rows, since)), run_id(as_of))
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.forecasting.models import PaymentTimeModel, SlowPaymentModel
-from duebook.functions.dates import ONE_DAY, DayWindow
+from duebook.functions.dates import ONE_DAY, DayWindow, timestamp
 from duebook.ledger.items import all_invoices
-from duebook.operators.constraints import check_constraints, fitting_rows
+from duebook.operators.constraints import fitting_columns
 from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_EXTRACT, ITEM_MASTER
 from duebook.sources.scratch import materialize
@@ -32,17 +32,15 @@ def forecasts(workspace: Workspace) -> TableStore:
 
 def _invoices(sources: Sources, workspace: Workspace) -> DataFrame:
     """The invoices that charge something and would fit the item master, with their ``actual_days`` to pay."""
-    charged = fitting_rows(check_constraints(all_invoices(sources), ITEM_EXTRACT)).where("orgval_doc > 0")
-    invoices = charged.selectExpr(
-        *ITEM_MASTER.key, "docdate", "postdate", "orgval_doc", "datediff(to_date(cleardate), docdate) AS actual_days"
-    )
+    fitting = fitting_columns(all_invoices(sources), ITEM_EXTRACT, ["docdate", "postdate", "cleardate", "orgval_doc"])
+    invoices = fitting.where("orgval_doc > 0").withColumn("actual_days", F.datediff(F.to_date("cleardate"), "docdate"))
     customers = workspace.master(CUSTOMER_MASTER).select("custid", "terms", "creditcode")
     return materialize(lookup(invoices, customers, ["custid"]))
 
 
 def _history(invoices: DataFrame, dated_before: date, paid_before: date) -> DataFrame:
     """The older invoices with their ``known_days`` to pay, which are null if the payment came too late."""
-    paid_in_time = F.date_add("docdate", "actual_days") < F.lit(paid_before)
+    paid_in_time = F.col("cleardate") < timestamp(paid_before)
     older = invoices.where(F.col("docdate") < F.lit(dated_before))
     return older.withColumn("known_days", F.when(paid_in_time, F.col("actual_days")))
 
@@ -66,10 +64,10 @@ def _errors(history: DataFrame, scored: DataFrame, outcome: Column, loss: Callab
     )
 
 
-def forecast_days_to_pay(sources: Sources, workspace: Workspace, cutoff: date, judge_before: date) -> DataFrame:
+def forecast_days_to_pay(sources: Sources, workspace: Workspace, cutoff: date, evaluate_before: date) -> DataFrame:
     """Learn from what was known before ``cutoff``, and forecast the invoices dated from then on.
 
-    The mean absolute error is taken over those dated before ``judge_before``: among later ones, only the
+    The mean absolute error is taken over those dated before ``evaluate_before``: among later ones, only the
     quickly paid have an outcome yet.
     """
     invoices = _invoices(sources, workspace)
@@ -77,8 +75,8 @@ def forecast_days_to_pay(sources: Sources, workspace: Workspace, cutoff: date, j
     newer = invoices.where(F.col("docdate") >= F.lit(cutoff))
     scored = _store_and_score(workspace, DAYS_TO_PAY, PaymentTimeModel.fit(history), newer)
 
-    judged = scored.where(F.col("docdate") < F.lit(judge_before))
-    forecasts(workspace).write(f"{DAYS_TO_PAY}_errors", _errors(history, judged, F.col("actual_days"), F.abs))
+    evaluated = scored.where(F.col("docdate") < F.lit(evaluate_before))
+    forecasts(workspace).write(f"{DAYS_TO_PAY}_errors", _errors(history, evaluated, F.col("actual_days"), F.abs))
     return scored.selectExpr(*ITEM_MASTER.key, "docdate", "actual_days", "prediction AS predicted_days")
 
 

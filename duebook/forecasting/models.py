@@ -101,7 +101,7 @@ class PaymentTimeModel:
         """Add the expected ``log_days`` from posting to payment.
 
         For invoices that the model was fitted on, ``leave_out_own`` takes each out of its customer's habit,
-        so that it is judged as a new invoice would be.
+        so that it is scored as a new invoice would be.
         """
         clients = self.habits.groupBy("client").agg(
             F.sum("invoices").alias("client_invoices"), F.sum("residual").alias("client_residual")
@@ -133,8 +133,8 @@ class SlowPaymentModel:
     def fit(cls, history: DataFrame) -> SlowPaymentModel:
         """Learn from invoices that are known to be ``slow`` or not, with ``known_days`` where they are paid."""
         payment_time = PaymentTimeModel.fit(history)
-        judged = payment_time.with_log_days(history, leave_out_own=True)
-        outcomes = judged.selectExpr(f"round({cls._margin()}, 2) AS margin", "double(slow) AS label")
+        scored = payment_time.with_log_days(history, leave_out_own=True)
+        outcomes = scored.selectExpr(f"round({cls._margin()}, 2) AS margin", "double(slow) AS label")
         histogram = cls._with_features(outcomes.groupBy("margin", "label").count())
         calibration = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, family="binomial")
         return cls(payment_time, calibration.fit(histogram))

@@ -10,10 +10,10 @@ from duebook.workspace import open_trial
 
 
 def days_to_pay_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2016, 2, 1), judge_before: date = date(2016, 4, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2016, 2, 1), evaluate_before: date = date(2016, 4, 1)
 ) -> DataFrame:
     """The expected days to pay of the invoices dated from ``cutoff`` on, for cash planning."""
-    return jobs.forecast_days_to_pay(*open_trial(spark, data_dir), cutoff, judge_before)
+    return jobs.forecast_days_to_pay(*open_trial(spark, data_dir), cutoff, evaluate_before)
 
 
 def slow_payment_risk(

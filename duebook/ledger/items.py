@@ -32,7 +32,7 @@ from duebook.sources.tables import Sources
 ITEM_KEY = (*DOCUMENT_KEY, "item_el5")
 
 _STORED_CURRENCIES = ("doc", "home", "dual")
-_FIRST_LINE_COLUMNS = "doclinenum, el1, el5, grpcode, valuedoc, valuehome, valuedual, ref1, ref2, ref3, ref4, ref5, descr"
+_FIRST_LINE = "doclinenum, el1, el5, grpcode, valuedoc, valuehome, valuedual, ref1, ref2, ref3, ref4, ref5, descr"
 
 
 def item_lines(lines: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def status_totals(lines: DataFrame) -> DataFrame:
 def fold_items(lines: DataFrame, elements: DataFrame) -> DataFrame:
     """``status_totals`` with each item's ``first_line``, which is null if no line has a currency group."""
     groups = currency_groups(elements).withColumnRenamed("code", "el5")
-    first_line = f"min_by(struct({_FIRST_LINE_COLUMNS}), doclinenum) FILTER (WHERE grpcode IS NOT NULL)"
+    first_line = f"min_by(struct({_FIRST_LINE}), doclinenum) FILTER (WHERE grpcode IS NOT NULL)"
     # Keeping a whole line makes Spark aggregate by sorting, which is quicker on a number than on the key's texts.
     by_item = lookup(lines, groups, ["cmpcode", "el5"]).groupBy(F.xxhash64(*ITEM_KEY).alias("hash"), *ITEM_KEY)
     return by_item.agg(*_status_totals(), F.expr(first_line).alias("first_line")).drop("hash")

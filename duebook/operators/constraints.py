@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
@@ -36,6 +36,11 @@ def _rules(table: Table) -> list[_Rule]:
     return rules
 
 
+def _passes(rules: Sequence[_Rule]) -> Column:
+    broken = " OR ".join(f"({rule.test})" for rule in rules) or "false"
+    return F.expr(f"({broken}) IS NOT TRUE")
+
+
 def _with_variants(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     different = rows.distinct()
     repeated = different.groupBy(*key).agg(F.count("*").alias("_variants")).where("_variants > 1")
@@ -49,9 +54,23 @@ def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
     A row fits if its required columns are filled, no text is too wide and no different row has its key.
     Identical rows count once. A table without a key is checked row by row, with no shuffle.
     """
-    unfit = " OR ".join(f"({rule.test})" for rule in _rules(table)) or "false"
     counted = _with_variants(rows, table.key) if table.key else rows
-    return counted.withColumn("_fits", F.expr(f"({unfit}) IS NOT TRUE"))
+    return counted.withColumn("_fits", _passes(_rules(table)))
+
+
+def fitting_columns(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The key and some ``columns`` of the rows that fit, for a caller that has no use for the rejects.
+
+    Of the other columns, only a 64-bit fingerprint is shuffled to tell the rows of one key apart.
+    """
+    fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in rows.columns)})")
+    marked = rows.withColumns({"_fingerprint": fingerprint, "_fits": _passes(_rules(table.without_key()))})
+    return fitting_rows(
+        marked.groupBy(*table.key).agg(
+            *(F.first(name).alias(name) for name in columns),
+            F.expr("every(_fits) AND min(_fingerprint) = max(_fingerprint) AS _fits"),
+        )
+    )
 
 
 def fitting_rows(checked: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def _landing_places(jumps: DataFrame) -> int:
 
 
 def _double(links: DataFrame, identify_rings: bool = False) -> _Jumps:
-    """Double the links until all finite paths have ended and, if asked, jumps go all the way round rings."""
+    """Double the links until all finite paths have ended and, if asked, jumps go all the way around rings."""
     rows = F.count("*")
     jumps, size = materialize_and_measure(links.selectExpr("node", "ancestor", "node AS lowest"), rows=rows)
     tables = []
@@ -97,7 +97,7 @@ def subtree_totals(nodes: DataFrame, links: DataFrame, values: Sequence[str]) ->
             .agg(*sums)
         )
 
-    # Sums that went round a ring are too high. Each member instead takes all that ends up in its ring.
+    # Sums that went around a ring are too high. Each member instead takes all that ends up in its ring.
     arrivals = lookup(nodes, jumps.endless.select("node", "ancestor"), ["node"], "inner")
     ring_totals = (
         lookup(arrivals, members.withColumnRenamed("node", "ancestor"), ["ancestor"], "inner")

@@ -69,12 +69,12 @@ class NightlyRun:
                 refresh_customers, self.sources, as_of=self.as_of, staged_overlay=self.staged_overlay
             ),
         }
-        run_together(self.workspace.spark, [partial(self._stage, name, load) for name, load in loads.items()])
+        run_together(self.workspace.spark, [partial(self._change, name, load) for name, load in loads.items()])
 
     def enrich(self) -> None:
         since = self.journal.last_run_of("enrich_customers", self.as_of) or self.previous_run or datetime.min
-        self._stage("enrich_customers", partial(enrich_customers, since=since, as_of=self.as_of))
-        self._stage("enrich_items", partial(enrich_items, as_of=self.as_of))
+        self._change("enrich_customers", partial(enrich_customers, since=since, as_of=self.as_of))
+        self._change("enrich_items", partial(enrich_items, as_of=self.as_of))
 
     def publish(self) -> None:
         run_together(self.workspace.spark, [partial(self._publish, feed) for feed in FEEDS])
@@ -91,6 +91,15 @@ class NightlyRun:
         self._stage(f"write_{feed.name}", lambda workspace: write_feed(workspace, feed, rows, since, self.as_of))
         self._stage(f"mark_{feed.name}", lambda _: marks.advance(feed.name, self.as_of))
 
+    def _change(self, name: str, work: Callable[[Workspace], object]) -> None:
+        """A stage that stamps rows of a master with the run time."""
+
+        def checked_work(workspace: Workspace) -> None:
+            feed_marks(workspace).require_unsent(self.as_of)
+            work(workspace)
+
+        self._stage(name, checked_work)
+
     def _stage(self, name: str, work: Callable[[Workspace], object]) -> None:
         def announced_work() -> None:
             if self.on_stage:

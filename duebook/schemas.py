@@ -43,6 +43,9 @@ class Table:
     def without(self, *names: str) -> Table:
         return replace(self, fields=tuple(field for field in self.fields if field.name not in names))
 
+    def without_key(self) -> Table:
+        return replace(self, key=())
+
 
 def _fields(names: str, data_type: T.DataType = TEXT, width: int | None = None) -> tuple[Field, ...]:
     return tuple(Field(name, data_type, width) for name in names.split())

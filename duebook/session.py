@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join's smaller side where its measured partitions allow it, so that the larger is not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A stream looks up the files of each batch in a job, which would otherwise have a task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Generated methods beyond this size are never compiled by the JVM; Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A nightly run generates several hundred classes, and a stream needs the same ones for every batch.
@@ -28,7 +30,7 @@ _SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("duebook").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("duebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,6 +9,8 @@ from duebook.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unset."""
@@ -22,9 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession) -> Location:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"duebook-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
-    return folder / "data"
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(Location(spark, shared_folder(spark)), f"duebook-{application}-{uuid.uuid4().hex[:8]}")
+        folder.remove_on_exit()
+        _application_folders[application] = folder.path
+    return Location(spark, _application_folders[application]) / uuid.uuid4().hex
 
 
 def materialize(rows: DataFrame) -> DataFrame:

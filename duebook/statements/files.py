@@ -73,5 +73,10 @@ class LandingFolder:
 
 
 def positioned(text: DataFrame) -> DataFrame:
-    """Give lines that come straight from a file scan their positions."""
-    return text.withColumn("position", F.monotonically_increasing_id())
+    """Give lines that come straight from a file scan their positions.
+
+    Spark gives a task only a few dozen files, however small, so the tasks are merged to the session's usual number.
+    """
+    spark = text.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return text.coalesce(tasks).withColumn("position", F.monotonically_increasing_id())

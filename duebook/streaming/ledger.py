@@ -35,7 +35,8 @@ class ItemStates:
         heads = sieve(self.sources.heads, changed, DOCUMENT_KEY)
         reportable = items.reportable_items(changed, heads, self.sources.companies)
         # An item that no longer counts is stored as its bare key, which replaces its earlier row.
-        self._items.commit(batch_id, lookup(changed.select(*items.ITEM_KEY), reportable, items.ITEM_KEY, nulls_match=True))
+        keys = changed.select(*items.ITEM_KEY)
+        self._items.commit(batch_id, lookup(keys, reportable, items.ITEM_KEY, nulls_match=True))
 
     def read(self) -> DataFrame:
         return items.describe_items(self._items.read().where("first_line IS NOT NULL"))

@@ -33,7 +33,7 @@ def _compare(name: str, original: DataFrame, copy: DataFrame) -> DataFrame:
     both = original.selectExpr("*", "1 AS _original", "0 AS _copy").unionByName(
         copy.selectExpr("*", "0 AS _original", "1 AS _copy"), allowMissingColumns=True
     )
-    occurrences = both.groupBy(*original.columns).agg(F.expr("sum(_original) AS _original"), F.expr("sum(_copy) AS _copy"))
+    occurrences = both.groupBy(*original.columns).agg(*(F.sum(side).alias(side) for side in ("_original", "_copy")))
     return occurrences.select(
         F.lit(name).alias("table_name"),
         F.expr("coalesce(sum(_original), 0) AS source_rows"),
@@ -45,7 +45,8 @@ def _compare(name: str, original: DataFrame, copy: DataFrame) -> DataFrame:
 
 def compare_replicas(source: TableStore, target: TableStore) -> DataFrame:
     """Per source table, the rows on each side, the copy's columns, and the rows found on one side only."""
-    return reduce(DataFrame.union, (_compare(name, rows, target.read(name)) for name, rows in source.read_all().items()))
+    comparisons = (_compare(name, rows, target.read(name)) for name, rows in source.read_all().items())
+    return reduce(DataFrame.union, comparisons)
 
 
 def update_warehouse(masters: TableStore, warehouse: TableSink, levels: int = 5) -> DataFrame:

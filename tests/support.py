@@ -58,8 +58,12 @@ def duckdb_on(data_dir):
     return connection
 
 
+def _comparable(value):
+    return float(f"{value:.12g}") if isinstance(value, float) else value
+
+
 def _counted(rows):
-    return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def assert_same_rows(actual, expected):

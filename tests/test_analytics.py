@@ -38,7 +38,10 @@ def test_the_summary_of_no_items_still_has_its_grand_total():
 def test_median_and_weighted_days():
     rows = [("A", -2, 1), ("A", 10, 3), ("A", 13, None), ("A", 13, -9), ("B", 4, 0)]
     paid = frame("custid string, days int, orgval_norm decimal(20,2)", rows)
-    assert values(payments.payment_days_by_customer(paid)) == [("A", 4, 8.5, 11.5, 13, 7.0), ("B", 1, 4.0, 4.0, 4, None)]
+    assert values(payments.payment_days_by_customer(paid)) == [
+        ("A", 4, 8.5, 11.5, 13, 7.0),
+        ("B", 1, 4.0, 4.0, 4, None),
+    ]
 
 
 def test_the_rollforward_fills_quiet_months():
@@ -60,7 +63,8 @@ def test_every_open_line_gets_the_first_outcome_that_applies():
         *(line(6, 1, PAID, None), line(6, 2, OPEN, 1), line(6, 3, OPEN, None)),
         line(8, 1, OPEN, 1, cmpcode="C310"),
     ]
-    heads = [head(3, status=None, inpdate=None), head(4, inpdate=None), head(5), head(6), head(7), head(8, cmpcode="C310")]
+    heads = [head(3, status=None, inpdate=None), head(4, inpdate=None), head(5), head(6), head(7)]
+    heads.append(head(8, cmpcode="C310"))
     outcomes = dict(values(reconciliation.dropped_receivables(ledger(lines, heads), TODAY), "outcome", "line_count"))
     once = "out_of_scope no_header not_posted no_company entered_late no_valid_group extracted".split()
     assert outcomes == dict.fromkeys(once, 1) | {"zero_first_line": 2}
@@ -82,6 +86,22 @@ def test_short_payments_form_a_chain_within_one_company():
     ]
 
 
+def test_a_customer_stays_active_for_twelve_months():
+    changes = [
+        ("CLO111111000", "2015-01-31 23:59"),
+        ("CAL111111000", "2015-01-01"),
+        ("CLO222222000", "2015-12-31"),
+        ("CLO333333000", "2016-01-01"),
+        *[(None, "2015-06-01"), (" ", "2015-06-01"), ("CLO444444000", None)],
+    ]
+    lines = [line(1, number, OPEN, 1, el5=el5, moddate=moddate) for number, (el5, moddate) in enumerate(changes)]
+    assert values(accounts.active_customers(ledger(lines).lines).drop("cmpcode")) == [
+        ("2015-01-01", 2, 1, 1),
+        ("2015-12-01", 1, 1, 2),
+        ("2016-01-01", 1, 1, 2),
+    ]
+
+
 def test_customer_estimates_are_close_to_the_true_numbers(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exact = sorted(duckdb_on(data_dir).execute(ACTIVE_CUSTOMERS).fetchall())

@@ -27,6 +27,8 @@ def test_a_night_then_maintenance_then_a_roll_back(duebook, workspace, tmp_path)
     after_the_night = workspace.master(ITEM_MASTER)
     assert "2016-07-01" in duebook("status")
 
+    with pytest.raises(ValueError, match="has been sent up to"):
+        duebook("resync")
     for command in (
         "resync --days 3",
         "repair-alternate-amounts",
@@ -38,7 +40,7 @@ def test_a_night_then_maintenance_then_a_roll_back(duebook, workspace, tmp_path)
         "update-warehouse",
         "dashboard-extracts",
     ):
-        duebook(command)
+        duebook(f"{command} --as-of 2016-07-01T14:00")
     assert workspace.store("warehouse").read(ITEM_MASTER.name).where("cleardate IS NOT NULL").isEmpty()
     assert all(Path(folder, "_COMPLETE").exists() for folder in duebook("reports").split())
 
@@ -66,9 +68,13 @@ def test_a_query_takes_parameters(spark, duebook, tmp_path):
 
 
 def test_sources_can_be_described_in_a_settings_file(duebook, workspace, tmp_path):
-    (tmp_path / "calendar.csv").write_text("PERIOD,YEAR,CLOSEDATE\n7,2016,2016-07-29\n")
+    (tmp_path / "calendar.csv").write_text("PERIOD,YEAR,CLOSEDATE\n")
     settings = tmp_path / "sources.toml"
     settings.write_text(f'[fiscal_calendar]\nformat = "csv"\nheader = true\npath = "{tmp_path}/calendar.csv"\n')
+    with pytest.raises(LookupError, match="lacks the columns cutoffdate, lastmod, startdate"):
+        duebook(f"load-calendar --sources {settings}")
+
+    (tmp_path / "calendar.csv").write_text("PERIOD,YEAR,CLOSEDATE,STARTDATE,CUTOFFDATE,LASTMOD\n7,2016,2016-07-29\n")
     duebook(f"load-calendar --sources {settings}")
     assert values(workspace.master(FISCAL_CALENDAR), "year", "period", "closedate") == [(2016, 7, "2016-07-29")]
 

@@ -62,7 +62,8 @@ def test_stored_due_dates_change_only_in_a_rebuild_that_finds_a_date(rebuild, du
 
 
 def test_the_earliest_transaction_with_a_reference_dates_undated_items():
-    master = items(item(1, xactref="1237"), item(2, xactref="1237", k84acctdate="2016-01-01"), item(3), item(4, xactref="9"))
+    dated_before = item(2, xactref="1237", k84acctdate="2016-01-01")
+    master = items(item(1, xactref="1237"), dated_before, item(3), item(4, xactref="9"))
     reported = transactions((123, "7", "2016-06-10"), (12, "37", "2016-06-09"))
     assert values(stamp_accounting_dates(master, reported, RUN_TIME), "docnum", "k84acctdate", "lastmod") == [
         (1, "2016-06-09", NOW),
@@ -83,7 +84,8 @@ def test_activity_counts_strictly_after_the_mark_and_may_move_back():
 
 def test_only_exactly_dormant_customers_with_later_activity_wake():
     stamps = [(NOW, DORMANT), (DORMANT, DORMANT), (None, DORMANT), (NOW, "2013-12-31 00:00:01"), (NOW, None)]
-    known = customers(*({"custid": str(n), "lastaract": active, "lastmod": at} for n, (active, at) in enumerate(stamps)))
+    rows = [(str(number), *pair) for number, pair in enumerate(stamps)]
+    known = frame("custid string, lastaract timestamp_ntz, lastmod timestamp_ntz", rows)
     result = values(reactivate(known, RUN_TIME), "custid", "lastaract", "lastmod", "reactivated")
     assert result[0] == ("0", DORMANT, NOW, True)
     assert [row[1:] for row in result[1:]] == [(*unchanged, False) for unchanged in stamps[1:]]

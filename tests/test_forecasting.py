@@ -1,4 +1,4 @@
-"""The forecasts are judged on invoices that they never saw, against the mean outcome per terms."""
+"""The forecasts are measured on invoices that they never saw, against the mean outcome per terms."""
 
 from collections import defaultdict
 from datetime import date
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.forecasting import jobs
+from duebook.forecasting.models import SlowPaymentModel
 from duebook.functions.dates import DayWindow, timestamp
 from duebook.ledger.sql import ALL_ITEMS
 from duebook.operators.merge import update_where
@@ -15,9 +16,9 @@ from duebook.rules import OPEN, PAID
 from duebook.schemas import ITEM_EXTRACT, ITEM_MASTER
 from duebook.sqltext import INVOICE_TYPES, ITEM_KEY, fitting
 from duebook.workspace import open_trial
-from tests.support import assert_same_rows, duckdb_on
+from tests.support import assert_same_rows, duckdb_on, frame, values
 
-CUTOFF, JUDGE_BEFORE = date(2016, 2, 1), date(2016, 4, 1)
+CUTOFF, EVALUATE_BEFORE = date(2016, 2, 1), date(2016, 4, 1)
 WINDOW = DayWindow.through(date(2016, 2, 15), date(2016, 5, 15))
 
 
@@ -29,15 +30,15 @@ def outcomes(data_dir, outcome, where):
     return {row[:4]: row[4:] for row in duckdb_on(data_dir).execute(statement).fetchall()}
 
 
-def errors(training, judged, predictions, loss):
+def errors(training, held_out, predictions, loss):
     by_terms = defaultdict(list)
     for terms, outcome in training.values():
         by_terms[terms].append(outcome)
     overall = fmean(outcome for _, outcome in training.values())
     baseline = {terms: fmean(found) for terms, found in by_terms.items() if terms is not None}
     return (
-        fmean(loss(predictions[key] - outcome) for key, (_, outcome) in judged.items()),
-        fmean(loss(baseline.get(terms, overall) - outcome) for terms, outcome in judged.values()),
+        fmean(loss(predictions[key] - outcome) for key, (_, outcome) in held_out.items()),
+        fmean(loss(baseline.get(terms, overall) - outcome) for terms, outcome in held_out.values()),
     )
 
 
@@ -47,9 +48,30 @@ def without_payments_from(sources, day):
     return sources
 
 
+def test_habits_carry_over_to_a_new_account_and_odd_invoices_get_a_prediction(folder):
+    def invoice(custid, days=None, **more):
+        usual = {"docdate": "2015-06-01", "postdate": "2015-06-01", "orgval_doc": 100, "terms": 30, "creditcode": "B2"}
+        return {**usual, "custid": custid, "known_days": days, "slow": days is None or days > 45, **more}
+
+    layout = """custid string, docdate date, postdate date, orgval_doc decimal(20,2), terms int, creditcode string,
+        known_days int, slow boolean"""
+    history = [invoice(custid, usual + late) for custid, usual in [("PROMPT", 10), ("TARDY0", 80)] for late in range(9)]
+    history += [invoice("PROMPT", -3), invoice("OTHER0", None, terms=None), invoice("OTHER1", 30, orgval_doc=5000)]
+    odd = invoice("NOBODY", terms=None, creditcode=None, postdate="2015-05-01", orgval_doc="0.01")
+    newer = frame(layout, [invoice("PROMPT"), invoice("TARDY0"), invoice("TARDY0001"), odd])
+
+    SlowPaymentModel.fit(frame(layout, history)).save(folder)
+    model = SlowPaymentModel.load(folder)
+    days = dict(values(model.payment_time.predict(newer), "custid", "prediction"))
+    risk = dict(values(model.predict(newer), "custid", "prediction"))
+    assert days["PROMPT"] < 20 < 60 < days["TARDY0001"] < days["TARDY0"] < 90
+    assert 0 < days["NOBODY"] < 90
+    assert 0 <= risk["PROMPT"] < risk["NOBODY"] < risk["TARDY0"] <= 1
+
+
 def test_days_to_pay_beat_the_baseline_without_knowing_later_payments(spark, data_dir):
     sources, workspace = open_trial(spark, data_dir)
-    forecast = jobs.forecast_days_to_pay(sources, workspace, CUTOFF, JUDGE_BEFORE)
+    forecast = jobs.forecast_days_to_pay(sources, workspace, CUTOFF, EVALUATE_BEFORE)
     rows = {row[:4]: row for row in forecast.collect()}
 
     days = "cleardate::DATE - docdate"
@@ -58,13 +80,14 @@ def test_days_to_pay_beat_the_baseline_without_knowing_later_payments(spark, dat
     assert all(0 <= row.predicted_days < 1000 for row in rows.values())
 
     training = outcomes(data_dir, days, f"docdate < '{CUTOFF}' AND cleardate < '{CUTOFF}'")
-    judged = {key: newer[key] for key, row in rows.items() if row.docdate < JUDGE_BEFORE and row.actual_days is not None}
-    model, baseline = errors(training, judged, {key: row.predicted_days for key, row in rows.items()}, abs)
+    cleared = {key: row for key, row in rows.items() if row.actual_days is not None}
+    held_out = {key: newer[key] for key, row in cleared.items() if row.docdate < EVALUATE_BEFORE}
+    model, baseline = errors(training, held_out, {key: row.predicted_days for key, row in rows.items()}, abs)
     assert model < 0.85 * baseline
     reported = jobs.forecasts(workspace).read(f"{jobs.DAYS_TO_PAY}_errors").first()
-    assert reported == pytest.approx((len(judged), model, baseline))
+    assert reported == pytest.approx((len(held_out), model, baseline))
 
-    blind = jobs.forecast_days_to_pay(without_payments_from(sources, CUTOFF), workspace, CUTOFF, JUDGE_BEFORE)
+    blind = jobs.forecast_days_to_pay(without_payments_from(sources, CUTOFF), workspace, CUTOFF, EVALUATE_BEFORE)
     assert_same_rows(blind.drop("actual_days"), forecast.drop("actual_days"))
 
 
@@ -74,15 +97,15 @@ def test_slow_payment_risk_beats_the_baseline_without_knowing_later_payments(spa
     rows = {row[:4]: row for row in risks.collect()}
 
     slow = "coalesce(cleardate::DATE - docdate > 45, true)"
-    judged = outcomes(data_dir, slow, "docdate BETWEEN '2016-02-15' AND '2016-05-15'")
-    assert {key: row.slow for key, row in rows.items()} == {key: outcome for key, (_, outcome) in judged.items()}
+    held_out = outcomes(data_dir, slow, "docdate BETWEEN '2016-02-15' AND '2016-05-15'")
+    assert {key: row.slow for key, row in rows.items()} == {key: outcome for key, (_, outcome) in held_out.items()}
     assert all(0 <= row.risk <= 1 for row in rows.values())
 
     training = outcomes(data_dir, slow, "docdate < '2016-01-01'")
-    model, baseline = errors(training, judged, {key: row.risk for key, row in rows.items()}, lambda miss: miss**2)
+    model, baseline = errors(training, held_out, {key: row.risk for key, row in rows.items()}, lambda miss: miss**2)
     assert model < 0.85 * baseline
     reported = jobs.forecasts(workspace).read(f"{jobs.SLOW_PAYMENT}_errors").first()
-    assert reported == pytest.approx((len(judged), model, baseline))
+    assert reported == pytest.approx((len(held_out), model, baseline))
 
     blind = jobs.score_slow_payment(without_payments_from(sources, WINDOW.start), workspace, WINDOW)
     assert_same_rows(blind.select(*ITEM_MASTER.key, "risk"), risks.select(*ITEM_MASTER.key, "risk"))

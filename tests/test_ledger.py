@@ -125,7 +125,8 @@ def test_refresh_resets_derived_dates_quarantines_misfits_and_trims(workspace):
         (2, "kept", None, "2016-06-03 00:00:00"),
         (4, None, None, str(RUN_TIME)),
     ]
-    assert values(workspace.quarantine.read("items"), "docnum", F.inline("violations")) == [(2, "too_wide", "docdesc", 49)]
+    rejected = workspace.quarantine.read("items")
+    assert values(rejected, "docnum", F.inline("violations")) == [(2, "too_wide", "docdesc", 49)]
 
 
 def test_an_empty_item_master_is_rebuilt(workspace):
@@ -155,6 +156,10 @@ def test_repair_touches_only_alternate_columns_and_skips_conflicts(workspace):
         line(2, 1, OPEN, 10, doccode="JOURNAL"),
         line(2, 2, OPEN, 20, doccode="JOURNAL", el5=same_customer),
     ]
-    repaired = jobs.repair_alternate_amounts(ledger(lines, elements=[element(), element(same_customer)]), workspace, RUN_TIME)
-    assert values(repaired, "docnum", "openval_doc", "openval_alt", "payval_alt") == [(1, 1, 30, None), (2, None, 1, None)]
+    sources = ledger(lines, elements=[element(), element(same_customer)])
+    repaired = jobs.repair_alternate_amounts(sources, workspace, RUN_TIME)
+    assert values(repaired, "docnum", "openval_doc", "openval_alt", "payval_alt") == [
+        (1, 1, 30, None),
+        (2, None, 1, None),
+    ]
     assert values(workspace.quarantine.read("alternate_corrections"), "openval_doc") == [10, 20]

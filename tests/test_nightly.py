@@ -68,7 +68,7 @@ def test_stages_cut_off_just_before_their_journal_entry_take_effect_once(spark,
     next_night.run()
     assert set(values(sent(next_night, SETTLEMENT_FEED), "paydate")) <= {"2016-07-01"}
     assert sent(next_night, CUSTOMER_FEED).join(sent(night, CUSTOMER_FEED), "custid").isEmpty()
-    with pytest.raises(ValueError, match="later run"):
+    with pytest.raises(ValueError, match="has been sent up to"):
         replace(night, as_of=RUN_TIME + timedelta(hours=1)).run()
 
 

@@ -43,6 +43,11 @@ def test_constraints_keep_out_every_different_row_of_a_key():
     ]
 
 
+def test_fitting_columns_picks_the_same_rows():
+    rows = [(1, "a", None), (1, "a", None), (2, "a", None), (2, None, None), (3, "long", None), (None, "a", None)]
+    assert values(constraints.fitting_columns(frame(PEOPLE, rows), PEOPLE, ["born"])) == [(1, None)]
+
+
 def test_lookup_matches_nulls_only_when_asked():
     rows, table = frame("k string, id int", [("a", 1), (None, 2)]), frame("k string, v int", [("a", 10), (None, 20)])
     assert values(lookup(rows, table, ["k"]), "id", "v") == [(1, 10), (2, None)]

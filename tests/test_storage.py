@@ -153,8 +153,6 @@ def test_sql_binds_parameters_as_values(spark, small_data_dir):
 
 
 def test_a_database_table_is_truncated_and_loaded_in_batches():
-    rows = MagicMock()
-    JdbcTables({"url": "jdbc:made-up:for-the-test", "batchsize": 5}).write("item_master", rows)
-    rows.write.save.assert_called_once_with(
-        format="jdbc", mode="overwrite", truncate=True, batchsize=5, url="jdbc:made-up:for-the-test", dbtable="item_master"
-    )
+    rows, options = MagicMock(), {"url": "jdbc:made-up:for-the-test", "batchsize": 5}
+    JdbcTables(options).write("items", rows)
+    rows.write.save.assert_called_once_with(format="jdbc", mode="overwrite", truncate=True, dbtable="items", **options)

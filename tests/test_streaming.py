@@ -73,7 +73,12 @@ def test_later_lines_reopen_reassign_and_remove_items(folder, arrive):
     shown = ("docnum", "custid", "openval_doc", F.isnotnull("cleardate"))
 
     job.start(arrive(LEDGER_LINES, *first)).awaitTermination()
-    assert values(job.read(), *shown)[:3] == [(1, "123456", None, True), (2, "123456", 10, False), (3, "123456", 10, False)]
+    assert values(job.read(), *shown) == [
+        (1, "123456", None, True),
+        (2, "123456", 10, False),
+        (3, "123456", 10, False),
+        (4, "123456", None, True),
+    ]
     job.start(arrive(LEDGER_LINES, *later)).awaitTermination()
     assert values(job.read(), *shown) == [(1, "123456", 3, False), (2, "654321", 15, False), (4, "123456", None, True)]
 

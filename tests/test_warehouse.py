@@ -26,7 +26,8 @@ def test_the_warehouse_gets_ancestors_and_levels(workspace):
 
 
 def test_dashboard_extracts_hold_doubles_and_timestamps(workspace):
-    workspace.replace_master(CUSTOMER_MASTER, customers({"custid": "A", "creditlim": "0.10", "createdate": "2016-03-13"}))
+    master = customers({"custid": "A", "creditlim": "0.10", "createdate": "2016-03-13"})
+    workspace.replace_master(CUSTOMER_MASTER, master)
     extracts = workspace.store("dashboards")
     jobs.publish_dashboard_extracts(workspace, extracts)
     extract = extracts.read(CUSTOMER_MASTER.name)
