@@ -18,6 +18,7 @@ from duebook.functions.dates import run_id, timestamp
 from duebook.functions.text import clean
 from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, TEXT
+from duebook.session import run_together
 from duebook.sources.delimited import Dialect, breaks_layout, read_delimited, write_delimited
 from duebook.sources.files import Location
 from duebook.sources.store import COMPLETE, Versions
@@ -42,8 +43,11 @@ def read_fields(folder: Location, columns: Sequence[str]) -> DataFrame:
 
 def _write(workspace: Workspace, name: str, rows: DataFrame, folder: Location, dialect: Dialect, note: str) -> None:
     unsendable = breaks_layout(rows, dialect)
-    workspace.quarantine.write(name, rows.where(unsendable))
-    write_delimited(rows.where(~unsendable), folder.path, dialect)
+    writes = [
+        lambda: write_delimited(rows.where(~unsendable), folder.path, dialect),
+        lambda: workspace.quarantine.write(name, rows.where(unsendable)),
+    ]
+    run_together(workspace.spark, writes)
     folder.write_marker(COMPLETE, note)
 
 

@@ -9,29 +9,40 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
+# What must be set before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A nightly run generates several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression more than doubles the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These change how fast the jobs run, never what they return.
+TUNING = {
     # Hash a join's smaller side where its measured partitions allow it, so that the larger is not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a hot key even where that costs a later step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream looks up the files of each batch in a job, which would otherwise have a task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Generated methods beyond this size are never compiled by the JVM; Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A nightly run generates several hundred classes, and a stream needs the same ones for every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression more than doubles the time to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a session, except where the cluster or the caller has chosen otherwise."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("duebook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("duebook").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -9,7 +9,7 @@ from duebook.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,12 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession) -> Location:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(Location(spark, shared_folder(spark)), f"duebook-{application}-{uuid.uuid4().hex[:8]}")
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _application_folders:
+        folder = OwnFolder(Location(spark, parent), f"duebook-{application}-{uuid.uuid4().hex[:8]}")
         folder.remove_on_exit()
-        _application_folders[application] = folder.path
-    return Location(spark, _application_folders[application]) / uuid.uuid4().hex
+        _application_folders[application, parent] = folder.path
+    return Location(spark, _application_folders[application, parent]) / uuid.uuid4().hex
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)

@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -71,6 +73,20 @@ def assert_same_rows(actual, expected):
     assert _counted(actual.collect()) == _counted(expected.collect())
 
 
+@contextmanager
+def checks_in_advance(request, check):
+    """Start ``check(name)`` for all selected cases of a test, a few at a time, and yield the futures by name.
+
+    On small tables a query mostly waits for one task after another, so several fit side by side.
+    """
+    cases = (case for case in request.session.items if request.fixturename in case.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_matches_sql(rows, statement, data_dir):
     result = duckdb_on(data_dir).execute(statement)
     assert rows.columns == [column[0] for column in result.description]

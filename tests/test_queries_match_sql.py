@@ -5,14 +5,23 @@ from importlib import import_module
 import pytest
 
 from duebook.catalog import ready_made_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, checks_in_advance
 
 # Estimates and forecasts are tested for their accuracy instead, beside their other tests.
 ESTIMATED = {"active_customers_estimate", "days_to_pay_forecast", "slow_payment_risk"}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name):
+        query = ready_made_queries()[name]
+        statements = import_module(query.__module__.replace(".queries", ".sql"))
+        assert_matches_sql(query(spark, data_dir), getattr(statements, name.upper()), data_dir)
+
+    with checks_in_advance(request, compare) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", [name for name in ready_made_queries() if name not in ESTIMATED])
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = ready_made_queries()[name]
-    statements = import_module(query.__module__.replace(".queries", ".sql"))
-    assert_matches_sql(query(spark, data_dir), getattr(statements, name.upper()), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
