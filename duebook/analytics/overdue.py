@@ -1,4 +1,4 @@
-"""What is due when. Every function takes items whose due dates have been filled as far as they can be."""
+"""What is due when. Where due dates matter, the items must have had them filled as far as they can be."""
 
 from datetime import date
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import money
+from duebook.operators.joins import lookup
 from duebook.operators.periods import period_lookup
-from duebook.operators.ranking import top_per_key
+from duebook.operators.ranking import running_totals, top_per_key
+from duebook.schemas import ITEM_MASTER
 
 
 def owed_items(items: DataFrame, amount: str = "openval_norm") -> DataFrame:
@@ -55,6 +57,20 @@ def worklist(items: DataFrame, customers: DataFrame, today: date, per_team: int
     return ranked.select("cst", "team_rank", *overdue.columns)
 
 
+def apply_credits(items: DataFrame) -> DataFrame:
+    """What would be left of each open charge if the customer's open credits paid off the oldest ones first.
+
+    Credits count only within their company and document currency.
+    """
+    account = ["cmpcode", "custid", "doccurr"]
+    owed = owed_items(items, "openval_doc").select(*ITEM_MASTER.key, "doccurr", "docdate", "openval_doc")
+    credits = owed.where("openval_doc < 0").groupBy(*account).agg((-F.sum("openval_doc")).alias("credit"))
+    charges = lookup(owed.where("openval_doc > 0"), credits, account, "inner")
+    queued = running_totals(charges, account, ["docdate", "doctype", "docnum"], {"charged": "openval_doc"})
+    remaining = money.as_money(F.expr("greatest(0, least(openval_doc, charged - credit))"))
+    return queued.select(*owed.columns, remaining.alias("remaining_doc"))
+
+
 def cash_due(items: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """Open amounts in document currency, by company, currency and the fiscal period in which they fall due."""
     per_day = (

@@ -43,6 +43,11 @@ def cash_due_by_period(
     return overdue.cash_due(_dated_items(sources, today, oldest_statement_day), sources.calendar, today)
 
 
+def credit_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each customer's unapplied credits would cover its open charges, oldest first."""
+    return overdue.apply_credits(ParquetSources(spark, data_dir).items)
+
+
 def credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client and its accounts owe, against its credit limit."""
     sources = ParquetSources(spark, data_dir)

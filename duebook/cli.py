@@ -20,6 +20,8 @@ from duebook.customers import jobs as customers
 from duebook.customers import overlay_file
 from duebook.enrichment import jobs as enrichment
 from duebook.feeds import jobs as feeds
+from duebook.forecasting import jobs as forecasting
+from duebook.functions.dates import DayWindow
 from duebook.ledger import jobs as ledger
 from duebook.plans.nightly import NightlyRun
 from duebook.plans.status import high_water_marks, obsolete_folders
@@ -219,6 +221,18 @@ def dashboard_extracts(run: Invocation) -> None:
     warehouse.publish_dashboard_extracts(run.workspace, run.workspace.store("dashboards"))
 
 
+@_job(cutoff=_DAY, evaluate_before=_DAY)
+def forecast_days(run: Invocation) -> None:
+    """Learn from the payments before a day how long the invoices from then on will take."""
+    forecasting.forecast_days_to_pay(run.sources, run.workspace, run.args.cutoff, run.args.evaluate_before)
+
+
+@_job(first=_DAY, last=_DAY)
+def score_risk(run: Invocation) -> None:
+    """Give the invoices dated between two days their chance of being paid slowly."""
+    forecasting.score_slow_payment(run.sources, run.workspace, DayWindow.through(run.args.first, run.args.last))
+
+
 @_job(day=_DAY)
 def restore_snapshot(run: Invocation) -> None:
     """Roll the masters back to the snapshot of a day."""

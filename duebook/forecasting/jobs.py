@@ -1,9 +1,10 @@
 """Training a model, storing it, scoring newer invoices with the stored copy and measuring how well it did.
 
-The yardstick is the mean outcome of the training invoices with the same terms. Both errors go to the table
-``<model>_errors`` beside the model.
+The baseline is the mean outcome of the training invoices with the same terms. Both errors are logged, and
+stored in the table ``<model>_errors`` beside the predictions.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -24,6 +25,8 @@ from duebook.workspace import Workspace
 DAYS_TO_PAY = "days_to_pay"
 SLOW_PAYMENT = "slow_payment"
 
+_log = logging.getLogger(__name__)
+
 
 def forecasts(workspace: Workspace) -> TableStore:
     """Each model's latest predictions, under its name, and its errors."""
@@ -64,6 +67,11 @@ def _errors(history: DataFrame, scored: DataFrame, outcome: Column, loss: Callab
     )
 
 
+def _report(workspace: Workspace, name: str, errors: DataFrame) -> None:
+    stored = forecasts(workspace).write(f"{name}_errors", errors)
+    _log.info("%s: over %s invoices the model's error is %s and the baseline's %s", name, *stored.first())
+
+
 def forecast_days_to_pay(sources: Sources, workspace: Workspace, cutoff: date, evaluate_before: date) -> DataFrame:
     """Learn from what was known before ``cutoff``, and forecast the invoices dated from then on.
 
@@ -76,7 +84,7 @@ def forecast_days_to_pay(sources: Sources, workspace: Workspace, cutoff: date, e
     scored = _store_and_score(workspace, DAYS_TO_PAY, PaymentTimeModel.fit(history), newer)
 
     evaluated = scored.where(F.col("docdate") < F.lit(evaluate_before))
-    forecasts(workspace).write(f"{DAYS_TO_PAY}_errors", _errors(history, evaluated, F.col("actual_days"), F.abs))
+    _report(workspace, DAYS_TO_PAY, _errors(history, evaluated, F.col("actual_days"), F.abs))
     return scored.selectExpr(*ITEM_MASTER.key, "docdate", "actual_days", "prediction AS predicted_days")
 
 
@@ -91,6 +99,5 @@ def score_slow_payment(sources: Sources, workspace: Workspace, window: DayWindow
     newer = invoices.where(F.col("docdate").between(window.start, window.end - ONE_DAY))
     scored = _store_and_score(workspace, SLOW_PAYMENT, SlowPaymentModel.fit(history), newer)
 
-    errors = _errors(history, scored, F.col("slow").cast("double"), lambda miss: miss * miss)
-    forecasts(workspace).write(f"{SLOW_PAYMENT}_errors", errors)
+    _report(workspace, SLOW_PAYMENT, _errors(history, scored, F.col("slow").cast("double"), lambda miss: miss * miss))
     return scored.selectExpr(*ITEM_MASTER.key, "slow", "prediction AS risk")

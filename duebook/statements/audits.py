@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.codes import transaction_reference
-from duebook.functions.documents import is_in_scope, is_posted, is_receivable_line
+from duebook.functions.documents import is_in_scope, is_invoice, is_posted, is_receivable_line
 from duebook.functions.text import clean
 from duebook.operators.joins import lacking_key_in, lookup
 from duebook.schemas import DOCUMENT_KEY, ITEM_MASTER
 from duebook.statements.records import DETAIL_CODE, HEADER_CODE, is_complete, parse_lines
+from duebook.statements.selection import file_name, statement_name
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -43,6 +44,23 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", verdict).drop("bad_headers")
 
 
+def misdated_files(lines: DataFrame) -> DataFrame:
+    """The files whose accounting day is ``after_arrival`` or ``not_in_name``, or that ``arrived_late`` for it.
+
+    The nightly load resumes after the latest accounting day. A day that lies ahead therefore makes it skip
+    files, and a late file may need a backfill.
+    """
+    headers = parse_lines(lines).where("header IS NOT NULL")
+    last_day = F.to_date(F.max_by("header.acctdate", F.struct("block", "position"))).alias("acctday")
+    days_to_arrive = F.datediff(F.to_date("modified_at"), "acctday")
+    fault = (
+        F.when(days_to_arrive < 0, "after_arrival")
+        .when(statement_name("acctday") != file_name(), "not_in_name")
+        .when(days_to_arrive > 1, "arrived_late")
+    )
+    return headers.groupBy("file_path", "modified_at").agg(last_day).withColumn("fault", fault).dropna()
+
+
 def date_mismatches(items: DataFrame, details: DataFrame) -> DataFrame:
     """Each accounting day that statements report for an item and that differs from the one it has stored."""
     reported = (
@@ -58,11 +76,28 @@ def date_mismatches(items: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def unbilled(transactions: DataFrame, lines: DataFrame, heads: DataFrame, today: date) -> DataFrame:
-    """The transactions that no receivable line of a posted document in scope refers to, with their age."""
+def _billing_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """The receivable lines of posted documents in scope that may quote a transaction, as ``xactref``."""
     quoting = lines.where(is_receivable_line() & is_in_scope() & F.isnotnull("ref1"))
     posted = lookup(quoting, heads.where(is_posted()).select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
-    billed = posted.select(clean("ref1").alias("xactref"))
-    waiting = lacking_key_in(transactions.withColumn("xactref", transaction_reference()), billed, ["xactref"])
+    return posted.withColumn("xactref", clean("ref1"))
+
+
+def unbilled(transactions: DataFrame, lines: DataFrame, heads: DataFrame, today: date) -> DataFrame:
+    """The transactions that no receivable line of a posted document in scope refers to, with their age."""
+    quoted_as = transactions.withColumn("xactref", transaction_reference())
+    waiting = lacking_key_in(quoted_as, _billing_lines(lines, heads), ["xactref"])
     age = F.datediff(F.lit(today), F.to_date("acctdate"))
     return waiting.select("secid", "xactid", "acctdate", "file_path", age.alias("age_days"))
+
+
+def double_billed(transactions: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """The transactions that several posted documents refer to, and how many of these are invoices."""
+    documents = _billing_lines(lines, heads).select("xactref", *DOCUMENT_KEY).distinct()
+    repeated = (
+        documents.groupBy("xactref")
+        .agg(F.count("*").alias("document_count"), F.count_if(is_invoice()).alias("invoice_count"))
+        .where("document_count > 1")
+    )
+    quoted_as = transactions.select("secid", "xactid", "acctdate", transaction_reference().alias("xactref"))
+    return lookup(quoted_as, repeated, ["xactref"], "inner").drop("xactref")

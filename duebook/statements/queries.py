@@ -45,6 +45,11 @@ def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_files(StatementArchive(ParquetSources(spark, data_dir).statement_files).lines())
 
 
+def misdated_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement files whose accounting day contradicts their name or their time of arrival."""
+    return audits.misdated_files(StatementArchive(ParquetSources(spark, data_dir).statement_files).lines())
+
+
 def statement_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose stored accounting date differs from one that a statement gives for their transaction."""
     sources = ParquetSources(spark, data_dir)
@@ -55,3 +60,9 @@ def unbilled_transactions(spark: SparkSession, data_dir: str, today: date = TODA
     """The statement transactions that no posted receivable refers to."""
     sources = ParquetSources(spark, data_dir)
     return audits.unbilled(records.first_reports(archived_details(sources)), sources.lines, sources.heads, today)
+
+
+def double_billed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement transactions that more than one posted receivable refers to."""
+    sources = ParquetSources(spark, data_dir)
+    return audits.double_billed(records.first_reports(archived_details(sources)), sources.lines, sources.heads)

@@ -22,6 +22,10 @@ _FILE_NAME = "substring_index(file_path, '/', -1)"
 _NOTHING_LOADED = date(2014, 1, 1)
 
 
+def file_name() -> Column:
+    return F.expr(_FILE_NAME)
+
+
 def statement_name(accounting_day: ColumnOrName) -> Column:
     """A statement is issued, and named, on the day after its accounting day."""
     return F.date_format(F.date_add(accounting_day, 1), f"'{_NAME_PREFIX}'MMdd'{_NAME_SUFFIX}'")
@@ -51,7 +55,7 @@ def is_new(last_loaded: date | None, as_of: datetime, history_months: int) -> Co
 def file_states(files: DataFrame, days: DayWindow, floor: datetime) -> DataFrame:
     """For each folder and wanted day, whether its file is ``selected``, ``stale`` or ``missing``."""
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
-    listing = files.select(folder.alias("folder"), F.expr(_FILE_NAME).alias("file_name"), "modified_at")
+    listing = files.select(folder.alias("folder"), file_name().alias("file_name"), "modified_at")
     expected = (
         listing.select("folder")
         .distinct()

@@ -1,6 +1,16 @@
 """The statement queries stated in DuckDB SQL, for the tests to compare with."""
 
-from duebook.sqltext import DOCUMENT, IS_IN_SCOPE, IS_RECEIVABLE, ITEM_KEY, RUN_TIME, TODAY, clean, number
+from duebook.sqltext import (
+    DOCUMENT,
+    INVOICE_TYPES,
+    IS_IN_SCOPE,
+    IS_RECEIVABLE,
+    ITEM_KEY,
+    RUN_TIME,
+    TODAY,
+    clean,
+    number,
+)
 
 
 def _day(text: str) -> str:
@@ -25,14 +35,14 @@ _LINES = f"""
         FROM (SELECT *, string_split(file_text, chr(10)) AS pieces FROM statement_files)
     )"""
 
-LAST_HEADERS = f"""
+_LAST_HEADERS = f"""
     SELECT file_path, {number("line[85:89]", "INT")} AS secid, {_day("line[69:76]")} AS rptdate,
         {_day("line[77:84]")} AS acctdate
     FROM ({_LINES}) WHERE code = 'AK10' QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path)"""
 
 DETAILS = f"""
     SELECT file_path, line_no, secid, xactid, rptdate, acctdate, modified_at
-    FROM ({_LINES}) JOIN ({LAST_HEADERS}) USING (file_path) WHERE code = 'AK20'"""
+    FROM ({_LINES}) JOIN ({_LAST_HEADERS}) USING (file_path) WHERE code = 'AK20'"""
 
 COMPLETE_DETAILS = f"SELECT * FROM ({DETAILS}) WHERE COLUMNS(*) IS NOT NULL"
 
@@ -86,7 +96,14 @@ STATEMENT_FILE_AUDIT = f"""
             details - count(xactid) AS cut_details, count(xactid) - count(DISTINCT xactid) AS repeated_details
         FROM ({_LINES}) GROUP BY file_path
     )
-    LEFT JOIN ({LAST_HEADERS}) USING (file_path)"""
+    LEFT JOIN ({_LAST_HEADERS}) USING (file_path)"""
+
+MISDATED_STATEMENTS = f"""
+    SELECT file_path, modified_at, acctdate::DATE AS acctday,
+        CASE WHEN acctdate > modified_at THEN 'after_arrival'
+             WHEN NOT ends_with('/' || file_path, '/' || {_name_of("acctdate")}) THEN 'not_in_name'
+             WHEN modified_at >= acctdate + INTERVAL 2 DAY THEN 'arrived_late' END AS fault
+    FROM statement_files JOIN ({_LAST_HEADERS}) USING (file_path) WHERE fault IS NOT NULL"""
 
 STATEMENT_DATE_MISMATCHES = f"""
     SELECT {ITEM_KEY}, acctdate::DATE AS reported_date, k84acctdate,
@@ -94,10 +111,16 @@ STATEMENT_DATE_MISMATCHES = f"""
     FROM item_master JOIN ({COMPLETE_DETAILS}) ON xactref = secid || xactid
     WHERE acctdate::DATE != k84acctdate GROUP BY ALL"""
 
+_BILLING_DOCUMENTS = f"""
+    SELECT DISTINCT {DOCUMENT}, {clean("ref1")} AS billed FROM ledger_lines JOIN ledger_heads USING ({DOCUMENT})
+    WHERE {IS_RECEIVABLE} AND {IS_IN_SCOPE} AND status = 78"""
+
 UNBILLED_TRANSACTIONS = f"""
     SELECT secid, xactid, acctdate, file_path, ({TODAY} - acctdate::DATE)::INT AS age_days
-    FROM ({STATEMENT_TRANSACTIONS})
-    ANTI JOIN (
-        SELECT {clean("ref1")} AS billed FROM ledger_lines JOIN ledger_heads USING ({DOCUMENT})
-        WHERE {IS_RECEIVABLE} AND {IS_IN_SCOPE} AND status = 78
-    ) ON billed = secid || xactid"""
+    FROM ({STATEMENT_TRANSACTIONS}) ANTI JOIN ({_BILLING_DOCUMENTS}) ON billed = secid || xactid"""
+
+DOUBLE_BILLED_TRANSACTIONS = f"""
+    SELECT secid, xactid, acctdate, count(*) AS document_count,
+        count(*) FILTER (doccode IN {INVOICE_TYPES}) AS invoice_count
+    FROM ({STATEMENT_TRANSACTIONS}) JOIN ({_BILLING_DOCUMENTS}) ON billed = secid || xactid
+    GROUP BY secid, xactid, acctdate HAVING document_count > 1"""

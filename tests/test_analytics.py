@@ -25,6 +25,13 @@ def test_the_worklist_breaks_ties_by_id_and_skips_customers_in_credit():
     assert values(listed, "cst", "team_rank", "custid") == [(None, 1, "E"), ("T", 1, "C"), ("T", 2, "A")]
 
 
+def test_credits_pay_off_the_oldest_charges_in_their_own_currency():
+    amounts = [(1, "2016-03-01", 10), (2, "2016-01-01", 10), (3, "2016-04-01", 10), (4, "2016-05-01", -13)]
+    in_dollars = [item(docnum, docdate=day, openval_doc=amount, doccurr="USD") for docnum, day, amount in amounts]
+    master = items(*in_dollars, item(5, docdate="2015-01-01", openval_doc=10, doccurr="CAD"))
+    assert values(overdue.apply_credits(master), "docnum", "remaining_doc") == [(1, 7), (2, 0), (3, 10)]
+
+
 def test_a_credit_limit_of_zero_is_a_limit():
     master = items(item(1, "111111001", openval_norm=1), item(2, "111111", openval_norm=2), item(3, openval_norm=4))
     found = exposure.credit_exposure(master, customers({"custid": "111111", "creditlim": 0}))

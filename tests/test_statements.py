@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import DayWindow
+from duebook.rules import OPEN
 from duebook.schemas import STATEMENT_FILES
 from duebook.statements import audits, jobs, selection
 from duebook.statements.files import StatementArchive
@@ -14,8 +15,11 @@ from tests.support import (
     assert_same_rows,
     detail_line,
     frame,
+    head,
     header_line,
     land,
+    ledger,
+    line,
     statement_file,
     values,
 )
@@ -70,6 +74,31 @@ def test_audit_names_the_worst_fault_of_each_file():
     ]
 
 
+def test_an_accounting_day_must_suit_the_name_and_the_arrival():
+    files = archive(
+        statement_file("right/lik840701.txt", RUN_TIME, header_line("20160101"), header_line("20160630")),
+        statement_file("renamed/lik840701.txt", RUN_TIME, header_line("20160629")),
+        statement_file("late/lik840630.txt", RUN_TIME, header_line("20160629")),
+        statement_file("ahead/lik840701.txt", RUN_TIME, header_line("20170630")),
+        statement_file("unreadable/lik840701.txt", RUN_TIME, header_line("NO DATE ")),
+    )
+    assert values(audits.misdated_files(files.lines()), "acctday", "fault") == [
+        ("2016-06-29", "arrived_late"),
+        ("2016-06-29", "not_in_name"),
+        ("2017-06-30", "after_arrival"),
+    ]
+
+
+def test_only_posted_documents_bill_a_transaction():
+    reported = archive(statement_file("a", RUN_TIME, header_line(), *map(detail_line, "123")))
+    quotes = [(1, 1, "1231"), (1, 2, "1231"), (2, 1, " 1232 "), (3, 1, "1232"), (4, 1, "1233"), (4, 2, "1231")]
+    lines = [line(docnum, number, OPEN, 1, ref1=quoted) for docnum, number, quoted in quotes]
+    sources = ledger(lines, [head(1), head(2), head(3), head(4, status=0)])
+    tables = first_reports(read_details(reported.lines())), sources.lines, sources.heads
+    assert values(audits.unbilled(*tables, TODAY), "xactid", "age_days") == [("3", 1)]
+    assert values(audits.double_billed(*tables), "xactid", "document_count") == [("2", 2)]
+
+
 def test_the_first_complete_report_wins():
     files = archive(
         statement_file("incomplete", "2016-06-01", header_line("NO DATE "), detail_line("7")),
