@@ -63,7 +63,7 @@ def dropped_receivables(sources: Sources, today: date) -> DataFrame:
         "no_company": F.col("has_company"),
         "entered_late": F.col("inpdate") < timestamp(today),
         "no_valid_group": F.isnotnull("first_line"),
-        "zero_first_line": F.col("first_line.valuedoc") != 0,
+        "zero_first_line": ledger_items.has_amount(),
     }
     failures = (F.when(is_met, None).otherwise(outcome) for outcome, is_met in requirements.items())
     return joined.groupBy("cmpcode", F.coalesce(*failures, F.lit("extracted")).alias("outcome")).agg(

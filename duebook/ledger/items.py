@@ -72,24 +72,33 @@ def status_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ITEM_KEY).agg(*_status_totals())
 
 
+def _key_hash() -> Column:
+    """Keeping a whole line makes Spark aggregate by sorting, which is quicker on a number than on the key's texts."""
+    return F.xxhash64(*ITEM_KEY).alias("key_hash")
+
+
 def fold_items(lines: DataFrame, elements: DataFrame) -> DataFrame:
     """``status_totals`` with each item's ``first_line``, which is null if no line has a currency group."""
     groups = currency_groups(elements).withColumnRenamed("code", "el5")
     first_line = f"min_by(struct({_FIRST_LINE}), doclinenum) FILTER (WHERE grpcode IS NOT NULL)"
-    # Keeping a whole line makes Spark aggregate by sorting, which is quicker on a number than on the key's texts.
-    by_item = lookup(lines, groups, ["cmpcode", "el5"]).groupBy(F.xxhash64(*ITEM_KEY).alias("hash"), *ITEM_KEY)
-    return by_item.agg(*_status_totals(), F.expr(first_line).alias("first_line")).drop("hash")
+    by_item = lookup(lines, groups, ["cmpcode", "el5"]).groupBy(_key_hash(), *ITEM_KEY)
+    return by_item.agg(*_status_totals(), F.expr(first_line).alias("first_line")).drop("key_hash")
 
 
 def merge_folds(folds: DataFrame) -> DataFrame:
-    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines."""
+    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines.
+
+    Any further columns must be the same for all rows of an item, as those of its header are.
+    """
     sums = [f"{status}_{view}" for status in ("open", "paid") for view in _STORED_CURRENCIES]
-    return folds.groupBy(*ITEM_KEY).agg(
-        F.sum("open_lines").alias("open_lines"),
-        *(money.total(name).alias(name) for name in sums),
-        F.max("last_paid").alias("last_paid"),
-        F.min_by("first_line", "first_line.doclinenum").alias("first_line"),
-    )
+    merged = {
+        "open_lines": F.sum("open_lines"),
+        **{name: money.total(name) for name in sums},
+        "last_paid": F.max("last_paid"),
+        "first_line": F.min_by("first_line", "first_line.doclinenum"),
+    }
+    by_item = folds.groupBy(_key_hash(), *(name for name in folds.columns if name not in merged))
+    return by_item.agg(*(value.alias(name) for name, value in merged.items())).drop("key_hash")
 
 
 def first_lines(lines: DataFrame, elements: DataFrame) -> DataFrame:
@@ -106,19 +115,14 @@ def first_lines(lines: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def join_documents(rows: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFrame:
-    """The rows that belong to one of these headers and companies, with the columns of both."""
-    with_headers = lookup(rows, heads, DOCUMENT_KEY, "inner")
+    """The rows of posted documents in scope, with the columns of their header and their company."""
+    with_headers = lookup(rows, heads.where(is_posted() & is_in_scope()), DOCUMENT_KEY, "inner")
     return lookup(with_headers, company_currencies(companies), ["cmpcode"], "inner")
 
 
-def reportable_items(folded: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFrame:
-    """The folded items that count as receivables, with their header and company.
-
-    The document must be posted and in scope. Billing systems post placeholders with a first line of zero,
-    and those are no receivables, whatever their other lines hold.
-    """
-    posted = heads.where(is_posted() & is_in_scope())
-    return join_documents(folded.where("first_line.valuedoc != 0"), posted, companies)
+def has_amount() -> Column:
+    """Whether a folded item counts. Billing systems post placeholders, and these have a first line of zero."""
+    return F.col("first_line.valuedoc") != 0
 
 
 @cache
@@ -160,7 +164,7 @@ def _item_columns(alternate_is_dual: bool) -> Mapping[str, ColumnOrName]:
 
 
 def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> DataFrame:
-    """Lay out ``reportable_items`` as the item master does: three amounts, each in four currency views.
+    """Lay out folded items with their documents as the master does: three amounts in four currency views.
 
     The alternate view shows a document in the currency that it was not raised in. With ``alternate_is_dual``
     it is always the company's dual currency.
@@ -170,17 +174,17 @@ def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> Da
 
 
 def _items_with(sources: Sources, some_line: Column) -> DataFrame:
-    """The reportable items in which a line passes the test. Other documents are sieved out at the scan."""
+    """The items, with their documents, in which a line passes the test. Others are sieved out at the scan."""
     lines = item_lines(sources.lines.where(is_in_scope()))
-    folded = fold_items(lines_of_items_with(lines, some_line), sources.elements)
-    return reportable_items(folded, sieve(sources.heads, lines.where(some_line), DOCUMENT_KEY), sources.companies)
+    folded = fold_items(lines_of_items_with(lines, some_line), sources.elements).where(has_amount())
+    return join_documents(folded, sieve(sources.heads, lines.where(some_line), DOCUMENT_KEY), sources.companies)
 
 
 def all_items(sources: Sources, documents: Column | None = None) -> DataFrame:
     """The current state of every item, or of those whose company and type pass the test ``documents``."""
     wanted = is_in_scope() if documents is None else is_in_scope() & documents
-    folded = fold_items(item_lines(sources.lines.where(wanted)), sources.elements)
-    return describe_items(reportable_items(folded, sources.heads.where(wanted), sources.companies))
+    folded = fold_items(item_lines(sources.lines.where(wanted)), sources.elements).where(has_amount())
+    return describe_items(join_documents(folded, sources.heads.where(wanted), sources.companies))
 
 
 def all_invoices(sources: Sources) -> DataFrame:

@@ -1,6 +1,8 @@
 """Tables that follow the ledger. Rows may arrive in any order; the tables of ``sources`` stand still."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,102 +13,113 @@ from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line
 from duebook.ledger import items
 from duebook.ledger.balances import postings
 from duebook.ledger.settlements import SETTLEMENT_KEY, describe_settlements, settled_amounts
-from duebook.operators.joins import lookup, sieve
+from duebook.operators.joins import sieve
 from duebook.schemas import DOCUMENT_KEY
 from duebook.sources.files import Location
 from duebook.sources.tables import Sources
 from duebook.streaming.batches import BatchTable, start_batches
 
 
-@dataclass(frozen=True)
-class ItemStates:
-    """Every receivable item as the ledger lines seen so far make it."""
+class LedgerSummary(ABC):
+    """A table with one row per ``key``, into which the summary of each batch is merged."""
 
-    sources: Sources
-    folder: Location
+    key: ClassVar[Sequence[str]]
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(items.item_lines(lines.where(is_in_scope())), self.folder, self.add_batch, every)
+    def __init__(self, sources: Sources, folder: Location) -> None:
+        self.sources = sources
+        self.folder = folder
+        self.table = BatchTable(folder / "table", self.key)
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Fold new lines into their items, which can change, clear or reopen them, or give them a new first line."""
-        folds = BatchTable(self.folder / "folds", items.ITEM_KEY)
-        changed = folds.commit_merged(batch_id, items.fold_items(lines, self.sources.elements), items.merge_folds)
-        heads = sieve(self.sources.heads, changed, DOCUMENT_KEY)
-        reportable = items.reportable_items(changed, heads, self.sources.companies)
-        # An item that no longer counts is stored as its bare key, which replaces its earlier row.
-        keys = changed.select(*items.ITEM_KEY)
-        self._items.commit(batch_id, lookup(keys, reportable, items.ITEM_KEY, nulls_match=True))
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(self._needed(rows), self.folder, self.add_batch, every)
 
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.commit_merged(batch_id, self._summarize(rows), self._merge)
+
+    @abstractmethod
     def read(self) -> DataFrame:
-        return items.describe_items(self._items.read().where("first_line IS NOT NULL"))
+        """The current rows."""
 
-    @property
-    def _items(self) -> BatchTable:
-        return BatchTable(self.folder / "items", items.ITEM_KEY)
+    @abstractmethod
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that matter. Only here, not within a batch, do such choices reach the scan."""
 
+    @abstractmethod
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        """One row per key that a batch touches."""
 
-@dataclass(frozen=True)
-class SettlementTotals:
-    """The settlements of all pay lines seen so far, however late they came."""
+    @abstractmethod
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        """One row per key from several."""
+
+
+class ItemStates(LedgerSummary):
+    """Every item as the ledger lines seen so far make it.
+
+    A later line can change, clear or reopen an item, or become its first line and so reassign or remove it.
+    """
+
+    key = items.ITEM_KEY
+
+    def read(self) -> DataFrame:
+        return items.describe_items(self.table.read().where(items.has_amount()))
+
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return items.item_lines(stream.where(is_in_scope()))
+
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        heads = sieve(self.sources.heads, batch, DOCUMENT_KEY)
+        return items.join_documents(items.fold_items(batch, self.sources.elements), heads, self.sources.companies)
 
-    sources: Sources
-    folder: Location
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return items.merge_folds(summaries)
 
-    def start(self, paylines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(paylines, self.folder, self.add_batch, every)
 
-    def add_batch(self, paylines: DataFrame, batch_id: int) -> None:
-        amounts = settled_amounts(paylines, self.sources.lines, self.sources.heads)
-        self._table.commit_merged(batch_id, amounts, _add_settlements)
+class SettlementTotals(LedgerSummary):
+    """The settlements of all pay lines seen so far, however late they came."""
+
+    key = SETTLEMENT_KEY
 
     def read(self) -> DataFrame:
-        return describe_settlements(self._table.read())
+        return describe_settlements(self.table.read())
 
-    @property
-    def _table(self) -> BatchTable:
-        return BatchTable(self.folder / "settlements", SETTLEMENT_KEY)
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_in_scope())
 
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        return settled_amounts(batch, self.sources.lines, self.sources.heads)
 
-def _add_settlements(amounts: DataFrame) -> DataFrame:
-    totals = money.total("payval_doc").alias("payval_doc"), F.max("curdoc").alias("curdoc")
-    return amounts.groupBy(*SETTLEMENT_KEY).agg(*totals)
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.key, "curdoc").agg(money.total("payval_doc").alias("payval_doc"))
 
 
-@dataclass(frozen=True)
-class CustomerBalances:
+class CustomerBalances(LedgerSummary):
     """Each customer's open and paid amounts in USD, and its last activity, over the lines seen so far."""
 
-    sources: Sources
-    folder: Location
+    key = ("custid",)
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(lines, self.folder, self.add_batch, every)
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        receivable = items.item_lines(stream.where(is_in_scope()))
+        return receivable.select(*DOCUMENT_KEY, *"el1 el5 matchlevel statpay valuehome valuedual moddate".split())
+
+    def _summarize(self, batch: DataFrame) -> DataFrame:
         amount = F.col("amount_usd")
-        heads = sieve(self.sources.heads, lines, DOCUMENT_KEY)
-        moves = postings(lines, heads, self.sources.companies).select(
+        moves = postings(batch, sieve(self.sources.heads, batch, DOCUMENT_KEY), self.sources.companies).select(
             "custid",
             F.when(is_open_line(), 1).otherwise(0).alias("open_lines"),
             F.when(is_open_line(), amount).alias("open_usd"),
             F.when(is_paid_line(), amount).alias("paid_usd"),
             F.col("moddate").alias("last_activity"),
         )
-        self._table.commit_merged(batch_id, _add_balances(moves), _add_balances)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> BatchTable:
-        return BatchTable(self.folder / "balances", ["custid"])
-
-
-def _add_balances(balances: DataFrame) -> DataFrame:
-    return balances.groupBy("custid").agg(
-        F.sum("open_lines").alias("open_lines"),
-        money.or_zero(F.sum("open_usd")).alias("open_usd"),
-        money.or_zero(F.sum("paid_usd")).alias("paid_usd"),
-        F.max("last_activity").alias("last_activity"),
-    )
+        return self._merge(moves)
+
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.key).agg(
+            F.sum("open_lines").alias("open_lines"),
+            money.or_zero(F.sum("open_usd")).alias("open_usd"),
+            money.or_zero(F.sum("paid_usd")).alias("paid_usd"),
+            F.max("last_activity").alias("last_activity"),
+        )
