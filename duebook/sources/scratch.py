@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,14 +24,23 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-def scratch_location(spark: SparkSession) -> Location:
-    """An unused path in the shared folder. What is written there goes when the application ends."""
+def _application_folder(spark: SparkSession) -> Location:
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, parent) not in _application_folders:
         folder = OwnFolder(Location(spark, parent), f"duebook-{application}-{uuid.uuid4().hex[:8]}")
         folder.remove_on_exit()
         _application_folders[application, parent] = folder.path
-    return Location(spark, _application_folders[application, parent]) / uuid.uuid4().hex
+    return Location(spark, _application_folders[application, parent])
+
+
+def scratch_location(spark: SparkSession) -> Location:
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    return _application_folder(spark) / uuid.uuid4().hex
+
+
+def _stored_copy(rows: DataFrame, location: Location) -> DataFrame:
+    rows.write.parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,9 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it tells the planner the true size of the result.
     """
-    path = scratch_location(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_copy(rows, scratch_location(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for an application that runs on and on: the copy goes when the block is left."""
+    folder = OwnFolder(_application_folder(rows.sparkSession), uuid.uuid4().hex)
+    try:
+        yield _stored_copy(rows, folder / "rows")
+    finally:
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

@@ -1,7 +1,6 @@
 """Running a stream into tables that take each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.operators.joins import lookup, sieve
 from duebook.operators.ranking import first_per_key
 from duebook.sources.files import Location
+from duebook.sources.scratch import materialized
 from duebook.sources.store import Versions, label_of, read_folder, write_folder
 
 _COMPACTED = "compacted"
@@ -27,15 +27,6 @@ def start_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch reads more than once. What is lost with an executor is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table with one folder per micro-batch, so that a batch writes only what it changes.
@@ -73,18 +64,17 @@ class BatchTable:
         stored = self._stored()
         if stored is None:
             return self.commit(batch_id, rows)
-        with cached(rows):
-            return self.commit(batch_id, lookup(rows, sieve(stored.select(*key), rows, key), key, "left_anti"))
+        return self.commit(batch_id, lookup(rows, sieve(stored.select(*key), rows, key), key, "left_anti"))
 
     def commit_merged(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit rows, one per key, after ``merge`` has combined each with the stored row of its key."""
         stored = self._stored()
         if stored is None:
             return self.commit(batch_id, rows)
-        with cached(rows):
-            candidates = sieve(stored, rows, self.key)
-            touched = lookup(candidates, rows.select(*self.key), self.key, "left_semi", nulls_match=True)
-            return self.commit(batch_id, merge(rows.unionByName(self._latest(touched).drop("_batch"))))
+        with materialized(rows) as fresh:
+            candidates = sieve(stored, fresh, self.key)
+            touched = lookup(candidates, fresh.select(*self.key), self.key, "left_semi", nulls_match=True)
+            return self.commit(batch_id, merge(fresh.unionByName(self._latest(touched).drop("_batch"))))
 
     def obsolete(self) -> list[Location]:
         """The folders whose rows a later compaction has taken over."""

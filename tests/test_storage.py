@@ -8,8 +8,8 @@ from duebook import schemas
 from duebook.customers.extracts import ledger_customers, overlay_customers
 from duebook.sources.delimited import MALFORMED, Dialect, breaks_layout, read_delimited, write_delimited
 from duebook.sources.external import ConfiguredSources, JdbcTables
-from duebook.sources.files import OwnFolder
-from duebook.sources.scratch import materialize, shared_folder
+from duebook.sources.files import Location, OwnFolder
+from duebook.sources.scratch import materialize, materialized, shared_folder
 from duebook.sources.store import TableStore
 from duebook.sources.tables import ParquetSources
 from tests.support import assert_same_rows, frame, values
@@ -68,6 +68,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_copy_for_one_block_goes_with_the_block(spark):
+    with materialized(spark.range(3)) as copy:
+        assert values(copy) == [0, 1, 2]
+    assert not any(Location(spark, path).exists() for path in copy.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
