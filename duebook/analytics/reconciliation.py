@@ -55,12 +55,12 @@ def dropped_receivables(sources: Sources, today: date) -> DataFrame:
     lines = ledger_items.lines_of_items_with(ledger_items.item_lines(sources.lines), is_open_line())
     folded = ledger_items.fold_items(lines, sources.elements)
     headed = lookup(folded, sources.heads.withColumn("has_header", F.lit(True)), DOCUMENT_KEY)
-    joined = lookup(headed, sources.companies.selectExpr("code AS cmpcode", "true AS has_company"), ["cmpcode"])
+    joined = ledger_items.join_company(headed, sources.companies, "left")
     requirements = {
         "out_of_scope": is_in_scope(),
         "no_header": F.col("has_header"),
         "not_posted": is_posted(),
-        "no_company": F.col("has_company"),
+        "no_company": F.isnotnull("company"),
         "entered_late": F.col("inpdate") < timestamp(today),
         "no_valid_group": F.isnotnull("first_line"),
         "zero_first_line": ledger_items.has_amount(),

@@ -75,7 +75,8 @@ class Invocation:
         return NightlyRun(self.sources, self.statements, self.workspace, self.args.as_of, **settings)
 
     def arrivals(self, table: schemas.Table) -> DataFrame:
-        return self.spark.readStream.schema(table.schema).parquet(f"{self.given('arrivals')}/{table.name}")
+        limit = {"maxFilesPerTrigger": self.args.max_files} if self.args.max_files else {}
+        return self.spark.readStream.load(f"{self.given('arrivals')}/{table.name}", "parquet", table.schema, **limit)
 
     def given(self, option: str) -> str:
         if not (value := getattr(self.args, option)):
@@ -201,11 +202,11 @@ def resend_listed(run: Invocation) -> None:
     print(feeds.resend_customers(run.workspace, run.args.ids, run.args.name))
 
 
-@_job()
+@_job(compression={"choices": ["gzip", "bzip2"]})
 def reports(run: Invocation) -> None:
     """Write the full reports of uncleared items and of customers."""
-    print(feeds.report_open_items(run.workspace))
-    print(feeds.report_customers(run.workspace))
+    print(feeds.report_open_items(run.workspace, run.args.compression))
+    print(feeds.report_customers(run.workspace, run.args.compression))
 
 
 @_job(jdbc={"help": "a .toml file with JDBC writer options; without it the warehouse is in the workspace"})
@@ -256,6 +257,7 @@ def restore_dump(run: Invocation) -> None:
 @_job(
     table={"choices": ["items", "settlements", "balances", "statements", "accounting_dates"], "required": True},
     arrivals={"help": "a folder with a subfolder per source table, in which new Parquet files appear"},
+    max_files={"type": int, "help": "the most files in one batch; the rest follow in further batches"},
     every={"help": "an interval such as '5 minutes'; without it the stream stops when it has caught up"},
 )
 def stream(run: Invocation) -> None:
@@ -269,7 +271,7 @@ def stream(run: Invocation) -> None:
         case "balances":
             started = CustomerBalances(run.sources, folder).start(run.arrivals(schemas.LEDGER_LINES), every)
         case "statements":
-            started = StatementIntake(folder).start(run.landing, every)
+            started = StatementIntake(folder).start(run.landing, every, run.args.max_files)
         case _:
             items, files = run.arrivals(schemas.ITEM_MASTER), run.arrivals(schemas.STATEMENT_FILES)
             started = AccountingDates(folder).start(items, files, every)

@@ -41,14 +41,15 @@ def read_fields(folder: Location, columns: Sequence[str]) -> DataFrame:
     return read_delimited(folder.spark, folder.path, schema, FEED_DIALECT)
 
 
-def _write(workspace: Workspace, name: str, rows: DataFrame, folder: Location, dialect: Dialect, note: str) -> None:
+def _write(
+    workspace: Workspace, name: str, rows: DataFrame, folder: Location, dialect: Dialect, compression: str | None = None
+) -> None:
     unsendable = breaks_layout(rows, dialect)
     writes = [
-        lambda: write_delimited(rows.where(~unsendable), folder.path, dialect),
+        lambda: write_delimited(rows.where(~unsendable), folder.path, dialect, compression),
         lambda: workspace.quarantine.write(name, rows.where(unsendable)),
     ]
     run_together(workspace.spark, writes)
-    folder.write_marker(COMPLETE, note)
 
 
 def _send(workspace: Workspace, name: str, rows: DataFrame, note: str = "") -> Location:
@@ -56,7 +57,8 @@ def _send(workspace: Workspace, name: str, rows: DataFrame, note: str = "") -> L
     if target.exists():
         raise FileExistsError(f"{target} has been sent already")
     pending = outbox(workspace) / f"_pending-{uuid.uuid4().hex}"
-    _write(workspace, name, rows, pending, FEED_DIALECT, note)
+    _write(workspace, name, rows, pending, FEED_DIALECT)
+    pending.write_marker(COMPLETE, note)
     pending.rename(target)
     return target
 
@@ -110,17 +112,19 @@ def report_versions(workspace: Workspace, name: str) -> Versions:
     return Versions(workspace.root / "reports" / name)
 
 
-def _replace_report(workspace: Workspace, name: str, rows: DataFrame) -> Location:
+def _replace_report(workspace: Workspace, name: str, rows: DataFrame, compression: str | None) -> Location:
     folder = report_versions(workspace, name).upcoming()
-    _write(workspace, f"{name}_report", rows, folder, REPORT_DIALECT, note="")
+    _write(workspace, f"{name}_report", rows, folder, REPORT_DIALECT, compression)
+    folder.write_marker(COMPLETE)
     return folder
 
 
-def report_open_items(workspace: Workspace) -> Location:
+def report_open_items(workspace: Workspace, compression: str | None = None) -> Location:
     """Replace the report of all uncleared items."""
-    return _replace_report(workspace, "open_items", workspace.master(ITEM_MASTER).where("cleardate IS NULL"))
+    uncleared = workspace.master(ITEM_MASTER).where("cleardate IS NULL")
+    return _replace_report(workspace, "open_items", uncleared, compression)
 
 
-def report_customers(workspace: Workspace) -> Location:
+def report_customers(workspace: Workspace, compression: str | None = None) -> Location:
     """Replace the report of all customers."""
-    return _replace_report(workspace, "customers", workspace.master(CUSTOMER_MASTER))
+    return _replace_report(workspace, "customers", workspace.master(CUSTOMER_MASTER), compression)

@@ -51,10 +51,10 @@ def source_system(doccode: str, code: ColumnOrName) -> Column:
     return F.when(is_invoice(doccode), billing_system).otherwise(rules.LEDGER_SYSTEM)
 
 
-def terms_code(terms: ColumnOrName, credit_note: ColumnOrName) -> Column:
-    """Days to pay from terms such as ``D030``, or the special code that the credit note stands for."""
+def terms_code(terms: ColumnOrName, arrangement: ColumnOrName) -> Column:
+    """Days to pay from terms such as ``D030``, or the special code that the credit arrangement stands for."""
     stored = to_column(terms)
-    special = map_values(credit_note, rules.SPECIAL_TERMS, rules.UNKNOWN_TERMS)
+    special = map_values(arrangement, rules.SPECIAL_TERMS, rules.UNKNOWN_TERMS)
     return (
         F.when(stored.startswith("D"), as_number(F.substring(stored, 2, 3), "int"))
         .when(stored == rules.SPECIAL_LEDGER_TERMS, special)
@@ -67,8 +67,8 @@ def account_status(element_status: ColumnOrName) -> Column:
     return map_values(element_status, rules.ACCOUNT_STATUSES, clean(element_status))
 
 
-def bond_type(credit_note: ColumnOrName) -> Column:
-    return map_values(credit_note, rules.BOND_TYPES)
+def bond_type(arrangement: ColumnOrName) -> Column:
+    return map_values(arrangement, rules.BOND_TYPES)
 
 
 def currency_group(group_codes: ColumnOrName) -> Column:

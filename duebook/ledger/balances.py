@@ -7,7 +7,7 @@ from duebook import rules
 from duebook.functions import money
 from duebook.functions.codes import customer_id
 from duebook.functions.documents import is_in_scope, is_posted, is_receivable_line
-from duebook.ledger.items import company_currencies
+from duebook.ledger.items import join_company
 from duebook.operators.joins import lookup
 from duebook.schemas import DOCUMENT_KEY
 
@@ -36,7 +36,7 @@ def postings(lines: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFr
     Lines that name no customer are left out, and a missing amount counts as zero.
     """
     receivable = lines.where(is_receivable_line() & is_in_scope()).withColumn("custid", customer_id("el5"))
-    valued = lookup(receivable.where("custid IS NOT NULL"), company_currencies(companies), ["cmpcode"]).withColumn(
+    valued = join_company(receivable.where("custid IS NOT NULL"), companies, "left").withColumn(
         "amount_usd", money.or_zero(money.normalized_value("valuehome", "valuedual"))
     )
     return lookup(valued, heads.where(is_posted()).select(*DOCUMENT_KEY, "docdate"), DOCUMENT_KEY, "inner")

@@ -26,6 +26,7 @@ from duebook.functions.documents import (
 )
 from duebook.operators.columns import conform_schema, project_columns
 from duebook.operators.joins import having_key_in, lookup, sieve
+from duebook.rules import COMPANIES
 from duebook.schemas import DOCUMENT_KEY, ITEM_EXTRACT
 from duebook.sources.tables import Sources
 
@@ -46,8 +47,10 @@ def currency_groups(elements: DataFrame) -> DataFrame:
     return grouped.where("grpcode IS NOT NULL").groupBy("cmpcode", "code").agg(F.min("grpcode").alias("grpcode"))
 
 
-def company_currencies(companies: DataFrame) -> DataFrame:
-    return companies.selectExpr("code AS cmpcode", "homecur", "dualcur")
+def join_company(rows: DataFrame, companies: DataFrame, how: str) -> DataFrame:
+    """Add the ``company``, ``homecur`` and ``dualcur`` of the companies in scope, whose list bounds the broadcast."""
+    in_scope = companies.where(F.col("code").isin(*COMPANIES)).withColumnRenamed("code", "company")
+    return rows.join(F.broadcast(in_scope), F.expr("cmpcode = company"), how)
 
 
 def lines_of_items_with(lines: DataFrame, condition: Column) -> DataFrame:
@@ -117,7 +120,7 @@ def first_lines(lines: DataFrame, elements: DataFrame) -> DataFrame:
 def join_documents(rows: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows of posted documents in scope, with the columns of their header and their company."""
     with_headers = lookup(rows, heads.where(is_posted() & is_in_scope()), DOCUMENT_KEY, "inner")
-    return lookup(with_headers, company_currencies(companies), ["cmpcode"], "inner")
+    return join_company(with_headers, companies, "inner").drop("company")
 
 
 def has_amount() -> Column:
@@ -163,13 +166,13 @@ def _item_columns(alternate_is_dual: bool) -> Mapping[str, ColumnOrName]:
     return columns
 
 
-def describe_items(reportable: DataFrame, alternate_is_dual: bool = False) -> DataFrame:
+def describe_items(folded: DataFrame, alternate_is_dual: bool = False) -> DataFrame:
     """Lay out folded items with their documents as the master does: three amounts in four currency views.
 
     The alternate view shows a document in the currency that it was not raised in. With ``alternate_is_dual``
     it is always the company's dual currency.
     """
-    described = project_columns(reportable.select("*", "first_line.*"), _item_columns(alternate_is_dual))
+    described = project_columns(folded.select("*", "first_line.*"), _item_columns(alternate_is_dual))
     return conform_schema(described, ITEM_EXTRACT)
 
 

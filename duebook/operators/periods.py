@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName, to_column
 from duebook.functions.dates import date_spine
-from duebook.operators.joins import lookup
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
@@ -26,7 +25,8 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
 def period_lookup(rows: DataFrame, day: ColumnOrName, calendar: DataFrame) -> DataFrame:
     """Add the ``fiscal_year``, ``fiscal_period`` and ``closedate`` of a day; nulls if it lies in no period.
 
-    Listing the calendar's days turns the range test into an equi-join in which rows cannot multiply.
+    Listing the calendar's days turns the range test into an equi-join in which rows cannot multiply. The list
+    has at most 366 rows a year, however large the business, and is broadcast.
     """
     days = calendar_days(calendar).drop("periods").withColumnRenamed("day", "_day")
-    return lookup(rows.withColumn("_day", to_column(day)), days, ["_day"]).drop("_day")
+    return rows.join(F.broadcast(days), to_column(day) == F.col("_day"), "left").drop("_day")

@@ -36,7 +36,7 @@ BILLING_SYSTEMS = {"CLO": "LOCUS", "CAL": "Alliance", "CSB": "SmartBorder", "CJN
 UNKNOWN_SYSTEM = "Unknown"
 LEDGER_SYSTEM = "CODA"
 
-# Terms are days to pay, or one of these codes. Under the special ledger terms the credit note picks the code.
+# Terms are days to pay, or one of these codes. Under the special ledger terms the credit arrangement picks the code.
 UNKNOWN_TERMS = -1
 MONTH_END_TERMS = (95, 96, 98)
 STATEMENT_TERMS = (22, 97, 99)
@@ -51,7 +51,7 @@ SPECIAL_TERMS = {
 # Day of the month on which a document falls due if it is older than every statement on file.
 OLD_DOCUMENT_DUE_DAY = 28
 
-# One-letter codes of the customer master, by the ledger's element status and by its credit note.
+# One-letter codes of the customer master, by the ledger's element status and by its credit arrangement.
 ACCOUNT_STATUSES = {"ACTIVE": None, "CANCEL": "C", "CREDIT HOLD": "H"}
 BOND_TYPES = {
     "Direct Bond without DSL": "I",

@@ -58,8 +58,10 @@ def _struct(fields: tuple[Field, ...]) -> T.StructType:
 DOCUMENT_KEY = ("cmpcode", "doccode", "docnum")
 LINE_KEY = (*DOCUMENT_KEY, "doclinenum")
 
+# Each company keeps its books in a home currency and a dual currency.
 LEDGER_COMPANIES = Table("ledger_companies", _fields("code homecur dualcur"), key=("code",))
 
+# A document is a company, a type and a number padded with blanks. inpdate is when it was entered.
 LEDGER_HEADS = Table(
     "ledger_heads",
     (
@@ -72,6 +74,8 @@ LEDGER_HEADS = Table(
     key=DOCUMENT_KEY,
 )
 
+# el1 is the account, el5 the customer's element code and statpay the pay status. For a paid line, moddate is
+# when it was paid.
 LEDGER_LINES = Table(
     "ledger_lines",
     (
@@ -86,6 +90,7 @@ LEDGER_LINES = Table(
     key=LINE_KEY,
 )
 
+# A pay line says in which match, and when, a ledger line was settled.
 LEDGER_PAYLINES = Table(
     "ledger_paylines",
     (
@@ -95,6 +100,7 @@ LEDGER_PAYLINES = Table(
     ),
 )
 
+# Movements per account, customer and period. Period 0 holds what was brought forward.
 LEDGER_BALANCES = Table(
     "ledger_balances",
     (
@@ -107,8 +113,10 @@ LEDGER_BALANCES = Table(
     ),
 )
 
+# catagory, as the ledger spells it, is the role of an address.
 ADDRESS_FIELDS = _fields("catagory add1 add2 add3 add5 add6 country postcode lang")
 
+# What a company knows of a customer, supplier or employee. crref is its credit arrangement, which refines its terms.
 LEDGER_ELEMENTS = Table(
     "ledger_elements",
     (
@@ -127,6 +135,7 @@ LEDGER_ELEMENTS = Table(
     key=("cmpcode", "code", "elmlevel"),
 )
 
+# The overlay has no keys and pads its text. revenue is null for a client without a revenue row.
 OVERLAY_CLIENTS = Table(
     "overlay_clients",
     (
@@ -159,12 +168,14 @@ LEDGER_GROUPS = Table("ledger_groups", _fields("cmpcode code grpcode"))
 LEDGER_ADDRESSES = Table("ledger_addresses", (*_fields("cmpcode elmcode"), Field("elmlevel", INT), *ADDRESS_FIELDS))
 OVERLAY_REVENUE = Table("overlay_revenue", (Field("client_number"), Field("roll_12_mth_rev", MONEY)))
 
+# Whole statement files, under an office's folder and their name.
 STATEMENT_FILES = Table(
     "statement_files",
     (Field("file_path"), Field("modified_at", TIMESTAMP), Field("file_text")),
     key=("file_path",),
 )
 
+# A period takes the documents from startdate up to cutoffdate, and they fall due on its closedate.
 FISCAL_CALENDAR = Table(
     "fiscal_calendar",
     (
@@ -175,6 +186,8 @@ FISCAL_CALENDAR = Table(
     key=("year", "period"),
 )
 
+# Original, open and paid amounts stand in document, home, alternate and reporting currency; null means that there
+# are no such lines. xactref names a statement transaction, and k84acctdate is its accounting date.
 ITEM_MASTER = Table(
     "item_master",
     (
@@ -216,6 +229,7 @@ SETTLEMENT_MASTER = Table(
     key=("cmpcode", "custid", "doctype", "docnum", "matchref"),
 )
 
+# A transaction is a security id and a transaction id. rptdate is the date of the statement that reported it.
 STATEMENT_MASTER = Table(
     "statement_master",
     (
@@ -226,6 +240,8 @@ STATEMENT_MASTER = Table(
     key=("secid", "xactid"),
 )
 
+# ttmrev is a year's revenue, cst the service team, and csm, msd and sc are its contacts. lastaract is when one of
+# the customer's items last changed.
 CUSTOMER_MASTER = Table(
     "customer_master",
     (

@@ -79,21 +79,21 @@ def record_text(rows: DataFrame, dialect: Dialect) -> Column:
     return F.array_join(fields, dialect.separator, dialect.null)
 
 
-def write_lines(lines: DataFrame, header: str, path: str) -> None:
+def write_lines(lines: DataFrame, header: str, path: str, compression: str | None = None) -> None:
     """Write one text column to a new folder of part files that each start with the header."""
     # A partition without text of its own, so that there is a header even if there are no lines.
     header_only = lines.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     headed = header_only.union(lines).select(F.concat_ws(LINE_END, F.when(starts_file, header), "line"))
-    headed.toDF("line").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    headed.toDF("line").write.option("maxRecordsPerFile", 0).text(path, compression, lineSep=LINE_END)
 
 
-def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
+def write_delimited(rows: DataFrame, path: str, dialect: Dialect, compression: str | None = None) -> None:
     """Write rows to a new folder under an upper-case header.
 
     Without quoting, the caller must hold back the rows that ``breaks_layout`` finds.
     """
-    write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path)
+    write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path, compression)
 
 
 def read_delimited(

@@ -3,9 +3,21 @@ from pathlib import Path
 import pytest
 
 from duebook.cli import main
+from duebook.ledger.sql import ALL_SETTLEMENTS
 from duebook.schemas import CUSTOMER_MASTER, FISCAL_CALENDAR, ITEM_MASTER
+from duebook.sources.tables import ParquetSources
+from duebook.streaming.ledger import SettlementTotals
 from duebook.streaming.statements import StatementIntake
-from tests.support import RUN_TIME, assert_same_rows, detail_line, header_line, land, statement_file, values
+from tests.support import (
+    RUN_TIME,
+    assert_matches_sql,
+    assert_same_rows,
+    detail_line,
+    header_line,
+    land,
+    statement_file,
+    values,
+)
 
 
 @pytest.fixture
@@ -79,6 +91,15 @@ def test_sources_can_be_described_in_a_settings_file(duebook, workspace, tmp_pat
     assert values(workspace.master(FISCAL_CALENDAR), "year", "period", "closedate") == [(2016, 7, "2016-07-29")]
 
 
+def test_a_stream_works_off_its_arrivals_in_bounded_batches(spark, duebook, workspace, small_data_dir, tmp_path):
+    sources = ParquetSources(spark, small_data_dir)
+    sources.paylines.repartition(2).write.parquet(f"{tmp_path}/arrivals/ledger_paylines")
+    duebook(f"stream --table settlements --arrivals {tmp_path}/arrivals --max-files 1")
+    job = SettlementTotals(sources, workspace.root / "streams" / "settlements")
+    assert len(job.table.root.children()) == 2
+    assert_matches_sql(job.read(), ALL_SETTLEMENTS, small_data_dir)
+
+
 def test_a_stream_stops_when_it_has_caught_up(duebook, workspace, folder):
     landing = land(folder / "landing", statement_file("a/1.txt", RUN_TIME, header_line(), detail_line("7")))
     duebook(f"stream --table statements --landing {landing.root.path}")

@@ -75,6 +75,7 @@ def test_resends_leave_the_marks_alone(workspace, tmp_path):
 def test_a_report_replaces_the_previous_one(workspace):
     jobs.report_customers(workspace)
     workspace.replace_master(CUSTOMER_MASTER, stamped(A="2016-06-09 18:05"))
-    jobs.report_customers(workspace)
+    compressed = jobs.report_customers(workspace, "gzip")
+    assert {file.suffix for file in Path(compressed.path).glob("part-*")} == {".gz"}
     current = jobs.read_fields(jobs.report_versions(workspace, "customers").current(), CUSTOMER_MASTER.columns)
     assert values(current, "custid", "lastmod") == [("A", "06/09/2016 18:05:00")]

@@ -59,12 +59,12 @@ def test_no_plan_pairs_all_rows_uses_one_task_or_leaves_the_jvm(query_plan, name
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", query_plan(name))
 
 
-def test_the_item_delta_pushes_its_filters_and_broadcasts_only_the_sieve(query_plan):
+def test_the_item_delta_pushes_its_filters_and_broadcasts_only_what_is_bounded(query_plan):
     plan = query_plan("item_delta")
     assert "GreaterThanOrEqual(moddate,2016-06-01" in plan
     assert "EqualTo(status,78)" in plan
     assert "ref6" not in plan
-    assert all("_word" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert all(re.search("_word|company", line) for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
 @pytest.mark.parametrize("name", ["collections_worklist", "ledger_customers"])

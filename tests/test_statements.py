@@ -63,6 +63,12 @@ def test_landed_files_read_like_archived_ones_even_when_split_over_tasks(folder,
     assert_same_rows(read_details(landed), read_details(archive(large, *ODD_FILES).lines()))
 
 
+def test_an_unwanted_file_is_never_opened(folder):
+    not_really_compressed = statement_file("a/old.gz", "2015-01-01", "reading this as gzip would fail")
+    landing = land(folder, not_really_compressed, statement_file("a/lik840701.txt", RUN_TIME, "AK00"))
+    assert values(landing.lines(selection.is_new(None, RUN_TIME, 6)), "line") == ["AK00"]
+
+
 def test_audit_names_the_worst_fault_of_each_file():
     assert values(audits.audit_files(archive(*ODD_FILES).lines())) == [
         ("a/empty.txt", 0, 0, 0, 0, 0, "empty"),
