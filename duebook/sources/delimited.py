@@ -113,7 +113,8 @@ def read_delimited(
     if keep_malformed:
         schema = StructType([*schema, StructField(MALFORMED, TEXT)])
     if dialect.quoted:
-        quoting = {"quote": '"', "escape": '"', "multiLine": True, "lineSep": LINE_END}
+        # Unless it is given an escape for the escape, the reader takes NUL for one and drops it.
+        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": LINE_END}
     else:
         # The reader insists on a quote character, so it gets one that no line can hold.
         quoting = {"quote": "\n"}
