@@ -20,7 +20,8 @@ def top_per_key(
 
     Spark applies the limit before the shuffle as well, so a hot key sends only ``count`` rows per task.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # Sorting is quick when its first column tells most rows apart, which a key's hash does and a company does not.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
@@ -38,7 +39,7 @@ def running_totals(
     """
     # Slice borders come from a sample. Storing the slices makes both readers below see the same ones.
     sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-    run = ("_slice", *key)
+    run = (*key, "_slice")
 
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
