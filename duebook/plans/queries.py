@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.defaults import PREVIOUS_RUN, RUN_TIME
+from duebook.feeds.jobs import feed_folder, read_fields
+from duebook.feeds.layouts import FEEDS, Feed
 from duebook.functions.dates import timestamp
 from duebook.ledger.jobs import refresh_settlements
 from duebook.plans import status
+from duebook.plans.drill import rehearse_restart
 from duebook.plans.nightly import NightlyRun
 from duebook.rules import HISTORY_DAYS, STATEMENT_HISTORY_MONTHS
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER
@@ -49,6 +52,22 @@ def nightly_run(
     return night.workspace.master(ITEM_MASTER)
 
 
+def _sent_keys(night: NightlyRun, feed: Feed) -> DataFrame:
+    label = next(name for name, table in LOADED_MASTERS.items() if table is feed.master)
+    key = (name if name in feed.columns else f"string(NULL) AS {name}" for name in (*ITEM_MASTER.key, "matchref"))
+    lines = read_fields(feed_folder(night.workspace, feed, night.as_of), feed.columns)
+    return lines.selectExpr(f"'{label}' AS feed", *key)
+
+
+def nightly_run_restart(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, previous_run: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """The key of every line in the three feeds, after a nightly run that was stopped twice and resumed."""
+    night = trial_run(spark, data_dir, as_of, previous_run)
+    rehearse_restart(night)
+    return reduce(DataFrame.union, (_sent_keys(night, feed) for feed in FEEDS))
+
+
 def high_water_marks(spark: SparkSession, data_dir: str, as_of: datetime = PREVIOUS_RUN) -> DataFrame:
     """Where the next run takes up, given the stored items and a first load of settlements and statements."""
     sources, workspace = open_trial(spark, data_dir)

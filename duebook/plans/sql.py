@@ -2,8 +2,9 @@
 
 from duebook.customers.sql import REFRESH_CUSTOMERS
 from duebook.enrichment.sql import enriched_items
+from duebook.feeds.sql import customer_feed, item_feed, settlement_feed
 from duebook.ledger.sql import REFRESH_RECEIVABLES, first_settlement_load
-from duebook.sqltext import RUN_TIME
+from duebook.sqltext import DORMANT, RUN_TIME
 from duebook.statements.sql import first_statement_load
 
 
@@ -29,3 +30,20 @@ HIGH_WATER_MARKS = f"""
     FROM ({first_statement_load(_PREVIOUS_RUN)})"""
 
 NIGHTLY_RUN = enriched_items(REFRESH_RECEIVABLES, REFRESH_CUSTOMERS, first_statement_load(RUN_TIME))
+
+_IS_UNSENT = f"lastmod > {_PREVIOUS_RUN}"
+_WAKES = f"lastmod = {DORMANT} AND (lastaract > lastmod OR custid IN (SELECT custid FROM loaded WHERE {_IS_UNSENT}))"
+
+# What an undisturbed run sends.
+NIGHTLY_RUN_RESTART = f"""
+    WITH loaded AS MATERIALIZED ({REFRESH_RECEIVABLES}),
+    customers AS MATERIALIZED ({REFRESH_CUSTOMERS}),
+    enriched AS MATERIALIZED ({enriched_items("FROM loaded", "FROM customers", first_statement_load(RUN_TIME))})
+    SELECT 'items' AS feed, cmpcode, doctype, docnum, custid, NULL::VARCHAR AS matchref
+    FROM ({item_feed(f"FROM enriched WHERE {_IS_UNSENT}")})
+    UNION ALL
+    SELECT 'settlements', cmpcode, doctype, docnum, custid, matchref
+    FROM ({settlement_feed(first_settlement_load(RUN_TIME))})
+    UNION ALL
+    SELECT 'customers', NULL, NULL, NULL, custid, NULL
+    FROM ({customer_feed(f"FROM customers WHERE {_IS_UNSENT} OR ({_WAKES})")})"""
