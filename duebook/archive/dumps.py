@@ -1,13 +1,13 @@
 """Pipe-separated text dumps of the masters, in which ``-`` stands for null and nothing is quoted."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import (
     BIGINT,
     CUSTOMER_MASTER,
@@ -19,7 +19,7 @@ from duebook.schemas import (
     TIMESTAMP,
     Table,
 )
-from duebook.sources.delimited import Dialect, breaks_layout, read_delimited, write_delimited
+from duebook.sources.delimited import Dialect, breaks_layout, layout_rules, read_delimited, write_delimited
 from duebook.sources.files import Location
 from duebook.workspace import Workspace
 
@@ -55,10 +55,10 @@ def write_dump(rows: DataFrame, dump: Dump, path: str) -> DataFrame:
     These have a pipe or line break in their text, or a key that would be read back as null.
     """
     text_keys = [field.name for field in dump.master.fields if field.name in dump.master.key and field.type == TEXT]
-    lost_key = reduce(or_, (F.col(name).isin("", dump.dialect.null) for name in text_keys))
-    left_out = breaks_layout(rows, dump.dialect) | lost_key
+    lost_keys = [Rule("missing", name, f"{name} IN ('', '{dump.dialect.null}')") for name in text_keys]
+    left_out = breaks_layout(rows, dump.dialect) | F.expr(" OR ".join(rule.test for rule in lost_keys))
     write_delimited(rows.where(~left_out).selectExpr(*dump.columns), path, dump.dialect)
-    return rows.where(left_out)
+    return with_violations(rows.where(left_out), lost_keys + layout_rules(rows, dump.dialect))
 
 
 def _verify(table: Table, restored: DataFrame) -> None:

@@ -24,7 +24,7 @@ from duebook.forecasting import jobs as forecasting
 from duebook.functions.dates import DayWindow
 from duebook.ledger import jobs as ledger
 from duebook.plans.nightly import NightlyRun
-from duebook.plans.status import high_water_marks, obsolete_folders
+from duebook.plans.status import high_water_marks, obsolete_folders, quarantine_summary
 from duebook.session import build_session
 from duebook.sources.external import ConfiguredSources, JdbcTables
 from duebook.sources.files import Location
@@ -278,10 +278,11 @@ def stream(run: Invocation) -> None:
     started.awaitTermination()
 
 
-@_job()
+@_job(rows={"type": int, "default": 50, "help": "how many of the most frequent violations to show"})
 def status(run: Invocation) -> None:
-    """Show how far the masters have been loaded."""
+    """Show how far the masters have been loaded, and what lies in quarantine."""
     high_water_marks(run.workspace).show(vertical=True)
+    quarantine_summary(run.workspace).orderBy("row_count", ascending=False).show(run.args.rows, truncate=False)
 
 
 @_job()

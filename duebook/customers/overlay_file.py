@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duebook.customers.extracts import overlay_customers
 from duebook.customers.jobs import OVERLAY
 from duebook.functions.money import as_money
+from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import OVERLAY_EXTRACT
 from duebook.sources.delimited import MALFORMED, Dialect, read_delimited, write_delimited
 from duebook.sources.scratch import materialize
@@ -35,7 +36,7 @@ def read_overlay(spark: SparkSession, path: str, separator: str, keep_malformed:
 def load_overlay_file(workspace: Workspace, path: str, separator: str = ";") -> DataFrame:
     """Replace the staged overlay with a file's records, quarantining the malformed and the unfit ones."""
     records = materialize(read_overlay(workspace.spark, path, separator, keep_malformed=True))
-    reason = F.lit("wrong number of fields, or a field that is not of its type").alias("reason")
-    workspace.quarantine.write("overlay_file", records.where(F.isnotnull(MALFORMED)).select(MALFORMED, reason))
+    malformed = records.select(MALFORMED).dropna()
+    workspace.quarantine.write("overlay_file", with_violations(malformed, [Rule("malformed", None, "true")]))
     readable = records.where(F.isnull(MALFORMED)).drop(MALFORMED)
     return workspace.staging.write(OVERLAY, workspace.admit(OVERLAY, readable, OVERLAY_EXTRACT))

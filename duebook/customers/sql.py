@@ -80,10 +80,10 @@ CAPPED_CUSTOMER_EXTRACT = f"""
     SELECT row_number() OVER (ORDER BY custid NULLS LAST) AS row_no, * FROM ({LEDGER_CUSTOMERS})
     QUALIFY row_no <= 500"""
 
-_UNDATED_OVERLAY = f"SELECT * REPLACE (NULL::DATE AS createdate, NULL::DATE AS crlimdate) FROM ({OVERLAY_CUSTOMERS})"
+UNDATED_OVERLAY = f"SELECT * REPLACE (NULL::DATE AS createdate, NULL::DATE AS crlimdate) FROM ({OVERLAY_CUSTOMERS})"
 _BOTH_SOURCES = f"""
     WITH base AS MATERIALIZED ({fitting(LEDGER_CUSTOMERS, CUSTOMER_EXTRACT)}),
-    other AS MATERIALIZED ({fitting(_UNDATED_OVERLAY, CUSTOMER_EXTRACT)})"""
+    other AS MATERIALIZED ({fitting(UNDATED_OVERLAY, CUSTOMER_EXTRACT)})"""
 
 MERGE_CUSTOMERS = f"""
     {_BOTH_SOURCES}

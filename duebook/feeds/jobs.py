@@ -16,10 +16,11 @@ from duebook.feeds.layouts import CUSTOMER_FEED, FEED_DIALECT, REPORT_DIALECT, F
 from duebook.feeds.marks import FeedMarks
 from duebook.functions.dates import run_id, timestamp
 from duebook.functions.text import clean
+from duebook.operators.constraints import with_violations
 from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, TEXT
 from duebook.session import run_together
-from duebook.sources.delimited import Dialect, breaks_layout, read_delimited, write_delimited
+from duebook.sources.delimited import Dialect, breaks_layout, layout_rules, read_delimited, write_delimited
 from duebook.sources.files import Location
 from duebook.sources.store import COMPLETE, Versions
 from duebook.workspace import Workspace
@@ -45,9 +46,10 @@ def _write(
     workspace: Workspace, name: str, rows: DataFrame, folder: Location, dialect: Dialect, compression: str | None = None
 ) -> None:
     unsendable = breaks_layout(rows, dialect)
+    held_back = with_violations(rows.where(unsendable), layout_rules(rows, dialect))
     writes = [
         lambda: write_delimited(rows.where(~unsendable), folder.path, dialect, compression),
-        lambda: workspace.quarantine.write(name, rows.where(unsendable)),
+        lambda: workspace.quarantine.write(name, held_back),
     ]
     run_together(workspace.spark, writes)
 

@@ -15,6 +15,7 @@ from duebook.sqltext import (
     listed,
     money,
     number,
+    violations,
 )
 
 ITEM_LINES = f"""
@@ -85,7 +86,7 @@ def _items(some_line: str, item: str = "true", use_dual: str = "curdoc = homecur
         WHERE status = 78 AND valuedoc != 0 AND {IS_IN_SCOPE} AND {item}"""
 
 
-def changed_between(start: str, end: str) -> str:
+def _changed_between(start: str, end: str) -> str:
     return f"moddate >= {start} AND moddate < {end}"
 
 
@@ -94,11 +95,11 @@ ALL_ITEMS = _items("true")
 OPEN_ITEMS = f"""
     SELECT * REPLACE (NULL::TIMESTAMP AS cleardate) FROM ({_items("statpay = 84", f"inpdate < {TODAY}")})"""
 
-ITEM_DELTA = _items(changed_between("DATE '2016-06-01'", TODAY))
+ITEM_DELTA = _items(_changed_between("DATE '2016-06-01'", TODAY))
 
 
 def _closed(start: str, end: str) -> str:
-    return _items(changed_between(start, end), "open_doc IS NULL", use_dual="true")
+    return _items(_changed_between(start, end), "open_doc IS NULL", use_dual="true")
 
 
 CLOSED_ITEMS = _closed("DATE '2016-05-01'", "DATE '2016-06-01'")
@@ -108,26 +109,7 @@ CHANGED_ITEM_LINES = f"""
         coalesce(moddate::DATE BETWEEN DATE '2016-06-20' AND DATE '2016-06-26', false) AS in_window
     FROM ({ITEM_LINES}) QUALIFY bool_or(in_window) OVER (PARTITION BY {DOCUMENT}, part)"""
 
-_COLUMN_VIOLATIONS = [
-    *(
-        f"SELECT {ITEM_KEY}, 'missing', '{field.name}', NULL FROM extract WHERE {field.name} IS NULL"
-        for field in ITEM_EXTRACT.fields
-        if field.required
-    ),
-    *(
-        f"""SELECT {ITEM_KEY}, 'too_wide', '{field.name}', length({field.name})
-            FROM extract WHERE length({field.name}) > {field.width}"""
-        for field in ITEM_EXTRACT.fields
-        if field.width
-    ),
-]
-
-VALIDATE_ITEM_EXTRACT = f"""
-    WITH extract AS MATERIALIZED (SELECT DISTINCT * FROM ({ITEM_DELTA}))
-    SELECT {ITEM_KEY}, 'repeated_key' AS violation, NULL::VARCHAR AS column_name,
-        count(*) OVER (PARTITION BY {ITEM_KEY}) AS found
-    FROM extract WHERE doctype IS NOT NULL AND docnum IS NOT NULL AND custid IS NOT NULL QUALIFY found > 1
-    UNION ALL {" UNION ALL ".join(_COLUMN_VIOLATIONS)}"""
+VALIDATE_ITEM_EXTRACT = violations(ITEM_DELTA, ITEM_EXTRACT)
 
 
 def _settlements(when: str) -> str:
@@ -145,7 +127,8 @@ def _settlements(when: str) -> str:
 
 
 ALL_SETTLEMENTS = _settlements("moddate IS NOT NULL")
-SETTLEMENTS_DAYS = _settlements(changed_between("DATE '2016-06-01'", TODAY))
+SETTLEMENTS_DAYS = _settlements(_changed_between("DATE '2016-06-01'", TODAY))
+LAST_WEEKS_SETTLEMENTS = _settlements(_changed_between(f"{TODAY} - 7", TODAY))
 SETTLEMENTS_RANGE = f"""
     SELECT * RENAME (doctype AS doccode)
     FROM ({_settlements("moddate::DATE BETWEEN DATE '2016-01-01' AND DATE '2016-03-31'")})"""
@@ -178,15 +161,15 @@ def _loaded_over(stored: str, extract: str) -> str:
 
 
 def master_reloaded_from(start: str) -> str:
-    return _loaded_over("FROM item_master", _items(changed_between(start, TODAY)))
+    return _loaded_over("FROM item_master", _items(_changed_between(start, TODAY)))
 
 
 _IS_RETAINED = f"coalesce(cleardate >= {RUN_TIME} - INTERVAL 7 DAY, true)"
 
 APPLY_RETENTION = f"SELECT * FROM item_master WHERE {_IS_RETAINED}"
 
-REFRESH_RECEIVABLES = f"""
-    SELECT * FROM ({master_reloaded_from("(SELECT max(postdate) + 1 FROM item_master)")}) WHERE {_IS_RETAINED}"""
+NIGHTLY_ITEMS = _items(_changed_between("(SELECT max(postdate) + 1 FROM item_master)", TODAY))
+REFRESH_RECEIVABLES = f"SELECT * FROM ({_loaded_over('FROM item_master', NIGHTLY_ITEMS)}) WHERE {_IS_RETAINED}"
 
 REBUILD_RECEIVABLES = _loaded_over(_as_master_rows(OPEN_ITEMS), _closed(f"{TODAY} - 7", TODAY))
 
@@ -203,7 +186,7 @@ REPAIR_ALT_AMOUNTS = f"""
 
 
 def _new_settlements(start: str, run_time: str) -> str:
-    extract = _settlements(changed_between(start, f"{run_time}::DATE"))
+    extract = _settlements(_changed_between(start, f"{run_time}::DATE"))
     return f"""
         SELECT {listed(SETTLEMENT_EXTRACT.columns)}, {run_time} AS lastmod
         FROM ({fitting(extract, SETTLEMENT_EXTRACT)})"""

@@ -10,7 +10,7 @@ from duebook.operators.joins import lookup
 from duebook.schemas import Table
 
 
-class _Rule(NamedTuple):
+class Rule(NamedTuple):
     """A way in which a row can be unfit. ``test`` and ``found`` are SQL expressions."""
 
     violation: str
@@ -24,19 +24,19 @@ class _Rule(NamedTuple):
         return f"IF({self.test}, struct({fields}), NULL)"
 
 
-def _rules(table: Table) -> list[_Rule]:
+def _rules(table: Table) -> list[Rule]:
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
-    rules = [_Rule("repeated_key", None, f"_variants > 1 AND {has_key}", "_variants")] if table.key else []
+    rules = [Rule("repeated_key", None, f"_variants > 1 AND {has_key}", "_variants")] if table.key else []
     for field in table.fields:
         if field.required:
-            rules.append(_Rule("missing", field.name, f"{field.name} IS NULL"))
+            rules.append(Rule("missing", field.name, f"{field.name} IS NULL"))
         if field.width:
             length = f"length({field.name})"
-            rules.append(_Rule("too_wide", field.name, f"{length} > {field.width}", length))
+            rules.append(Rule("too_wide", field.name, f"{length} > {field.width}", length))
     return rules
 
 
-def _passes(rules: Sequence[_Rule]) -> Column:
+def _passes(rules: Sequence[Rule]) -> Column:
     broken = " OR ".join(f"({rule.test})" for rule in rules) or "false"
     return F.expr(f"({broken}) IS NOT TRUE")
 
@@ -77,8 +77,11 @@ def fitting_rows(checked: DataFrame) -> DataFrame:
     return checked.where("_fits").drop("_fits", "_variants")
 
 
+def with_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the rules that each row breaks as ``violations``, a list of violation, column_name and found."""
+    return rows.withColumn("violations", F.expr(f"array_compact(array({', '.join(map(Rule.report, rules))}))"))
+
+
 def rejected_rows(checked: DataFrame, table: Table) -> DataFrame:
-    """The unfit rows, whole, each with its list of ``violations`` (violation, column_name, found)."""
-    reports = ", ".join(rule.report() for rule in _rules(table))
-    unfit = checked.where("NOT _fits")
-    return unfit.withColumn("violations", F.expr(f"array_compact(array({reports}))")).drop("_fits", "_variants")
+    """The unfit rows, whole and ``with_violations``."""
+    return with_violations(checked.where("NOT _fits"), _rules(table)).drop("_fits", "_variants")

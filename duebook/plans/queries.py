@@ -68,6 +68,13 @@ def nightly_run_restart(
     return reduce(DataFrame.union, (_sent_keys(night, feed) for feed in FEEDS))
 
 
+def load_rejects(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """What one night's load quarantines, by extract, violation and column."""
+    night = trial_run(spark, data_dir, as_of)
+    night.load()
+    return status.quarantine_summary(night.workspace)
+
+
 def high_water_marks(spark: SparkSession, data_dir: str, as_of: datetime = PREVIOUS_RUN) -> DataFrame:
     """Where the next run takes up, given the stored items and a first load of settlements and statements."""
     sources, workspace = open_trial(spark, data_dir)

@@ -1,11 +1,12 @@
 """The nightly run stated in DuckDB SQL, for the tests to compare with."""
 
-from duebook.customers.sql import REFRESH_CUSTOMERS
+from duebook.customers.sql import LEDGER_CUSTOMERS, REFRESH_CUSTOMERS, UNDATED_OVERLAY
 from duebook.enrichment.sql import enriched_items
 from duebook.feeds.sql import customer_feed, item_feed, settlement_feed
-from duebook.ledger.sql import REFRESH_RECEIVABLES, first_settlement_load
-from duebook.sqltext import DORMANT, RUN_TIME
-from duebook.statements.sql import first_statement_load
+from duebook.ledger.sql import LAST_WEEKS_SETTLEMENTS, NIGHTLY_ITEMS, REFRESH_RECEIVABLES, first_settlement_load
+from duebook.schemas import CUSTOMER_EXTRACT, ITEM_EXTRACT, SETTLEMENT_EXTRACT
+from duebook.sqltext import DORMANT, RUN_TIME, violations
+from duebook.statements.sql import DETAILS, first_statement_load, is_new_file
 
 
 def _counts(master: str, rows_before: str, after: str) -> str:
@@ -21,6 +22,24 @@ MASTER_DELTA_LOAD = f"""
     UNION ALL {_counts("statements", "0", first_statement_load(RUN_TIME))}
     UNION ALL {_counts("customers", "SELECT count(*) FROM customer_master", REFRESH_CUSTOMERS)}"""
 
+_EXTRACTS = {
+    "items": violations(NIGHTLY_ITEMS, ITEM_EXTRACT),
+    "settlements": violations(LAST_WEEKS_SETTLEMENTS, SETTLEMENT_EXTRACT),
+    "ledger_customers": violations(LEDGER_CUSTOMERS, CUSTOMER_EXTRACT),
+    "overlay_customers": violations(UNDATED_OVERLAY, CUSTOMER_EXTRACT),
+    "statement_transactions": " UNION ALL ".join(
+        f"""SELECT 'missing' AS violation, '{name}' AS column_name FROM ({DETAILS})
+            WHERE {is_new_file(RUN_TIME)} AND {name} IS NULL"""
+        for name in ("secid", "xactid", "rptdate", "acctdate")
+    ),
+}
+
+LOAD_REJECTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS quarantine, violation, column_name, count(*) AS row_count
+        FROM ({found}) GROUP BY violation, column_name"""
+    for name, found in _EXTRACTS.items()
+)
+
 _PREVIOUS_RUN = "TIMESTAMP '2016-06-27 06:00:00'"
 
 HIGH_WATER_MARKS = f"""

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.archive.snapshots import Snapshots
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER
@@ -29,6 +30,15 @@ def high_water_marks(workspace: Workspace) -> DataFrame:
     )
 
 
+def quarantine_summary(workspace: Workspace) -> DataFrame:
+    """How many rows each quarantine holds per violation and column. A row counts once for each rule it breaks."""
+    columns = ["quarantine", "violation", "column_name"]
+    found = workspace.spark.createDataFrame([], ", ".join(f"{name} string" for name in columns)).limit(0)
+    for name, rows in workspace.quarantine.read_all().items():
+        found = found.union(rows.select(F.lit(name), F.inline("violations")).drop("found"))
+    return found.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
 def obsolete_folders(workspace: Workspace) -> list[Location]:
     """What no job will read again. The jobs never delete it; that is left to whoever manages the storage."""
     folders = [folder for name in _REPLACED_WHOLE for folder in workspace.store(name).obsolete()]

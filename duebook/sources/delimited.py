@@ -1,5 +1,6 @@
 """Delimited text with a header line and CRLF line ends, as the feeds, reports and dumps use it."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from duebook.functions.formats import money_text, timestamp_text
 from duebook.functions.text import clean
 from duebook.operators.columns import text_columns
+from duebook.operators.constraints import Rule
 from duebook.schemas import DATE, MONEY, TEXT, TIMESTAMP
 
 LINE_END = "\r\n"
@@ -44,6 +46,12 @@ def breaks_layout(rows: DataFrame, dialect: Dialect) -> Column:
     return breaks
 
 
+def layout_rules(rows: DataFrame, dialect: Dialect) -> list[Rule]:
+    """For the rows that ``breaks_layout`` finds, rules that name the columns with a separator or line break."""
+    breakers = f"[{re.escape(dialect.separator)}{LINE_END}]"
+    return [Rule("breaks_layout", name, f"{name} RLIKE r'{breakers}'") for name in text_columns(rows)]
+
+
 def _as_text(field: StructField, dialect: Dialect) -> Column:
     value = F.expr(field.name)
     if field.dataType == MONEY:

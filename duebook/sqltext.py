@@ -54,6 +54,23 @@ def fitting(rows: str, table: Table) -> str:
         QUALIFY count(*) OVER (PARTITION BY {listed(table.key)}) = 1 AND {" AND ".join(tests)}"""
 
 
+def violations(rows: str, table: Table) -> str:
+    """The key of each different row of a statement, once for every rule of a table that the row breaks."""
+    key = listed(table.key)
+    checks = [
+        f"""SELECT {key}, 'repeated_key' AS violation, NULL::VARCHAR AS column_name,
+                count(*) OVER (PARTITION BY {key}) AS found
+            FROM checked WHERE {listed(table.key, "{0} IS NOT NULL", " AND ")} QUALIFY found > 1"""
+    ]
+    for field in table.fields:
+        name, length = field.name, f"length({field.name})"
+        if field.required:
+            checks.append(f"SELECT {key}, 'missing', '{name}', NULL FROM checked WHERE {name} IS NULL")
+        if field.width:
+            checks.append(f"SELECT {key}, 'too_wide', '{name}', {length} FROM checked WHERE {length} > {field.width}")
+    return f"WITH checked AS MATERIALIZED (SELECT DISTINCT * FROM ({rows})) {' UNION ALL '.join(checks)}"
+
+
 def has_no_line_breaker(texts: Iterable[str]) -> str:
     return rf"NOT regexp_matches(concat({listed(texts)}), '[|\r\n]')"
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.text import as_compact_date, as_number, clean
+from duebook.operators.constraints import Rule, with_violations
 from duebook.operators.joins import lookup
 from duebook.operators.ranking import first_per_key
 from duebook.schemas import STATEMENT_MASTER
@@ -79,9 +80,9 @@ def is_complete() -> Column:
 
 
 def incomplete_details(details: DataFrame) -> DataFrame:
-    """The details that cannot be loaded, with their file, their line and the names of the ``missing`` fields."""
-    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in TRANSACTION_COLUMNS))
-    return details.where(~is_complete()).withColumn("missing", missing)
+    """The details that cannot be loaded, with their file, their line and their missing fields as ``violations``."""
+    rules = [Rule("missing", name, f"{name} IS NULL") for name in TRANSACTION_COLUMNS]
+    return with_violations(details.where(~is_complete()), rules)
 
 
 def first_reports(details: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def transactions(of_files: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY secid, xactid ORDER BY modified_at, file_path) = 1"""
 
 
-def _is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
+def is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
     floor = f"({run_time} - INTERVAL 6 MONTH)"
     first_day = f"if({last} >= {floor}, {last}, {floor})::DATE + 1"
     last_day = f"{run_time}::DATE - if({last} >= {floor}, 0, 1)"
@@ -61,7 +61,7 @@ def _is_new_file(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
 
 
 def new_transactions(run_time: str, last: str = "NULL::TIMESTAMP") -> str:
-    return f"SELECT * EXCLUDE (file_path), {run_time} AS lastmod FROM ({transactions(_is_new_file(run_time, last))})"
+    return f"SELECT * EXCLUDE (file_path), {run_time} AS lastmod FROM ({transactions(is_new_file(run_time, last))})"
 
 
 def first_statement_load(run_time: str) -> str:
@@ -70,7 +70,7 @@ def first_statement_load(run_time: str) -> str:
 
 STATEMENT_TRANSACTIONS = transactions("true")
 
-NEW_STATEMENTS = f"""SELECT * FROM ({DETAILS}) WHERE {_is_new_file(RUN_TIME, "TIMESTAMP '2016-06-24'")}"""
+NEW_STATEMENTS = f"""SELECT * FROM ({DETAILS}) WHERE {is_new_file(RUN_TIME, "TIMESTAMP '2016-06-24'")}"""
 
 SELECT_STATEMENT_FILES = f"""
     WITH listing AS (

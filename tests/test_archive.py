@@ -25,7 +25,8 @@ def test_items_survive_a_dump_except_for_what_the_format_cannot_hold(workspace,
         item(3, "-"),
     )
     path = str(tmp_path / "dump")
-    assert values(dumps.write_dump(master, dumps.ITEM_DUMP, path), "docnum") == [2, 3]
+    left_out = dumps.write_dump(master, dumps.ITEM_DUMP, path)
+    assert values(left_out, "docnum", "violations.column_name") == [(2, ["docdesc"]), (3, ["custid"])]
     dumps.restore_dump(workspace, dumps.ITEM_DUMP, path)
     assert_same_rows(workspace.master(ITEM_MASTER), items(kept))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.feeds import jobs
 from duebook.feeds.layouts import CUSTOMER_FEED, SETTLEMENT_FEED
+from duebook.plans.status import quarantine_summary
 from duebook.rules import DORMANT_STAMP
 from duebook.schemas import CUSTOMER_MASTER, SETTLEMENT_MASTER
 from tests.support import RUN_TIME, customers, frame, values
@@ -56,6 +57,7 @@ def test_rows_that_would_break_the_layout_are_quarantined(workspace):
     folder = jobs.publish_feed(workspace, CUSTOMER_FEED, rows, RUN_TIME)
     assert sent_ids(folder) == ["C"]
     assert values(workspace.quarantine.read(folder.name), "custid") == ["A", "B"]
+    assert values(quarantine_summary(workspace)) == [(folder.name, "breaks_layout", "name", 2)]
 
 
 def test_resends_leave_the_marks_alone(workspace, tmp_path):

@@ -153,7 +153,7 @@ def test_a_late_file_waits_for_a_backfill(folder, workspace):
     )
     jobs.refresh_statements(landing, workspace, datetime(2016, 6, 27, 6))
     quarantined = workspace.quarantine.read(jobs.TRANSACTIONS)
-    assert values(quarantined, "file_path", "line_no", "missing") == [("a/lik840626.txt", 3, "xactid")]
+    assert values(quarantined, "file_path", "line_no", "violations.column_name") == [("a/lik840626.txt", 3, ["xactid"])]
 
     master = jobs.refresh_statements(landing, workspace, RUN_TIME)
     assert values(master, "xactid", F.day("acctdate"), F.day("lastmod")) == [("first", 25, 27), ("next", 30, 1)]
