@@ -1,5 +1,6 @@
 """What each feed and report holds."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,49 +18,54 @@ REPORT_DIALECT = Dialect(cleaned=True, date_format="MM/dd/yyyy")
 
 @dataclass(frozen=True)
 class Feed:
-    """A delta feed of one master. ``fields`` are SQL expressions; rows stamped up to ``floor`` are never sent."""
+    """A delta feed of one master. Rows stamped up to ``floor`` are never sent.
+
+    A column is the master's of that name, unless ``derived`` gives SQL for it.
+    """
 
     name: str
     master: Table
-    fields: tuple[str, ...]
+    columns: Sequence[str]
+    derived: Mapping[str, str]
     floor: datetime = datetime.min
 
-    @property
-    def columns(self) -> list[str]:
-        return [field.split()[-1] for field in self.fields]
-
     def lay_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.fields)
+        return rows.selectExpr(*(f"{self.derived.get(name, name)} AS {name}" for name in self.columns))
 
     def changes(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         """The rows stamped after ``since``, or all stamped rows if the feed has never run."""
         return rows.where(F.col("lastmod") > timestamp(max(since or self.floor, self.floor)))
 
 
-# The names and fields that the receiving system expects, in its order.
+# The names and columns that the receiving system expects, in its order.
 ITEM_FEED = Feed(
     "AR_EXTRACT",
     ITEM_MASTER,
-    (
-        *"cmpcode custid doctype docsubtype docnum sourcesys invoiceref glacct docdate postdate".split(),
-        "k84acctdate AS k84date",
-        "to_date(cleardate) AS cleardate",
-        *"docdesc xactref custref extref5 doccurr homecurr".split(),
-        "altcurr AS dualcurr",
-        f"'{REPORTING_CURRENCY}' AS normcurr",
-        *("orgval_doc", "orgval_home", "orgval_alt AS orgval_dual", "orgval_norm"),
-        *("openval_doc", "openval_home", "openval_alt AS openval_dual", "openval_norm"),
-    ),
+    columns="""
+        cmpcode custid doctype docsubtype docnum sourcesys invoiceref glacct docdate postdate k84date cleardate
+        docdesc xactref custref extref5 doccurr homecurr dualcurr normcurr
+        orgval_doc orgval_home orgval_dual orgval_norm openval_doc openval_home openval_dual openval_norm
+    """.split(),
+    derived={
+        "k84date": "k84acctdate",
+        "cleardate": "to_date(cleardate)",
+        "dualcurr": "altcurr",
+        "normcurr": f"'{REPORTING_CURRENCY}'",
+        "orgval_dual": "orgval_alt",
+        "openval_dual": "openval_alt",
+    },
 )
 SETTLEMENT_FEED = Feed(
     "Payment_Cross_Reference",
     SETTLEMENT_MASTER,
-    ("cmpcode", "doctype", "docnum", "custid", "to_date(paydate) AS paydate", "matchref", "doccurr", "payval_doc"),
+    columns="cmpcode doctype docnum custid paydate matchref doccurr payval_doc".split(),
+    derived={"paydate": "to_date(paydate)"},
 )
 CUSTOMER_FEED = Feed(
     "CUST_EXTRACT",
     CUSTOMER_MASTER,
-    tuple("invcurr AS altcurr" if name == "invcurr" else name for name in CUSTOMER_EXTRACT.columns),
+    columns=["altcurr" if name == "invcurr" else name for name in CUSTOMER_EXTRACT.columns],
+    derived={"altcurr": "invcurr"},
     floor=DORMANT_STAMP,
 )
 

@@ -72,8 +72,10 @@ class PaymentTimeModel:
     @classmethod
     def fit(cls, history: DataFrame) -> PaymentTimeModel:
         """Learn from the invoices whose ``known_days`` to pay are not null."""
-        paid = _with_features(history.where("known_days IS NOT NULL"))
-        labelled = paid.withColumn("label", F.expr(_log_days_from_posting("known_days")))
+        paid = history.where("known_days IS NOT NULL")
+        if paid.isEmpty():
+            raise ValueError("there is no paid invoice to learn from")
+        labelled = _with_features(paid).withColumn("label", F.expr(_log_days_from_posting("known_days")))
         regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(labelled)
         residuals = regression.transform(labelled).groupBy("client", "custid")
         habits = residuals.agg(F.expr("count(*) AS invoices"), F.expr("sum(label - prediction) AS residual"))

@@ -60,6 +60,8 @@ def test_habits_carry_over_to_a_new_account_and_odd_invoices_get_a_prediction(fo
     odd = invoice("NOBODY", terms=None, creditcode=None, postdate="2015-05-01", orgval_doc="0.01")
     newer = frame(layout, [invoice("PROMPT"), invoice("TARDY0"), invoice("TARDY0001"), odd])
 
+    with pytest.raises(ValueError, match="no paid invoice"):
+        SlowPaymentModel.fit(newer)
     SlowPaymentModel.fit(frame(layout, history)).save(folder)
     model = SlowPaymentModel.load(folder)
     days = dict(values(model.payment_time.predict(newer), "custid", "prediction"))
