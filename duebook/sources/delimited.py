@@ -104,6 +104,13 @@ def write_delimited(rows: DataFrame, path: str, dialect: Dialect, compression: s
     write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path, compression)
 
 
+def _line_end_of(spark: SparkSession, path: str, file_pattern: str | None) -> str:
+    """How the first header ends. Left to find that out itself, the reader changes line breaks inside values."""
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=file_pattern)
+    header = lines.where("_metadata.file_block_start = 0").first()
+    return LINE_END if header and header.value.endswith("\r") else "\n"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -122,7 +129,8 @@ def read_delimited(
         schema = StructType([*schema, StructField(MALFORMED, TEXT)])
     if dialect.quoted:
         # Unless it is given an escape for the escape, the reader takes NUL for one and drops it.
-        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": LINE_END}
+        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+        quoting["lineSep"] = _line_end_of(spark, path, file_pattern)
     else:
         # The reader insists on a quote character, so it gets one that no line can hold.
         quoting = {"quote": "\n"}

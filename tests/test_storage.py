@@ -114,6 +114,13 @@ def test_text_survives_the_round_trip(spark, tmp_path, dialect, texts):
     assert_same_rows(read_delimited(spark, path, rows.schema, dialect), rows)
 
 
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_a_quoted_file_may_end_its_lines_either_way(spark, tmp_path, line_end):
+    (tmp_path / "in.txt").write_bytes(line_end.join([b"A|N", b'"x\r\ny\nz"|1', b"", b"w|2", b""]))
+    rows = read_delimited(spark, str(tmp_path), frame("a string, n int", []).schema, Dialect(quoted=True))
+    assert values(rows) == [("w", 2), ("x\r\ny\nz", 1)]
+
+
 def test_line_breaks_that_cleaning_removes_do_not_break_the_layout():
     rows = frame("text string", [(text,) for text in [*BREAKING, "end\r\n", "plain", None]])
     assert values(rows.where(~breaks_layout(rows, Dialect(cleaned=True)))) == [None, "end\r\n", "plain"]
@@ -158,6 +165,14 @@ def test_sql_binds_parameters_as_values(spark, small_data_dir):
     assert values(sources.sql(statement, {"code": "' OR ''='"})) == []
 
 
+def test_a_database_is_asked_for_the_declared_types():
+    session, options = MagicMock(), {"format": "jdbc", "url": "jdbc:made-up:for-the-test", "dbtable": "revenue"}
+    session.read.load.return_value = frame(schemas.OVERLAY_REVENUE, [(" 1", 2)])
+    assert values(ConfiguredSources(session, {"overlay_revenue": options}).read(schemas.OVERLAY_REVENUE)) == [(" 1", 2)]
+    declared = "client_number string, roll_12_mth_rev decimal(20,2)"
+    session.read.load.assert_called_once_with(fetchsize=10_000, customSchema=declared, **options)
+
+
 def test_a_database_table_is_truncated_and_loaded_in_batches():
     rows, options = MagicMock(), {"url": "jdbc:made-up:for-the-test", "batchsize": 5}
     JdbcTables(options).write("items", rows)

@@ -101,6 +101,22 @@ def test_balances_take_lines_however_late(folder, arrive):
     assert values(job.read()) == [("123456", 2, 30, 0, "2016-06-28 10:00:00")]
 
 
+def test_a_stream_with_an_interval_keeps_running(folder, arrive):
+    lines = [line(1, 1, OPEN, 10), line(1, 2, PAID, 1)]
+    job = CustomerBalances(ledger(lines), folder / "job")
+    running = job.start(arrive(LEDGER_LINES, lines[0]), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert values(job.read(), "open_usd", "paid_usd") == [(30, 0)]
+        arrive(LEDGER_LINES, lines[1])
+        # The first call may return on the strength of a look at the folder from before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert values(job.read(), "open_usd", "paid_usd") == [(30, 3)]
+    finally:
+        running.stop()
+
+
 def test_the_first_file_wins_and_no_file_is_too_old(folder, crash_after_next_batch):
     job = StatementIntake(folder / "job")
     landing = land(folder / "landing", statement_file("a/1.txt", "2016-06-01", header_line(), detail_line("7"), "AK20"))
