@@ -32,6 +32,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -57,11 +61,14 @@ class Location:
             stream.close()
 
     def write_marker(self, name: str, text: str = "") -> None:
+        self.write_file(name, text.encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
         """Put a small new file in this folder. It appears whole or not at all."""
         pending = self / f".{uuid.uuid4().hex}"
         stream = self._file_system.create(pending._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.rename(self / name)

@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from duebook.session import default_settings
 from duebook.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A stored copy no longer needs the shuffle files behind it, which would otherwise wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -39,7 +43,8 @@ def scratch_location(spark: SparkSession) -> Location:
 
 
 def _stored_copy(rows: DataFrame, location: Location) -> DataFrame:
-    rows.write.parquet(location.path)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
