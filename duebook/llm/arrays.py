@@ -36,11 +36,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def contained(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which of ``values`` occur in a sorted array."""
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The index of each value in a sorted array, or -1 where it does not occur."""
     if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+        return np.full(len(values), -1)
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

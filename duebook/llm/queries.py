@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import bpe, sharding, vector_search
+from duebook.llm import bpe, decontamination, language_id, quality, sharding, vector_search
+from duebook.llm.jaccard_join import similarity_classes
+from duebook.llm.substring_dedup import remove_duplicate_spans
 from duebook.llm.token_counts import count_tokens
 from duebook.llm.token_store import TokenStore
 from duebook.llm.vocabularies import read_vocabulary
@@ -18,6 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decontamination.as_questions_and_answers(read_table(spark, data_dir, "benchmark"))
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """Learn from ``labels`` to reject documents that are of low quality or toxic."""
+    faults = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+    return quality.train(docs, read_table(docs.sparkSession, data_dir, "labels"), faults)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains, with the evidence."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """The shard and slot of every document, with row counts at most one apart, and its size and checksum.
 
@@ -40,12 +57,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
     return vector_search.search(index, vectors.where(F.col("vec_id") % every == 0), k)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and the language spans of every document, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    labelled = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(PIECE_MODEL, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str, min_words: int = 13) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and a digest of the other words."""
+    trimmed = remove_duplicate_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words)
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    return trimmed.withColumn("kept", kept).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, end_id: int = 0, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and read back the place, length and checksum of each."""
     store = TokenStore(spark, scratch_location(spark).path)
@@ -59,3 +93,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return bpe.encode(docs, read_vocabulary(WORD_TOKENIZER, tokenizer_dir), with_decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document under links of a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be neither of low quality nor toxic, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score(docs, quality_model(docs, data_dir))

@@ -10,7 +10,7 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -102,6 +102,20 @@ def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table
     return rows.groupBy(*key).applyInArrow(run, schema)
 
 
+def computed_column(
+    spark: SparkSession, function: Callable[[pa.RecordBatch], pa.Array], data_type: str, **inputs: Column
+) -> Column:
+    """A column that ``function`` computes from slices of the named ``inputs``, one of which is ``text``."""
+    _supply_library(spark)
+    names = list(inputs)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(list(columns), names)
+        return pa.concat_arrays([function(piece) for piece in _slices(batch, "text", SLICE_BYTES)])
+
+    return F.arrow_udf(run, data_type)(*inputs.values())
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is read or can clash with a working column."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
