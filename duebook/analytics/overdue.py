@@ -60,14 +60,14 @@ def worklist(items: DataFrame, customers: DataFrame, today: date, per_team: int
 def apply_credits(items: DataFrame) -> DataFrame:
     """What would be left of each open charge if the customer's open credits paid off the oldest ones first.
 
-    Credits count only within their company and document currency.
+    Credits count only within their company and document currency; a missing currency is one of its own.
     """
     account = ["cmpcode", "custid", "doccurr"]
     owed = owed_items(items, "openval_doc").select(*ITEM_MASTER.key, "doccurr", "docdate", "openval_doc")
     credits = owed.where("openval_doc < 0").groupBy(*account).agg((-F.sum("openval_doc")).alias("credit"))
-    charges = lookup(owed.where("openval_doc > 0"), credits, account, "inner")
+    charges = lookup(owed.where("openval_doc > 0"), credits, account, nulls_match=True)
     queued = running_totals(charges, account, ["docdate", "doctype", "docnum"], {"charged": "openval_doc"})
-    remaining = money.as_money(F.expr("greatest(0, least(openval_doc, charged - credit))"))
+    remaining = money.as_money(F.expr("greatest(0, least(openval_doc, charged - coalesce(credit, 0)))"))
     return queued.select(*owed.columns, remaining.alias("remaining_doc"))
 
 

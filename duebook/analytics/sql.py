@@ -51,10 +51,9 @@ CASH_DUE_BY_PERIOD = f"""
 CREDIT_APPLICATION = f"""
     SELECT {ITEM_KEY}, doccurr, docdate, openval_doc,
         {money("greatest(0, least(openval_doc, sum(openval_doc) OVER credits_first))")} AS remaining_doc
-    FROM item_master WHERE cleardate IS NULL AND openval_doc != 0 AND doccurr IS NOT NULL
-    WINDOW account AS (PARTITION BY cmpcode, custid, doccurr),
-        credits_first AS (account ORDER BY openval_doc > 0, docdate, doctype, docnum)
-    QUALIFY openval_doc > 0 AND min(openval_doc) OVER account < 0"""
+    FROM item_master WHERE cleardate IS NULL AND openval_doc != 0
+    WINDOW credits_first AS (PARTITION BY cmpcode, custid, doccurr ORDER BY openval_doc > 0, docdate, doctype, docnum)
+    QUALIFY openval_doc > 0"""
 
 CREDIT_EXPOSURE = f"""
     SELECT owing.*, creditlim, {money("creditlim - open_usd")} AS headroom, open_usd > creditlim AS over_limit

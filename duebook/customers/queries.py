@@ -97,8 +97,8 @@ def ancestor_chain(spark: SparkSession, data_dir: str, depth: int = hierarchy.AU
     return hierarchy.ancestor_chain(ParquetSources(spark, data_dir).customers, depth)
 
 
-def flatten_hierarchy(spark: SparkSession, data_dir: str, levels: int = 4) -> DataFrame:
-    """The hierarchy from the top down for reports that use only so many of the five levels."""
+def flatten_hierarchy(spark: SparkSession, data_dir: str, levels: int = len(hierarchy.LEVEL_COLUMNS)) -> DataFrame:
+    """Every customer's path through the hierarchy from the top down, in up to five levels."""
     flattened = hierarchy.flatten(ParquetSources(spark, data_dir).customers, levels)
     return flattened.select("custid", *hierarchy.LEVEL_COLUMNS)
 

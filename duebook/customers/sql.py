@@ -162,7 +162,7 @@ def flattened(levels: int) -> str:
         SELECT * EXCLUDE (upward, path), {listed("12345", "path[{0}] AS l{0}")} FROM ancestors"""
 
 
-FLATTEN_HIERARCHY = f"SELECT custid, l1, l2, l3, l4, l5 FROM ({flattened(4)})"
+FLATTEN_HIERARCHY = f"SELECT custid, l1, l2, l3, l4, l5 FROM ({flattened(5)})"
 
 ORPHAN_ROWS = """
     SELECT custid, name, cst, parent FROM customer_master WHERE parent NOT IN (SELECT custid FROM customer_master)"""

@@ -28,8 +28,10 @@ def test_the_worklist_breaks_ties_by_id_and_skips_customers_in_credit():
 def test_credits_pay_off_the_oldest_charges_in_their_own_currency():
     amounts = [(1, "2016-03-01", 10), (2, "2016-01-01", 10), (3, "2016-04-01", 10), (4, "2016-05-01", -13)]
     in_dollars = [item(docnum, docdate=day, openval_doc=amount, doccurr="USD") for docnum, day, amount in amounts]
-    master = items(*in_dollars, item(5, docdate="2015-01-01", openval_doc=10, doccurr="CAD"))
-    assert values(overdue.apply_credits(master), "docnum", "remaining_doc") == [(1, 7), (2, 0), (3, 10)]
+    without_currency = [item(6, openval_doc=10), item(7, openval_doc=-4)]
+    master = items(*in_dollars, item(5, docdate="2015-01-01", openval_doc=10, doccurr="CAD"), *without_currency)
+    remaining = values(overdue.apply_credits(master), "docnum", "remaining_doc")
+    assert remaining == [(1, 7), (2, 0), (3, 10), (5, 10), (6, 6)]
 
 
 def test_a_credit_limit_of_zero_is_a_limit():
