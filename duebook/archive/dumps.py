@@ -72,12 +72,12 @@ def _verify(table: Table, restored: DataFrame) -> None:
 def restore_dump(workspace: Workspace, dump: Dump, path: str, file_pattern: str = "*.txt") -> DataFrame:
     """Replace a master with the rows of all matching dump files, exactly as they were dumped.
 
-    Missing files, a malformed line or a repeated key fail the restore and leave the master as it was.
+    Missing files, a wrong header, a malformed line or a repeated key fail the restore and leave the master as it was.
     """
     if not Location(workspace.spark, path).exists():
         raise FileNotFoundError(f"no dump folder {path}")
     schema = StructType([dump.master.schema[name] for name in dump.columns])
-    rows = read_delimited(workspace.spark, path, schema, dump.dialect, file_pattern=file_pattern)
+    rows = read_delimited(workspace.spark, path, schema, dump.dialect, file_pattern=file_pattern, check_headers=True)
     if not rows.inputFiles():
         raise FileNotFoundError(f"no files like {file_pattern} in {path}")
     ordered = rows.selectExpr(*dump.master.columns)

@@ -8,7 +8,7 @@ from duebook.customers.jobs import OVERLAY
 from duebook.functions.money import as_money
 from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import OVERLAY_EXTRACT
-from duebook.sources.delimited import MALFORMED, Dialect, read_delimited, write_delimited
+from duebook.sources.delimited import MALFORMED, MALFORMED_AMOUNT, Dialect, read_delimited, write_delimited
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
@@ -36,7 +36,9 @@ def read_overlay(spark: SparkSession, path: str, separator: str, keep_malformed:
 def load_overlay_file(workspace: Workspace, path: str, separator: str = ";") -> DataFrame:
     """Replace the staged overlay with a file's records, quarantining the malformed and the unfit ones."""
     records = materialize(read_overlay(workspace.spark, path, separator, keep_malformed=True))
-    malformed = records.select(MALFORMED).dropna()
-    workspace.quarantine.write("overlay_file", with_violations(malformed, [Rule("malformed", None, "true")]))
-    readable = records.where(F.isnull(MALFORMED)).drop(MALFORMED)
+    reasons = [Rule("malformed", name, f"{MALFORMED_AMOUNT} = '{name}'") for name in _DECIMALS]
+    reasons.append(Rule("malformed", None, f"{MALFORMED_AMOUNT} IS NULL"))
+    malformed = with_violations(records.where(F.isnotnull(MALFORMED)), reasons)
+    workspace.quarantine.write("overlay_file", malformed.select(MALFORMED, "violations"))
+    readable = records.where(F.isnull(MALFORMED)).drop(MALFORMED, MALFORMED_AMOUNT)
     return workspace.staging.write(OVERLAY, workspace.admit(OVERLAY, readable, OVERLAY_EXTRACT))

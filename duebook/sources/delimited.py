@@ -15,6 +15,10 @@ from duebook.schemas import DATE, MONEY, TEXT, TIMESTAMP
 
 LINE_END = "\r\n"
 MALFORMED = "malformed_record"
+MALFORMED_AMOUNT = "malformed_amount"
+
+# An amount has no grouping marks and no fraction of a cent. Spark's own parser drops the one and rounds the other.
+_AMOUNT = r"\A[-+]?(?=\.?[0-9])[0-9]*(\.[0-9]{0,2}0*)?\z"
 
 # The lower 33 bits of monotonically_increasing_id count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
@@ -111,6 +115,36 @@ def _line_end_of(spark: SparkSession, path: str, file_pattern: str | None) -> st
     return LINE_END if header and header.value.endswith("\r") else "\n"
 
 
+def _quoting(spark: SparkSession, path: str, dialect: Dialect, file_pattern: str | None) -> dict:
+    if not dialect.quoted:
+        # The reader insists on a quote character, so it gets one that no line can hold.
+        return {"quote": "\n"}
+    # Unless it is given an escape for the escape, the reader takes NUL for one and drops it.
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    lines = spark.read.text(path, pathGlobFilter=file_pattern)
+    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return options
+    return {**options, "multiLine": True, "lineSep": _line_end_of(spark, path, file_pattern)}
+
+
+def _with_amounts(rows: DataFrame, schema: StructType, dialect: Dialect, keep_malformed: bool) -> DataFrame:
+    """Turn the text of the money columns into amounts."""
+    names = [field.name for field in schema if field.dataType == MONEY]
+    amounts = {name: F.regexp_extract(name, _AMOUNT, 0).try_cast(MONEY) for name in names}
+    unreadable = {name: F.isnotnull(name) & F.isnull(amounts[name]) for name in names}
+    if keep_malformed:
+        column = F.coalesce(*(F.when(unreadable[name], name) for name in names), F.lit(None).cast("string"))
+        record = F.array_join(F.array(*(F.col(name).cast("string") for name in schema.names)), dialect.separator, "")
+        marks = {MALFORMED: F.coalesce(MALFORMED, F.when(column.isNotNull(), record)), MALFORMED_AMOUNT: column}
+        return rows.withColumns({**amounts, **marks})
+
+    def checked(name: str) -> Column:
+        complaint = F.concat(F.lit(f"[MALFORMED_RECORD] {name} is not an amount: "), name)
+        return F.when(unreadable[name], F.raise_error(complaint)).otherwise(amounts[name])
+
+    return rows.select(*(checked(name).alias(name) if name in amounts else name for name in schema.names))
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -119,29 +153,28 @@ def read_delimited(
     *,
     file_pattern: str | None = None,
     keep_malformed: bool = False,
+    check_headers: bool = False,
 ) -> DataFrame:
     """Read a file or folder by position. Headers and blank lines are skipped, and nothing is trimmed.
 
-    A malformed record fails the read. With ``keep_malformed`` its text appears in the extra column
-    ``MALFORMED`` instead. Quoted files are read one per task, since their records may span lines.
+    A malformed record fails the read. With ``keep_malformed`` its text appears in the extra column ``MALFORMED``
+    instead, and ``MALFORMED_AMOUNT`` names its first unreadable amount. With ``check_headers``, a file whose first
+    line does not name the columns in order fails the read.
+
+    Files are split over many tasks, unless a quoted value somewhere spans lines; then each is read by one.
     """
+    fields = [StructField(field.name, TEXT) if field.dataType == MONEY else field for field in schema]
     if keep_malformed:
-        schema = StructType([*schema, StructField(MALFORMED, TEXT)])
-    if dialect.quoted:
-        # Unless it is given an escape for the escape, the reader takes NUL for one and drops it.
-        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
-        quoting["lineSep"] = _line_end_of(spark, path, file_pattern)
-    else:
-        # The reader insists on a quote character, so it gets one that no line can hold.
-        quoting = {"quote": "\n"}
-    reader = spark.read.schema(schema).options(
+        fields.append(StructField(MALFORMED, TEXT))
+    reader = spark.read.schema(StructType(fields)).options(
         sep=dialect.separator,
         header=True,
+        enforceSchema=not check_headers,
         nullValue=dialect.null,
         dateFormat=dialect.date_format,
         timestampNTZFormat=f"{dialect.date_format} {dialect.time_format}",
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
         columnNameOfCorruptRecord=MALFORMED,
-        **quoting,
+        **_quoting(spark, path, dialect, file_pattern),
     )
-    return reader.csv(path, pathGlobFilter=file_pattern)
+    return _with_amounts(reader.csv(path, pathGlobFilter=file_pattern), schema, dialect, keep_malformed)
