@@ -52,8 +52,7 @@ def reconcile_balances(open_items: DataFrame, net_balances: DataFrame) -> DataFr
 
 def dropped_receivables(sources: Sources, today: date) -> DataFrame:
     """All open receivable lines, by company and by the first test of the open-item extract that they fail."""
-    lines = ledger_items.lines_of_items_with(ledger_items.item_lines(sources.lines), is_open_line())
-    folded = ledger_items.fold_items(lines, sources.elements)
+    folded = ledger_items.fold_items_with(ledger_items.item_lines(sources.lines), sources.elements, is_open_line())
     headed = lookup(folded, sources.heads.withColumn("has_header", F.lit(True)), DOCUMENT_KEY)
     joined = ledger_items.join_company(headed, sources.companies, "left")
     requirements = {

@@ -128,7 +128,8 @@ def ledger_customers(elements: DataFrame) -> DataFrame:
         & code.startswith(rules.CUSTOMER_PREFIX)
         & ~code.startswith(rules.STAFF_PREFIX)
     )
-    candidates = decode_elements(lookup(live, currency_groups(elements), ["cmpcode", "code"], "inner"))
+    groups = currency_groups(elements).withColumnRenamed("el5", "code")
+    candidates = decode_elements(lookup(live, groups, ["cmpcode", "code"], "inner"))
     latest = first_per_key(candidates, ["custid"], [F.desc_nulls_first("moddate"), "cmpcode", "code"])
     complete = with_address_roles(latest).withColumn("crlim", F.when(F.isnull("parent"), F.col("crlim")))
     return conform_schema(project_columns(complete, _FROM_ELEMENT), CUSTOMER_EXTRACT)

@@ -2,8 +2,8 @@
 
 An item is the receivable lines of one invoice, or of one other document and one element. Its first line, the
 lowest-numbered one of a customer with a currency group, gives it its customer, text and original amount. One
-aggregation finds that line and the open and paid totals together, and it combines before it shuffles, so a
-document of any size is folded by many tasks.
+aggregation finds the lowest line and the open and paid totals of each item and element, and it combines before it
+shuffles, so a document of any size is folded by many tasks. Only these summaries meet the currency groups.
 """
 
 from collections.abc import Mapping
@@ -31,9 +31,10 @@ from duebook.schemas import DOCUMENT_KEY, ITEM_EXTRACT
 from duebook.sources.tables import Sources
 
 ITEM_KEY = (*DOCUMENT_KEY, "item_el5")
+GROUP_KEY = ("cmpcode", "el5")
 
 _STORED_CURRENCIES = ("doc", "home", "dual")
-_FIRST_LINE = "doclinenum, el1, el5, grpcode, valuedoc, valuehome, valuedual, ref1, ref2, ref3, ref4, ref5, descr"
+_FIRST_LINE = "doclinenum, el1, valuedoc, valuehome, valuedual, ref1, ref2, ref3, ref4, ref5, descr"
 
 
 def item_lines(lines: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def item_lines(lines: DataFrame) -> DataFrame:
 
 
 def currency_groups(elements: DataFrame) -> DataFrame:
-    """The currency group, ``grpcode``, of each company and code that has one at any level."""
-    grouped = elements.select("cmpcode", "code", codes.currency_group("grpcodes").alias("grpcode"))
-    return grouped.where("grpcode IS NOT NULL").groupBy("cmpcode", "code").agg(F.min("grpcode").alias("grpcode"))
+    """The currency group, ``grpcode``, of each ``GROUP_KEY`` that has one at any level."""
+    grouped = elements.select("cmpcode", "code", codes.currency_group("grpcodes")).toDF(*GROUP_KEY, "grpcode")
+    return grouped.where("grpcode IS NOT NULL").groupBy(*GROUP_KEY).agg(F.min("grpcode").alias("grpcode"))
 
 
 def join_company(rows: DataFrame, companies: DataFrame, how: str) -> DataFrame:
@@ -80,12 +81,30 @@ def _key_hash() -> Column:
     return F.xxhash64(*ITEM_KEY).alias("key_hash")
 
 
+def fold_by_element(lines: DataFrame, some_line: Column | None = None) -> DataFrame:
+    """``status_totals`` and the ``lowest_line`` per item and ``el5``; ``wanted`` if ``some_line`` passes there."""
+    lowest_line = F.expr(f"min_by(struct({_FIRST_LINE}), doclinenum) AS lowest_line")
+    wanted = [] if some_line is None else [F.bool_or(some_line).alias("wanted")]
+    return lines.groupBy(_key_hash(), *ITEM_KEY, "el5").agg(*_status_totals(), lowest_line, *wanted).drop("key_hash")
+
+
+def combine_elements(folds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Whole items from ``fold_by_element``. The ``first_line`` is null if no element is among the ``groups``."""
+    first_line = F.when(F.isnotnull("grpcode"), F.expr("struct(lowest_line.*, el5, grpcode)"))
+    grouped = lookup(folds, groups, GROUP_KEY).withColumn("first_line", first_line)
+    return merge_folds(grouped.drop("lowest_line", "el5", "grpcode"))
+
+
 def fold_items(lines: DataFrame, elements: DataFrame) -> DataFrame:
     """``status_totals`` with each item's ``first_line``, which is null if no line has a currency group."""
-    groups = currency_groups(elements).withColumnRenamed("code", "el5")
-    first_line = f"min_by(struct({_FIRST_LINE}), doclinenum) FILTER (WHERE grpcode IS NOT NULL)"
-    by_item = lookup(lines, groups, ["cmpcode", "el5"]).groupBy(_key_hash(), *ITEM_KEY)
-    return by_item.agg(*_status_totals(), F.expr(first_line).alias("first_line")).drop("key_hash")
+    return combine_elements(fold_by_element(lines), currency_groups(elements))
+
+
+def fold_items_with(lines: DataFrame, elements: DataFrame, some_line: Column) -> DataFrame:
+    """``fold_items`` for the items in which a line passes a test. Most other documents are sieved out at the scan."""
+    folds = fold_by_element(sieve(lines, lines.where(some_line), DOCUMENT_KEY), some_line)
+    # Only an invoice can be wanted for the sake of another element's line.
+    return combine_elements(folds.where(F.col("wanted") | is_invoice()), currency_groups(elements)).where("wanted")
 
 
 def merge_folds(folds: DataFrame) -> DataFrame:
@@ -99,6 +118,7 @@ def merge_folds(folds: DataFrame) -> DataFrame:
         **{name: money.total(name) for name in sums},
         "last_paid": F.max("last_paid"),
         "first_line": F.min_by("first_line", "first_line.doclinenum"),
+        **({"wanted": F.bool_or("wanted")} if "wanted" in folds.columns else {}),
     }
     by_item = folds.groupBy(_key_hash(), *(name for name in folds.columns if name not in merged))
     return by_item.agg(*(value.alias(name) for name, value in merged.items())).drop("key_hash")
@@ -177,9 +197,9 @@ def describe_items(folded: DataFrame, alternate_is_dual: bool = False) -> DataFr
 
 
 def _items_with(sources: Sources, some_line: Column) -> DataFrame:
-    """The items, with their documents, in which a line passes the test. Others are sieved out at the scan."""
+    """The items, with their documents, in which a line passes the test."""
     lines = item_lines(sources.lines.where(is_in_scope()))
-    folded = fold_items(lines_of_items_with(lines, some_line), sources.elements).where(has_amount())
+    folded = fold_items_with(lines, sources.elements, some_line).where(has_amount())
     return join_documents(folded, sieve(sources.heads, lines.where(some_line), DOCUMENT_KEY), sources.companies)
 
 

@@ -67,6 +67,17 @@ def test_the_item_delta_pushes_its_filters_and_broadcasts_only_what_is_bounded(q
     assert all(re.search("_word|company", line) for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
+@pytest.mark.parametrize("name", ["open_items", "item_delta"])
+def test_items_scan_the_lines_twice_and_shuffle_only_summaries_by_element(spark, data_dir, plan_of, configure, name):
+    configure(NEVER_BROADCAST)
+    rows = ready_made_queries()[name](spark, data_dir)
+    rows.collect()
+    plan = plan_of(rows)
+    assert len(re.findall("FileScan.*ledger_lines", plan)) <= 2
+    below_the_shuffle_by_element = re.split(r"Exchange hashpartitioning\(xxhash64\(cmpcode#\d+, el5", plan)[1]
+    assert re.search("partial_min_by|FileScan", below_the_shuffle_by_element)[0] == "partial_min_by"
+
+
 @pytest.mark.parametrize("name", ["collections_worklist", "ledger_customers"])
 def test_top_rows_are_limited_before_the_shuffle(query_plan, name):
     assert re.search("WindowGroupLimit .* Partial", query_plan(name))
