@@ -4,7 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.analytics import accounts, exposure, matches, overdue, payments, reconciliation
+from duebook.analytics import accounts, exposure, matches, overdue, payments, reconciliation, roll_rates
 from duebook.defaults import OLDEST_STATEMENT_DAY, TODAY
 from duebook.enrichment.due_dates import set_due_dates
 from duebook.ledger import balances, items
@@ -98,6 +98,11 @@ def active_customers_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.active_customers(ParquetSources(spark, data_dir).lines)
 
 
+def receivable_roll_rates(spark: SparkSession, data_dir: str, through: date = date(2016, 5, 31)) -> DataFrame:
+    """What was unpaid at each past month end, by age, and what share of it was still unpaid a month later."""
+    return roll_rates.roll_rates(ParquetSources(spark, data_dir), through)
+
+
 def master_drift(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Where the item master's open amounts differ from the ledger's, which tells if a resync is needed."""
     sources = ParquetSources(spark, data_dir)

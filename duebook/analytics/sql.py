@@ -229,3 +229,24 @@ SETTLEMENT_CHAINS = f"""
             count(DISTINCT (doccode, docnum, part)) AS chain_items
         FROM chains JOIN touches USING (cmpcode, matchref) GROUP BY ALL
     ) USING (cmpcode, chain_id)"""
+
+RECEIVABLE_ROLL_RATES = f"""
+    WITH amounts AS (
+        SELECT {DOCUMENT}, docdate, statpay, moddate::DATE AS paid_on, if(homecur = 'USD', valuehome, valuedual) AS usd,
+            last_day(unnest(generate_series(date_trunc('month', docdate), DATE '2016-05-01', INTERVAL 1 MONTH)))
+                AS month_end
+        FROM ledger_lines JOIN ledger_heads USING ({DOCUMENT}) LEFT JOIN ledger_companies ON code = cmpcode
+        WHERE {IS_RECEIVABLE} AND {IS_IN_SCOPE} AND doccode IN {INVOICE_TYPES} AND status = 78
+    ),
+    balances AS (
+        SELECT cmpcode, month_end, month_end - docdate AS age,
+            {total("usd", "statpay = 84 OR statpay = 89 AND paid_on > month_end")} AS balance,
+            {total("usd", "statpay = 84 OR statpay = 89 AND paid_on > last_day(month_end + 1)")} AS later
+        FROM amounts GROUP BY {DOCUMENT}, docdate, month_end
+    )
+    SELECT cmpcode, month_end,
+        CASE WHEN age > 90 THEN 'over_90' WHEN age > 60 THEN '61-90' WHEN age > 30 THEN '31-60' ELSE '0-30' END
+            AS age_bucket,
+        count(*) AS invoice_count, {total("balance")} AS open_usd, count(*) FILTER (later > 0) AS rolled_count,
+        {total("least(later, balance)", "later > 0")} AS rolled_usd, rolled_usd::DOUBLE / open_usd::DOUBLE AS roll_rate
+    FROM balances WHERE balance > 0 GROUP BY cmpcode, month_end, age_bucket"""

@@ -47,8 +47,8 @@ class Snapshots:
         return {table.name: read_folder(table) for table in version.children()}
 
     def restore(self, day: date, masters: TableStore) -> None:
-        """Replace each master with its copy of that day. A day without a snapshot fails and changes nothing."""
-        run_together(self.root.spark, [partial(masters.write, name, rows) for name, rows in self.read(day).items()])
+        """Replace each master with its copy of that day. A missing or unreadable copy fails and changes nothing."""
+        masters.write_all(self.read(day))
 
     def prune(self, today: date, keep_days: int = SNAPSHOT_HISTORY_DAYS) -> None:
         """Withdraw the snapshots from more than ``keep_days`` ago.

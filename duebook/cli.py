@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import rules, schemas
-from duebook.archive import dumps
+from duebook.archive import dumps, history
 from duebook.archive.snapshots import Snapshots
 from duebook.catalog import ready_made_queries
 from duebook.customers import jobs as customers
@@ -53,7 +53,7 @@ class Invocation:
 
     @cached_property
     def workspace(self) -> Workspace:
-        return Workspace(Location(self.spark, self.given("workspace")), self.sources.master_paths())
+        return Workspace(Location(self.spark, self.given("workspace")), self.sources.master_seeds())
 
     @property
     def stamp(self) -> datetime:
@@ -173,9 +173,11 @@ def clean_hierarchy(run: Invocation) -> None:
 @_job(first=_DAY, last=_DAY, history_months=_HISTORY_MONTHS, load={**_FLAG, "help": "add them to the master too"})
 def backfill_statements(run: Invocation) -> None:
     """Stage the statements of a range of accounting days."""
-    statements.backfill_statements(run.statements, run.workspace, run.args.first, run.args.last)
+    backfill = run.statements, run.workspace, run.args.first, run.args.last
     if run.args.load:
-        statements.load_staged_statements(run.workspace, run.args.as_of, run.args.history_months)
+        statements.load_backfill(*backfill, run.args.as_of, run.args.history_months)
+    else:
+        statements.backfill_statements(*backfill)
 
 
 @_job(path=_REQUIRED, separator={"default": "|"})
@@ -240,6 +242,12 @@ def restore_snapshot(run: Invocation) -> None:
     Snapshots.of(run.workspace).restore(run.args.day, run.workspace.masters)
 
 
+@_job(day=_DAY)
+def extend_history(run: Invocation) -> None:
+    """Fold the snapshot of a day into the lasting history of item versions."""
+    history.add_snapshot(run.workspace, run.args.day)
+
+
 @_job(master=_DUMPED_MASTER, path=_REQUIRED)
 def dump(run: Invocation) -> None:
     """Write a master as text. Rows that the format cannot hold are quarantined."""
@@ -259,6 +267,7 @@ def restore_dump(run: Invocation) -> None:
     arrivals={"help": "a folder with a subfolder per source table, in which new Parquet files appear"},
     max_files={"type": int, "help": "the most files in one batch; the rest follow in further batches"},
     every={"help": "an interval such as '5 minutes'; without it the stream stops when it has caught up"},
+    poll_seconds={"type": int, "default": 60, "help": "how often a running stream lists the landing folders"},
 )
 def stream(run: Invocation) -> None:
     """Keep a table current as rows or files arrive."""
@@ -271,7 +280,10 @@ def stream(run: Invocation) -> None:
         case "balances":
             started = CustomerBalances(run.sources, folder).start(run.arrivals(schemas.LEDGER_LINES), every)
         case "statements":
-            started = StatementIntake(folder).start(run.landing, every, run.args.max_files)
+            intake = StatementIntake(folder)
+            started = intake.start(run.landing, every, run.args.max_files)
+            while every and not started.awaitTermination(run.args.poll_seconds):
+                intake.announce(run.landing, run.args.max_files)
         case _:
             items, files = run.arrivals(schemas.ITEM_MASTER), run.arrivals(schemas.STATEMENT_FILES)
             started = AccountingDates(folder).start(items, files, every)

@@ -61,15 +61,17 @@ def short_cycles(customers: DataFrame, depth: int = AUDIT_DEPTH) -> DataFrame:
     return chains.where(F.size(F.array_distinct(F.array("custid", *ancestors))) <= depth)
 
 
-def repair_parents(customers: DataFrame, cycles: DataFrame) -> DataFrame:
+def repair_parents(customers: DataFrame, cycles: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Clear the parents that cannot be right, keeping ``old_parent`` and naming the ``action``.
 
     The actions are ``self``, ``missing``, ``cycle`` and ``none``. ``cycles`` are the ``short_cycles`` that
     remain without self-parents; only the clients among them lose their parent, as an account needs its client.
+    Where the customers are costly to compute, ``links`` gives their ``custid`` and ``parent``.
     """
+    links = customers if links is None else links
     faults = {
-        "self": customers.where("parent = custid"),
-        "missing": orphan_rows(customers.select("custid", "parent")),
+        "self": links.where("parent = custid"),
+        "missing": orphan_rows(links.select("custid", "parent")),
         "cycle": cycles.where(F.length("custid") <= CLIENT_ID_LENGTH),
     }
     actions = reduce(

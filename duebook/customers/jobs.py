@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duebook.customers import extracts, hierarchy
 from duebook.customers.merge import merge_customers
 from duebook.functions.dates import timestamp
-from duebook.operators.merge import apply_changes, diff_tables
+from duebook.operators.merge import apply_changes, diff_tables, upsert
 from duebook.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_EXTRACT, CUSTOMER_MASTER, OVERLAY_EXTRACT
 from duebook.session import run_together
 from duebook.sources.scratch import materialize
@@ -48,15 +48,15 @@ def diff_customers(old: DataFrame, new: DataFrame) -> DataFrame:
     return diff_tables(old, new, CUSTOMER_MASTER.key, CUSTOMER_ATTRIBUTES)
 
 
-def _repair_hierarchy(workspace: Workspace, customers: DataFrame) -> DataFrame:
-    cycles = hierarchy.short_cycles(hierarchy.without_self_parents(customers))
-    return hierarchy.repair_parents(customers, workspace.staging.write(HIERARCHY_ERRORS, cycles))
+def _repair_hierarchy(workspace: Workspace, customers: DataFrame, links: DataFrame) -> DataFrame:
+    cycles = workspace.staging.write(HIERARCHY_ERRORS, hierarchy.short_cycles(hierarchy.without_self_parents(links)))
+    return hierarchy.repair_parents(customers, cycles, links)
 
 
 def _snapshot(workspace: Workspace) -> DataFrame:
     if SNAPSHOT in workspace.staging:
         return workspace.staging.read(SNAPSHOT)
-    return workspace.master(CUSTOMER_MASTER).selectExpr(*CUSTOMER_EXTRACT.columns, "string(NULL) AS laststate")
+    return workspace.master_so_far(CUSTOMER_MASTER).selectExpr(*CUSTOMER_EXTRACT.columns, "string(NULL) AS laststate")
 
 
 def refresh_customers(
@@ -64,14 +64,16 @@ def refresh_customers(
 ) -> DataFrame:
     """Merge both sources into the snapshot, repair its hierarchy and carry what changed into the master."""
     merged = merge_customers(*admit_extracts(sources, workspace, staged_overlay), by_field)
-    updated = materialize(apply_changes(diff_customers(_snapshot(workspace), merged), {"laststate": F.col("flag")}))
-    snapshot = workspace.staging.write(SNAPSHOT, _repair_hierarchy(workspace, updated).drop("old_parent", "action"))
-    changes = diff_customers(workspace.master(CUSTOMER_MASTER), snapshot)
+    remembered = _snapshot(workspace)
+    links = materialize(upsert(remembered.select("custid", "parent"), merged.select("custid", "parent"), ["custid"]))
+    updated = apply_changes(diff_customers(remembered, merged), {"laststate": F.col("flag")})
+    repaired = _repair_hierarchy(workspace, updated, links).drop("old_parent", "action")
+    changes = diff_customers(workspace.master_so_far(CUSTOMER_MASTER), workspace.staging.write(SNAPSHOT, repaired))
     return workspace.replace_master(CUSTOMER_MASTER, apply_changes(changes, {"lastmod": timestamp(as_of)}))
 
 
 def clean_hierarchy(workspace: Workspace) -> DataFrame:
     """Repair the parents in the master itself. Returns the customers with ``old_parent`` and ``action``."""
-    repaired = _repair_hierarchy(workspace, workspace.master(CUSTOMER_MASTER))
-    workspace.replace_master(CUSTOMER_MASTER, repaired)
-    return repaired
+    master = workspace.master(CUSTOMER_MASTER)
+    repaired = _repair_hierarchy(workspace, master, master)
+    return workspace.replace_master(CUSTOMER_MASTER, repaired, notes=["old_parent", "action"])

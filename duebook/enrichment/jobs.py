@@ -1,8 +1,9 @@
 """Enriching the stored masters. Each job replaces one master, all or nothing."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.enrichment.accounting_dates import stamp_accounting_dates
@@ -16,33 +17,34 @@ from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
 
 
-def _with_due_dates(
-    workspace: Workspace,
-    items: DataFrame,
-    as_of: datetime,
-    oldest_statement_day: date | None = None,
-    rebuild: bool = False,
-) -> DataFrame:
+def _dating(items: DataFrame, lacks_date: Column, date_them: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Send only the items that lack a date through the joins that may give them one."""
+    return date_them(items.where(lacks_date)).unionByName(items.where(~lacks_date), allowMissingColumns=True)
+
+
+def _due_dater(
+    workspace: Workspace, as_of: datetime, oldest_statement_day: date | None = None, rebuild: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     oldest = oldest_statement_day or earliest_day(workspace.master(STATEMENT_MASTER), "acctdate")
-    calendar = workspace.masters.read(FISCAL_CALENDAR.name, FISCAL_CALENDAR.schema)
-    # Items that keep their date need no terms, so they bypass the join.
-    keeps_date = F.lit(not rebuild) & F.isnotnull("duedate")
-    dated = set_due_dates(items.where(~keeps_date), workspace.master(CUSTOMER_MASTER), calendar, oldest, as_of, rebuild)
-    return dated.unionByName(items.where(keeps_date), allowMissingColumns=True)
+    customers, calendar = workspace.master(CUSTOMER_MASTER), workspace.master(FISCAL_CALENDAR)
+    return lambda items: set_due_dates(items, customers, calendar, oldest, as_of, rebuild)
 
 
 def enrich_customers(workspace: Workspace, since: datetime, as_of: datetime) -> DataFrame:
     """Record activity after ``since`` and wake dormant customers. Returns them all with ``reactivated``."""
     active = stamp_activity(workspace.master(CUSTOMER_MASTER), workspace.master(ITEM_MASTER), since)
-    enriched = reactivate(active, as_of)
-    workspace.replace_master(CUSTOMER_MASTER, enriched)
-    return enriched
+    return workspace.replace_master(CUSTOMER_MASTER, reactivate(active, as_of), notes=["reactivated"])
 
 
 def enrich_items(workspace: Workspace, as_of: datetime) -> DataFrame:
     """Fill missing accounting dates, and then the missing due dates, which may follow from them."""
-    dated = stamp_accounting_dates(workspace.master(ITEM_MASTER), workspace.master(STATEMENT_MASTER), as_of)
-    return workspace.replace_master(ITEM_MASTER, _with_due_dates(workspace, dated, as_of))
+    transactions, with_due_dates = workspace.master(STATEMENT_MASTER), _due_dater(workspace, as_of)
+    dated = _dating(
+        workspace.master(ITEM_MASTER),
+        F.expr("duedate IS NULL OR (k84acctdate IS NULL AND xactref IS NOT NULL)"),
+        lambda items: with_due_dates(stamp_accounting_dates(items, transactions, as_of)),
+    )
+    return workspace.replace_master(ITEM_MASTER, dated)
 
 
 def enrich_masters(workspace: Workspace, since: datetime, as_of: datetime) -> DataFrame:
@@ -58,9 +60,9 @@ def update_due_dates(
 
     The oldest statement day is that of the statement master unless it is given.
     """
-    dated = _with_due_dates(workspace, workspace.master(ITEM_MASTER), as_of, oldest_statement_day, rebuild)
-    workspace.replace_master(ITEM_MASTER, dated)
-    return dated
+    with_due_dates = _due_dater(workspace, as_of, oldest_statement_day, rebuild)
+    dated = _dating(workspace.master(ITEM_MASTER), F.lit(rebuild) | F.isnull("duedate"), with_due_dates)
+    return workspace.replace_master(ITEM_MASTER, dated, notes=["due_rule", "old_duedate"])
 
 
 def resync_days(
@@ -68,4 +70,5 @@ def resync_days(
 ) -> DataFrame:
     """Reload the items that changed in the last whole days and fill due dates. No item is removed."""
     reloaded = with_changed_items(sources, workspace, DayWindow.before(as_of.date(), days), as_of)
-    return workspace.replace_master(ITEM_MASTER, _with_due_dates(workspace, reloaded, as_of, oldest_statement_day))
+    dated = _dating(reloaded, F.isnull("duedate"), _due_dater(workspace, as_of, oldest_statement_day))
+    return workspace.replace_master(ITEM_MASTER, dated)

@@ -69,4 +69,5 @@ CUSTOMER_FEED = Feed(
     floor=DORMANT_STAMP,
 )
 
-FEEDS = (ITEM_FEED, SETTLEMENT_FEED, CUSTOMER_FEED)
+# The order in which a night publishes them.
+FEEDS = (SETTLEMENT_FEED, CUSTOMER_FEED, ITEM_FEED)

@@ -51,7 +51,7 @@ def refresh_items(
 
     An empty master has no such day and is rebuilt instead.
     """
-    last_posted = latest_day(workspace.master(ITEM_MASTER), "postdate")
+    last_posted = latest_day(workspace.master_so_far(ITEM_MASTER), "postdate")
     if last_posted is None:
         return rebuild_items(sources, workspace, as_of, history_days)
     loaded = with_changed_items(sources, workspace, DayWindow(last_posted + ONE_DAY, as_of.date()), as_of)
@@ -62,7 +62,7 @@ def refresh_settlements(
     sources: Sources, workspace: Workspace, as_of: datetime, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
     """Add the settlements after the master's last pay day, and drop those older than the history."""
-    master = workspace.master(SETTLEMENT_MASTER)
+    master = workspace.master_so_far(SETTLEMENT_MASTER)
     last_paid = latest_day(master, "paydate")
     today = as_of.date()
     window = DayWindow(last_paid + ONE_DAY, today) if last_paid else DayWindow.before(today, history_days)

@@ -185,7 +185,7 @@ REPAIR_ALT_AMOUNTS = f"""
     ) fix USING ({ITEM_KEY})"""
 
 
-def _new_settlements(start: str, run_time: str) -> str:
+def new_settlements(start: str, run_time: str) -> str:
     extract = _settlements(_changed_between(start, f"{run_time}::DATE"))
     return f"""
         SELECT {listed(SETTLEMENT_EXTRACT.columns)}, {run_time} AS lastmod
@@ -194,7 +194,7 @@ def _new_settlements(start: str, run_time: str) -> str:
 
 def first_settlement_load(run_time: str) -> str:
     return f"""
-        SELECT * FROM ({_new_settlements(f"{run_time}::DATE - 7", run_time)})
+        SELECT * FROM ({new_settlements(f"{run_time}::DATE - 7", run_time)})
         WHERE paydate >= {run_time} - INTERVAL 7 DAY"""
 
 
@@ -202,7 +202,7 @@ REFRESH_SETTLEMENTS = f"""
     WITH first_night AS MATERIALIZED ({first_settlement_load("TIMESTAMP '2016-06-29 06:00:00'")}),
     both_nights AS (
         FROM first_night UNION ALL
-        {_new_settlements(f"(SELECT coalesce(max(paydate)::DATE + 1, {TODAY} - 7) FROM first_night)", RUN_TIME)}
+        {new_settlements(f"(SELECT coalesce(max(paydate)::DATE + 1, {TODAY} - 7) FROM first_night)", RUN_TIME)}
     )
     SELECT * FROM both_nights
     QUALIFY lastmod = min(lastmod) OVER (PARTITION BY {ITEM_KEY}, matchref)

@@ -1,6 +1,5 @@
 """Rehearsing a recovery: stopping a nightly run at its two most delicate points and resuming it."""
 
-from collections.abc import Collection
 from dataclasses import replace
 
 from duebook.feeds.layouts import FEEDS
@@ -11,16 +10,16 @@ class DrillStop(Exception):
     """Stands for whatever ends a run midway."""
 
 
-def _run_and_stop(night: NightlyRun, before_stages: Collection[str]) -> None:
+def _run_and_stop(night: NightlyRun, before_stage: str) -> None:
     def stop(stage: str) -> None:
-        if stage in before_stages:
+        if stage == before_stage:
             raise DrillStop(stage)
 
     try:
         replace(night, on_stage=stop).run()
     except DrillStop:
         return
-    raise RuntimeError(f"the run never came to {', '.join(before_stages)}")
+    raise RuntimeError(f"the run never came to {before_stage}")
 
 
 def rehearse_restart(night: NightlyRun) -> None:
@@ -29,7 +28,6 @@ def rehearse_restart(night: NightlyRun) -> None:
     The first stops with the items loaded but not the customers, and the second with one feed written but its
     mark not advanced. A ``NightlyRun`` keeps no state, so each attempt knows only what is in the workspace.
     """
-    first_feed, *other_feeds = FEEDS
-    _run_and_stop(night, ["load_customers"])
-    _run_and_stop(night, [f"mark_{first_feed.name}", *(f"write_{feed.name}" for feed in other_feeds)])
+    _run_and_stop(night, "load_customers")
+    _run_and_stop(night, f"mark_{FEEDS[0].name}")
     night.run()

@@ -6,7 +6,7 @@ outcome is that of a run that never stopped.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -50,11 +50,16 @@ class NightlyRun:
         return Journal(self.workspace.root / "runs")
 
     def run(self) -> None:
-        """Run all phases. A failure ends the run as soon as the work beside the failed stage has ended."""
-        self.load()
-        self.enrich()
-        self.publish()
-        self.archive()
+        """Run all phases. No stage starts after one has failed; loads that are under way are waited for.
+
+        At the end, the masters that this attempt loaded and then replaced by enriched ones are removed.
+        """
+        attempt = replace(self, workspace=replace(self.workspace, made=[]))
+        attempt.load()
+        attempt.enrich()
+        attempt.publish()
+        attempt.archive()
+        attempt.workspace.masters.free_replaced()
 
     def load(self) -> None:
         """Bring the four masters up to date. They do not depend on one another, so they load side by side."""
@@ -69,15 +74,16 @@ class NightlyRun:
                 refresh_customers, self.sources, as_of=self.as_of, staged_overlay=self.staged_overlay
             ),
         }
-        run_together(self.workspace.spark, [partial(self._change, name, load) for name, load in loads.items()])
+        run_together(self.workspace.spark, (self._begin(name, load, stamps=True) for name, load in loads.items()))
 
     def enrich(self) -> None:
         since = self.journal.last_run_of("enrich_customers", self.as_of) or self.previous_run or datetime.min
-        self._change("enrich_customers", partial(enrich_customers, since=since, as_of=self.as_of))
-        self._change("enrich_items", partial(enrich_items, as_of=self.as_of))
+        self._stage("enrich_customers", partial(enrich_customers, since=since, as_of=self.as_of), stamps=True)
+        self._stage("enrich_items", partial(enrich_items, as_of=self.as_of), stamps=True)
 
     def publish(self) -> None:
-        run_together(self.workspace.spark, [partial(self._publish, feed) for feed in FEEDS])
+        for feed in FEEDS:
+            self._publish(feed)
 
     def archive(self) -> None:
         snapshots, today = Snapshots.of(self.workspace), self.as_of.date()
@@ -91,19 +97,17 @@ class NightlyRun:
         self._stage(f"write_{feed.name}", lambda workspace: write_feed(workspace, feed, rows, since, self.as_of))
         self._stage(f"mark_{feed.name}", lambda _: marks.advance(feed.name, self.as_of))
 
-    def _change(self, name: str, work: Callable[[Workspace], object]) -> None:
-        """A stage that stamps rows of a master with the run time."""
-
-        def checked_work(workspace: Workspace) -> None:
-            feed_marks(workspace).require_unsent(self.as_of)
-            work(workspace)
-
-        self._stage(name, checked_work)
-
-    def _stage(self, name: str, work: Callable[[Workspace], object]) -> None:
-        def announced_work() -> None:
+    def _begin(self, name: str, work: Callable[[Workspace], object], stamps: bool = False) -> Callable[[], None]:
+        """Announce a stage and return what is left to do of it. One that ``stamps`` rows must not trail the feeds."""
+        if name in self.journal.finished_stages(self.as_of):
+            return lambda: None
+        with self.journal.recording_failure(self.as_of, name):
             if self.on_stage:
                 self.on_stage(name)
-            work(self.workspace.for_step(f"{run_id(self.as_of)}-{name}"))
+            if stamps:
+                feed_marks(self.workspace).require_unsent(self.as_of)
+        step = self.workspace.for_step(f"{run_id(self.as_of)}-{name}")
+        return partial(self.journal.run, self.as_of, name, partial(work, step))
 
-        self.journal.run_once(self.as_of, name, announced_work)
+    def _stage(self, name: str, work: Callable[[Workspace], object], stamps: bool = False) -> None:
+        self._begin(name, work, stamps)()

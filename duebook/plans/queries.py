@@ -1,5 +1,6 @@
 """Ready-made runs over a folder of tables, in a throwaway workspace."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -52,11 +53,16 @@ def nightly_run(
     return night.workspace.master(ITEM_MASTER)
 
 
-def _sent_keys(night: NightlyRun, feed: Feed) -> DataFrame:
-    label = next(name for name, table in LOADED_MASTERS.items() if table is feed.master)
-    key = (name if name in feed.columns else f"string(NULL) AS {name}" for name in (*ITEM_MASTER.key, "matchref"))
-    lines = read_fields(feed_folder(night.workspace, feed, night.as_of), feed.columns)
-    return lines.selectExpr(f"'{label}' AS feed", *key)
+def sent_lines(night: NightlyRun, columns: Sequence[str]) -> DataFrame:
+    """Some fields of every line in a night's three feeds, after the name of its ``feed``."""
+
+    def lines_of(feed: Feed) -> DataFrame:
+        label = next(name for name, table in LOADED_MASTERS.items() if table is feed.master)
+        fields = (name if name in feed.columns else f"string(NULL) AS {name}" for name in columns)
+        lines = read_fields(feed_folder(night.workspace, feed, night.as_of), feed.columns)
+        return lines.selectExpr(f"'{label}' AS feed", *fields)
+
+    return reduce(DataFrame.union, map(lines_of, FEEDS))
 
 
 def nightly_run_restart(
@@ -65,7 +71,7 @@ def nightly_run_restart(
     """The key of every line in the three feeds, after a nightly run that was stopped twice and resumed."""
     night = trial_run(spark, data_dir, as_of, previous_run)
     rehearse_restart(night)
-    return reduce(DataFrame.union, (_sent_keys(night, feed) for feed in FEEDS))
+    return sent_lines(night, [*ITEM_MASTER.key, "matchref"])
 
 
 def load_rejects(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -106,7 +112,7 @@ def master_delta_load(
 ) -> DataFrame:
     """Per master, its rows before and after one night's load, and how many of them that load stamped."""
     night = trial_run(spark, data_dir, as_of, history_days=history_days, history_months=history_months)
-    before = {name: night.workspace.master(table) for name, table in LOADED_MASTERS.items()}
+    before = {name: night.workspace.master_so_far(table) for name, table in LOADED_MASTERS.items()}
     night.load()
     after = {name: night.workspace.master(table) for name, table in LOADED_MASTERS.items()}
     return reduce(DataFrame.union, (_load_counts(name, before[name], after[name], as_of) for name in LOADED_MASTERS))

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from duebook.archive.snapshots import Snapshots
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER
 from duebook.sources.files import Location
+from duebook.sources.store import TableStore
 from duebook.streaming.batches import BatchTable
+from duebook.streaming.ledger import LOOKUPS
 from duebook.workspace import Workspace
 
 # The folders of a workspace in which a new version replaces all earlier ones.
-_REPLACED_WHOLE = ("masters", "staging", "quarantine", "reports", "warehouse", "dashboards", "forecasts", "models")
+_REPLACED_WHOLE = ("masters", "staging", "history", "reports", "warehouse", "dashboards", "forecasts", "models")
 
 
 def high_water_marks(workspace: Workspace) -> DataFrame:
     """One row: the days from which the next run loads items and settlements, and the statement days on file."""
     dates = (
-        workspace.master(ITEM_MASTER).select("postdate"),
-        workspace.master(SETTLEMENT_MASTER).select("paydate"),
-        workspace.master(STATEMENT_MASTER).select("acctdate"),
+        workspace.master_so_far(ITEM_MASTER).select("postdate"),
+        workspace.master_so_far(SETTLEMENT_MASTER).select("paydate"),
+        workspace.master_so_far(STATEMENT_MASTER).select("acctdate"),
     )
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), dates).selectExpr(
         "max(postdate) + 1 AS next_item_day",
@@ -31,7 +33,7 @@ def high_water_marks(workspace: Workspace) -> DataFrame:
 
 
 def quarantine_summary(workspace: Workspace) -> DataFrame:
-    """How many rows each quarantine holds per violation and column. A row counts once for each rule it breaks."""
+    """The rows of all runs in each quarantine, per violation and column. A row counts for each rule it breaks."""
     columns = ["quarantine", "violation", "column_name"]
     found = workspace.spark.createDataFrame([], ", ".join(f"{name} string" for name in columns)).limit(0)
     for name, rows in workspace.quarantine.read_all().items():
@@ -44,4 +46,5 @@ def obsolete_folders(workspace: Workspace) -> list[Location]:
     folders = [folder for name in _REPLACED_WHOLE for folder in workspace.store(name).obsolete()]
     for stream in (workspace.root / "streams").children():
         folders += [folder for table in stream.children() for folder in BatchTable(table).obsolete()]
-    return folders + Snapshots.of(workspace).obsolete()
+        folders += TableStore(stream / LOOKUPS).obsolete()
+    return folders + workspace.quarantine.obsolete() + Snapshots.of(workspace).obsolete()

@@ -62,8 +62,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 
-    All of them are waited for; then the first failure, if any, is raised.
+    None is started once another has failed. Those under way are waited for; then the first failure is raised.
     """
+    futures = []
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        for job in jobs:
+            if any(future.done() and future.exception() for future in futures):
+                break
+            futures.append(pool.submit(inheritable_thread_target(spark)(job)))
     return [future.result() for future in futures]

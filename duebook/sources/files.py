@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 from os import PathLike
 
@@ -46,6 +48,38 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
+    def literal(self) -> str:
+        """The path for a reader that would take some of its characters for a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
+    def hidden_descendants(self) -> list[Location]:
+        """The files and folders at any depth that Spark's readers pass over because of their names."""
+        found, prefix, level = [], len(self.absolute_path()) + 1, self.literal()
+        while len(self._glob(f"{level}/*")):
+            found += [self / status.getPath().toUri().getPath()[prefix:] for status in self._glob(f"{level}/[._]*")]
+            level += "/*"
+        return [entry for entry in found if entry.name.startswith(".") or "=" not in entry.name]
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(Location(self.spark, pattern)._hadoop_path)
+
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of the file, or of everything in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
+
+    def copy_file(self, target: Location) -> None:
+        """Copy this file, with its modification time, to a name that is not taken yet."""
+        source_system, copy = self._file_system, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        places = source_system, self._hadoop_path, target._file_system, target._hadoop_path
+        copy(*places, False, False, source_system.getConf())
+        target.set_modified(source_system.getFileStatus(self._hadoop_path).getModificationTime())
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

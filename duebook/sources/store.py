@@ -7,35 +7,54 @@ makes that folder the current one. A failed write changes nothing, and a job may
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.sources.files import Location
+from duebook.operators.joins import KEY_HASH, PROBED_LAYOUT
+from duebook.session import default_settings, run_together
+from duebook.sources.files import Location, OwnFolder
 
 COMPLETE = "_COMPLETE"
 
+# The path of Parquet data, or a function that reads a table from anywhere else.
+Seed = str | Callable[[], DataFrame]
+
 
 def is_complete(folder: Location) -> bool:
     return (folder / COMPLETE).exists()
 
 
+def number_of(version: Location) -> int:
+    return int(version.name.partition("_")[0])
+
+
 def label_of(version: Location) -> str:
     return version.name.partition("_")[2]
 
 
+def _write_rows(folder: Location, rows: DataFrame) -> None:
+    with default_settings(rows.sparkSession, PROBED_LAYOUT if KEY_HASH in rows.columns else {}):
+        rows.write.parquet(folder.path, "append" if isinstance(folder, OwnFolder) else "error")
+
+
 def write_folder(
-    folder: Location, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+    folder: Location, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, notes: Sequence[str] = ()
 ) -> DataFrame:
-    """Write rows to a new folder and mark it complete, unless ``verify`` raises on the stored rows."""
-    rows.write.parquet(folder.path)
+    """Write rows to a new folder and mark it complete, unless ``verify`` raises on the stored rows.
+
+    The columns named in ``notes`` are stored and returned, but later readers do not get them.
+    """
+    _write_rows(folder, rows)
     stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
     if verify:
         verify(stored)
-    folder.write_marker(COMPLETE, rows.schema.json())
+    folder.write_marker(COMPLETE, StructType([field for field in rows.schema if field.name not in notes]).json())
     return stored
 
 
@@ -53,30 +72,26 @@ class Versions:
 
     def newest_first(self) -> Iterator[Location]:
         """The complete versions."""
-        return filter(is_complete, reversed(self._all()))
+        return filter(is_complete, reversed(self.all()))
 
     def current(self, label: str | None = None) -> Location | None:
         """The newest complete version, or the newest with that label."""
-        wanted = (folder for folder in reversed(self._all()) if label in (None, label_of(folder)))
+        wanted = (folder for folder in reversed(self.all()) if label in (None, label_of(folder)))
         return next(filter(is_complete, wanted), None)
 
     def upcoming(self, label: str | None = None) -> Location:
         """Where the next version goes."""
-        number = 1 + max(map(self._number, self._all()), default=0)
+        number = 1 + max(map(number_of, self.all()), default=0)
         return self.root / (f"{number:06d}_{label}" if label else f"{number:06d}")
 
     def obsolete(self) -> list[Location]:
         """The versions before the current one, complete or not."""
         current = self.current()
-        return [folder for folder in self._all() if current and self._number(folder) < self._number(current)]
+        return [folder for folder in self.all() if current and number_of(folder) < number_of(current)]
 
-    def _all(self) -> list[Location]:
+    def all(self) -> list[Location]:
         numbered = (child for child in self.root.children() if child.name.partition("_")[0].isdigit())
-        return sorted(numbered, key=self._number)
-
-    @staticmethod
-    def _number(folder: Location) -> int:
-        return int(folder.name.partition("_")[0])
+        return sorted(numbered, key=number_of)
 
 
 class TableSink(Protocol):
@@ -88,40 +103,51 @@ class TableSink(Protocol):
 class TableStore:
     """A folder of versioned Parquet tables.
 
-    ``seeds`` maps names to existing Parquet data, which stands for a table until it is first written and is
-    itself never touched. With a ``label`` each table is written at most once: a write that is repeated after
-    a restart returns what the first one stored.
+    One of the ``seeds`` stands for a table until it is first written, and is itself never touched. With a ``label``
+    each table is written at most once: a write that is repeated after a restart returns what the first one stored.
+    ``made`` gathers the folders that ``write`` makes, for ``free_replaced``.
     """
 
     root: Location
-    seeds: Mapping[str, str] = field(default_factory=dict)
+    seeds: Mapping[str, Seed] = field(default_factory=dict)
     label: str | None = None
+    made: list[OwnFolder] = field(default_factory=list, compare=False)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.seeds or self._versions(name).current() is not None
+        return name in self.seeds or self.versions(name).current() is not None
 
     def names(self) -> list[str]:
         return sorted({*self.seeds, *(child.name for child in self.root.children() if child.name in self)})
 
     def read(self, name: str, seed_schema: StructType | None = None) -> DataFrame:
-        """The current rows. A seed is read with ``seed_schema``, or else with the schema in its files."""
-        if current := self._versions(name).current():
+        """The current rows. A seed's path is read with ``seed_schema``, or else with the schema in its files."""
+        if current := self.versions(name).current():
             return read_folder(current)
         if name not in self.seeds:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.root.spark.read.load(self.seeds[name], "parquet", seed_schema)
+        seed = self.seeds[name]
+        return seed() if callable(seed) else self.root.spark.read.load(seed, "parquet", seed_schema)
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names()}
 
     def write(
-        self, name: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self, name: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, notes: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace a table and return its stored rows. If ``verify`` raises on them, the old rows stay."""
-        versions = self._versions(name)
+        """Replace a table by ``write_folder``, and return its stored rows."""
+        versions = self.versions(name)
         if self.label and (written := versions.current(self.label)):
-            return read_folder(written)
-        return write_folder(versions.upcoming(self.label), rows, verify)
+            return self.root.spark.read.schema(rows.schema).parquet(written.path)
+        folder = OwnFolder(versions.root, versions.upcoming(self.label).name)
+        self.made.append(folder)
+        return write_folder(folder, rows, verify, notes)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables. None is replaced unless all could be written."""
+        folders = {name: self.versions(name).upcoming(self.label) for name in tables}
+        run_together(self.root.spark, [partial(_write_rows, folders[name], rows) for name, rows in tables.items()])
+        for name, rows in tables.items():
+            folders[name].write_marker(COMPLETE, rows.schema.json())
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with its own rows and these, matched by column name."""
@@ -131,5 +157,28 @@ class TableStore:
         """Folders that no reader of the current tables needs."""
         return [folder for child in self.root.children() for folder in Versions(child).obsolete()]
 
-    def _versions(self, name: str) -> Versions:
+    def free_replaced(self) -> None:
+        """Remove those of the ``made`` folders that have become obsolete."""
+        obsolete = {folder.path for folder in self.obsolete()}
+        for folder in self.made:
+            if folder.path in obsolete:
+                folder.remove()
+
+    def versions(self, name: str) -> Versions:
         return Versions(self.root / name)
+
+
+class Quarantine(TableStore):
+    """Tables of rejected rows. A rejected row is not extracted again until it changes, so each write adds to them."""
+
+    def read(self, name: str, seed_schema: StructType | None = None) -> DataFrame:
+        """The rows of all runs. ``rejected_in`` names a row's folder, which may be deleted once it is dealt with."""
+        if not (folders := list(self.versions(name).newest_first())):
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return read_folder(*folders).withColumn("rejected_in", F.expr("split_part(_metadata.file_path, '/', -2)"))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.write(name, rows)
+
+    def obsolete(self) -> list[Location]:
+        return [folder for folder in super().obsolete() if not is_complete(folder)]

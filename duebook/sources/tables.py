@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook import schemas
 from duebook.schemas import Table
 from duebook.sources.files import Location
+from duebook.sources.store import Seed
 
 
 def _source(table: Table) -> cached_property[DataFrame]:
@@ -46,8 +47,8 @@ class Sources(ABC):
         tables = {table.name: self.read(table) for table in declared if f"{{{table.name}}}" in statement}
         return self.spark.sql(statement, dict(parameters or {}), **tables)
 
-    def master_paths(self) -> dict[str, str]:
-        """The master tables that the sources hold as Parquet, for a new workspace to start from."""
+    def master_seeds(self) -> dict[str, Seed]:
+        """The master tables that the sources hold, for a new workspace to start from."""
         return {}
 
 
@@ -64,6 +65,6 @@ class ParquetSources(Sources):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.location(table).path)
 
-    def master_paths(self) -> dict[str, str]:
+    def master_seeds(self) -> dict[str, Seed]:
         locations = {table.name: self.location(table) for table in schemas.MASTERS}
         return {name: location.path for name, location in locations.items() if location.exists()}

@@ -2,9 +2,11 @@
 
 Either source delivers the same lines: ``file_path``, ``modified_at``, ``block``, ``position`` and ``line``.
 Blocks are consecutive parts of a file of bounded size, and positions count up by one within a block, so that
-a file of any size can be parsed by many tasks and its lines still be numbered.
+a file of any size can be parsed by many tasks and its lines still be numbered. Two scans need not cut the same
+blocks, so whoever needs positions twice stores them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.sources.files import Location
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import scratch_location
 
 _LINES_PER_BLOCK = 1_000_000
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_MAX_COPIED_BYTES = 2**28
 
 
 class StatementSource(Protocol):
@@ -41,42 +43,55 @@ class StatementArchive:
 class LandingFolder:
     """Text files in any folders below ``root``. Paths are relative to it, and file times are in UTC.
 
-    A name that starts with a dot or an underscore is passed over, so a sender can use one until it has finished.
+    Spark passes over names that start with a dot or an underscore. Such folders are therefore named to it one by
+    one, and such files are read from copies; too many bytes of them fail the read. A sender that has not finished
+    a file lets its name end in ``._COPYING_``, as Hadoop does.
     """
 
     root: Location
 
     def lines(self, wanted: Column | None = None) -> DataFrame:
         """Unwanted files are ruled out from the listing and never opened."""
-        text = self._with_file_columns(self.root.spark.read.options(**_TEXT_OPTIONS).text(self.root.path))
-        # Two scans need not cut the files into the same blocks, so the positions are stored.
-        return materialize(positioned(text if wanted is None else text.where(wanted)))
-
-    def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the lines of each new file, however old. Each batch has yet to be ``positioned``."""
-        reader = self.root.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_file_columns(reader.text(self.root.path))
-
-    def _with_file_columns(self, text: DataFrame) -> DataFrame:
-        # Spark reports a URI, in which a plus sign stands for itself and not for a blank.
-        encoded_path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        modified_micros = "unix_micros(_metadata.file_modification_time)"
-        return text.select(
-            F.substr(path, F.lit(len(self.root.absolute_path()) + 2)).alias("file_path"),
-            F.expr(f"timestampadd(MICROSECOND, {modified_micros}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
-            F.expr("_metadata.file_block_start AS block"),
-            F.expr("value AS line"),
-        )
-
-
-def positioned(text: DataFrame) -> DataFrame:
-    """Give lines that come straight from a file scan their positions.
-
-    Spark gives a task only a few dozen files, however small, so the tasks are merged to the session's usual number.
-    """
-    spark = text.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return text.coalesce(tasks).withColumn("position", F.monotonically_increasing_id())
+        text = self._read("text", "_metadata.file_block_start AS block", "value AS line")
+        # Spark gives a task only a few dozen files, however small, so tasks are merged to the usual number.
+        spark = self.root.spark
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        chosen = text if wanted is None else text.where(wanted)
+        return chosen.coalesce(tasks).withColumn("position", F.monotonically_increasing_id())
+
+    def listing(self) -> DataFrame:
+        """The ``file_path`` and ``modified_at`` of every file that is not empty."""
+        return self._read("binaryFile")
+
+    def _read(self, file_format: str, *columns: str) -> DataFrame:
+        reader = self.root.spark.read.format(file_format).options(lineSep="\n", recursiveFileLookup=True)
+        folders, files = [self.root], []
+        for entry in self.root.hidden_descendants():
+            (folders if entry.is_folder() else files).append(entry)
+        rows = reader.load([folder.literal() for folder in folders]).select(*_file_columns(self.root, columns))
+        if not files:
+            return rows
+        copies = self._visible_copies(files)
+        copied = reader.load(copies.literal()).select(*_file_columns(copies, columns))
+        return rows.union(copied.withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1")))
+
+    def _visible_copies(self, files: list[Location]) -> Location:
+        """A new folder that holds the files under their paths, with an x before every name."""
+        if sum(file.size() for file in files) > _MAX_COPIED_BYTES:
+            raise ValueError(f"too much lies in hidden files, such as {files[0]}; give them plain names")
+        copies = scratch_location(self.root.spark)
+        for file in files:
+            file.copy_file(copies / file.path.removeprefix(self.root.path).replace("/", "/x")[1:])
+        return copies
+
+
+def _file_columns(root: Location, others: Sequence[str]) -> list[Column]:
+    # Spark reports a URI, in which a plus sign stands for itself and not for a blank.
+    encoded_path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    modified_micros = "unix_micros(_metadata.file_modification_time)"
+    return [
+        F.substr(path, F.lit(len(root.absolute_path()) + 2)).alias("file_path"),
+        F.expr(f"timestampadd(MICROSECOND, {modified_micros}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+        *map(F.expr, others),
+    ]

@@ -9,7 +9,6 @@ from duebook.operators.marks import latest_day
 from duebook.operators.merge import apply_retention, insert_missing, stamp_lastmod
 from duebook.rules import STATEMENT_HISTORY_MONTHS
 from duebook.schemas import STATEMENT_MASTER
-from duebook.sources.scratch import materialize
 from duebook.statements import records, selection
 from duebook.statements.files import StatementSource
 from duebook.workspace import Workspace
@@ -18,14 +17,14 @@ TRANSACTIONS = "statement_transactions"
 
 
 def _admit_transactions(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    details = materialize(records.read_details(lines))
+    details = records.read_details(lines)
     workspace.quarantine.write(TRANSACTIONS, records.incomplete_details(details))
     return records.first_reports(details)
 
 
 def _add_to_master(workspace: Workspace, transactions: DataFrame, as_of: datetime, months: int) -> DataFrame:
     new_rows = stamp_lastmod(transactions.drop("file_path"), as_of)
-    loaded = insert_missing(workspace.master(STATEMENT_MASTER), new_rows, STATEMENT_MASTER.key)
+    loaded = insert_missing(workspace.master_so_far(STATEMENT_MASTER), new_rows, STATEMENT_MASTER.key)
     return workspace.replace_master(STATEMENT_MASTER, apply_retention(loaded, "acctdate", months_before(as_of, months)))
 
 
@@ -36,7 +35,7 @@ def refresh_statements(
 
     A file that arrives after a later day has been loaded is not picked up; ``backfill_statements`` fetches it.
     """
-    last_loaded = latest_day(workspace.master(STATEMENT_MASTER), "acctdate")
+    last_loaded = latest_day(workspace.master_so_far(STATEMENT_MASTER), "acctdate")
     lines = source.lines(selection.is_new(last_loaded, as_of, history_months))
     return _add_to_master(workspace, _admit_transactions(workspace, lines), as_of, history_months)
 
@@ -57,3 +56,15 @@ def load_staged_statements(
 ) -> DataFrame:
     """Add the unseen staged transactions to the master, and drop those older than the history."""
     return _add_to_master(workspace, workspace.staging.read(TRANSACTIONS), as_of, history_months)
+
+
+def load_backfill(
+    source: StatementSource,
+    workspace: Workspace,
+    first: date,
+    last: date,
+    as_of: datetime,
+    history_months: int = STATEMENT_HISTORY_MONTHS,
+) -> DataFrame:
+    """Add the unseen transactions of late or missed files to the master. Stored rows never change."""
+    return _add_to_master(workspace, backfill_statements(source, workspace, first, last), as_of, history_months)

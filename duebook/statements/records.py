@@ -8,6 +8,7 @@ from duebook.operators.constraints import Rule, with_violations
 from duebook.operators.joins import lookup
 from duebook.operators.ranking import first_per_key
 from duebook.schemas import STATEMENT_MASTER
+from duebook.sources.scratch import materialize
 
 # The statement layout: record codes, and the first character and length of each field in a cleaned line.
 HEADER_CODE = "AK10"
@@ -40,12 +41,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_details(lines: DataFrame) -> DataFrame:
-    """One row per detail line, with its ``line_no`` and the fields of its file's last header.
+    """The ``details_of`` some lines, which are read and parsed once and stored as narrow records."""
+    return details_of(materialize(parse_lines(lines)))
+
+
+def details_of(records: DataFrame) -> DataFrame:
+    """One row per detail of ``parse_lines``, with its ``line_no`` and the fields of its file's last header.
 
     A file without a header gives no rows. The lines are first summed up per block, and only these summaries
     are brought together per file.
     """
-    records = parse_lines(lines)
     file_blocks = Window.partitionBy("file_path").orderBy("block")
     whole_file = file_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (

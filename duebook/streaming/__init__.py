@@ -2,5 +2,6 @@
 
 Nothing in receivables is ever too late, so no state may expire. It therefore lives in the stored tables and
 not on the executors: each micro-batch is summed up, merged with the stored rows of the keys that it touches,
-and written as one more folder of changed rows.
+and written as one more folder of changed rows. Those tables, and copies of the ledger tables that stand still,
+are sorted by a hash of their key, so a small batch reads only the pages that hold its keys.
 """

@@ -1,19 +1,20 @@
 """Running a stream into tables that take each micro-batch exactly once."""
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.joins import lookup, sieve
+from duebook.operators.joins import KEY_HASH, lookup, probe, sorted_for_probing
 from duebook.operators.ranking import first_per_key
-from duebook.sources.files import Location
+from duebook.sources.files import Location, OwnFolder
 from duebook.sources.scratch import materialized
-from duebook.sources.store import Versions, label_of, read_folder, write_folder
+from duebook.sources.store import Versions, is_complete, label_of, number_of, read_folder, write_folder
 
-_COMPACTED = "compacted"
+_COMPACTED_FROM = "compacted-from-"
 
 
 def start_batches(
@@ -31,66 +32,89 @@ def start_batches(
 class BatchTable:
     """A table with one folder per micro-batch, so that a batch writes only what it changes.
 
-    Without a ``key`` the rows add up; with one, a later row replaces an earlier. After ``compact_every``
-    batches all rows are written out together, so that a reader never opens more folders than that.
+    Without a ``key`` the rows add up; with one, a later row replaces an earlier. Rows are found by ``found_by``, or
+    else by the key. After ``compact_every`` batches the newest folders are written out together, back to one that
+    is larger than all of them, so a row is rewritten only as often as its folder doubles.
     """
 
     root: Location
     key: Sequence[str] = ()
     compact_every: int = 20
+    found_by: Sequence[str] = ()
+    _made: list[OwnFolder] = field(default_factory=list, init=False, compare=False)
 
     def exists(self) -> bool:
         return Versions(self.root).current() is not None
 
-    def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that can be found by the rows of ``near`` and perhaps a few others."""
+        if not (folders := self._live_folders()):
             raise FileNotFoundError(f"no batch has been written to {self.root}")
-        return self._latest(stored).drop("_batch")
+        stored = read_folder(*folders)
+        return self._latest(stored if near is None else probe(stored, near, self._order)).drop("_batch", KEY_HASH)
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them. For a batch that is delivered again, return what was stored."""
-        versions = Versions(self.root)
-        if written := versions.current(f"batch-{batch_id}"):
-            return read_folder(written).drop("_batch")
-        tagged = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        stored = write_folder(versions.upcoming(f"batch-{batch_id}"), tagged)
+        if written := Versions(self.root).current(f"batch-{batch_id}"):
+            return read_folder(written).drop("_batch", KEY_HASH)
+        stored = self._write(f"batch-{batch_id}", rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % self.compact_every == 0:
-            write_folder(versions.upcoming(_COMPACTED), self._latest(self._stored()))
-        return stored.drop("_batch")
+            self._compact()
+        return stored.drop("_batch", KEY_HASH)
 
     def commit_unseen(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Commit those of the rows, one per key, whose key no earlier batch has brought."""
-        stored = self._stored()
-        if stored is None:
+        if not self.exists():
             return self.commit(batch_id, rows)
-        return self.commit(batch_id, lookup(rows, sieve(stored.select(*key), rows, key), key, "left_anti"))
+        with materialized(rows) as fresh:
+            return self.commit(batch_id, lookup(fresh, self.read(near=fresh).select(*key), key, "left_anti"))
 
     def commit_merged(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit rows, one per key, after ``merge`` has combined each with the stored row of its key."""
-        stored = self._stored()
-        if stored is None:
+        if not self.exists():
             return self.commit(batch_id, rows)
         with materialized(rows) as fresh:
-            candidates = sieve(stored, fresh, self.key)
-            touched = lookup(candidates, fresh.select(*self.key), self.key, "left_semi", nulls_match=True)
-            return self.commit(batch_id, merge(fresh.unionByName(self._latest(touched).drop("_batch"))))
+            touched = lookup(self.read(near=fresh), fresh.select(*self.key), self.key, "left_semi", nulls_match=True)
+            return self.commit(batch_id, merge(fresh.unionByName(touched)))
 
     def obsolete(self) -> list[Location]:
         """The folders whose rows a later compaction has taken over."""
-        return list(Versions(self.root).newest_first())[len(self._live_folders()) :]
+        live = {folder.name for folder in self._live_folders()}
+        return [folder for folder in Versions(self.root).newest_first() if folder.name not in live]
 
-    def _live_folders(self) -> list[Location]:
-        folders = []
-        for folder in Versions(self.root).newest_first():
-            folders.append(folder)
-            if label_of(folder) == _COMPACTED:
-                break
-        return folders
+    @property
+    def _order(self) -> Sequence[str]:
+        return self.found_by or self.key
 
-    def _stored(self) -> DataFrame | None:
+    def _write(self, label: str, rows: DataFrame, across_files: bool = False) -> DataFrame:
+        self._made.append(OwnFolder(self.root, Versions(self.root).upcoming(label).name))
+        ordered = sorted_for_probing(rows, self._order, across_files) if self._order else rows
+        return write_folder(self._made[-1], ordered)
+
+    def _compact(self) -> None:
+        """Folders of this run go one compaction after they were taken over, which lets their readers finish."""
         folders = self._live_folders()
-        return read_folder(*folders) if folders else None
+        for own in [own for own in self._made if all(own.name != folder.name for folder in folders)]:
+            own.remove()
+            self._made.remove(own)
+        sizes = [folder.size() for folder in folders]
+        count = next((count for count in range(2, len(sizes)) if sizes[count] > sum(sizes[:count])), len(sizes))
+        rows = self._latest(read_folder(*folders[:count]))
+        self._write(f"{_COMPACTED_FROM}{_reaches_back_to(folders[count - 1])}", rows, across_files=True)
+
+    def _live_folders(self) -> list[Location]:
+        folders, covered_from = [], math.inf
+        for folder in reversed(Versions(self.root).all()):
+            if number_of(folder) < covered_from and is_complete(folder):
+                folders.append(folder)
+                covered_from = _reaches_back_to(folder)
+        return folders
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         return first_per_key(stored, self.key, [F.desc("_batch")]) if self.key else stored
+
+
+def _reaches_back_to(folder: Location) -> int:
+    """The number of the oldest folder whose rows this one holds."""
+    label = label_of(folder)
+    return int(label.removeprefix(_COMPACTED_FROM)) if label.startswith(_COMPACTED_FROM) else number_of(folder)

@@ -1,24 +1,39 @@
 """Tables that follow the ledger. Rows may arrive in any order; the tables of ``sources`` stand still."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions import money
-from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line
+from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line, is_receivable_line
 from duebook.ledger import items
 from duebook.ledger.balances import postings
 from duebook.ledger.settlements import SETTLEMENT_KEY, describe_settlements, settled_amounts
-from duebook.operators.joins import sieve
-from duebook.schemas import DOCUMENT_KEY
+from duebook.operators.joins import probe, sorted_for_probing
+from duebook.schemas import DOCUMENT_KEY, LINE_KEY
 from duebook.sources.files import Location
+from duebook.sources.store import TableStore
 from duebook.sources.tables import Sources
 from duebook.streaming.batches import BatchTable, start_batches
 
+LOOKUPS = "lookups"
+
+
+def _state_of(rows: DataFrame) -> str:
+    """A name that changes whenever one of the files behind the rows does, and every time if there are none."""
+    spark = rows.sparkSession
+    if not (files := [Location(spark, unquote(path)).literal() for path in rows.inputFiles()]):
+        return uuid.uuid4().hex
+    listing = spark.read.load(files, "binaryFile")
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
 
 class LedgerSummary(ABC):
     """A table with one row per ``key``, into which the summary of each batch is merged."""
@@ -36,6 +51,14 @@ class LedgerSummary(ABC):
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.table.commit_merged(batch_id, self._summarize(rows), self._merge)
 
+    def _sorted_copy(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A copy to probe, which is made again only when the source's files have changed."""
+        return TableStore(self.folder / LOOKUPS, label=_state_of(rows)).write(name, sorted_for_probing(rows, key))
+
+    @cached_property
+    def _heads(self) -> DataFrame:
+        return self._sorted_copy("heads", self.sources.heads.where(is_in_scope()), DOCUMENT_KEY)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,9 +90,13 @@ class ItemStates(LedgerSummary):
     def _needed(self, stream: DataFrame) -> DataFrame:
         return items.item_lines(stream.where(is_in_scope()))
 
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return self._sorted_copy("groups", items.currency_groups(self.sources.elements), items.GROUP_KEY)
+
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        heads = sieve(self.sources.heads, batch, DOCUMENT_KEY)
-        return items.join_documents(items.fold_items(batch, self.sources.elements), heads, self.sources.companies)
+        folded = items.combine_elements(items.fold_by_element(batch), probe(self._groups, batch, items.GROUP_KEY))
+        return items.join_documents(folded, probe(self._heads, batch, DOCUMENT_KEY), self.sources.companies)
 
     def _merge(self, summaries: DataFrame) -> DataFrame:
         return items.merge_folds(summaries)
@@ -86,8 +113,13 @@ class SettlementTotals(LedgerSummary):
     def _needed(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_in_scope())
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        lines = self.sources.lines.select(*LINE_KEY, "el1", "matchlevel", "el5", "valuedoc")
+        return self._sorted_copy("lines", lines.where(is_receivable_line() & is_in_scope()), DOCUMENT_KEY)
+
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        return settled_amounts(batch, self.sources.lines, self.sources.heads)
+        return settled_amounts(batch, probe(self._lines, batch, DOCUMENT_KEY), probe(self._heads, batch, DOCUMENT_KEY))
 
     def _merge(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*self.key, "curdoc").agg(money.total("payval_doc").alias("payval_doc"))
@@ -107,7 +139,7 @@ class CustomerBalances(LedgerSummary):
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
         amount = F.col("amount_usd")
-        moves = postings(batch, sieve(self.sources.heads, batch, DOCUMENT_KEY), self.sources.companies).select(
+        moves = postings(batch, probe(self._heads, batch, DOCUMENT_KEY), self.sources.companies).select(
             "custid",
             F.when(is_open_line(), 1).otherwise(0).alias("open_lines"),
             F.when(is_open_line(), amount).alias("open_usd"),

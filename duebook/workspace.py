@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import constraints
 from duebook.operators.columns import empty_table
 from duebook.schemas import Table
-from duebook.sources.files import Location
+from duebook.sources.files import Location, OwnFolder
 from duebook.sources.scratch import materialize, scratch_location
-from duebook.sources.store import TableStore
+from duebook.sources.store import Quarantine, Seed, TableStore
 from duebook.sources.tables import ParquetSources
 
 
@@ -20,12 +20,13 @@ from duebook.sources.tables import ParquetSources
 class Workspace:
     """Masters, staging tables, quarantined rows and outputs under one ``root``.
 
-    ``seeds`` gives the paths of existing master tables to start from. A master with no seed starts empty.
+    ``seeds`` gives existing master tables to start from, and ``made`` gathers the versions of masters written since.
     """
 
     root: Location
-    seeds: Mapping[str, str] = field(default_factory=dict)
+    seeds: Mapping[str, Seed] = field(default_factory=dict)
     step: str | None = None
+    made: list[OwnFolder] = field(default_factory=list, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -33,15 +34,15 @@ class Workspace:
 
     @property
     def masters(self) -> TableStore:
-        return TableStore(self.root / "masters", self.seeds, self.step)
+        return TableStore(self.root / "masters", self.seeds, self.step, self.made)
 
     @property
     def staging(self) -> TableStore:
         return self.store("staging")
 
     @property
-    def quarantine(self) -> TableStore:
-        return self.store("quarantine")
+    def quarantine(self) -> Quarantine:
+        return Quarantine(self.root / "quarantine", label=self.step)
 
     def store(self, name: str) -> TableStore:
         return TableStore(self.root / name, label=self.step)
@@ -51,16 +52,19 @@ class Workspace:
         return replace(self, step=step)
 
     def master(self, table: Table) -> DataFrame:
-        if table.name in self.masters:
-            return self.masters.read(table.name, table.schema)
-        return empty_table(self.spark, table)
+        """The current rows. A master that has neither been seeded nor loaded is an error."""
+        return self.masters.read(table.name, table.schema)
 
-    def replace_master(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the table's columns of ``rows`` as the new master, and return it as stored."""
-        return self.masters.write(table.name, rows.selectExpr(*table.columns))
+    def master_so_far(self, table: Table) -> DataFrame:
+        """Like ``master``, but empty before the first load."""
+        return self.master(table) if table.name in self.masters else empty_table(self.spark, table)
+
+    def replace_master(self, table: Table, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Store the table's columns of ``rows`` as the new master, and return it as stored, with any ``notes``."""
+        return self.masters.write(table.name, rows.selectExpr(*table.columns, *notes), notes=notes)
 
     def admit(self, name: str, rows: DataFrame, table: Table) -> DataFrame:
-        """The different rows of an extract that fit ``table``; the rest replace the quarantine ``name``."""
+        """The different rows of an extract that fit ``table``; the rest go to the quarantine ``name``."""
         checked = materialize(constraints.check_constraints(rows, table))
         self.quarantine.write(name, constraints.rejected_rows(checked, table))
         return constraints.fitting_rows(checked)
@@ -69,4 +73,4 @@ class Workspace:
 def open_trial(spark: SparkSession, data_dir: str) -> tuple[ParquetSources, Workspace]:
     """The tables in a folder, and a throwaway workspace that starts from the masters among them."""
     sources = ParquetSources(spark, data_dir)
-    return sources, Workspace(scratch_location(spark), sources.master_paths())
+    return sources, Workspace(scratch_location(spark), sources.master_seeds())

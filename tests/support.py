@@ -55,8 +55,8 @@ def values(rows, *columns):
 
 def duckdb_on(data_dir):
     connection = duckdb.connect()
-    for table in (*schemas.SOURCE_TABLES, schemas.ITEM_MASTER, schemas.CUSTOMER_MASTER, schemas.FISCAL_CALENDAR):
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

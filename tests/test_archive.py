@@ -1,11 +1,12 @@
+import re
 from datetime import date
 
 import pytest
 
-from duebook.archive import dumps
+from duebook.archive import dumps, history
 from duebook.archive.snapshots import Snapshots
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER
-from tests.support import TODAY, assert_same_rows, item, items, values
+from tests.support import TODAY, assert_same_rows, frame, item, items, values
 
 HEADER = "CMPCODE|CUSTID|DOCTYPE|DOCCURR|PAYDATE|LASTMOD|PAYVAL_DOC|DOCNUM|MATCHREF"
 LINE = "C165|012345|JOURNAL|-|2016-06-30 00:00:00|-|-0.5|9|7"
@@ -53,6 +54,29 @@ def test_a_bad_dump_leaves_the_master_as_it_was(workspace, tmp_path, bad_line, m
     assert values(workspace.master(SETTLEMENT_MASTER), "custid", "doccurr", "payval_doc") == [("012345", None, -0.5)]
 
 
+# Dump files corrupted on purpose for the test.
+@pytest.mark.parametrize("dump", dumps.DUMPS.values(), ids=list(dumps.DUMPS))
+@pytest.mark.parametrize(
+    ("spoil", "message"),
+    [
+        (lambda text: text.replace("12.5", "12,50"), "not an amount: 12,50"),
+        (lambda text: text.replace("12.5", "1.005"), "not an amount: 1.005"),
+        (lambda text: text.replace("12.5", "9" * 19), "not an amount"),
+        (lambda text: text.partition("\n")[2], "header does not conform"),
+        (lambda text: re.sub(r"^(\w+)\|(\w+)", r"\2|\1", text), "header does not conform"),
+    ],
+)
+def test_no_restore_guesses_at_an_amount_or_a_header(workspace, tmp_path, dump, spoil, message):
+    known = item(1, matchref=7, payval_doc="12.50", creditlim="12.50")
+    rows = frame(dump.master, [{name: known.get(name) for name in dump.master.columns}])
+    workspace.replace_master(dump.master, rows)
+    dumps.write_dump(rows, dump, str(tmp_path / "good"))
+    (tmp_path / "bad.txt").write_text(spoil(max((file.read_text() for file in tmp_path.glob("good/part-*")), key=len)))
+    with pytest.raises(Exception, match=message):
+        dumps.restore_dump(workspace, dump, str(tmp_path / "bad.txt"))
+    assert_same_rows(workspace.master(dump.master), rows)
+
+
 @pytest.mark.parametrize("name", ["missing", "empty"])
 def test_a_restore_needs_dump_files(workspace, tmp_path, name):
     (tmp_path / "empty").mkdir()
@@ -88,3 +112,39 @@ def test_pruning_deletes_only_what_this_run_made_and_lists_the_rest(spark, works
     assert snapshots.days() == [kept]
     assert [folder.name for folder in snapshots.root.children()] == [str(inherited), str(kept)]
     assert [folder.name for folder in snapshots.obsolete()] == [str(inherited)]
+
+
+def test_a_restore_that_fails_for_one_table_replaces_none(spark, workspace, tmp_path):
+    snapshots = Snapshots.of(workspace)
+    snapshots.take(TODAY, {"a": spark.range(1), "b": spark.range(1)})
+    workspace.masters.write_all({"a": spark.range(2), "b": spark.range(2)})
+    # Corrupted on purpose for the test.
+    (tmp_path / f"workspace/snapshots/{TODAY}/000001/b/part-9.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="part-9.parquet"):
+        snapshots.restore(TODAY, workspace.masters)
+    assert [rows.count() for rows in workspace.masters.read_all().values()] == [2, 2]
+
+
+def test_the_history_tells_changes_from_removals_and_needs_no_earlier_snapshot(workspace):
+    days = {
+        date(2016, 1, 1): [item(1), item(2, docdesc="a"), item(3)],
+        date(2016, 3, 1): [item(1, lastmod="2016-03-01"), item(2, docdesc="a ")],
+        date(2016, 5, 1): [item(1), item(2), item(3), item(4)],
+    }
+    snapshots = Snapshots.of(workspace)
+    for day, rows in days.items():
+        snapshots.take(day, {ITEM_MASTER.name: items(*rows)})
+        snapshots.prune(day)
+        history.add_snapshot(workspace, day)
+    folded_again = history.add_snapshot(workspace, date(2016, 5, 1))
+    assert values(folded_again, "docnum", "version_no", "docdesc", "valid_from", "valid_to", "end_reason") == [
+        (1, 1, None, "2016-01-01", None, None),
+        (2, 1, "a", "2016-01-01", "2016-03-01", "changed"),
+        (2, 2, "a ", "2016-03-01", "2016-05-01", "changed"),
+        (2, 3, None, "2016-05-01", None, None),
+        (3, 1, None, "2016-01-01", "2016-03-01", "removed"),
+        (3, 2, None, "2016-05-01", None, None),
+        (4, 1, None, "2016-05-01", None, None),
+    ]
+    with pytest.raises(ValueError, match="already reaches 2016-05-01"):
+        history.add_snapshot(workspace, date(2016, 3, 1))

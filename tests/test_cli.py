@@ -58,7 +58,7 @@ def test_a_night_then_maintenance_then_a_roll_back(duebook, workspace, tmp_path)
 
     duebook("restore-snapshot --day 2016-07-01")
     assert_same_rows(workspace.master(ITEM_MASTER), after_the_night)
-    assert "item_master/000001" in duebook("list-obsolete")
+    assert "item_master/000002" in duebook("list-obsolete")
 
 
 def test_dump_restore_and_resend(duebook, workspace, tmp_path):

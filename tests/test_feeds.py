@@ -75,6 +75,7 @@ def test_resends_leave_the_marks_alone(workspace, tmp_path):
 
 
 def test_a_report_replaces_the_previous_one(workspace):
+    workspace.replace_master(CUSTOMER_MASTER, customers())
     jobs.report_customers(workspace)
     workspace.replace_master(CUSTOMER_MASTER, stamped(A="2016-06-09 18:05"))
     compressed = jobs.report_customers(workspace, "gzip")

@@ -5,11 +5,16 @@ import pytest
 
 from duebook.archive.snapshots import Snapshots
 from duebook.feeds.jobs import feed_folder, feed_marks, outbox, read_fields
-from duebook.feeds.layouts import CUSTOMER_FEED, FEEDS, SETTLEMENT_FEED
+from duebook.feeds.layouts import CUSTOMER_FEED, FEEDS, ITEM_FEED, SETTLEMENT_FEED
+from duebook.plans.nightly import NightlyRun
 from duebook.plans.queries import LOADED_MASTERS, trial_run
 from duebook.plans.status import obsolete_folders
+from duebook.rules import OPEN, PAID
+from duebook.schemas import FISCAL_CALENDAR, ITEM_MASTER
 from duebook.sources.files import Location
-from tests.support import RUN_TIME, TODAY, assert_same_rows, values
+from duebook.statements.files import StatementArchive
+from duebook.workspace import Workspace
+from tests.support import RUN_TIME, TODAY, assert_same_rows, frame, head, ledger, line, payline, values
 
 
 class PowerCut(Exception):
@@ -36,9 +41,10 @@ def test_a_run_publishes_marks_and_snapshots_everything(undisturbed):
         assert_same_rows(snapshot[table.name], workspace.master(table))
 
 
-def test_only_replaced_versions_are_listed_as_obsolete(undisturbed):
-    names = [folder.name for folder in obsolete_folders(undisturbed.workspace)]
-    assert names == ["000001_20160701T060000-load_customers", "000001_20160701T060000-load_items"]
+def test_a_run_frees_the_versions_that_it_has_replaced_itself(undisturbed):
+    assert obsolete_folders(undisturbed.workspace) == []
+    versions = undisturbed.workspace.masters.versions(ITEM_MASTER.name).all()
+    assert [folder.name for folder in versions] == ["000002_20160701T060000-enrich_items"]
 
 
 def test_stages_cut_off_just_before_their_journal_entry_take_effect_once(spark, data_dir, undisturbed, monkeypatch):
@@ -80,6 +86,46 @@ def test_a_failure_is_recorded_and_nothing_later_runs(spark, small_data_dir):
     with pytest.raises(PowerCut):
         night.run()
     (run,) = night.journal.root.children()
-    assert {entry.name.split(".")[0] for entry in run.children()} == {f"load_{name}" for name in LOADED_MASTERS}
+    assert {entry.name.split(".")[0] for entry in run.children()} == {"load_items"}
     assert night.journal.finished_stages(RUN_TIME) == set()
     assert [child.name for child in night.workspace.root.children()] == ["runs"]
+
+
+def test_no_feed_goes_out_after_one_has_failed(spark, small_data_dir):
+    def refuse(stage):
+        if stage == f"write_{CUSTOMER_FEED.name}":
+            raise PowerCut(stage)
+
+    night = replace(trial_run(spark, small_data_dir), on_stage=refuse)
+    with pytest.raises(PowerCut):
+        night.run()
+    assert [folder.name for folder in outbox(night.workspace).children()] == [f"2016-07-01_{SETTLEMENT_FEED.name}"]
+    assert [feed_marks(night.workspace).current(feed.name) for feed in FEEDS] == [RUN_TIME, None, None]
+
+
+def test_the_next_night_sends_a_paid_a_new_and_a_reopened_item_once_each(workspace):
+    def run_night(lines, heads, paylines, as_of):
+        sources = ledger(lines, heads, paylines=paylines)
+        night = NightlyRun(sources, StatementArchive(sources.statement_files), Workspace(workspace.root), as_of)
+        night.run()
+        return night
+
+    workspace.replace_master(FISCAL_CALENDAR, frame(FISCAL_CALENDAR, []))
+    steady = [line(1, 1, OPEN, 10), line(9, 1, OPEN, 90, descr="too long " * 9)]
+    heads = [head(1, inpdate="2016-06-30 09:00"), head(2), head(3), head(9)]
+    paylines, noon = [payline(3, 1, 70, "2016-06-28 10:00")], "2016-07-01 12:00"
+    first = run_night([*steady, line(2, 1, OPEN, 20), line(3, 1, PAID, 30)], heads, paylines, RUN_TIME)
+    changed = [line(docnum, 1, state, 10 * docnum, moddate=noon) for docnum, state in ((2, PAID), (3, OPEN), (4, OPEN))]
+    paylines += [payline(2, 1, 71, noon), payline(3, 1, 0, noon)]
+    second = run_night([*steady, *changed], [*heads, head(4, inpdate=noon)], paylines, RUN_TIME + timedelta(days=1))
+
+    shown = ("docnum", "openval_doc", "cleardate")
+    assert values(sent(first, ITEM_FEED), *shown) == [("1", "10", None), ("2", "20", None), ("3", None, "2016-06-28")]
+    assert values(sent(second, ITEM_FEED), *shown) == [("2", None, "2016-07-01"), ("3", "30", None), ("4", "40", None)]
+    assert [values(sent(night, SETTLEMENT_FEED), "matchref") for night in (first, second)] == [["70"], ["71"]]
+    assert [values(sent(night, CUSTOMER_FEED), "custid") for night in (first, second)] == [["123456"], []]
+
+    rejected = values(workspace.quarantine.read("open_items"), "docnum", "rejected_in")
+    assert rejected == [(9, "000001_20160701T060000-load_items")]
+    obsolete = [folder.path for folder in obsolete_folders(workspace)]
+    assert any("item_master" in path for path in obsolete) and not any("/quarantine/" in path for path in obsolete)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import DayWindow
 from duebook.rules import OPEN
-from duebook.schemas import STATEMENT_FILES
+from duebook.schemas import STATEMENT_FILES, STATEMENT_MASTER
 from duebook.statements import audits, jobs, selection
 from duebook.statements.files import StatementArchive
 from duebook.statements.records import first_reports, read_details
@@ -63,6 +63,14 @@ def test_landed_files_read_like_archived_ones_even_when_split_over_tasks(folder,
     assert_same_rows(read_details(landed), read_details(archive(large, *ODD_FILES).lines()))
 
 
+def test_no_landed_file_is_passed_over_for_its_name(folder):
+    paths = ["_old/lik840302.txt", "_old/.deep[1]/a.txt", "a/_b.txt", ".c", "_old/_d", "_e=1/f", "g/_h=2", "x/x"]
+    files = [statement_file(path, "2016-03-02 05:00", header_line(), detail_line("1")) for path in paths]
+    landing = land(folder / "in{box}", *files, statement_file("unfinished.txt._COPYING_", RUN_TIME, header_line()))
+    assert values(landing.listing(), "file_path") == sorted(paths)
+    assert_same_rows(read_details(landing.lines()), read_details(archive(*files).lines()))
+
+
 def test_an_unwanted_file_is_never_opened(folder):
     not_really_compressed = statement_file("a/old.gz", "2015-01-01", "reading this as gzip would fail")
     landing = land(folder, not_really_compressed, statement_file("a/lik840701.txt", RUN_TIME, "AK00"))
@@ -161,3 +169,18 @@ def test_a_late_file_waits_for_a_backfill(folder, workspace):
     staged = jobs.backfill_statements(landing, workspace, date(2016, 2, 1), date(2016, 6, 20))
     assert values(staged, "xactid") == ["late", "stale"]
     assert values(jobs.load_staged_statements(workspace, RUN_TIME), "xactid") == ["first", "late", "next"]
+
+
+def test_a_backfill_adds_only_new_keys_and_trims_afterwards(workspace):
+    stored = [("kept", "2016-02-02"), ("undated", None), ("expired", "2016-01-01 05:59"), ("7", FLOOR)]
+    master = [{"secid": 123, "xactid": xactid, "acctdate": acctdate} for xactid, acctdate in stored]
+    workspace.replace_master(STATEMENT_MASTER, frame(STATEMENT_MASTER, master))
+    details = map(detail_line, ["kept", "undated", "expired", "07"])
+    late = archive(statement_file("a/lik840302.txt", RUN_TIME, header_line("20160301"), *details))
+    loaded = jobs.load_backfill(late, workspace, date(2016, 3, 1), date(2016, 3, 1), RUN_TIME)
+    assert values(loaded, "xactid", F.month("acctdate"), F.month("lastmod")) == [
+        ("07", 3, 7),
+        ("7", 1, None),
+        ("kept", 2, None),
+        ("undated", None, None),
+    ]

@@ -5,13 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook import schemas
+from duebook.catalog import ready_made_queries
 from duebook.customers.extracts import ledger_customers, overlay_customers
+from duebook.customers.overlay_file import load_overlay_file
 from duebook.sources.delimited import MALFORMED, Dialect, breaks_layout, read_delimited, write_delimited
 from duebook.sources.external import ConfiguredSources, JdbcTables
 from duebook.sources.files import Location, OwnFolder
 from duebook.sources.scratch import materialize, materialized, shared_folder
 from duebook.sources.store import TableStore
 from duebook.sources.tables import ParquetSources
+from duebook.workspace import Workspace
 from tests.support import assert_same_rows, frame, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -58,6 +61,41 @@ def test_a_seed_is_read_until_the_table_is_written_and_never_changed(spark, fold
         store.read("other")
 
 
+def test_only_the_replaced_versions_that_this_store_made_are_freed(spark, folder):
+    TableStore(folder).write("t", spark.range(1))
+    store = TableStore(folder)
+    for size in (2, 3):
+        store.write("t", spark.range(size))
+    store.free_replaced()
+    assert [version.name for version in store.versions("t").all()] == ["000001", "000003"]
+
+
+def test_notes_are_returned_by_the_write_alone(spark, folder):
+    store = TableStore(folder)
+    assert values(store.write("t", spark.range(1).withColumn("why", F.lit("new")), notes=["why"])) == [(0, "new")]
+    assert store.read("t").columns == ["id"]
+
+
+def test_rejects_outlast_later_runs(spark, workspace):
+    for night, rows in enumerate([spark.range(2), spark.range(0)]):
+        workspace.for_step(f"night{night}").quarantine.write("items", rows)
+    assert values(workspace.quarantine.read("items")) == [(0, "000001_night0"), (1, "000001_night0")]
+    assert workspace.quarantine.obsolete() == []
+
+
+@pytest.mark.parametrize("name", ["report_customers", "apply_retention", "bi_extract", "clean_hierarchy"])
+def test_a_missing_master_is_an_error_except_for_a_first_load(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError, match="no table .*_master"):
+        ready_made_queries()[name](spark, str(tmp_path))
+
+
+def test_configured_masters_seed_the_workspace(spark, folder, tmp_path):
+    frame(schemas.STATEMENT_MASTER, [{"secid": 7, "xactid": "1"}]).write.orc(str(tmp_path / "kept"))
+    sources = ConfiguredSources(spark, {"statement_master": {"format": "orc", "path": str(tmp_path / "kept")}})
+    workspace = Workspace(folder / "new", sources.master_seeds())
+    assert values(workspace.master(schemas.STATEMENT_MASTER), "secid", "xactid") == [(7, "1")]
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(folder):
     (folder / "theirs").make_folder()
     with pytest.raises(FileExistsError):
@@ -121,6 +159,25 @@ def test_a_quoted_file_may_end_its_lines_either_way(spark, tmp_path, line_end):
     assert values(rows) == [("w", 2), ("x\r\ny\nz", 1)]
 
 
+def test_a_quoted_file_is_split_over_tasks_unless_a_value_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "1"})
+    rows = frame("text string, n int", [(text, number) for text in [*AWKWARD, "a|b", None] for number in range(30)])
+    write_delimited(rows.coalesce(1), str(tmp_path / "out"), Dialect(quoted=True))
+    read = read_delimited(spark, str(tmp_path / "out"), rows.schema, Dialect(quoted=True))
+    assert read.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(read, rows)
+
+
+def test_an_overlay_amount_in_another_notation_is_quarantined_with_its_column(workspace, tmp_path):
+    # Corrupted on purpose for the test.
+    records = [{"custid": "A", "ttmrev": "1234,5"}, {"custid": "B", "ttmrev": "-.500"}, {"custid": "C", "terms": "x"}]
+    lines = [";".join(record.get(name, "") for name in schemas.OVERLAY_EXTRACT.columns) for record in records]
+    (tmp_path / "in.txt").write_text("\n".join(["HEADER", *lines]))
+    assert values(load_overlay_file(workspace, str(tmp_path / "in.txt")), "custid", "ttmrev") == [("B", -0.5)]
+    quarantined = workspace.quarantine.read("overlay_file")
+    assert values(quarantined, F.left(MALFORMED, F.lit(1)), "violations.column_name") == [("A", ["ttmrev"]), ("C", [None])]
+
+
 def test_line_breaks_that_cleaning_removes_do_not_break_the_layout():
     rows = frame("text string", [(text,) for text in [*BREAKING, "end\r\n", "plain", None]])
     assert values(rows.where(~breaks_layout(rows, Dialect(cleaned=True)))) == [None, "end\r\n", "plain"]

@@ -2,8 +2,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from duebook.ledger.items import item_lines
+from duebook.operators.joins import probe, sorted_for_probing
 from duebook.rules import OPEN, PAID
-from duebook.schemas import ITEM_MASTER, LEDGER_LINES, LEDGER_PAYLINES, STATEMENT_FILES
+from duebook.schemas import ITEM_MASTER, LEDGER_ELEMENTS, LEDGER_HEADS, LEDGER_LINES, LEDGER_PAYLINES, STATEMENT_FILES
+from duebook.sources.store import write_folder
+from duebook.sources.tables import ParquetSources
 from duebook.streaming.batches import BatchTable
 from duebook.streaming.ledger import CustomerBalances, ItemStates, SettlementTotals
 from duebook.streaming.statements import AccountingDates, StatementIntake
@@ -65,6 +69,52 @@ def test_a_batch_table_replaces_rows_by_key_and_compacts(folder):
     assert sorted(version.name for version in table.obsolete()) == ["000001_batch-0", "000002_batch-1"]
 
 
+def test_compaction_leaves_a_large_folder_alone_and_frees_its_own_small_ones(spark, folder):
+    table = BatchTable(folder, ["id"], compact_every=3)
+    table.commit(0, spark.range(20_000))
+    for batch_id in range(1, 6):
+        table.commit(batch_id, spark.range(-batch_id, 1, numPartitions=1))
+    assert table.read().count() == 20_005
+    labels = [version.name.partition("_")[2] for version in folder.children()]
+    assert labels == ["batch-0", "compacted-from-2", "batch-3", "batch-4", "batch-5", "compacted-from-2"]
+
+
+def bytes_read(spark):
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def ledger_of_size(spark, folder, documents):
+    """So many invoices of one paid line, each for a customer of its own."""
+    one = ledger([line(1, 1, PAID, 10)], paylines=[payline(1, 1, 7, "2016-06-28")])
+    code = F.expr("concat('CLO', 100000 + id, '000')")
+    for table in (LEDGER_LINES, LEDGER_PAYLINES, LEDGER_HEADS, LEDGER_ELEMENTS):
+        numbered = spark.range(documents).join(one.read(table))
+        rows = numbered.withColumns({"docnum": F.col("id").cast("string"), "el5": code, "code": code})
+        rows.select(*table.columns).write.parquet(f"{folder}/{table.name}.parquet")
+    one.companies.write.parquet(f"{folder}/ledger_companies.parquet")
+    return ParquetSources(spark, folder.path)
+
+
+@pytest.mark.parametrize("summary", [ItemStates, SettlementTotals, CustomerBalances])
+def test_a_small_batch_reads_a_sliver_of_what_is_stored(spark, folder, summary):
+    sources, job = ledger_of_size(spark, folder / "ledger", 150_000), folder / "job"
+    rows = sources.paylines if summary is SettlementTotals else item_lines(sources.lines)
+    summary(sources, job).add_batch(rows, 0)
+    few = spark.createDataFrame(rows.limit(10).toArrow())
+    before = bytes_read(spark)
+    summary(sources, job).add_batch(few, 1)
+    assert bytes_read(spark) - before < 0.1 * job.size()
+
+
+@pytest.mark.parametrize("size", [50_000, 500_000])
+def test_a_probe_decodes_one_page_per_key_whatever_the_size_of_the_table(spark, folder, size):
+    stored = write_folder(folder / "table", sorted_for_probing(spark.range(size), ["id"]))
+    found = probe(stored, spark.range(10), ["id"])
+    assert values(found) == list(range(10))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10 * 512
+
+
 def test_later_lines_reopen_reassign_and_remove_items(folder, arrive):
     other_code = "CLO654321000"
     first = [line(1, 1, PAID, 10), line(2, 2, OPEN, 10), line(3, 2, OPEN, 10), line(4, 1, PAID, 10)]
@@ -128,6 +178,17 @@ def test_the_first_file_wins_and_no_file_is_too_old(folder, crash_after_next_bat
     assert values(job.quarantine.read(), "file_path", "line_no") == [("a/1.txt", 3)]
 
 
+def test_a_path_that_is_used_again_and_a_hidden_one_are_loaded_in_order_of_arrival(folder):
+    job = StatementIntake(folder / "job")
+    landing = land(folder / "landing", statement_file("a/lik840301.txt", "2016-03-01", header_line(), detail_line("1")))
+    job.start(landing).awaitTermination()
+    next_year = statement_file("a/lik840301.txt", "2017-03-01", header_line(), *map(detail_line, "123"))
+    land(landing.root, next_year, statement_file("_old/lik840302.txt", "2016-03-02", header_line(), detail_line("3")))
+    job.start(landing, max_files_per_batch=1).awaitTermination()
+    assert values(job.read(), "xactid", F.left("file_path", F.lit(1))) == [("1", "a"), ("2", "a"), ("3", "_")]
+    assert len(job.transactions.root.children()) == 3
+
+
 def test_items_and_transactions_find_each_other_in_either_order(folder, arrive):
     job = AccountingDates(folder / "job")
     first_file = statement_file("1", "2016-06-11", header_line("20160610"), detail_line("1"), detail_line("2"))

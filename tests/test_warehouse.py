@@ -1,6 +1,6 @@
-from duebook.schemas import CUSTOMER_MASTER
+from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER
 from duebook.warehouse import jobs
-from tests.support import customers, family, frame, values
+from tests.support import customers, family, frame, items, values
 
 
 def test_replication_finds_new_tables_and_the_comparison_finds_later_changes(spark, workspace):
@@ -29,6 +29,7 @@ def test_dashboard_extracts_hold_doubles_and_timestamps(workspace):
     master = customers({"custid": "A", "creditlim": "0.10", "createdate": "2016-03-13"})
     workspace.replace_master(CUSTOMER_MASTER, master)
     extracts = workspace.store("dashboards")
+    workspace.replace_master(ITEM_MASTER, items())
     jobs.publish_dashboard_extracts(workspace, extracts)
     extract = extracts.read(CUSTOMER_MASTER.name)
     assert values(extract, "creditlim", "ttmrev", "createdate") == [(0.1, None, "2016-03-13 00:00:00")]
