@@ -1,16 +1,18 @@
 """An exact Jaccard join of word shingles, in size-banded tiles with bitmap signatures.
 
-1. A document with too many shingles of its own can link with nothing, and goes no further. Of the others, one
-   stands for all that have the same set.
-2. Shingles are ordered from rare to common, and each names a tile: the first set that has it. Two sets that link
-   share a shingle early in that order, so a set joins only the tiles of its early shingles.
-3. Tiles are divided into bands of sizes, and these into cells of a bounded size. In a cell every set gets a bitmap.
-   The bits in which two bitmaps differ bound their overlap from above, and only pairs that might still reach the
-   threshold have their sorted arrays intersected.
-
-A pair that is already connected is never compared. A first pass, linear in the input, finds most connections; the
-second is exhaustive, but only across what is still apart. A huge group of near copies thus costs no more per member
-than a small one. Shingles are compared by their 64-bit fingerprints.
+Sets are compared in tiles. A tile is divided into bands of sizes, and these into cells of a bounded size. In a cell
+every set gets a bitmap. The bits in which two bitmaps differ bound their overlap from above, and only pairs that
+might still reach the threshold have their sorted arrays intersected. A pair that is already connected is skipped.
+
+1. The fingerprint index tells who shares shingles with whom. A document with too many shingles of its own can link
+   with nothing. Of the others, one *node* stands for all that have the same set.
+2. Each node joins the tile of the earlier document from which it has most. This pass is linear in the input and finds
+   nearly all connections, so a huge group of near copies costs no more per member than a small one.
+3. A component that shares too little with the outside is complete. For the rest, shingles are ordered from rare to
+   common, and each names a tile: the first set that has it. Two sets that link share a shingle early in that order,
+   so each set joins the tiles of its early shingles, where it meets every set of another component. No link is lost.
+
+Shingles are compared by their 64-bit fingerprints.
 """
 
 from fractions import Fraction
@@ -59,28 +61,42 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
-def _profiles(texts: DataFrame, width: int) -> DataFrame:
-    """Each document's set ``size`` and ``digest``, and in ``shared`` an upper bound on what others have of it.
+def _sharing(texts: DataFrame, width: int) -> DataFrame:
+    """The index's links, with their ``matches``, for half of all shingles: those with a negative fingerprint."""
 
-    Half of the shingles, those with a negative fingerprint, are looked up; the bound takes the rest to be shared.
-    """
-
-    def describe(rows: pa.RecordBatch) -> Columns:
-        shingles, offsets = shingle_sets(rows["text"], width)
-        return rows["doc_id"], np.diff(offsets), _digests(shingles, offsets), np.diff(offsets_of(shingles >= 0)[offsets])
-
-    def looked_up(rows: pa.RecordBatch) -> Entries:
+    def entries(rows: pa.RecordBatch) -> Entries:
         shingles, offsets = shingle_sets(rows["text"], width)
         doc_ids = np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets))
         return Entries(shingles.view(np.uint64), doc_ids, np.zeros_like(doc_ids)).take(shingles < 0)
 
-    matched = find_repeats(texts, looked_up).selectExpr("explode(array(doc_id, earlier_id)) doc_id", "matches shared")
+    return find_repeats(texts, entries).groupBy("doc_id", "earlier_id").agg(F.sum("matches").alias("matches"))
+
+
+def _may_link(threshold: Fraction) -> Column:
+    """Whether a set has enough ``matches``, if all its ``unindexed`` shingles are shared as well."""
+    over, under = threshold.as_integer_ratio()
+    return F.expr(f"size > 0 AND (coalesce(matches, 0) + unindexed) * {under} >= size * {over}")
+
+
+def _profiles(texts: DataFrame, sharing: DataFrame, width: int) -> DataFrame:
+    """Each document's set ``size`` and ``digest``, its ``matches`` and the earlier document that is its ``home``."""
+
+    def describe(rows: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingle_sets(rows["text"], width)
+        unindexed = np.diff(offsets_of(shingles >= 0)[offsets])
+        return rows["doc_id"], np.diff(offsets), _digests(shingles, offsets), unindexed
+
+    ends = sharing.selectExpr("stack(2, doc_id, earlier_id, earlier_id, NULL) AS (doc_id, home)", "matches")
     return (
-        map_slices(texts, describe, "doc_id long, size long, digest binary, shared long")
-        .unionByName(matched.groupBy("doc_id").agg(F.sum("shared").alias("shared")), allowMissingColumns=True)
+        map_slices(texts, describe, "doc_id long, size long, digest binary, unindexed long")
+        .unionByName(ends, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "digest")).alias("largest"), F.sum("shared").alias("shared"))
-        .select("doc_id", "largest.*", "shared")
+        .agg(
+            F.max(F.struct("size", "digest", "unindexed")).alias("largest"),
+            F.sum("matches").alias("matches"),
+            F.expr("max_by(home, struct(matches, home)) FILTER (WHERE home IS NOT NULL) AS home"),
+        )
+        .select("doc_id", "largest.*", "matches", "home")
     )
 
 
@@ -96,25 +112,38 @@ def _sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return map_slices(sieved.join(nodes, "node").distinct(), build, "node long, shingles array<long>")
 
 
+def _unfinished(labelled: DataFrame, sharing: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that may link with a set outside its ``component``.
+
+    The index connects all holders of a shingle, so one that is also held outside is counted by a link that leaves.
+    """
+    for end in ("doc_id", "earlier_id"):
+        sharing = lookup(sharing, labelled.selectExpr(f"doc_id AS {end}", "component"), [end])
+        sharing = sharing.withColumn(end, F.coalesce("component", end)).drop("component")
+    leaving = sharing.where("doc_id != earlier_id").withColumn("component", F.explode(F.array("doc_id", "earlier_id")))
+    outside = leaving.groupBy("component").agg(F.sum("matches").alias("matches"))
+    nodes = lookup(labelled.where("doc_id = node"), outside, ["component"])
+    return nodes.where(_may_link(threshold)).select("node", "component")
+
+
 def _tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` in every ``tile`` where it may find a partner, with the ``home`` tile of most of its shingles."""
+    """Each ``node`` in every ``tile`` where it may find a partner from another ``component``."""
     over, under = threshold.as_integer_ratio()
-    occurrences = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
-    shared = occurrences.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("tile"))
-    runs = lookup(occurrences, shared.where("holders > 1"), ["key"], "inner").groupBy("node", "size", "holders", "tile")
+    member = ["node", "component", "size"]
+    occurrences = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS key")
+    shared = (
+        occurrences.groupBy("key")
+        .agg(F.expr("count(*) holders"), F.expr("min(node) tile"), F.expr("min(component) < max(component) crosses"))
+        .where("crosses")
+    )
+    runs = lookup(occurrences, shared, ["key"], "inner").groupBy(*member, "holders", "tile").count()
     # If two sets first agree in some run of the order, they share at most the rest of either from there on.
     rest = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("tile")))
-    members = materialize(
-        runs.count()
-        .withColumn("rest", rest)
-        .groupBy("node", "size", "tile")
-        .agg(F.max("rest").alias("rest"), F.sum("count").alias("count"))
-        .withColumn("home", F.max_by("tile", F.struct("count", "tile")).over(Window.partitionBy("node")))
-        .where(F.col("rest") * under >= F.col("size") * over)
-    )
-    tiles = members.groupBy("tile").agg(F.min("size").alias("smallest"), F.count("*").alias("sets")).where("sets > 1")
+    early = runs.withColumn("rest", rest).where(F.col("rest") * under >= F.col("size") * over)
+    members = materialize(early.groupBy(*member, "tile").agg(F.max("rest").alias("rest")))
+    tiles = members.groupBy("tile").agg(F.min("size").alias("smallest"))
     may_link = F.col("rest") * (over + under) >= (F.col("size") + F.col("smallest")) * over
-    return lookup(members, tiles, ["tile"], "inner").where(may_link).select("node", "size", "tile", "home")
+    return lookup(members, tiles, ["tile"], "inner").where(may_link).select(*member, "tile")
 
 
 def _in_bands(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -130,7 +159,8 @@ def _one_of(count: str) -> Column:
 
 def _home_cells(members: DataFrame, chunk_weight: int) -> DataFrame:
     """Deal each band into chunks, each of which is a cell of its own."""
-    bands = members.groupBy("tile", "band").agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks"))
+    chunks = F.ceil(F.sum("weight") / chunk_weight).alias("chunks")
+    bands = members.groupBy("tile", "band").agg(chunks, F.count("*").alias("sets")).where("sets > 1")
     chunk, visits = _one_of("chunks"), (F.hash("node") % _VISITOR_EVERY == 0).cast("int")
     cells = F.array_distinct(F.array(chunk, (chunk + visits) % F.col("chunks")))
     return lookup(members, bands, ["tile", "band"], "inner").withColumn("cell", F.explode(cells))
@@ -192,18 +222,21 @@ def _link_cell(cell: pa.Table, threshold: Fraction) -> Columns:
     return np.array(mergers, np.int64).reshape(-1, 2).T
 
 
-def _connect(sets: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+def _connect(candidates: DataFrame, sets: DataFrame, sharing: DataFrame, threshold: Fraction, chunk: int) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link. ``candidates`` are profiles with their nodes."""
 
-    def links_in(cells: DataFrame) -> DataFrame:
-        filled = lookup(cells.select(*_CELL, "node", "size", "component"), sets, ["node"], "inner")
+    def links_in(cells: DataFrame, among: DataFrame) -> DataFrame:
+        filled = lookup(cells.select(*_CELL, "node", "size", "component"), among.drop("component"), ["node"], "inner")
         return map_groups(filled, _CELL, partial(_link_cell, threshold=threshold), "a long, b long")
 
-    members = materialize(_in_bands(_tile_members(sets, threshold), threshold))
-    at_home = members.selectExpr("node", "size", "weight", "band", "home AS tile", "node AS component").distinct()
-    known = components(links_in(_home_cells(at_home, chunk_weight)))
-    labelled = materialize(lookup(members, known, ["node"]).withColumn("component", F.coalesce("component", "node")))
-    return components(links_in(_crossing_cells(labelled, chunk_weight)).union(known))
+    homes = candidates.selectExpr("node", "node AS component", "size", "explode(array(doc_id, home)) AS tile")
+    known = components(links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk), sets))
+
+    labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), known, ["node"])
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    with materialized(sets.join(_unfinished(labelled, sharing, threshold), "node")) as unfinished:
+        members = materialize(_in_bands(_tile_members(unfinished, threshold), threshold))
+        return components(links_in(_crossing_cells(members, chunk), unfinished).union(known))
 
 
 def similarity_classes(
@@ -223,12 +256,14 @@ def similarity_classes(
     if not 0 < ratio <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    profiles = materialize(_profiles(texts, shingle_words))
-    may_link = profiles.where(f"size > 0 AND shared * {ratio.denominator} >= size * {ratio.numerator}")
-    nodes = materialize(may_link.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    with materialized(_sets(texts, nodes, shingle_words)) as sets:
-        classes = lookup(nodes, _connect(sets, ratio, chunk_weight), ["node"])
-    return lookup(profiles, classes, ["digest"]).selectExpr(
+    sharing = materialize(_sharing(texts, shingle_words))
+    profiles = materialize(_profiles(texts, sharing, shingle_words))
+    may_link = profiles.where(_may_link(ratio))
+    nodes = may_link.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    candidates = materialize(lookup(may_link, nodes, ["digest"], "inner"))
+    with materialized(_sets(texts, candidates.where("doc_id = node").select("node", "digest"), shingle_words)) as sets:
+        linked = lookup(candidates, _connect(candidates, sets, sharing, ratio, chunk_weight), ["node"])
+    return linked.unionByName(profiles.where(~_may_link(ratio)), allowMissingColumns=True).selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, node, doc_id) AS component_id"
     )
 
