@@ -212,20 +212,20 @@ def _fit_views(space: _FeatureSpace, lessons: list[list[_Examples]], calibration
 
 
 def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, quota: int) -> list[_Examples]:
-    """The most confident verdicts of each view on a pool of documents."""
+    """Each view's most confident verdict of either kind in each of ``quota`` lots into which the pool is dealt."""
 
-    def nominate(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for docs in slices:
-            bits = model.space.bits(docs)
-            logits = model.view_logits(bits)
-            rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
-            said = logits[rows, faults, views]
-            yield docs["doc_id"].take(rows), faults, views, said > 0, np.abs(said).round(6), _pack(bits[rows])
+    def nominate(docs: pa.RecordBatch) -> Columns:
+        bits = model.space.bits(docs)
+        logits = model.view_logits(bits)
+        rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
+        said = logits[rows, faults, views]
+        return docs["doc_id"].take(rows), faults, views, said > 0, np.abs(said).round(6), _pack(bits[rows])
 
     schema = "doc_id long, fault int, view int, faulty boolean, margin double, bits binary"
-    order = [F.desc("margin"), F.xxhash64("doc_id"), "bits"]
-    chosen = top_per_key(map_partitions(pool, nominate, schema), ["view", "fault", "faulty"], order, quota).toArrow()
-    chosen = chosen.sort_by([(name, "ascending") for name in ("view", "fault", "faulty", "rank")])
+    nominated = map_slices(pool, nominate, schema).withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(quota)))
+    lots = ["view", "fault", "faulty", "lot"]
+    chosen = nominated.groupBy(*lots).agg(F.max(F.struct("margin", "bits"))["bits"].alias("bits")).toArrow()
+    chosen = chosen.sort_by([(name, "ascending") for name in lots])
     verdicts = np.full((len(chosen), len(model.faults)), np.nan)
     verdicts[np.arange(len(chosen)), chosen["fault"].to_numpy()] = chosen["faulty"].to_numpy()
     bits, teachers = model.space.unpack(chosen["bits"]), chosen["view"].to_numpy()
