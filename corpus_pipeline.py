@@ -4,12 +4,14 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 columns that they were given, and all accept an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import bpe, decontamination, jaccard_join, quality, queries, substring_dedup
 from duebook.llm.vocabularies import read_vocabulary
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet in the shared folder and read again. It is removed once the next is stored.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, encode = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(encode(spark, docs, sf_dir))

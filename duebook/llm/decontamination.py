@@ -67,7 +67,8 @@ class _ItemIndex:
         widths = np.clip(part_terms, 1, rule.gram_terms)
         self._gram_counts = part_terms - widths + 1
         self._gram_offsets = offsets_of(self._gram_counts)
-        starts, gram_widths = ranges(offsets_of(part_terms)[:-1], self._gram_counts), np.repeat(widths, self._gram_counts)
+        starts = ranges(offsets_of(part_terms)[:-1], self._gram_counts)
+        gram_widths = np.repeat(widths, self._gram_counts)
         self._widths, grams = np.unique(gram_widths).tolist(), np.zeros(len(starts), np.uint64)
         for width in self._widths:
             grams[gram_widths == width] = run_hashes(hashes, width)[starts[gram_widths == width]]
@@ -84,9 +85,8 @@ class _ItemIndex:
         passages = offsets_of(counts)[owners] + halves
         # A half opens one passage and closes the one before; the last half of a longer text opens none.
         opens, closes = (halves == 0) | (halves < counts[owners] - 1), halves > 0
-        passages, pieces, scores = self._index.retrieve(
-            np.concatenate([passages[opens], passages[closes] - 1]), terms[np.concatenate([known[opens], known[closes]])]
-        )
+        queries, asked = np.append(passages[opens], passages[closes] - 1), np.append(known[opens], known[closes])
+        passages, pieces, scores = self._index.retrieve(queries, terms[asked])
         return first_words[passages], self._piece_items[pieces], scores
 
     def _occurrences(self, words: Words, terms: np.ndarray) -> np.ndarray:
@@ -95,7 +95,8 @@ class _ItemIndex:
         for width in self._widths:
             starts = np.flatnonzero(known_before[width:] - known_before[:-width] == width)
             grams = places_in(self._grams, run_hashes(words.hashes, width)[starts])
-            found.append((grams << 32 | starts)[(grams >= 0) & (words.owners[starts] == words.owners[starts + width - 1])])
+            in_one_text = words.owners[starts] == words.owners[starts + width - 1]
+            found.append((grams << 32 | starts)[(grams >= 0) & in_one_text])
         return np.sort(np.concatenate(found))
 
     def _overlaps(self, occurrences: np.ndarray, parts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
@@ -111,15 +112,15 @@ class _ItemIndex:
 
     def _verified(self, texts: pa.Array) -> list[np.ndarray]:
         """Text, item, score and both overlaps, from the best passage of each pair that passes."""
-        words = Words.terms(texts)
+        words, rule = Words.terms(texts), self._rule
         terms = self._index.term_ids(words.hashes)
         starts, items, scores = self._retrieve(words, terms)
         rows, margins = words.owners[starts], 2 * self._item_terms[items]
         lows = np.maximum(starts - margins, words.offsets[rows])
-        highs = np.minimum(starts + 2 * self._rule.half_passage + margins, words.offsets[rows + 1])
+        highs = np.minimum(starts + 2 * rule.half_passage + margins, words.offsets[rows + 1])
         occurrences = self._occurrences(words, terms)
         question, answer = (self._overlaps(occurrences, 2 * items + part, lows, highs) for part in (0, 1))
-        passed = np.flatnonzero((question >= self._rule.min_question_overlap) & (answer >= self._rule.min_answer_overlap))
+        passed = np.flatnonzero((question >= rule.min_question_overlap) & (answer >= rule.min_answer_overlap))
         passed = passed[np.lexsort((-scores[passed], -(question + answer)[passed], items[passed], rows[passed]))]
         best = passed[run_starts(rows[passed], items[passed])]
         return [column[best] for column in (rows, items, scores.round(6), question, answer)]
@@ -144,8 +145,8 @@ def as_questions_and_answers(items: DataFrame, answer_share: float = 1 / 3) -> D
     """Treat items that are one ``text`` as completion tasks: its last words are the answer to those before."""
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0)
     asked = F.size(words) - F.floor(F.size(words) * answer_share).cast("int")
-    question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return items.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
+    return items.select("item_id", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

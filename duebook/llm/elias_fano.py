@@ -31,7 +31,8 @@ def encode(values: np.ndarray) -> bytes:
     ones = (rises >> low_bits).view(np.int64) + np.arange(len(values))
     highs = np.zeros(ones[-1] + 1, bool)
     highs[ones] = True
-    sections = [ones[::_SAMPLE_EVERY].astype(_SAMPLE), *(np.packbits(bits, bitorder="little") for bits in (lows, highs))]
+    samples = ones[::_SAMPLE_EVERY].astype(_SAMPLE)
+    sections = samples, np.packbits(lows, bitorder="little"), np.packbits(highs, bitorder="little")
     return _HEADER.pack(values[0], len(values), low_bits) + b"".join(section.tobytes() for section in sections)
 
 

@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.between_spaces(pc.ascii_lower(texts))
     shingles, counts = words.windows(width)
     short = np.flatnonzero((words.counts > 0) & (counts == 0))
-    whole = [run_hashes(words.hashes[words.offsets[row] : words.offsets[row + 1]], words.counts[row])[0] for row in short]
+    whole = [run_hashes(words.hashes[slice(*words.offsets[row : row + 2])], words.counts[row])[0] for row in short]
     shingles = np.insert(shingles, offsets_of(counts)[short], np.array(whole, np.uint64)).view(np.int64)
     counts[short] = 1
     offsets = offsets_of(counts)

@@ -157,7 +157,8 @@ class LanguageModel:
 
         names = pa.array(self.languages)
         continuations = np.flatnonzero(words.texts.data & 0xC0 == 0x80)
-        in_bytes = np.stack([words.texts.offsets[owners], words.starts[starts], words.starts[lasts] + words.lengths[lasts]])
+        ends = words.starts[lasts] + words.lengths[lasts]
+        in_bytes = np.stack([words.texts.offsets[owners], words.starts[starts], ends])
         text_starts, *limits = in_bytes - np.searchsorted(continuations, in_bytes)
         spans = pa.StructArray.from_arrays([names.take(labels), *(limits - text_starts)], ["lang", "start", "end"])
 

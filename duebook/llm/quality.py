@@ -78,7 +78,7 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray,
         gradient = (weights * (chances - targets)).astype(np.float32) @ design + _RIDGE * (fitted - expected)
         scaled = design * np.sqrt(weights * chances * (1 - chances), dtype=np.float32)[:, None]
         step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(fitted)), gradient).astype(np.float32)
-        fitted = min((fitted - step / 4**halvings for halvings in range(4)), key=loss)
+        fitted = min((fitted - step * damping for damping in (1, 0.25, 0.06, 0.01)), key=loss)
         if gradient @ step < 0.01:
             break
     return fitted.astype(np.float64)
@@ -199,8 +199,8 @@ def _fit_views(space: _FeatureSpace, lessons: list[list[_Examples]], calibration
     views, blend = np.zeros((faults, n_views, width + 1)), np.zeros((faults, n_views + 1))
     evenly = np.ones(len(calibration.bits))
     for fault, truth in enumerate(calibration.verdicts.T):
-        for view, (coefficients, used) in enumerate(zip(views[fault], space.used[fault])):
-            parts = [(bits[:, used], said[:, fault], np.full(len(bits), weight)) for bits, said, weight in lessons[view]]
+        for coefficients, used, own in zip(views[fault], space.used[fault], lessons):
+            parts = [(bits[:, used], said[:, fault], np.full(len(bits), weight)) for bits, said, weight in own]
             fitted = _fit_logistic(*map(np.concatenate, zip(*parts)), expected=np.zeros(used.sum() + 1))
             logits = calibration.bits[:, used] @ fitted[:-1] + fitted[-1]
             slope, shift = _fit_logistic(logits[:, None], truth, evenly, expected=np.array([1.0, 0.0]))

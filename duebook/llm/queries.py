@@ -58,11 +58,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language and the language spans of every document, by a model that has not seen the held-out quarter."""
+    """The main language of every document and its number of spans, by a model that has not seen a quarter of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
     labelled = language_id.identify(docs, language_id.train(docs.where(~held_out)))
-    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:

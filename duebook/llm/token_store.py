@@ -74,8 +74,8 @@ class _LibraryEncoder:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words that cannot run into one another share a call, and are told apart again by their bytes."""
         phrases: list[list[str]] = []
-        for word in words:
-            if phrases and len(phrases[-1]) < _WORDS_PER_CALL and word[0] in " \n" and not phrases[-1][-1][-1].isspace():
+        for previous, word in zip([" ", *words], words):
+            if not previous[-1].isspace() and word[0] in " \n" and len(phrases[-1]) < _WORDS_PER_CALL:
                 phrases[-1].append(word)
             else:
                 phrases.append([word])

@@ -36,7 +36,7 @@ CLASHING = [
 def documents(texts, **columns):
     """Documents from a list of texts, numbered from 0, or from pairs of id and text."""
     pairs = [entry if isinstance(entry, tuple) else (number, entry) for number, entry in enumerate(texts)]
-    rows = [{"doc_id": doc_id, "text": text, "n_chars": text and len(text) or None, **columns} for doc_id, text in pairs]
+    rows = [{"doc_id": key, "text": text, "n_chars": len(text) if text else None, **columns} for key, text in pairs]
     return frame(DOCUMENTS, rows)
 
 
@@ -46,7 +46,7 @@ def with_clashing_columns(rows):
 
 def odd_pairs():
     """Ids and texts with all that is odd: ``ODD_TEXTS``, a very long text, a repeated row and a missing id."""
-    return [*enumerate(ODD_TEXTS), (100, prose(60_000)), (-5, "twice the same"), (-5, "twice the same"), (None, "no id")]
+    return [*enumerate(ODD_TEXTS), (100, prose(60_000)), *[(-5, "twice the same")] * 2, (None, "no id")]
 
 
 def prose(words, seed=0, syllables=("ka", "to", "mi", "ren", "sul", "é", "bo", "dra", "vin", "osh", "u", "pel")):

@@ -35,7 +35,7 @@ def test_retrieval_returns_exactly_what_scoring_everything_would(monkeypatch, th
     monkeypatch.setattr(bm25, "_BOUNDS_AT_ONCE", 100)
     draw = np.random.default_rng(0)
     entries = [(draw.zipf(1.3, draw.integers(1, 30)) % 300).tolist() for _ in range(90)]
-    asked = [set((draw.zipf(1.3, 60) % 300).tolist()) | set(entry[number % 3 :]) for number, entry in enumerate(entries)]
+    asked = [set((draw.zipf(1.3, 60) % 300).tolist()) | set(entry[len(entry) % 3 :]) for entry in entries]
     index = bm25.Bm25Index(np.concatenate(entries).astype(np.uint64), np.array(list(map(len, entries))), threshold)
     numbers, hashes = np.array([(number, term) for number, query in enumerate(asked) for term in query]).T
     terms = index.term_ids(hashes.astype(np.uint64))
@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     leaking = [(None, QUESTION), (20, QUESTION), (20, QUESTION), (101, f"{prose(60_000)} {QUESTION} 42")]
     docs = with_clashing_columns(documents([*odd_pairs(), *leaking]))
     benchmark = items((1, QUESTION, None), (1, QUESTION, None), (None, QUESTION, "42"), (2, None, None), (3, "one", ""))
-    assert values(find_leaks(docs, benchmark), "doc_id", "item_id") == [(None, 1), (20, 1), (20, 1), (101, None), (101, 1)]
+    found = values(find_leaks(docs, benchmark), "doc_id", "item_id")
+    assert found == [(None, 1), (20, 1), (20, 1), (101, None), (101, 1)]
     assert values(remove_leaks(docs, benchmark)) == values(with_clashing_columns(documents(odd_pairs())))
     assert find_leaks(docs, items()).count() == 0
     assert find_leaks(documents([]), benchmark).count() == remove_leaks(documents([]), benchmark).count() == 0

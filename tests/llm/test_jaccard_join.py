@@ -25,10 +25,11 @@ def brute_force(pairs, percent=75, width=5):
     sets = {}
     for doc_id, text in pairs:
         words = [word.translate(LOWER) for word in words_of(text)]
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        count = max(len(words) - width + 1, bool(words))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in range(count)}
     sets.pop(None, None)
-    filled = [doc_id for doc_id in sets if sets[doc_id]]
-    links = [(a, b) for a, b in combinations(filled, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    candidates = combinations(filter(sets.get, sets), 2)
+    links = [(a, b) for a, b in candidates if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     return sorted((doc_id, len(sets[doc_id]), label) for doc_id, label in lowest_connected(sets, links).items())
 
 
