@@ -174,8 +174,8 @@ def test_an_overlay_amount_in_another_notation_is_quarantined_with_its_column(wo
     lines = [";".join(record.get(name, "") for name in schemas.OVERLAY_EXTRACT.columns) for record in records]
     (tmp_path / "in.txt").write_text("\n".join(["HEADER", *lines]))
     assert values(load_overlay_file(workspace, str(tmp_path / "in.txt")), "custid", "ttmrev") == [("B", -0.5)]
-    quarantined = workspace.quarantine.read("overlay_file")
-    assert values(quarantined, F.left(MALFORMED, F.lit(1)), "violations.column_name") == [("A", ["ttmrev"]), ("C", [None])]
+    reasons = values(workspace.quarantine.read("overlay_file"), F.left(MALFORMED, F.lit(1)), "violations.column_name")
+    assert reasons == [("A", ["ttmrev"]), ("C", [None])]
 
 
 def test_line_breaks_that_cleaning_removes_do_not_break_the_layout():

@@ -160,7 +160,7 @@ def test_documents_in_a_gap_or_an_overlap_and_those_entered_late():
 
 def test_subtotals_count_each_customer_once_and_keep_a_null_currency_apart():
     rows = [("A", "X", "CAD", 5), ("A", "X", None, -2), ("B", "Y", "CAD", None), (None, "Y", "CAD", 1)]
-    owed = items(*(item(1, custid, sourcesys=system, doccurr=cur, openval_norm=usd) for custid, system, cur, usd in rows))
+    owed = items(*(item(1, who, sourcesys=system, doccurr=cur, openval_norm=usd) for who, system, cur, usd in rows))
     assert values(exposure.balance_summary(owed)) == [
         (0, None, None, None, 4, 2, 6, -2, 4),
         (1, "C165", None, None, 4, 2, 6, -2, 4),
