@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from duebook.llm import queries
 from duebook.session import build_session
 
-_QUERIES = (
+QUERIES = (
     queries.quality_scores,
     queries.document_languages,
     queries.near_duplicate_classes,
@@ -23,7 +23,7 @@ _QUERIES = (
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="duebook.llm", description="Reports on a text corpus.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for query in _QUERIES:
+    for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0])
         command.add_argument("--tables", required=True, help="a folder of <table>.parquet")
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")

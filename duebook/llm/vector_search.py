@@ -25,36 +25,39 @@ from duebook.operators.ranking import top_per_key
 _INDEX = "block int, blocks int, vec_ids binary, cells binary, lows binary, highs binary, vectors binary"
 _BOUNDS_AT_ONCE = 2**20
 _VECTORS_PER_READ = 16
+_SCORE_RANGE = (-(2**63), 2**63 - 1)
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null, not finite or beyond 32 bits."""
+    """Each component as ``floor(scale * x)``, limited to 64 bits; null where it is null or not finite."""
 
     def convert(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2**31, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     return F.transform(vector, convert)
 
 
 def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     """The usable vectors, each with its ``block``, and the number of blocks."""
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.select(F.col("vec_id").cast("long"), "vector").where(
-        F.col("vec_id").isNotNull() & (squared_length < 2.0**62)
-    )
+    usable = vectors.select(F.col("vec_id").cast("long"), "vector").dropna().where(~F.exists("vector", F.isnull))
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(math.ceil(count * (dimensions or 1) / block_values), 1)
     return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A row per vector, filled up with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), "<i4")
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), "<i8")
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    return next(narrow for size in (1, 2, 4, 8) if np.array_equal(narrow := matrix.astype(f"<i{size}"), matrix))
+
+
 @dataclass(frozen=True)
 class ApproximationFile:
     """One block of vectors. ``lows[c, d]`` and ``highs[c, d]`` are the extremes of cell c of dimension d."""
@@ -68,7 +71,7 @@ class ApproximationFile:
     @classmethod
     def build(cls, vec_ids: np.ndarray, vectors: np.ndarray, bits: int) -> ApproximationFile:
         cells = np.empty(vectors.shape, np.uint8)
-        lows, highs = np.empty((2, 2**bits, vectors.shape[1]), "<i4")
+        lows, highs = np.empty((2, 2**bits, vectors.shape[1]), vectors.dtype)
         for dimension, values in enumerate(vectors.T):
             ordered = np.sort(values)
             marks = ordered[np.arange(2**bits) * len(ordered) >> bits]
@@ -84,7 +87,8 @@ class ApproximationFile:
     def from_row(cls, row: dict) -> ApproximationFile:
         vec_ids = np.frombuffer(row["vec_ids"], "<i8")
         cells = np.frombuffer(row["cells"], np.uint8).reshape(len(vec_ids), -1)
-        numbers = (np.frombuffer(row[name], "<i4").reshape(-1, cells.shape[1]) for name in ("lows", "highs", "vectors"))
+        dtype = f"<i{len(row['vectors']) // cells.size}"
+        numbers = (np.frombuffer(row[name], dtype).reshape(-1, cells.shape[1]) for name in ("lows", "highs", "vectors"))
         return cls(vec_ids, cells, *numbers)
 
     def _refine(self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,11 +97,13 @@ class ApproximationFile:
         candidates = np.flatnonzero((upper >= certain) & (upper > -np.inf))
         candidates = candidates[np.argsort(-upper[candidates])]
         best, scores = candidates[:0], np.empty(0, np.int64)
-        read = 0
+        may_overflow = upper.max() >= 2.0**63 or lower[candidates].min(initial=0) <= -(2.0**63)
+        query, read = query.astype(object if may_overflow else np.int64), 0
         while read < len(candidates) and (len(best) < k or upper[candidates[read]] >= scores[-1]):
             rows = candidates[read : read + max(_VECTORS_PER_READ, read // 2)]
             read += len(rows)
-            best, scores = np.append(best, rows), np.append(scores, self.vectors[rows].astype(np.int64) @ query)
+            exact = (self.vectors[rows] @ query).clip(*_SCORE_RANGE).astype(np.int64)
+            best, scores = np.append(best, rows), np.append(scores, exact)
             leading = np.lexsort((self.vec_ids[best], -scores))[:k]
             best, scores = best[leading], scores[leading]
         return best, scores
@@ -115,9 +121,10 @@ class ApproximationFile:
         for start in range(0, len(queries), step):
             some = queries[start : start + step].astype(np.float64)
             middles, reaches = some @ centres.T, np.abs(some) @ radii.T
-            middles[query_ids[start : start + step, None] == self.vec_ids] = -np.inf
             for number, (middle, reach) in enumerate(zip(middles, reaches), start):
-                best, scores = self._refine(queries[number], middle - reach, middle + reach, k)
+                bounds = np.stack([middle - reach, middle + reach]).clip(*_SCORE_RANGE)
+                bounds[:, self.vec_ids == query_ids[number]] = -np.inf
+                best, scores = self._refine(queries[number], *bounds, k)
                 found.append((np.full(len(best), query_ids[number]), self.vec_ids[best], scores))
         return [np.concatenate(column) for column in zip(*found)]
 
@@ -126,15 +133,14 @@ def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 2**20) ->
     """One row per approximation file, for all rows of ``vec_id`` and an integer ``vector``. Store it to reuse it.
 
     A block holds about ``block_values`` components. A row takes no part if its id, its vector or a component is
-    null, or if its length reaches 2**31, so that a score could overflow. Shorter vectors end in zeros. Repeated
-    rows are each a candidate, and other columns are ignored.
+    null. Shorter vectors end in zeros. Repeated rows are each a candidate, and other columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has from 1 to 8 bits")
     dealt, blocks = _in_blocks(vectors, block_values)
 
     def build(rows: pa.Table) -> Columns:
-        file = ApproximationFile.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), bits)
+        file = ApproximationFile.build(rows["vec_id"].to_numpy(), _narrowed(_matrix(rows["vector"])), bits)
         return [[value] for value in (rows["block"][0].as_py(), blocks, *file.to_bytes())]
 
     return map_groups(dealt, ["block"], build, _INDEX)
@@ -145,7 +151,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_values: int = 2**
 
     Queries are rows as ``build_index`` takes them, and those that share an id share one ranking. A query never
     finds its own id, ties go to the smaller id, and where there are fewer than k candidates it gets all of them.
-    An empty index or no queries give no rows.
+    A score beyond 64 bits counts as the nearest one within. An empty index or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -154,12 +160,12 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_values: int = 2**
 
     def pack(rows: pa.Table) -> Columns:
         distinct = np.unique(np.column_stack([rows["vec_id"].to_numpy(), _matrix(rows["vector"])]), axis=0)
-        return [rows["block"][0].as_py()], [distinct[:, 0].tobytes()], [distinct[:, 1:].astype("<i4").tobytes()]
+        return [rows["block"][0].as_py()], [distinct[:, 0].tobytes()], [distinct[:, 1:].tobytes()]
 
     def scan(rows: pa.RecordBatch) -> Columns:
         (row,) = rows.to_pylist()
         query_ids = np.frombuffer(row["query_ids"], "<i8")
-        vectors = np.frombuffer(row["queries"], "<i4").reshape(len(query_ids), -1)
+        vectors = np.frombuffer(row["queries"], "<i8").reshape(len(query_ids), -1)
         return ApproximationFile.from_row(row).search(query_ids, vectors, k)
 
     def each_of(count: int) -> Column:

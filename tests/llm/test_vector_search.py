@@ -11,13 +11,17 @@ def vectors(pairs):
     return with_clashing_columns(frame("vec_id long, vector array<long>", pairs))
 
 
+def product(one, other):
+    return max(-(2**63), min(sum(a * b for a, b in zip(one, other)), 2**63 - 1))
+
+
 def brute_force(pairs, queries, k):
     for query_id, query in sorted(queries):
-        scored = sorted((-sum(a * b for a, b in zip(query, other)), key) for key, other in pairs if key != query_id)
+        scored = sorted((-product(query, other), key) for key, other in pairs if key != query_id)
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1))
 
 
-@pytest.mark.parametrize(("spread", "bits"), [(2, 1), (200, 4), (2**28, 8)])
+@pytest.mark.parametrize(("spread", "bits"), [(2, 1), (200, 4), (2**28, 8), (2**31, 5)])
 def test_search_is_exact_over_many_blocks(spark, spread, bits):
     matrix = np.random.default_rng(bits).integers(-spread, spread + 1, (600, 12))
     matrix[::3] = matrix[0]
@@ -42,8 +46,8 @@ def test_few_exact_vectors_are_read():
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [0, -1, 7])]
-    rows = vectors([*usable, (5, None), (6, [1, None]), (None, [9, 9]), (7, [2**40, 1])])
+    usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [0, -1, 7]), (7, [2**40, 1]), (8, [-(2**63), 5])]
+    rows = vectors([*usable, (5, None), (6, [1, None]), (None, [9, 9])])
     assert values(search(build_index(rows), rows, 9)) == list(brute_force(usable, dict(usable).items(), 9))
     assert search(build_index(vectors([])), rows, 3).count() == 0
     assert search(build_index(rows), vectors([]), 3).count() == 0
@@ -52,4 +56,4 @@ def test_odd_vectors(spark):
 
 def test_fixed_point_rounds_down_and_marks_what_is_no_number(spark):
     rows = frame("embedding array<float>", [([0.5, -0.001, float("nan"), float("-inf"), None, 3e38],)])
-    assert rows.select(fixed_point(F.col("embedding"), 256)).first()[0] == [128, -1, None, None, None, None]
+    assert rows.select(fixed_point(F.col("embedding"), 256)).first()[0] == [128, -1, None, None, None, 2**63 - 1]
