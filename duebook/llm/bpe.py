@@ -8,7 +8,6 @@ one matrix, so that each step serves all of them. The tokenizers library only no
 import heapq
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from duebook.llm.arrays import as_binary, as_lists, from_binary, offsets_of, ranges
-from duebook.llm.tasks import Columns, ids_and_texts, map_slices
-from duebook.llm.vocabularies import ENCODING_SLICE_BYTES, TOKEN_ID, WordwiseEncoder, has_plain_added_tokens
+from duebook.llm.tasks import Columns, ids_and_texts, kept_in_worker, map_slices
+from duebook.llm.vocabularies import TOKEN_ID, WordwiseEncoder, has_plain_added_tokens
 
 # Scanning takes time in the square of a word's length, so words with more bytes keep their ranks in a heap.
 _SHORT_WORD = 96
+_SLICE_BYTES = 2 * 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -188,11 +188,6 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _codec(tokenizer_file: bytes) -> BytePairCodec:
-    return BytePairCodec(tokenizer_file)
-
-
 def encode(docs: DataFrame, tokenizer_file: bytes, with_decoded: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every row, without a shuffle.
 
@@ -203,13 +198,13 @@ def encode(docs: DataFrame, tokenizer_file: bytes, with_decoded: bool = False) -
     _check_supported(json.loads(tokenizer_file))
 
     def run(rows: pa.RecordBatch) -> Columns:
-        codec = _codec(tokenizer_file)
+        codec = kept_in_worker(BytePairCodec, tokenizer_file)
         ids, offsets = codec.encode(rows["text"])
         decoded = [codec.decode(ids, offsets)] if with_decoded else []
         return rows["doc_id"], np.diff(offsets), as_binary(ids, offsets), *decoded
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
-    return map_slices(ids_and_texts(docs), run, schema, size=ENCODING_SLICE_BYTES)
+    return map_slices(ids_and_texts(docs), run, schema, size=_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: bytes) -> DataFrame:
@@ -217,7 +212,7 @@ def decode(encoded: DataFrame, tokenizer_file: bytes) -> DataFrame:
     _check_supported(json.loads(tokenizer_file))
 
     def run(rows: pa.RecordBatch) -> Columns:
-        return rows["doc_id"], _codec(tokenizer_file).decode(*from_binary(rows["ids"], TOKEN_ID))
+        return rows["doc_id"], kept_in_worker(BytePairCodec, tokenizer_file).decode(*from_binary(rows["ids"], TOKEN_ID))
 
     narrow = encoded.select(F.col("doc_id").cast("long"), "ids")
     return map_slices(narrow, run, "doc_id long, decoded string", column="ids")

@@ -176,7 +176,7 @@ def _select_features(training: DataFrame, totals: list[tuple[int, int]], per_fau
     chosen = np.empty((0, 3), np.int64)
     if totals:
         schema = ", ".join(["view int", "feature long", *(f"{name} int" for name in names)])
-        counts = map_partitions(training, count, schema, size=2**22).groupBy("view", "feature")
+        counts = map_partitions(training, count, schema).groupBy("view", "feature")
         evidence = (
             _evidence(F.col(f"faulty_{fault}"), F.col(f"sound_{fault}"), *map(F.lit, total))
             for fault, total in enumerate(totals)

@@ -1,11 +1,14 @@
 """Running NumPy and Arrow code inside Spark's tasks, on a bounded amount of data at a time."""
 
+import gc
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 from duebook.sources.scratch import scratch_location
 
 Columns = Sequence[np.ndarray | pa.Array | pa.ChunkedArray | list]
+Built = TypeVar("Built")
 
 # Arrays with an entry per word of this much text still fit the processor's cache.
 SLICE_BYTES = 2**20
@@ -48,6 +52,26 @@ def _supply_library(spark: SparkSession) -> None:
     _supplied_applications.add(spark.sparkContext.applicationId)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(build: Callable[[bytes], Built], content: bytes) -> Built:
+    """Something costly, such as a tokenizer, that a worker process keeps from task to task of one operation."""
+    return build(content)
+
+
+@lru_cache(maxsize=1)
+def _turn_to(operation: uuid.UUID) -> None:
+    """Workers are reused, so one that comes to another operation gives back the memory of the last."""
+    kept_in_worker.cache_clear()
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _new_operation(spark: SparkSession) -> uuid.UUID:
+    _supply_library(spark)
+    return uuid.uuid4()
+
+
 def _table_maker(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.Table.from_arrays(list(columns), schema=layout)
@@ -70,10 +94,10 @@ def map_partitions(
     size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Give ``function`` each partition in slices: whole rows with at most ``size`` bytes of ``column``, or one row."""
-    _supply_library(rows.sparkSession)
-    as_table = _table_maker(schema)
+    operation, as_table = _new_operation(rows.sparkSession), _table_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _turn_to(operation)
         for columns in function(piece for batch in batches for piece in _slices(batch, column, size)):
             yield from as_table(columns).to_batches()
 
@@ -93,10 +117,10 @@ def map_slices(
 
 def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to all rows of each key. The caller chooses keys whose groups have a bounded size."""
-    _supply_library(rows.sparkSession)
-    as_table = _table_maker(schema)
+    operation, as_table = _new_operation(rows.sparkSession), _table_maker(schema)
 
     def run(group: pa.Table) -> pa.Table:
+        _turn_to(operation)
         return as_table(function(group))
 
     return rows.groupBy(*key).applyInArrow(run, schema)
@@ -106,14 +130,15 @@ def computed_column(
     spark: SparkSession, function: Callable[[pa.RecordBatch], pa.Array], data_type: str, **inputs: Column
 ) -> Column:
     """A column that ``function`` computes from slices of the named ``inputs``, one of which is ``text``."""
-    _supply_library(spark)
-    names = list(inputs)
+    operation, names = _new_operation(spark), list(inputs)
 
     def run(*columns: pa.Array) -> pa.Array:
+        _turn_to(operation)
         batch = pa.RecordBatch.from_arrays(list(columns), names)
         return pa.concat_arrays([function(piece) for piece in _slices(batch, "text", SLICE_BYTES)])
 
-    return F.arrow_udf(run, data_type)(*inputs.values())
+    # Unmarked, the column would be computed again, by a second worker, for any later filter on it.
+    return F.arrow_udf(run, data_type).asNondeterministic()(*inputs.values())
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ can span it in any context, and the two sides are encoded independently. An over
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from duebook.llm.tasks import Columns, ids_and_texts, map_slices
+from duebook.llm.tasks import Columns, ids_and_texts, kept_in_worker, map_slices
 
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Any normalisation, or removal of white space, changes this text.
@@ -77,11 +76,6 @@ class ChunkedEncoder:
         yield left.ids[spliced:]
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> ChunkedEncoder:
-    return ChunkedEncoder(model)
-
-
 def count_tokens(docs: DataFrame, model: bytes, chunk_chars: int = 4096, overlap_chars: int = 64) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without begin or end tokens and without a shuffle.
 
@@ -90,10 +84,9 @@ def count_tokens(docs: DataFrame, model: bytes, chunk_chars: int = 4096, overlap
     """
     if not 2 <= overlap_chars <= chunk_chars // 2:
         raise ValueError("the overlap must be at least 2 characters and at most half a chunk")
-    _encoder(model)
 
     def count(rows: pa.RecordBatch) -> Columns:
-        encoder, texts = _encoder(model), rows["text"].fill_null("")
+        encoder, texts = kept_in_worker(ChunkedEncoder, model), rows["text"].fill_null("")
         counts = [sum(map(len, encoder.encode(text, chunk_chars, overlap_chars))) for text in texts.to_pylist()]
         return rows["doc_id"], pc.binary_length(texts), counts
 

@@ -13,7 +13,6 @@ system will do. The folder ``parts`` is written last, and tells where each task'
 import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,8 +24,8 @@ from tokenizers import Tokenizer
 from duebook.llm import elias_fano
 from duebook.llm.arrays import as_binary, offsets_of
 from duebook.llm.elias_fano import EliasFano
-from duebook.llm.tasks import Columns, ids_and_texts, map_partitions
-from duebook.llm.vocabularies import ENCODING_SLICE_BYTES, TOKEN_ID, WordwiseEncoder, has_plain_added_tokens
+from duebook.llm.tasks import Columns, ids_and_texts, kept_in_worker, map_partitions
+from duebook.llm.vocabularies import TOKEN_ID, WordwiseEncoder, has_plain_added_tokens
 
 _SEGMENTS = (
     "part int, start long, n_tokens long, first_doc_id long, last_doc_id long, id_bytes int, "
@@ -41,6 +40,7 @@ _LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
     "compression": "zstd",
 }
+_SEGMENT_TEXT_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -87,11 +87,6 @@ class _LibraryEncoder:
         return self._wordwise.encode(texts) if self._wordwise else self._encode_texts(texts.fill_null("").to_pylist())
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: bytes) -> _LibraryEncoder:
-    return _LibraryEncoder(tokenizer_file)
-
-
 def _read_segment(segment: dict, wanted: list[int] | None) -> Columns:
     ids = np.frombuffer(segment["ids"], f"<u{segment['id_bytes']}")
     doc_ids, boundaries = EliasFano(segment["doc_ids"]), EliasFano(segment["boundaries"])
@@ -131,7 +126,7 @@ class TokenStore:
         def build(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             start = 0
             for rows in slices:
-                encoder, doc_ids = _encoder(tokenizer_file), rows["doc_id"].to_numpy()
+                encoder, doc_ids = kept_in_worker(_LibraryEncoder, tokenizer_file), rows["doc_id"].to_numpy()
                 id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
                 ids, offsets = encoder.encode(rows["text"])
                 ended = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)
@@ -147,7 +142,7 @@ class TokenStore:
             .sortWithinPartitions("doc_id", "text")
             .withColumn("part", F.spark_partition_id())
         )
-        segments = map_partitions(ordered, build, _SEGMENTS, size=ENCODING_SLICE_BYTES)
+        segments = map_partitions(ordered, build, _SEGMENTS, size=_SEGMENT_TEXT_BYTES)
         segments.write.options(**_LARGE_ROWS).parquet(f"{self.path}/segments")
         sizes = self.segments().groupBy("part").agg(F.sum("n_tokens").alias("size"))
         part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

@@ -12,9 +12,6 @@ from duebook.llm.words import Texts
 
 TOKEN_ID = np.dtype("<u4")
 
-# Larger slices repeat more of their words.
-ENCODING_SLICE_BYTES = 4 * 2**20
-
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
 

@@ -38,6 +38,7 @@ def test_cutting_recounts_only_the_texts_that_change(spark, small_data_dir):
     docs = documents([prose(13), f"{prose(13)} né", None], n_chars=-1)
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, small_data_dir)
     assert values(cut, "doc_id", "text", "n_chars") == [(0, prose(13), -1), (1, " né", 3), (2, None, -1)]
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
