@@ -42,10 +42,15 @@ def item_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_receivable_line()).withColumn("item_el5", F.when(~is_invoice(), F.col("el5")))
 
 
+@cache
+def _own_currency_group() -> tuple[Column, ...]:
+    return F.col("cmpcode"), F.col("code").alias("el5"), codes.currency_group("grpcodes").alias("grpcode")
+
+
 def currency_groups(elements: DataFrame) -> DataFrame:
     """The currency group, ``grpcode``, of each ``GROUP_KEY`` that has one at any level."""
-    grouped = elements.select("cmpcode", "code", codes.currency_group("grpcodes")).toDF(*GROUP_KEY, "grpcode")
-    return grouped.where("grpcode IS NOT NULL").groupBy(*GROUP_KEY).agg(F.min("grpcode").alias("grpcode"))
+    grouped = elements.select(*_own_currency_group()).where("grpcode IS NOT NULL")
+    return grouped.groupBy(*GROUP_KEY).agg(F.expr("min(grpcode) AS grpcode"))
 
 
 def join_company(rows: DataFrame, companies: DataFrame, how: str) -> DataFrame:
@@ -76,6 +81,7 @@ def status_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ITEM_KEY).agg(*_status_totals())
 
 
+@cache
 def _key_hash() -> Column:
     """Keeping a whole line makes Spark aggregate by sorting, which is quicker on a number than on the key's texts."""
     return F.xxhash64(*ITEM_KEY).alias("key_hash")
@@ -90,7 +96,7 @@ def fold_by_element(lines: DataFrame, some_line: Column | None = None) -> DataFr
 
 def combine_elements(folds: DataFrame, groups: DataFrame) -> DataFrame:
     """Whole items from ``fold_by_element``. The ``first_line`` is null if no element is among the ``groups``."""
-    first_line = F.when(F.isnotnull("grpcode"), F.expr("struct(lowest_line.*, el5, grpcode)"))
+    first_line = F.expr("IF(grpcode IS NULL, NULL, struct(lowest_line.*, el5, grpcode))")
     grouped = lookup(folds, groups, GROUP_KEY).withColumn("first_line", first_line)
     return merge_folds(grouped.drop("lowest_line", "el5", "grpcode"))
 
@@ -107,21 +113,27 @@ def fold_items_with(lines: DataFrame, elements: DataFrame, some_line: Column) ->
     return combine_elements(folds.where(F.col("wanted") | is_invoice()), currency_groups(elements)).where("wanted")
 
 
-def merge_folds(folds: DataFrame) -> DataFrame:
-    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines.
-
-    Any further columns must be the same for all rows of an item, as those of its header are.
-    """
+@cache
+def _merged_totals() -> Mapping[str, Column]:
     sums = [f"{status}_{view}" for status in ("open", "paid") for view in _STORED_CURRENCIES]
     merged = {
         "open_lines": F.sum("open_lines"),
         **{name: money.total(name) for name in sums},
         "last_paid": F.max("last_paid"),
         "first_line": F.min_by("first_line", "first_line.doclinenum"),
-        **({"wanted": F.bool_or("wanted")} if "wanted" in folds.columns else {}),
+        "wanted": F.bool_or("wanted"),
     }
+    return {name: value.alias(name) for name, value in merged.items()}
+
+
+def merge_folds(folds: DataFrame) -> DataFrame:
+    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines.
+
+    Any further columns must be the same for all rows of an item, as those of its header are.
+    """
+    merged = _merged_totals()
     by_item = folds.groupBy(_key_hash(), *(name for name in folds.columns if name not in merged))
-    return by_item.agg(*(value.alias(name) for name, value in merged.items())).drop("key_hash")
+    return by_item.agg(*(merged[name] for name in folds.columns if name in merged)).drop("key_hash")
 
 
 def first_lines(lines: DataFrame, elements: DataFrame) -> DataFrame:
