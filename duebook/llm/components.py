@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.tasks import Columns, map_groups
 from duebook.operators.graph import connected_components
-from duebook.sources.scratch import materialize, materialize_and_measure
+from duebook.sources.scratch import materialize
 
 
 def _contract(links: pa.Table) -> Columns:
@@ -24,12 +24,11 @@ def _contract(links: pa.Table) -> Columns:
 def components(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
     """Every ``node`` at an end (``a``, ``b``) of a link, with the lowest node of its ``component``.
 
-    The links are counted and contracted to stars in groups of a bounded size. Where there are several groups, the
-    library's distributed graph walk joins their stars.
+    The links, which should be stored, are counted and contracted to stars in groups of a bounded size. Where there
+    are several groups, the library's distributed graph walk joins their stars.
     """
-    stored, measures = materialize_and_measure(links, rows=F.count("*"))
-    groups = measures["rows"] // links_per_task + 1
-    dealt = stored.withColumn("group", F.pmod(F.xxhash64("a", "b"), F.lit(groups)))
+    groups = links.count() // links_per_task + 1
+    dealt = links.select("a", "b").withColumn("group", F.pmod(F.xxhash64("a", "b"), F.lit(groups)))
     stars = materialize(map_groups(dealt, ["group"], _contract, "node long, component long"))
     if groups == 1:
         return stars

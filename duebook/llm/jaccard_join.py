@@ -12,11 +12,13 @@ might still reach the threshold have their sorted arrays intersected. A pair tha
    common, and each names a tile: the first set that has it. Two sets that link share a shingle early in that order,
    so each set joins the tiles of its early shingles, where it meets every set of another component. No link is lost.
 
-Shingles are compared by their 64-bit fingerprints.
+Shingles are compared by their 64-bit fingerprints. Only where very many sets come close to the threshold without
+reaching it does the number of cells, though not their size, grow with the square of that number.
 """
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,17 @@ _BITS_PER_SHINGLE = 4
 _CELL = ["tile", "band", "cell"]
 
 
+class Similarities(NamedTuple):
+    """``classes`` has each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id that it reaches.
+
+    ``links`` has a ``doc_id``, a smaller ``other_id`` and their ``jaccard``: not all pairs, but enough to connect
+    every class, so that each membership can be traced.
+    """
+
+    classes: DataFrame
+    links: DataFrame
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct fingerprints of each text's shingles, end to end, and their offsets."""
     words = Words.between_spaces(pc.ascii_lower(texts))
@@ -198,7 +211,7 @@ def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _link_cell(cell: pa.Table, threshold: Fraction) -> Columns:
-    """Pairs of components that the links within a cell join, one pair for each merger."""
+    """One link, with its similarity, for each merger of two components within a cell."""
     over, under = threshold.as_integer_ratio()
     cell = cell.sort_by([("size", "ascending"), ("node", "ascending")])
     sizes, labels = cell["size"].to_numpy(), cell["component"].to_numpy().copy()
@@ -216,33 +229,37 @@ def _link_cell(cell: pa.Table, threshold: Fraction) -> Columns:
             overlap = np.count_nonzero(places_in(sets[row], sets[other]) >= 0)
             if overlap * (over + under) >= (sizes[other] + sizes[row]) * over:
                 lower, higher = sorted((labels[row], labels[other]))
-                mergers.append((higher, lower))
+                mergers.append((row, other, overlap))
                 labels[labels == higher] = lower
                 others = others[labels[others] != lower]
-    return np.array(mergers, np.int64).reshape(-1, 2).T
+    rows, others, overlaps = np.array(mergers, np.int64).reshape(-1, 3).T
+    return cell["node"].take(rows), cell["node"].take(others), overlaps / (sizes[rows] + sizes[others] - overlaps)
 
 
-def _connect(candidates: DataFrame, sets: DataFrame, sharing: DataFrame, threshold: Fraction, chunk: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link. ``candidates`` are profiles with their nodes."""
+def _connect(
+    candidates: DataFrame, sets: DataFrame, sharing: DataFrame, threshold: Fraction, chunk_weight: int
+) -> DataFrame:
+    """Links between nodes that connect all that any links would. ``candidates`` are profiles with their nodes."""
 
     def links_in(cells: DataFrame, among: DataFrame) -> DataFrame:
         filled = lookup(cells.select(*_CELL, "node", "size", "component"), among.drop("component"), ["node"], "inner")
-        return map_groups(filled, _CELL, partial(_link_cell, threshold=threshold), "a long, b long")
+        link = partial(_link_cell, threshold=threshold)
+        return materialize(map_groups(filled, _CELL, link, "a long, b long, jaccard double"))
 
     homes = candidates.selectExpr("node", "node AS component", "size", "explode(array(doc_id, home)) AS tile")
-    known = components(links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk), sets))
+    at_home = links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk_weight), sets)
 
-    labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), known, ["node"])
+    labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), components(at_home), ["node"])
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     with materialized(sets.join(_unfinished(labelled, sharing, threshold), "node")) as unfinished:
         members = materialize(_in_bands(_tile_members(unfinished, threshold), threshold))
-        return components(links_in(_crossing_cells(members, chunk), unfinished).union(known))
+        return at_home.union(links_in(_crossing_cells(members, chunk_weight), unfinished))
 
 
-def similarity_classes(
+def jaccard_join(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, chunk_weight: int = 2**20
-) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain of links reaches, per document.
+) -> Similarities:
+    """Group documents into the classes that chains of links form.
 
     Words are split at U+0020 and U+0009 to U+000D, with A to Z in lower case. Documents link when their sets have a
     Jaccard similarity of at least ``threshold``, which is taken to four decimals. A task holds about twice
@@ -262,13 +279,18 @@ def similarity_classes(
     nodes = may_link.groupBy("digest").agg(F.min("doc_id").alias("node"))
     candidates = materialize(lookup(may_link, nodes, ["digest"], "inner"))
     with materialized(_sets(texts, candidates.where("doc_id = node").select("node", "digest"), shingle_words)) as sets:
-        linked = lookup(candidates, _connect(candidates, sets, sharing, ratio, chunk_weight), ["node"])
-    return linked.unionByName(profiles.where(~_may_link(ratio)), allowMissingColumns=True).selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(component, node, doc_id) AS component_id"
+        links = _connect(candidates, sets, sharing, ratio, chunk_weight)
+    classes = (
+        lookup(candidates, components(links), ["node"])
+        .unionByName(profiles.where(~_may_link(ratio)), allowMissingColumns=True)
+        .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node, doc_id) AS component_id")
     )
+    between_nodes = links.selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS other_id", "jaccard").distinct()
+    to_nodes = candidates.where("doc_id != node").select("doc_id", "node", F.lit(1.0))
+    return Similarities(classes, between_nodes.union(to_nodes))
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The document with the smallest id of each class, with all its rows and columns. Rows without an id stay."""
-    copies = similarity_classes(docs, threshold, shingle_words).where("doc_id != component_id").select("doc_id")
+    copies = jaccard_join(docs, threshold, shingle_words).classes.where("doc_id != component_id").select("doc_id")
     return docs.join(materialize(copies), "doc_id", "left_anti").to(docs.schema)

@@ -1,7 +1,7 @@
 """A quality classifier, co-trained on two views of each document: its text's content and its page's metadata.
 
 For every fault that the labels name, each view has a logistic regression of its own. In each step, both score a
-fresh part of the unlabelled documents, and each hands its most confident verdicts to the other as new examples; over
+fresh part of the unlabelled documents, and each hands its most confident predictions to the other as new examples; over
 all steps, every unlabelled document is offered once. A fifth of the labelled documents is kept out of all fitting. It
 calibrates each view, and then the weights with which the two are combined.
 
@@ -38,7 +38,7 @@ class CoTraining:
     """At most ``max_labelled`` labelled documents are used, chosen by the hash of their ids.
 
     A view gets up to ``features_per_fault`` features for each fault. In each of the ``steps`` it hands over, per fault
-    and verdict, up to ``growth`` times the labelled documents, if its calibrated probability is at least
+    and class, up to ``growth`` times the labelled documents, if its calibrated probability is at least
     ``confidence``. These examples count ``pseudo_weight`` times as much as a labelled one.
     """
 
@@ -52,10 +52,10 @@ class CoTraining:
 
 
 class _Examples(NamedTuple):
-    """A row of feature ``bits`` per document, and for each fault its verdict: 1, 0, or NaN if there is none."""
+    """A row of feature ``bits`` per document, and for each fault its target: 1, 0, or NaN if there is none."""
 
     bits: np.ndarray
-    verdicts: np.ndarray
+    targets: np.ndarray
     weight: float = 1.0
 
 
@@ -145,8 +145,8 @@ def _pages(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), *(value.alias(name) for name, value in _inputs(metadata).items()))
 
 
-def _verdicts(rows: pa.RecordBatch | pa.Table, faults: int) -> np.ndarray:
-    return pc.list_flatten(rows["verdicts"]).to_numpy(zero_copy_only=False).reshape(len(rows), faults)
+def _targets(rows: pa.RecordBatch | pa.Table, faults: int) -> np.ndarray:
+    return pc.list_flatten(rows["targets"]).to_numpy(zero_copy_only=False).reshape(len(rows), faults)
 
 
 def _evidence(faulty: Column, sound: Column, all_faulty: Column, all_sound: Column) -> Column:
@@ -165,14 +165,14 @@ def _select_features(training: DataFrame, totals: list[tuple[int, int]], per_fau
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for docs in slices:
-            verdicts = _verdicts(docs, len(totals))
+            targets = _targets(docs, len(totals))
             for number, view in enumerate(VIEWS.values()):
                 rows, features = distinct(*map(np.concatenate, zip(*view(docs))))
                 features, places = np.unique(features, return_inverse=True)
-                counts = [np.bincount(places, column[rows] == verdict) for column in verdicts.T for verdict in (1, 0)]
+                counts = [np.bincount(places, column[rows] == target) for column in targets.T for target in (1, 0)]
                 yield np.full(len(features), number), features, *counts
 
-    names = [f"{verdict}_{fault}" for fault in range(len(totals)) for verdict in ("faulty", "sound")]
+    names = [f"{target}_{fault}" for fault in range(len(totals)) for target in ("faulty", "sound")]
     chosen = np.empty((0, 3), np.int64)
     if totals:
         schema = ", ".join(["view int", "feature long", *(f"{name} int" for name in names)])
@@ -198,7 +198,7 @@ def _fit_views(space: _FeatureSpace, lessons: list[list[_Examples]], calibration
     faults, n_views, width = space.used.shape
     views, blend = np.zeros((faults, n_views, width + 1)), np.zeros((faults, n_views + 1))
     evenly = np.ones(len(calibration.bits))
-    for fault, truth in enumerate(calibration.verdicts.T):
+    for fault, truth in enumerate(calibration.targets.T):
         for coefficients, used, own in zip(views[fault], space.used[fault], lessons):
             parts = [(bits[:, used], said[:, fault], np.full(len(bits), weight)) for bits, said, weight in own]
             fitted = _fit_logistic(*map(np.concatenate, zip(*parts)), expected=np.zeros(used.sum() + 1))
@@ -212,7 +212,7 @@ def _fit_views(space: _FeatureSpace, lessons: list[list[_Examples]], calibration
 
 
 def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, quota: int) -> list[_Examples]:
-    """Each view's most confident verdict of either kind in each of ``quota`` lots into which the pool is dealt."""
+    """Each view's most confident prediction of either kind in each of ``quota`` lots into which the pool is dealt."""
 
     def nominate(docs: pa.RecordBatch) -> Columns:
         bits = model.space.bits(docs)
@@ -226,22 +226,22 @@ def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, q
     lots = ["view", "fault", "faulty", "lot"]
     chosen = nominated.groupBy(*lots).agg(F.max(F.struct("margin", "bits"))["bits"].alias("bits")).toArrow()
     chosen = chosen.sort_by([(name, "ascending") for name in lots])
-    verdicts = np.full((len(chosen), len(model.faults)), np.nan)
-    verdicts[np.arange(len(chosen)), chosen["fault"].to_numpy()] = chosen["faulty"].to_numpy()
+    targets = np.full((len(chosen), len(model.faults)), np.nan)
+    targets[np.arange(len(chosen)), chosen["fault"].to_numpy()] = chosen["faulty"].to_numpy()
     bits, teachers = model.space.unpack(chosen["bits"]), chosen["view"].to_numpy()
-    return [_Examples(bits[teachers == view], verdicts[teachers == view], settings.pseudo_weight) for view in (0, 1)]
+    return [_Examples(bits[teachers == view], targets[teachers == view], settings.pseudo_weight) for view in (0, 1)]
 
 
 def _labelled_examples(sample: DataFrame, space: _FeatureSpace) -> list[_Examples]:
     """The training examples and the calibration examples."""
 
     def describe(docs: pa.RecordBatch) -> Columns:
-        return docs["doc_id"], docs["calibrates"], docs["verdicts"], _pack(space.bits(docs))
+        return docs["doc_id"], docs["calibrates"], docs["targets"], _pack(space.bits(docs))
 
-    schema = "doc_id long, calibrates boolean, verdicts array<double>, bits binary"
+    schema = "doc_id long, calibrates boolean, targets array<double>, bits binary"
     rows = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
     parts = (rows.filter(pc.equal(rows["calibrates"], calibrates)) for calibrates in (False, True))
-    return [_Examples(space.unpack(part["bits"]), _verdicts(part, len(space.used))) for part in parts]
+    return [_Examples(space.unpack(part["bits"]), _targets(part, len(space.used))) for part in parts]
 
 
 def train(
@@ -254,16 +254,16 @@ def train(
     no labels at all, every document that has text is clean.
     """
     pages = _pages(docs, settings.metadata).where(F.col("text").rlike(r"\S"))
-    verdicts = F.array(*(F.max(test.cast("double")) for test in faults.values()))
-    rated = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(verdicts.alias("verdicts"))
+    targets = F.array(*(F.max(test.cast("double")) for test in faults.values()))
+    rated = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(targets.alias("targets"))
     sampled = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
     one_each = top_per_key(pages.join(F.broadcast(sampled), "doc_id"), ["doc_id"], ["text", "metadata"], 1)
     with materialized(one_each.withColumn("calibrates", F.hash("doc_id") % _CALIBRATION_EVERY == 0)) as sample:
-        said = _verdicts(sample.where("NOT calibrates").select("verdicts").toArrow(), len(faults))
+        said = _targets(sample.where("NOT calibrates").select("targets").toArrow(), len(faults))
         totals = {number: (int(np.sum(one == 1)), int(np.sum(one == 0))) for number, one in enumerate(said.T)}
         totals = {number: total for number, total in totals.items() if all(total)}
-        learnable = F.array(*(F.col("verdicts")[number] for number in totals)).cast("array<double>")
-        sample = sample.withColumn("verdicts", learnable)
+        learnable = F.array(*(F.col("targets")[number] for number in totals)).cast("array<double>")
+        sample = sample.withColumn("targets", learnable)
         space = _select_features(sample.where("NOT calibrates"), list(totals.values()), settings.features_per_fault)
         training, calibration = _labelled_examples(sample, space)
         lessons = [[training] for _ in VIEWS]

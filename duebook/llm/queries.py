@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import bpe, decontamination, language_id, quality, sharding, vector_search
-from duebook.llm.jaccard_join import similarity_classes
+from duebook.llm.jaccard_join import jaccard_join
 from duebook.llm.substring_dedup import remove_duplicate_spans
 from duebook.llm.token_counts import count_tokens
 from duebook.llm.token_store import TokenStore
@@ -97,7 +97,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document under links of a Jaccard similarity of 0.75 or more on five-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_table(spark, data_dir, "documents")).classes
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  two  words \n\n",
-    "no break   here　　 and\u0085 there  \x1c \x1f x ᠎ ​ y",
+    "no\u00a0break \u00a0 here\u3000\u3000 and\u0085 there\u2028 \x1c \x1f x \u180e \u200b y",
     "It's WE'LL they'Re  'd ' s 12345 3.14 a_b",
-    "ΟΔΟΣ İstanbul ẞ ǅ é ́a ﬁ Å",
-    "漢字かな交じり文、한국어 текст نص 😀👩‍👩‍👧 \U000e0001\U0010ffff",
+    "ΟΔΟΣ İstanbul ẞ ǅ e\u0301 \u0301a ﬁ Å",
+    "漢字かな交じり文、한국어 текст نص 😀👩\u200d👩\u200d👧 \U000e0001\U0010ffff",
     "a<|endoftext|>b  <|endoftext|> <|startoftext|><|ENDOFTEXT|> <s></s><unk> <0x41> ▁ ▁▁a",
     "nul\x00byte \x7f\xad",
     "a" * 3000,

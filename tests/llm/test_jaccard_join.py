@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duebook.llm.components import components
-from duebook.llm.jaccard_join import bitmaps, keep_one_per_class, similarity_classes
+from duebook.llm.jaccard_join import bitmaps, jaccard_join, keep_one_per_class
 from tests.llm.support import documents, odd_pairs, prose, with_clashing_columns, words_of
 from tests.support import frame, values
 
@@ -21,13 +21,18 @@ def lowest_connected(nodes, links):
     return labels
 
 
-def brute_force(pairs, percent=75, width=5):
+def sets_of(pairs, width):
     sets = {}
     for doc_id, text in pairs:
         words = [word.translate(LOWER) for word in words_of(text)]
         count = max(len(words) - width + 1, bool(words))
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(count)}
     sets.pop(None, None)
+    return sets
+
+
+def brute_force(pairs, percent=75, width=5):
+    sets = sets_of(pairs, width)
     candidates = combinations(filter(sets.get, sets), 2)
     links = [(a, b) for a, b in candidates if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     return sorted((doc_id, len(sets[doc_id]), label) for doc_id, label in lowest_connected(sets, links).items())
@@ -55,24 +60,27 @@ def families(draw):
 
 
 @pytest.mark.parametrize(("percent", "width", "chunk_weight"), [(75, 5, 2**20), (75, 5, 1500), (40, 3, 4000)])
-def test_classes_match_brute_force(spark, percent, width, chunk_weight):
+def test_classes_match_brute_force_and_true_links_span_them(spark, percent, width, chunk_weight):
     pairs = families(random.Random(chunk_weight))
-    classes = similarity_classes(documents(pairs).repartition(3), percent / 100, width, chunk_weight)
+    classes, links = jaccard_join(documents(pairs).repartition(3), percent / 100, width, chunk_weight)
     assert values(classes) == brute_force(pairs, percent, width)
+    sets, found = sets_of(pairs, width), values(links)
+    assert all(jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= percent / 100 for a, b, jaccard in found)
+    assert lowest_connected(sets, [link[:2] for link in found]) == dict(values(classes, "doc_id", "component_id"))
 
 
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
     texts = ["a b c d e f g h", "A B\nC d e f g", "a b c d e f", "É b", "é b", "é  B", "a b c d", None, " ", None]
     sizes, classes = [4, 3, 2, 1, 1, 1, 1, 0, 0, 0], [0, 0, 2, 3, 4, 4, 6, 7, 8, 9]
-    assert values(similarity_classes(documents(texts))) == list(zip(range(10), sizes, classes))
+    assert values(jaccard_join(documents(texts)).classes) == list(zip(range(10), sizes, classes))
 
 
 def test_odd_rows(spark):
     pairs = [*odd_pairs(), (101, prose(59_000)), (30, "short"), (30, prose(40, seed=3)), (31, prose(41, seed=3))]
     docs = with_clashing_columns(documents(pairs))
-    assert values(similarity_classes(docs)) == brute_force(pairs)
+    assert values(jaccard_join(docs).classes) == brute_force(pairs)
     assert values(keep_one_per_class(docs)) == values(docs.where("doc_id IS NULL OR doc_id NOT IN (31, 101)"))
-    assert similarity_classes(documents([])).count() == 0
+    assert jaccard_join(documents([])).classes.count() == 0
 
 
 def test_bitmaps_never_understate_an_overlap():

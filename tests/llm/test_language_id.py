@@ -54,7 +54,7 @@ def test_one_foreign_word_is_no_span_but_an_unknown_word_follows_its_script(spar
 
 
 def test_odd_rows(spark, model):
-    pairs = [*odd_pairs(), (30, "12 - 3 ́ 😀"), (31, "ελληνικά")]
+    pairs = [*odd_pairs(), (30, "12 - 3 \u0301 😀"), (31, "ελληνικά")]
     rows = identify(with_clashing_columns(documents(pairs)), model).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in pairs)
     for row in rows:
