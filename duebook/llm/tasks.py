@@ -26,6 +26,10 @@ Built = TypeVar("Built")
 # Arrays with an entry per word of this much text still fit the processor's cache.
 SLICE_BYTES = 2**20
 
+# Both the JVM and the worker hold several copies of a batch, so Spark's default of 64 MB is lowered unless it is set.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7680k"
+
 _supplied_applications: set[str] = set()
 
 
@@ -69,6 +73,8 @@ def _turn_to(operation: uuid.UUID) -> None:
 
 def _new_operation(spark: SparkSession) -> uuid.UUID:
     _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return uuid.uuid4()
 
 
