@@ -12,6 +12,9 @@ might still reach the threshold have their sorted arrays intersected. A pair tha
    common, and each names a tile: the first set that has it. Two sets that link share a shingle early in that order,
    so each set joins the tiles of its early shingles, where it meets every set of another component. No link is lost.
 
+``jaccard_join`` needs only enough links to connect each class. ``every_link`` finds them all, by going from the first
+step to the third with each node as a component of its own.
+
 Shingles are compared by their 64-bit fingerprints. Only where very many sets come close to the threshold without
 reaching it does the number of cells, though not their size, grow with the square of that number.
 """
@@ -54,6 +57,17 @@ class Similarities(NamedTuple):
     links: DataFrame
 
 
+class LinkGraph(NamedTuple):
+    """``members`` has each ``doc_id``, its ``representative_id`` and ``n_links``, the other documents it links with.
+
+    A representative is the first document with the same set. ``links`` has a ``doc_id``, a smaller ``other_id`` and
+    their ``jaccard`` for every two representatives that link; it stands for all pairs of their members.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct fingerprints of each text's shingles, end to end, and their offsets."""
     words = Words.between_spaces(pc.ascii_lower(texts))
@@ -210,14 +224,14 @@ def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return rows.reshape(len(sizes), width)
 
 
-def _link_cell(cell: pa.Table, threshold: Fraction) -> Columns:
-    """One link, with its similarity, for each merger of two components within a cell."""
+def _link_cell(cell: pa.Table, threshold: Fraction, merging: bool) -> Columns:
+    """A cell's links between components, with their similarity. With ``merging``, each link makes two of them one."""
     over, under = threshold.as_integer_ratio()
     cell = cell.sort_by([("size", "ascending"), ("node", "ascending")])
     sizes, labels = cell["size"].to_numpy(), cell["component"].to_numpy().copy()
     shingles = pc.list_flatten(cell["shingles"]).to_numpy()
     sets, signatures = np.split(shingles, np.cumsum(sizes[:-1])), bitmaps(shingles, sizes)
-    mergers = []
+    links = []
     for row, first in enumerate(np.searchsorted(sizes * under, sizes * over)):
         others = first + np.flatnonzero(labels[first:row] != labels[row])
         differing = np.bitwise_count(signatures[others] ^ signatures[row]).sum(axis=1, dtype=np.int64)
@@ -228,32 +242,53 @@ def _link_cell(cell: pa.Table, threshold: Fraction) -> Columns:
             other, others = others[0], others[1:]
             overlap = np.count_nonzero(places_in(sets[row], sets[other]) >= 0)
             if overlap * (over + under) >= (sizes[other] + sizes[row]) * over:
-                lower, higher = sorted((labels[row], labels[other]))
-                mergers.append((row, other, overlap))
-                labels[labels == higher] = lower
-                others = others[labels[others] != lower]
-    rows, others, overlaps = np.array(mergers, np.int64).reshape(-1, 3).T
+                links.append((row, other, overlap))
+                if merging:
+                    lower, higher = sorted((labels[row], labels[other]))
+                    labels[labels == higher] = lower
+                    others = others[labels[others] != lower]
+    rows, others, overlaps = np.array(links, np.int64).reshape(-1, 3).T
     return cell["node"].take(rows), cell["node"].take(others), overlaps / (sizes[rows] + sizes[others] - overlaps)
 
 
+def _links_in(cells: DataFrame, sets: DataFrame, threshold: Fraction, merging: bool = True) -> DataFrame:
+    filled = lookup(cells.select(*_CELL, "node", "size", "component"), sets.drop("component"), ["node"], "inner")
+    link = partial(_link_cell, threshold=threshold, merging=merging)
+    return materialize(map_groups(filled, _CELL, link, "a long, b long, jaccard double"))
+
+
+def _each_once(links: DataFrame) -> DataFrame:
+    return links.selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS other_id", "jaccard").distinct()
+
+
 def _connect(
     candidates: DataFrame, sets: DataFrame, sharing: DataFrame, threshold: Fraction, chunk_weight: int
 ) -> DataFrame:
     """Links between nodes that connect all that any links would. ``candidates`` are profiles with their nodes."""
-
-    def links_in(cells: DataFrame, among: DataFrame) -> DataFrame:
-        filled = lookup(cells.select(*_CELL, "node", "size", "component"), among.drop("component"), ["node"], "inner")
-        link = partial(_link_cell, threshold=threshold)
-        return materialize(map_groups(filled, _CELL, link, "a long, b long, jaccard double"))
-
     homes = candidates.selectExpr("node", "node AS component", "size", "explode(array(doc_id, home)) AS tile")
-    at_home = links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk_weight), sets)
+    at_home = _links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk_weight), sets, threshold)
 
     labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), components(at_home), ["node"])
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     with materialized(sets.join(_unfinished(labelled, sharing, threshold), "node")) as unfinished:
         members = materialize(_in_bands(_tile_members(unfinished, threshold), threshold))
-        return at_home.union(links_in(_crossing_cells(members, chunk_weight), unfinished))
+        return at_home.union(_links_in(_crossing_cells(members, chunk_weight), unfinished, threshold))
+
+
+class _Corpus:
+    """The first step: ``candidates`` are the profiles that may link, with their nodes, and ``loners`` the others."""
+
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int) -> None:
+        self.threshold = Fraction(round(threshold * 10_000), 10_000)
+        if not 0 < self.threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
+        texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+        self.sharing = materialize(_sharing(texts, shingle_words))
+        profiles = materialize(_profiles(texts, self.sharing, shingle_words))
+        may_link, self.loners = profiles.where(_may_link(self.threshold)), profiles.where(~_may_link(self.threshold))
+        nodes = may_link.groupBy("digest").agg(F.min("doc_id").alias("node"))
+        self.candidates = materialize(lookup(may_link, nodes, ["digest"], "inner"))
+        self.sets = _sets(texts, self.candidates.where("doc_id = node").select("node", "digest"), shingle_words)
 
 
 def jaccard_join(
@@ -269,25 +304,47 @@ def jaccard_join(
     like. Rows without an id are left out. Rows that share an id are one document, with the largest of their sets.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ratio = Fraction(round(threshold * 10_000), 10_000)
-    if not 0 < ratio <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    sharing = materialize(_sharing(texts, shingle_words))
-    profiles = materialize(_profiles(texts, sharing, shingle_words))
-    may_link = profiles.where(_may_link(ratio))
-    nodes = may_link.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    candidates = materialize(lookup(may_link, nodes, ["digest"], "inner"))
-    with materialized(_sets(texts, candidates.where("doc_id = node").select("node", "digest"), shingle_words)) as sets:
-        links = _connect(candidates, sets, sharing, ratio, chunk_weight)
+    corpus = _Corpus(docs, threshold, shingle_words)
+    with materialized(corpus.sets) as sets:
+        links = _connect(corpus.candidates, sets, corpus.sharing, corpus.threshold, chunk_weight)
     classes = (
-        lookup(candidates, components(links), ["node"])
-        .unionByName(profiles.where(~_may_link(ratio)), allowMissingColumns=True)
+        lookup(corpus.candidates, components(links), ["node"])
+        .unionByName(corpus.loners, allowMissingColumns=True)
         .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node, doc_id) AS component_id")
     )
-    between_nodes = links.selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS other_id", "jaccard").distinct()
-    to_nodes = candidates.where("doc_id != node").select("doc_id", "node", F.lit(1.0))
-    return Similarities(classes, between_nodes.union(to_nodes))
+    to_nodes = corpus.candidates.where("doc_id != node").select("doc_id", "node", F.lit(1.0))
+    return Similarities(classes, _each_once(links).union(to_nodes))
+
+
+def every_link(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, chunk_weight: int = 2**17
+) -> LinkGraph:
+    """All links between different sets, and each document's number of links. Odd rows are as in ``jaccard_join``.
+
+    Documents with the same set are counted and never paired. Near copies each keep their links, so time and output
+    grow with the number of these, while ``chunk_weight`` bounds what one task finds at a time. A null or blank text
+    represents itself and has no link.
+    """
+    corpus = _Corpus(docs, threshold, shingle_words)
+    with materialized(corpus.sets.withColumn("component", F.col("node"))) as sets:
+        in_tiles = materialize(_in_bands(_tile_members(sets, corpus.threshold), corpus.threshold))
+        found = _links_in(_crossing_cells(in_tiles, chunk_weight), sets, corpus.threshold, merging=False)
+    links = materialize(_each_once(found))
+    copies = corpus.candidates.groupBy(F.col("node").alias("partner")).count()
+    both_ways = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (node, partner)")
+    degrees = (
+        lookup(both_ways, copies, ["partner"], "inner")
+        .select("node", "count")
+        .union(copies.select("partner", F.col("count") - 1))
+        .groupBy("node")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    members = (
+        lookup(corpus.candidates, degrees, ["node"])
+        .unionByName(corpus.loners, allowMissingColumns=True)
+        .selectExpr("doc_id", "coalesce(node, doc_id) AS representative_id", "coalesce(n_links, 0) AS n_links")
+    )
+    return LinkGraph(members, links)
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:

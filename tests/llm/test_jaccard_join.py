@@ -1,12 +1,13 @@
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from duebook.llm.components import components
-from duebook.llm.jaccard_join import bitmaps, jaccard_join, keep_one_per_class
+from duebook.llm.jaccard_join import bitmaps, every_link, jaccard_join, keep_one_per_class
 from tests.llm.support import documents, odd_pairs, prose, with_clashing_columns, words_of
 from tests.support import frame, values
 
@@ -69,6 +70,26 @@ def test_classes_match_brute_force_and_true_links_span_them(spark, percent, widt
     assert lowest_connected(sets, [link[:2] for link in found]) == dict(values(classes, "doc_id", "component_id"))
 
 
+@pytest.mark.parametrize(("percent", "width", "chunk_weight"), [(75, 5, 2**17), (40, 3, 9000)])
+def test_every_link_and_every_count_matches_brute_force(spark, percent, width, chunk_weight):
+    texts = [text for _, text in families(random.Random(percent))]
+    pairs = [*odd_pairs(), (101, prose(59_000)), *enumerate([*texts, *texts[:40], *[texts[0]] * 200, "", None], 200)]
+    members, links = every_link(with_clashing_columns(documents(pairs)), percent / 100, width, chunk_weight)
+
+    sets = {doc_id: frozenset(shingles) for doc_id, shingles in sorted(sets_of(pairs, width).items(), reverse=True)}
+    firsts = {shingles: doc_id for doc_id, shingles in sets.items() if shingles}
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(filter(sets.get, sets), 2))
+    rated = ((a, b, overlap, len(sets[a]) + len(sets[b]) - overlap) for a, b, overlap in overlaps)
+    expected = [(a, b, overlap / union) for a, b, overlap, union in rated if 100 * overlap >= percent * union]
+    counts = Counter(doc_id for link in expected for doc_id in link[:2])
+    assert values(members) == sorted((doc_id, firsts.get(sets[doc_id], doc_id), counts[doc_id]) for doc_id in sets)
+    assert values(links) == sorted(link for link in expected if all(firsts[sets[end]] == end for end in link[:2]))
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert [rows.count() for rows in every_link(documents([]))] == [0, 0]
+
+
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
     texts = ["a b c d e f g h", "A B\nC d e f g", "a b c d e f", "É b", "é b", "é  B", "a b c d", None, " ", None]
     sizes, classes = [4, 3, 2, 1, 1, 1, 1, 0, 0, 0], [0, 0, 2, 3, 4, 4, 6, 7, 8, 9]
