@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,21 +93,56 @@ def _scripts(words: Words) -> np.ndarray:
     return _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, words.texts.characters(words.starts)[0], "right") - 1]
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _carried(totals: np.ndarray, penalty: float) -> np.ndarray:
+    """What each label starts the next word with: its lag behind the best, or the price of switching from that."""
+    return np.maximum(totals - totals.max(axis=1, keepdims=True), -penalty)
+
+
+def _advance(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entering: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some lanes and their totals. All lanes advance together, a word at a time."""
+    longest_first = np.argsort(-lengths)
+    active = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
+    words = starts[longest_first][ranges(0, active)] + owners_of(active)
+    totals, carried = scores[words], entering[longest_first]
+    for start, stop in pairwise(offsets_of(active).tolist()):
+        totals[start:stop] += carried[: stop - start]
+        carried = _carried(totals[start:stop], penalty)
+    return words, totals
+
+
+def _best_totals(scores: np.ndarray, offsets: np.ndarray, penalty: float, lane_words: int) -> np.ndarray:
+    """The best total with which each word can have each label, less the best total of the word before.
+
+    Texts are cut into lanes, which at first start as a text does. A lane is run again whenever the one before it hands
+    over something else. Since no lag exceeds the penalty, a lane soon forgets its start, and two passes mostly do.
+    """
+    lanes = -(-np.diff(offsets) // lane_words)
+    places = ranges(0, lanes)
+    starts = np.repeat(offsets[:-1], lanes) + places * lane_words
+    lengths, is_continued = np.diff(starts, append=len(scores)), np.append(places[1:] > 0, False)
+    totals, entering = np.empty_like(scores), np.zeros((len(starts), scores.shape[1]), scores.dtype)
+    stale = np.arange(len(starts))
+    while len(stale):
+        words, found = _advance(scores, starts[stale], lengths[stale], entering[stale], penalty)
+        totals[words] = found
+        following = stale[is_continued[stale]] + 1
+        handed = _carried(totals[starts[following] - 1], penalty)
+        stale = following[(handed != entering[following]).any(axis=1)]
+        entering[following] = handed
+    return totals
+
+
+def viterbi(
+    scores: np.ndarray, offsets: np.ndarray, penalty: float, lane_words: int = 1024
+) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span of the best labellings, in order.
 
-    ``scores`` has a row per word and a column per label, and ``offsets`` divides the rows into texts. All texts
-    advance together, a word at a time.
+    ``scores`` has a row per word and a column per label, and ``offsets`` divides the rows into texts. ``lane_words``
+    changes only the speed.
     """
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)
-    active = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    by_step = offsets[longest_first][ranges(0, active)] + owners_of(active)
-    totals, steps = scores[by_step], offsets_of(active).tolist()
-    for earlier, start, stop in zip(steps, steps[1:], steps[2:]):
-        before = totals[earlier : earlier + stop - start]
-        totals[start:stop] += np.maximum(before - before.max(axis=1, keepdims=True), -penalty)
-    totals[by_step] = totals.copy()
+    totals = _best_totals(scores, offsets, penalty, lane_words)
 
     # A path enters a label right after the last word at which that label trailed by more than the penalty.
     words, best = np.arange(len(totals), dtype=np.int32), totals.argmax(axis=1)
@@ -171,14 +207,16 @@ class LanguageModel:
         )
 
 
-def train(examples: DataFrame, max_languages: int = 200) -> LanguageModel:
+def train(examples: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count a model from every row that has both ``text`` and ``lang``; a repeated row counts each time.
 
-    The model has a fixed size per language, and knows the ``max_languages`` that have the most rows.
+    Every language is learned. Each takes 0.8 MB in a task, so more than ``max_languages`` are an error.
     """
     labelled = examples.select("text", F.col("lang").cast("string")).dropna()
-    most_rows = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    most_rows = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1)
     languages = [row.lang for row in most_rows.collect()] or [UNDETERMINED]
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; clean it, or raise max_languages")
     shape = (*_TABLES, len(languages))
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

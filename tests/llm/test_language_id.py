@@ -25,11 +25,12 @@ def model(spark):
     return train(with_clashing_columns(frame("text string, lang string", rows + odd)))
 
 
+@pytest.mark.parametrize("lane_words", [1, 3, 1024])
 @pytest.mark.parametrize("penalty", [0.0, 1.0, 50.0])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+def test_viterbi_finds_the_best_of_all_labellings(penalty, lane_words):
     offsets = np.array([0, 6, 6, 7, 14, 18, 18])
     scores = np.random.default_rng(3).normal(size=(18, 3)) * 2
-    starts, labels = viterbi(scores, offsets, penalty)
+    starts, labels = viterbi(scores, offsets, penalty, lane_words)
     found = np.repeat(labels, np.diff(starts, append=18))
     for start, stop in pairwise(offsets):
         totals = {
@@ -40,6 +41,23 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
         assert tuple(found[start:stop]) == max(totals, key=totals.get, default=())
 
 
+def test_lanes_change_no_span_even_where_a_lead_must_last_through_many():
+    offsets = np.array([0, 3000, 3000, 5000])
+    scores = np.random.default_rng(4).normal(size=(5000, 4)).astype(np.float32)
+    scores[500:1500] = 0
+    scores[3500:] *= 0.01
+    in_one_lane = viterbi(scores, offsets, 6.0, lane_words=5000)
+    assert len(in_one_lane[0]) > 10
+    np.testing.assert_array_equal(viterbi(scores, offsets, 6.0, lane_words=64), in_one_lane)
+
+
+def test_no_language_is_silently_left_out(spark):
+    examples = frame("text string, lang string", [(text_in(language, 5), language) for language in SYLLABLES])
+    assert train(examples, max_languages=3).languages == list(SYLLABLES)
+    with pytest.raises(ValueError, match="more than 2"):
+        train(examples, max_languages=2)
+
+
 def test_spans_of_mixed_text(spark, model):
     parts = [("aa", text_in("aa", 40).upper()), ("bb", text_in("bb", 12)), ("cc", text_in("cc", 1))]
     text = "« " + " — ".join(part for _, part in parts) + " »"
