@@ -23,6 +23,7 @@ from duebook.feeds import jobs as feeds
 from duebook.forecasting import jobs as forecasting
 from duebook.functions.dates import DayWindow
 from duebook.ledger import jobs as ledger
+from duebook.ledger.rejects import retry_items
 from duebook.plans.nightly import NightlyRun
 from duebook.plans.status import high_water_marks, obsolete_folders, quarantine_summary
 from duebook.session import build_session
@@ -146,6 +147,15 @@ def resync(run: Invocation) -> None:
     enrichment.resync_days(run.sources, run.workspace, run.stamp, run.args.days)
 
 
+@_job(output={"help": "a new folder for each item's outcome and violations, as Parquet"})
+def retry_rejects(run: Invocation) -> None:
+    """Load the quarantined items that have been corrected in the ledger."""
+    outcomes = retry_items(run.sources, run.workspace, run.stamp)
+    if run.args.output:
+        outcomes.write.parquet(run.args.output)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
 @_job(history_days=_HISTORY_DAYS)
 def trim_items(run: Invocation) -> None:
     """Drop the items that cleared before the history began."""

@@ -24,6 +24,7 @@ from duebook.functions.documents import (
     is_posted,
     is_receivable_line,
 )
+from duebook.functions.text import as_number, clean
 from duebook.operators.columns import conform_schema, project_columns
 from duebook.operators.joins import having_key_in, lookup, sieve
 from duebook.rules import COMPANIES
@@ -226,6 +227,23 @@ def all_invoices(sources: Sources) -> DataFrame:
     return all_items(sources, is_invoice())
 
 
+def items_of_documents(sources: Sources, documents: DataFrame) -> DataFrame:
+    """The current state of all items of some documents, named by ``cmpcode``, ``doctype`` and ``docnum`` as extracted.
+
+    A null there stands for every value that the extract could not read.
+    """
+    extracted = {"named_cmpcode": clean("cmpcode"), "named_type": clean("doccode"), "named_number": as_number("docnum")}
+    key = list(extracted)
+    wanted = documents.select("cmpcode", "doctype", "docnum").toDF(*key)
+
+    def among_them(rows: DataFrame) -> DataFrame:
+        sieved = sieve(rows.where(is_in_scope()).withColumns(extracted), wanted, key)
+        return having_key_in(sieved, wanted, key, nulls_match=True).drop(*key)
+
+    folded = fold_items(among_them(item_lines(sources.lines)), sources.elements).where(has_amount())
+    return describe_items(join_documents(folded, among_them(sources.heads), sources.companies))
+
+
 def open_items(sources: Sources, today: date) -> DataFrame:
     """The items that have an open line and were entered before ``today``, so that only whole days count."""
     entered = _items_with(sources, is_open_line()).where(F.col("inpdate") < timestamp(today))

@@ -23,11 +23,14 @@ from duebook.workspace import Workspace
 ALTERNATE_COLUMNS = ("altcurr", "orgval_alt", "openval_alt", "payval_alt")
 
 
-def _admit_items(workspace: Workspace, name: str, extract: DataFrame, as_of: datetime) -> DataFrame:
-    """The fitting items as master rows. Their derived dates are empty, so enrichment derives them afresh."""
+def as_master_items(extract: DataFrame, as_of: datetime) -> DataFrame:
+    """Extracted items as master rows. Their derived dates are empty, so enrichment derives them afresh."""
     no_date = F.lit(None).cast("date")
-    fitting = workspace.admit(name, extract, ITEM_EXTRACT)
-    return stamp_lastmod(fitting.withColumns({"k84acctdate": no_date, "duedate": no_date}), as_of)
+    return stamp_lastmod(extract.withColumns({"k84acctdate": no_date, "duedate": no_date}), as_of)
+
+
+def _admit_items(workspace: Workspace, name: str, extract: DataFrame, as_of: datetime) -> DataFrame:
+    return as_master_items(workspace.admit(name, extract, ITEM_EXTRACT), as_of)
 
 
 def _admit_settlements(sources: Sources, workspace: Workspace, window: DayWindow, as_of: datetime) -> DataFrame:

@@ -43,6 +43,7 @@ def test_a_night_then_maintenance_then_a_roll_back(duebook, workspace, tmp_path)
         duebook("resync")
     for command in (
         "resync --days 3",
+        "retry-rejects",
         "repair-alternate-amounts",
         "backfill-statements --first 2016-06-01 --last 2016-06-30 --load",
         "rebuild-receivables --history-days 30",
