@@ -12,17 +12,19 @@ system will do. The folder ``parts`` is written last, and tells where each task'
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Iterator
-from itertools import chain
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from duebook.llm import elias_fano
-from duebook.llm.arrays import as_binary, offsets_of
+from duebook.llm.arrays import as_binary, from_binary, offsets_of
 from duebook.llm.elias_fano import EliasFano
 from duebook.llm.tasks import Columns, ids_and_texts, kept_in_worker, map_partitions
 from duebook.llm.vocabularies import TOKEN_ID, WordwiseEncoder, has_plain_added_tokens
@@ -41,10 +43,51 @@ _LARGE_ROWS = {
     "compression": "zstd",
 }
 _SEGMENT_TEXT_BYTES = 4 * 2**20
-_WORDS_PER_CALL = 256
-
-
-class _LibraryEncoder:
+_WORDS_PER_CALL = 64
+# How byte-level vocabularies write the blank.
+_BLANK = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+_SENTENCE_MARKS = set(".,;:!?")
+# Code points below this take at most two bytes: the Latin, Greek, Cyrillic, Hebrew and Arabic alphabets.
+_END_OF_ALPHABETS = 0x800
+
+
+def _splits_into_words(definition: dict) -> bool:
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    return (
+        definition["normalizer"] is None
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and has_plain_added_tokens(definition)
+    )
+
+
+def _plain_word_pattern(library: Tokenizer, tokens: Iterable[str]) -> str:
+    """Words that come out the same when they are run together and not split by the library's costly pattern.
+
+    They are a blank and then what the library takes for letters, none of which stands before a blank in any token.
+    """
+    before_blank = {left for token in tokens for left, right in pairwise(token) if right == _BLANK}
+    letters = ""
+    for character in map(chr, range(_END_OF_ALPHABETS)):
+        (piece, _), *others = library.pre_tokenizer.pre_tokenize_str("a" + character)
+        if not others and piece[-1] not in before_blank:
+            letters += character
+    return f"^ [{letters}]+$" if letters else "^$"
+
+
+def _phrases(words: Iterable[str]) -> list[list[str]]:
+    """Runs of words between which the library's pattern is sure to split."""
+    phrases: list[list[str]] = []
+    for previous, word in pairwise([" ", *words]):
+        if not previous[-1].isspace() and word[0] in " \n" and len(phrases[-1]) < _WORDS_PER_CALL:
+            phrases[-1].append(word)
+        else:
+            phrases.append([word])
+    return phrases
+
+
+class LibraryEncoder:
     """The tokenizers library, asked once per distinct word where the tokenizer's splitting allows that."""
 
     def __init__(self, tokenizer_file: bytes) -> None:
@@ -53,37 +96,41 @@ class _LibraryEncoder:
         self._library.no_padding()
         self.vocabulary_size = max(self._library.get_vocab().values()) + 1
         definition = json.loads(tokenizer_file)
-        splitter = definition["pre_tokenizer"] or {}
         self._wordwise = None
-        if (
-            definition["normalizer"] is None
-            and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-            and has_plain_added_tokens(definition)
-        ):
-            self._wordwise = WordwiseEncoder(self._encode_words)
+        if _splits_into_words(definition):
+            vocabulary, added = definition["model"]["vocab"], definition["added_tokens"]
+            marks = _SENTENCE_MARKS.difference(*(token["content"] for token in added))
+            self._wordwise = WordwiseEncoder(self._encode_words, marks)
+            self._plain_word = _plain_word_pattern(self._library, vocabulary)
             self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
-            for token, number in definition["model"]["vocab"].items():
+            for token, number in vocabulary.items():
                 self._token_bytes[number] = len(token)
-            for token in definition["added_tokens"]:
+            for token in added:
                 self._token_bytes[token["id"]] = len(token["content"].encode())
 
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [self._library.encode(text, add_special_tokens=False).ids for text in texts]
+    def _encode_texts(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A batch of one text stays on the task's own thread.
+        lists = [self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), TOKEN_ID), offsets_of(list(map(len, lists)))
 
+    def _encode_phrases(self, phrases: list[list[str]], split: bool) -> np.ndarray:
+        self._library.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=split)
+        return self._encode_texts(map("".join, phrases))[0]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words that cannot run into one another share a call, and are told apart again by their bytes."""
-        phrases: list[list[str]] = []
-        for previous, word in zip([" ", *words], words):
-            if not previous[-1].isspace() and word[0] in " \n" and len(phrases[-1]) < _WORDS_PER_CALL:
-                phrases[-1].append(word)
-            else:
-                phrases.append([word])
-        ids, _ = self._encode_texts(list(map("".join, phrases)))
-        word_starts = offsets_of([len(word.encode()) for word in words])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
+        column = pa.array(words, pa.large_string())
+        is_plain = pc.match_substring_regex(column, self._plain_word).to_numpy(zero_copy_only=False)
+        plain, others = (list(compress(words, chosen.tolist())) for chosen in (is_plain, ~is_plain))
+        runs = [plain[start : start + _WORDS_PER_CALL] for start in range(0, len(plain), _WORDS_PER_CALL)]
+        ids = np.append(self._encode_phrases(runs, split=False), self._encode_phrases(_phrases(others), split=True))
+        order = np.argsort(~is_plain, kind="stable")
+        word_starts = offsets_of(pc.binary_length(column).to_numpy()[order])
+        packed = as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts))
+        return from_binary(packed.take(np.argsort(order)), TOKEN_ID)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their offsets."""
         return self._wordwise.encode(texts) if self._wordwise else self._encode_texts(texts.fill_null("").to_pylist())
 
 
@@ -126,7 +173,7 @@ class TokenStore:
         def build(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             start = 0
             for rows in slices:
-                encoder, doc_ids = kept_in_worker(_LibraryEncoder, tokenizer_file), rows["doc_id"].to_numpy()
+                encoder, doc_ids = kept_in_worker(LibraryEncoder, tokenizer_file), rows["doc_id"].to_numpy()
                 id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
                 ids, offsets = encoder.encode(rows["text"])
                 ended = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)

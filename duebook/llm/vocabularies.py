@@ -1,7 +1,7 @@
 """Tokenizer files, and encoding texts word by word so that a frequent word is encoded only once."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_vocabulary(name: str, folder: str | os.PathLike | None = None) -> bytes:
@@ -34,11 +35,14 @@ class WordwiseEncoder:
     """For tokenizers in which a blank or line feed after a visible character always starts a new token.
 
     Texts are cut at those places into words, which keep their leading white space. ``encode_words`` is asked only
-    for words that this process does not remember, and returns their ids and offsets.
+    for words that this process does not remember, and returns their ids and offsets. Texts are also cut between a
+    letter from A to Z and any of the ASCII ``marks``, which must always start a new token there.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self._encode_words = encode_words
+    def __init__(
+        self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], marks: Collection[str] = ()
+    ) -> None:
+        self._encode_words, self._marks = encode_words, marks
         self._remembered: dict[bytes, bytes] = {}
 
     def _packed_ids(self, words: list[bytes]) -> pa.Array:
@@ -61,6 +65,9 @@ class WordwiseEncoder:
         texts = Texts(column)
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[1:-1] = ((texts.data[1:] == ord(" ")) | (texts.data[1:] == ord("\n"))) & ~texts.matches(r"\s")[:-1]
+        for mark in self._marks:
+            before = np.flatnonzero(texts.data[1:] == ord(mark))
+            cuts[before[_IS_ASCII_LETTER[texts.data[before]]] + 1] = True
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         words = as_binary(texts.data, bounds).dictionary_encode()

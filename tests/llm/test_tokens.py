@@ -15,13 +15,14 @@ from tokenizers import Tokenizer
 
 from duebook.llm import bpe, elias_fano, queries, vocabularies
 from duebook.llm.token_counts import ChunkedEncoder, count_tokens
-from duebook.llm.token_store import TokenStore
+from duebook.llm.token_store import LibraryEncoder, TokenStore
 from duebook.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, odd_pairs, prose, with_clashing_columns
 from tests.support import frame, values
 
 FRAGMENTS = [*" \n\t\r\xa0'.=▁é漢😀", "  ", "a", "aaaa", "the", "ing", "'s", "12", "<s>", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=60).map("".join)
+SENTENCES = st.lists(st.sampled_from([*"    \n\xa0.,?'aàßяΣ1", "the", "ing", "s"]), max_size=80).map("".join)
 
 
 def packed(ids):
@@ -120,6 +121,29 @@ def test_elias_fano_is_near_the_minimal_size_and_selects_across_samples():
         elias_fano.encode([2, 1])
 
 
+@pytest.fixture(scope="module", params=["as published", "with tokens across words"])
+def byte_level(request):
+    definition = json.loads(read_vocabulary(queries.BYTE_TOKENIZER))
+    if request.param == "with tokens across words":
+        model, added = definition["model"], definition["added_tokens"]
+        model["vocab"] |= {token["content"]: token["id"] for token in added}
+        model["vocab"]["aĠ"] = len(model["vocab"])
+        model["merges"].insert(0, "a Ġ" if isinstance(model["merges"][0], str) else ["a", "Ġ"])
+        for number, content in enumerate(["g.", "thea"], len(model["vocab"])):
+            added.append({**added[0], "id": number, "content": content})
+    file = json.dumps(definition).encode()
+    return LibraryEncoder(file), Tokenizer.from_buffer(file)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS | SENTENCES, min_size=1, max_size=4))
+def test_encoding_word_by_word_matches_the_library(byte_level, texts):
+    encoder, library = byte_level
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def stored_rows(library, pairs, end_id):
     start = 0
     for doc_id, text in sorted(pair for pair in pairs if pair[0] is not None):
