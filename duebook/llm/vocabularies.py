@@ -2,18 +2,21 @@
 
 import os
 from collections.abc import Callable, Collection
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from duebook.llm.arrays import as_binary, from_binary
+from duebook.llm.arrays import as_binary, from_binary, offsets_of, ranges, scramble
 from duebook.llm.words import Texts
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_WORDS = 2**20
+_IDS_PER_WORD = 4
+# A key is a word's bytes, with their number in the last place.
+_KEY_BYTES = 24
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
@@ -31,6 +34,50 @@ def has_plain_added_tokens(definition: dict) -> bool:
     )
 
 
+class _WordMemory:
+    """The ids of short words, in arrays of a fixed size: 48 bytes for each of ``size`` slots.
+
+    A word's hash names its slot, which it takes from whoever had it. The slot holds the whole word, so a collision
+    only costs a miss. Ids lie in a ring, and a word is forgotten once the ring has come round to its ids.
+    """
+
+    def __init__(self, size: int) -> None:
+        # A key, and then a number with the place of the first id above and the count of ids in the lowest byte.
+        self._slots = np.zeros((size, _KEY_BYTES // 8 + 1), np.uint64)
+        self._ring, self._written = np.zeros(size * _IDS_PER_WORD, TOKEN_ID), 0
+
+    def _locate(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number, key and slot of each word that is short enough."""
+        words = Texts(column)
+        lengths = np.diff(words.offsets)
+        short = np.flatnonzero(lengths < _KEY_BYTES)
+        parts = [
+            words.read(np.minimum(words.offsets[short] + done, len(words.data)), lengths[short] - done)
+            for done in range(0, _KEY_BYTES, 8)
+        ]
+        parts[-1] |= lengths[short].view(np.uint64) << 56
+        hashes = reduce(lambda mixed, part: scramble(mixed ^ part), parts, 0)
+        return short, np.column_stack(parts), (hashes % len(self._slots)).view(np.int64)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The numbers of the words that are remembered, and their packed ids."""
+        short, keys, slots = self._locate(words)
+        held = self._slots.take(slots, axis=0)
+        starts, counts = np.divmod(held[:, -1].astype(np.int64), 256)
+        known = (held[:, :-1] == keys).all(axis=1) & (self._written - starts <= len(self._ring))
+        ids = self._ring[ranges(starts[known], counts[known]) % len(self._ring)]
+        return short[known], as_binary(ids, offsets_of(counts[known]))
+
+    def learn(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        short, keys, slots = self._locate(words)
+        counts = np.diff(offsets)[short]
+        fits = (counts < 256) & (np.cumsum(counts) <= len(self._ring))
+        places = self._written + offsets_of(counts[fits])
+        self._ring[np.arange(places[0], places[-1]) % len(self._ring)] = ids[ranges(offsets[short[fits]], counts[fits])]
+        self._slots[slots[fits]] = np.column_stack([keys[fits], (places[:-1] * 256 + counts[fits]).view(np.uint64)])
+        self._written = int(places[-1])
+
+
 class WordwiseEncoder:
     """For tokenizers in which a blank or line feed after a visible character always starts a new token.
 
@@ -43,22 +90,16 @@ class WordwiseEncoder:
         self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], marks: Collection[str] = ()
     ) -> None:
         self._encode_words, self._marks = encode_words, marks
-        self._remembered: dict[bytes, bytes] = {}
-
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._remembered.get, words))
-        missing = [number for number, packed in enumerate(found) if packed is None]
-        ids, offsets = self._encode_words([words[number].decode(errors="replace") for number in missing])
-        content, places = ids.astype(TOKEN_ID).tobytes(), (offsets * TOKEN_ID.itemsize).tolist()
-        for number, start, stop in zip(missing, places, places[1:]):
-            found[number] = content[start:stop]
-            if len(words[number]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[number]] = found[number]
-        # Frequent words are met early, so the latest ones make room.
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            for _ in range(len(self._remembered) - _REMEMBERED_WORDS * 3 // 4):
-                self._remembered.popitem()
-        return pa.array(found, pa.large_binary())
+        self._memory = _WordMemory(_REMEMBERED_WORDS)
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        known, recalled = self._memory.recall(words)
+        missing = np.delete(np.arange(len(words)), known)
+        new = words.take(missing)
+        ids, offsets = self._encode_words([word.decode(errors="replace") for word in new.to_numpy(False)])
+        self._memory.learn(new, ids, offsets)
+        packed = pa.concat_arrays([recalled, as_binary(ids.astype(TOKEN_ID), offsets)])
+        return packed.take(np.argsort(np.append(known, missing), kind="stable"))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
@@ -71,6 +112,5 @@ class WordwiseEncoder:
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         words = as_binary(texts.data, bounds).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = from_binary(packed.take(words.indices), TOKEN_ID)
+        ids, word_offsets = from_binary(self._packed_ids(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, word_offsets[np.searchsorted(bounds, texts.offsets)]

@@ -76,7 +76,8 @@ def test_encoding_and_decoding_match_the_library(tokenizer, texts):
 
 def test_forgetting_words_changes_nothing(tokenizer, monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 40)
-    _, codec, library = tokenizer
+    file, _, library = tokenizer
+    codec = bpe.BytePairCodec(file)
     for text in (prose(300, seed) for seed in range(3)):
         assert codec.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
 

@@ -31,3 +31,12 @@ def test_a_short_word_is_encoded_only_once():
     for text in ("a b b", "a c b"):
         encoder.encode(pa.array([text]))
     assert asked == ["a", " b", " c"]
+
+
+@pytest.mark.parametrize("room", [1, 7, 64])
+def test_words_that_share_a_slot_or_all_but_their_end_are_told_apart(monkeypatch, room):
+    monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", room)
+    encoder = vocabularies.WordwiseEncoder(code_points)
+    words = ["a" * length + end for length in range(27) for end in ("b", "c", "\0", "\0\0", "b")]
+    for word in [*words, *reversed(words)]:
+        np.testing.assert_equal(encoder.encode(pa.array([word])), code_points([word]))
