@@ -7,6 +7,7 @@ makes that folder the current one. A failed write changes nothing, and a job may
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,13 +22,24 @@ from duebook.session import default_settings, run_together
 from duebook.sources.files import Location, OwnFolder
 
 COMPLETE = "_COMPLETE"
+# Tables that are replaced together each get this marker, which names one in the store's root that completes them all.
+_PREPARED = "_PREPARED"
 
 # The path of Parquet data, or a function that reads a table from anywhere else.
 Seed = str | Callable[[], DataFrame]
 
 
+def _jointly_completed(version: Location) -> str | None:
+    """The schema of a version that was written together with others, once all of them count."""
+    if (prepared := version.read_marker(_PREPARED)) is None:
+        return None
+    commit, _, schema = prepared.partition("\n")
+    store_root = Location(version.spark, version.path.rsplit("/", 2)[0])
+    return schema if (store_root / commit).exists() else None
+
+
 def is_complete(folder: Location) -> bool:
-    return (folder / COMPLETE).exists()
+    return (folder / COMPLETE).exists() or _jointly_completed(folder) is not None
 
 
 def number_of(version: Location) -> int:
@@ -60,7 +72,7 @@ def write_folder(
 
 def read_folder(folder: Location, *others: Location) -> DataFrame:
     """The rows of a complete folder, typed as they were written, and those of ``others`` like it."""
-    schema = StructType.fromJson(json.loads(folder.read_marker(COMPLETE)))
+    schema = StructType.fromJson(json.loads(folder.read_marker(COMPLETE) or _jointly_completed(folder)))
     return folder.spark.read.schema(schema).parquet(folder.path, *(other.path for other in others))
 
 
@@ -143,11 +155,13 @@ class TableStore:
         return write_folder(folder, rows, verify, notes)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. None is replaced unless all could be written."""
+        """Replace several tables at once. One marker decides for all, so even a crash leaves all old or all new."""
+        commit = f"_COMMIT_{uuid.uuid4().hex}"
         folders = {name: self.versions(name).upcoming(self.label) for name in tables}
         run_together(self.root.spark, [partial(_write_rows, folders[name], rows) for name, rows in tables.items()])
         for name, rows in tables.items():
-            folders[name].write_marker(COMPLETE, rows.schema.json())
+            folders[name].write_marker(_PREPARED, f"{commit}\n{rows.schema.json()}")
+        self.root.write_marker(commit)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with its own rows and these, matched by column name."""

@@ -6,6 +6,7 @@ import pytest
 from duebook.archive import dumps, history
 from duebook.archive.snapshots import Snapshots
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER
+from duebook.sources.files import Location
 from tests.support import TODAY, assert_same_rows, frame, item, items, values
 
 HEADER = "CMPCODE|CUSTID|DOCTYPE|DOCCURR|PAYDATE|LASTMOD|PAYVAL_DOC|DOCNUM|MATCHREF"
@@ -125,6 +126,28 @@ def test_a_restore_that_fails_for_one_table_replaces_none(spark, workspace, tmp_
     assert [rows.count() for rows in workspace.masters.read_all().values()] == [2, 2]
 
 
+@pytest.mark.parametrize("markers_before_crash", [0, 1, 2])
+def test_a_restore_that_crashes_between_markers_replaces_none(spark, workspace, monkeypatch, markers_before_crash):
+    snapshots = Snapshots.of(workspace)
+    snapshots.take(TODAY, {"a": spark.range(1), "b": spark.range(1)})
+    workspace.masters.write_all({"a": spark.range(2), "b": spark.range(2)})
+    write_marker, written = Location.write_marker, []
+
+    def crashing(folder, *marker):
+        if len(written) == markers_before_crash:
+            raise OSError("crash")
+        written.append(write_marker(folder, *marker))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Location, "write_marker", crashing)
+        snapshots.restore(TODAY, workspace.masters)
+    assert [rows.count() for rows in workspace.masters.read_all().values()] == [2, 2]
+
+    snapshots.restore(TODAY, workspace.masters)
+    assert [rows.count() for rows in workspace.masters.read_all().values()] == [1, 1]
+    assert [folder.name for folder in workspace.masters.obsolete()] == ["000001", "000002"] * 2
+
+
 def test_the_history_tells_changes_from_removals_and_needs_no_earlier_snapshot(workspace):
     days = {
         date(2016, 1, 1): [item(1), item(2, docdesc="a"), item(3)],
