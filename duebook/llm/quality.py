@@ -5,14 +5,16 @@ fresh part of the unlabelled documents, and each hands its most confident predic
 all steps, every unlabelled document is offered once. A fifth of the labelled documents is kept out of all fitting. It
 calibrates each view, and then the weights with which the two are combined.
 
-Spark selects the features and scores the corpus. The regressions are fitted on a matrix of bits with a row per
-example and a column per selected feature, whose size ``CoTraining`` bounds.
+Spark selects the features and scores the corpus. The regressions are fitted on a sparse matrix of bits with a row per
+example and a column for every feature that passes the test of evidence. A group of copies is a single example.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import places_in
+from duebook.llm.arrays import as_binary, from_binary, offsets_of, places_in, ranges
+from duebook.llm.jaccard_join import jaccard_join
 from duebook.llm.quality_features import VIEWS, distinct
 from duebook.llm.tasks import Columns, computed_column, map_partitions, map_slices
-from duebook.operators.ranking import top_per_key
+from duebook.operators.ranking import first_per_key
 from duebook.sources.scratch import materialized
 
 _CALIBRATION_EVERY = 5
@@ -35,26 +38,64 @@ _RIDGE = 0.5
 
 @dataclass(frozen=True)
 class CoTraining:
-    """At most ``max_labelled`` labelled documents are used, chosen by the hash of their ids.
+    """At most ``max_labelled`` different labelled texts are used, chosen by the hash of their ids.
 
-    A view gets up to ``features_per_fault`` features for each fault. In each of the ``steps`` it hands over, per fault
-    and class, up to ``growth`` times the labelled documents, if its calibrated probability is at least
-    ``confidence``. These examples count ``pseudo_weight`` times as much as a labelled one.
+    In each of the ``steps`` a view hands over, per fault and class, up to ``growth`` times the labelled documents, if
+    its calibrated probability is at least ``confidence``. These examples count ``pseudo_weight`` times as much as a
+    labelled one.
     """
 
     metadata: Sequence[str] = ("source", "lang")
     max_labelled: int = 20_000
-    features_per_fault: int = 200
     steps: int = 3
     growth: float = 0.02
     confidence: float = 0.97
     pseudo_weight: float = 0.3
 
 
+@dataclass(frozen=True)
+class _Bits:
+    """A sparse matrix: the ``columns`` that are set, row after row, and the ``counts`` of these in each row."""
+
+    columns: np.ndarray
+    counts: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``vector @ bits`` to this class.
+    __array_ufunc__ = None
+
+    @classmethod
+    def stack(cls, parts: Sequence[_Bits]) -> _Bits:
+        return cls(*map(np.concatenate, zip(*((part.columns, part.counts) for part in parts))), parts[0].width)
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    def __getitem__(self, rows: np.ndarray) -> _Bits:
+        counts = self.counts[rows]
+        return _Bits(self.columns[ranges(offsets_of(self.counts)[:-1][rows], counts)], counts, self.width)
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self)), np.flatnonzero(self.counts)
+        sums[filled] = np.add.reduceat(vector.take(self.columns), offsets_of(self.counts)[filled], dtype=np.float64)
+        return sums
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(vector, self.counts), self.width)
+
+    def only(self, used: np.ndarray) -> _Bits:
+        """The matrix of the flagged columns."""
+        columns = (np.cumsum(used) - 1)[self.columns[used[self.columns]]]
+        return _Bits(columns, (self @ used).astype(np.int64), int(used.sum()))
+
+    def pack(self) -> pa.Array:
+        return as_binary(self.columns.astype("<i4"), offsets_of(self.counts))
+
+
 class _Examples(NamedTuple):
     """A row of feature ``bits`` per document, and for each fault its target: 1, 0, or NaN if there is none."""
 
-    bits: np.ndarray
+    bits: _Bits
     targets: np.ndarray
     weight: float = 1.0
 
@@ -63,25 +104,47 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Coefficients and, last, the intercept, by damped Newton steps with a ridge that pulls them to ``expected``."""
-    known = ~np.isnan(targets)
-    design = np.column_stack([inputs[known], np.ones(known.sum(), bool)]).astype(np.float32)
-    targets, weights, fitted = targets[known], weights[known], expected.astype(np.float32)
+def _solve(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Conjugate gradients: the vector that a positive definite map takes to within a tenth of ``wanted``."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted
+    while (error := residual @ residual) > 0.01 * (wanted @ wanted):
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / error * direction
+    return solution
+
+
+def _fit_logistic(
+    inputs: np.ndarray | _Bits, targets: np.ndarray, weights: np.ndarray, expected: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Coefficients and, last, the intercept, by damped Newton steps with a ridge that pulls them to ``expected``.
+
+    ``inputs`` is only ever multiplied with vectors, so time and memory follow its entries and not its width.
+    """
+    targets, weights, fitted = np.nan_to_num(targets), weights * ~np.isnan(targets), start
+
+    def logits_of(candidate: np.ndarray) -> np.ndarray:
+        return inputs @ candidate[:-1] + candidate[-1]
+
+    def column_sums(per_row: np.ndarray) -> np.ndarray:
+        return np.append(per_row @ inputs, per_row.sum())
 
     def loss(candidate: np.ndarray) -> float:
-        logits = design @ candidate
+        logits = logits_of(candidate)
         return weights @ (np.logaddexp(0, logits) - targets * logits) + _RIDGE / 2 * np.sum((candidate - expected) ** 2)
 
+    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return column_sums(variances * logits_of(direction)) + _RIDGE * direction
+
     for _ in range(30):
-        chances = _sigmoid(design @ fitted)
-        gradient = (weights * (chances - targets)).astype(np.float32) @ design + _RIDGE * (fitted - expected)
-        scaled = design * np.sqrt(weights * chances * (1 - chances), dtype=np.float32)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(fitted)), gradient).astype(np.float32)
+        chances = _sigmoid(logits_of(fitted))
+        gradient = column_sums(weights * (chances - targets)) + _RIDGE * (fitted - expected)
+        step = _solve(partial(curvature, weights * chances * (1 - chances)), gradient)
         fitted = min((fitted - step * damping for damping in (1, 0.25, 0.06, 0.01)), key=loss)
         if gradient @ step < 0.01:
             break
-    return fitted.astype(np.float64)
+    return fitted
 
 
 @dataclass(frozen=True)
@@ -91,23 +154,19 @@ class _FeatureSpace:
     features: list[np.ndarray]
     used: np.ndarray
 
-    def bits(self, docs: pa.RecordBatch) -> np.ndarray:
-        matrices = []
+    def bits(self, docs: pa.RecordBatch) -> _Bits:
+        cells, width = [], 0
         for view, selected in zip(VIEWS.values(), self.features):
-            matrix = np.zeros((len(docs), len(selected) + 1), bool)
-            for rows, features in view(docs):
-                matrix[rows, places_in(selected, features)] = True
-            matrices.append(matrix[:, :-1])
-        return np.hstack(matrices)
-
-    def unpack(self, packed: pa.ChunkedArray) -> np.ndarray:
-        width = self.used.shape[2]
-        rows = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -(-width // 8))
-        return np.unpackbits(rows, axis=1, count=width).view(bool)
-
+            rows, features = distinct(*map(np.concatenate, zip(*view(docs))))
+            places = places_in(selected, features)
+            cells.append((rows << 32 | width + places)[places >= 0])
+            width += len(selected)
+        ordered = np.sort(np.concatenate(cells))
+        return _Bits(ordered & 0xFFFFFFFF, np.bincount(ordered >> 32, minlength=len(docs)), width)
 
-def _pack(bits: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in np.packbits(bits, axis=1)]
+    def unpack(self, packed: pa.ChunkedArray) -> _Bits:
+        columns, offsets = from_binary(packed, "<i4")
+        return _Bits(columns, np.diff(offsets), self.used.shape[2])
 
 
 @dataclass(frozen=True)
@@ -124,8 +183,11 @@ class QualityModel:
     blend: np.ndarray
     taught: Mapping[str, int]
 
-    def view_logits(self, bits: np.ndarray) -> np.ndarray:
-        return np.einsum("dc,fvc->dfv", bits, self.views[..., :-1]) + self.views[..., -1]
+    def view_logits(self, bits: _Bits) -> np.ndarray:
+        logits = np.zeros((len(bits), *self.views.shape[:2]))
+        for fault, view in np.ndindex(self.views.shape[:2]):
+            logits[:, fault, view] = bits @ self.views[fault, view, :-1]
+        return logits + self.views[..., -1]
 
     def judge(self, docs: pa.RecordBatch) -> list[np.ndarray]:
         """The probability of each fault; then that of having none, by each view alone and by both."""
@@ -160,7 +222,7 @@ def _evidence(faulty: Column, sound: Column, all_faulty: Column, all_sound: Colu
     return F.round(2 * (cells - spread(having, total - having, all_faulty, all_sound)), 6)
 
 
-def _select_features(training: DataFrame, totals: list[tuple[int, int]], per_fault: int) -> _FeatureSpace:
+def _select_features(training: DataFrame, totals: list[tuple[int, int]]) -> _FeatureSpace:
     """``totals`` has the numbers of faulty and of sound training documents for each fault."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -184,45 +246,57 @@ def _select_features(training: DataFrame, totals: list[tuple[int, int]], per_fau
         rated = counts.agg(*(F.sum(name).alias(name) for name in names)).select(
             "view", "feature", F.posexplode(F.array(*evidence)).alias("fault", "evidence")
         )
-        telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
-        best = top_per_key(telling, ["fault", "view"], [F.desc("evidence"), "feature"], per_fault)
-        chosen = np.array(best.select("fault", "view", "feature").collect(), np.int64).reshape(-1, 3)
+        telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE).select("fault", "view", "feature").toArrow()
+        chosen = np.column_stack([column.to_numpy() for column in telling.columns])
     columns, places = np.unique(chosen[:, 1:], axis=0, return_inverse=True)
     used = np.zeros((len(totals), len(VIEWS), len(columns)), bool)
     used[chosen[:, 0], chosen[:, 1], places] = True
     return _FeatureSpace([columns[columns[:, 0] == view, 1] for view in range(len(VIEWS))], used)
 
 
-def _fit_views(space: _FeatureSpace, lessons: list[list[_Examples]], calibration: _Examples) -> tuple[np.ndarray, ...]:
-    """``views`` and ``blend`` of a model whose every view learns from its own list of ``lessons``."""
+def _fit_views(
+    space: _FeatureSpace, lessons: list[list[_Examples]], calibration: _Examples, latest: dict[tuple, np.ndarray]
+) -> tuple[np.ndarray, ...]:
+    """``views`` and ``blend`` of a model whose every view learns from its own list of ``lessons``.
+
+    Each regression starts from its coefficients in ``latest[fault, view]``, and leaves the new ones there.
+    """
     faults, n_views, width = space.used.shape
     views, blend = np.zeros((faults, n_views, width + 1)), np.zeros((faults, n_views + 1))
-    evenly = np.ones(len(calibration.bits))
+    evenly, unchanged, mostly_content = np.ones(len(calibration.bits)), np.array([1.0, 0.0]), np.array([0.8, 0.2, 0.0])
     for fault, truth in enumerate(calibration.targets.T):
-        for coefficients, used, own in zip(views[fault], space.used[fault], lessons):
-            parts = [(bits[:, used], said[:, fault], np.full(len(bits), weight)) for bits, said, weight in own]
-            fitted = _fit_logistic(*map(np.concatenate, zip(*parts)), expected=np.zeros(used.sum() + 1))
-            logits = calibration.bits[:, used] @ fitted[:-1] + fitted[-1]
-            slope, shift = _fit_logistic(logits[:, None], truth, evenly, expected=np.array([1.0, 0.0]))
+        for view, (coefficients, used, own) in enumerate(zip(views[fault], space.used[fault], lessons)):
+            inputs = _Bits.stack([lesson.bits.only(used) for lesson in own])
+            said = np.concatenate([lesson.targets[:, fault] for lesson in own])
+            weights = np.concatenate([np.full(len(lesson.bits), lesson.weight) for lesson in own])
+            zeros = np.zeros(inputs.width + 1)
+            fitted = latest[fault, view] = _fit_logistic(inputs, said, weights, zeros, latest.get((fault, view), zeros))
+            logits = calibration.bits.only(used) @ fitted[:-1] + fitted[-1]
+            slope, shift = _fit_logistic(logits[:, None], truth, evenly, unchanged, unchanged)
             coefficients[np.append(used, True)] = slope * fitted
             coefficients[-1] += shift
-        logits = calibration.bits @ views[fault, :, :-1].T + views[fault, :, -1]
-        blend[fault] = _fit_logistic(logits, truth, evenly, expected=np.array([0.8, 0.2, 0.0]))
+        logits = np.column_stack([calibration.bits @ view[:-1] + view[-1] for view in views[fault]])
+        blend[fault] = _fit_logistic(logits, truth, evenly, mostly_content, mostly_content)
     return views, blend
 
 
 def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, quota: int) -> list[_Examples]:
     """Each view's most confident prediction of either kind in each of ``quota`` lots into which the pool is dealt."""
 
-    def nominate(docs: pa.RecordBatch) -> Columns:
-        bits = model.space.bits(docs)
-        logits = model.view_logits(bits)
-        rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
-        said = logits[rows, faults, views]
-        return docs["doc_id"].take(rows), faults, views, said > 0, np.abs(said).round(6), _pack(bits[rows])
-
-    schema = "doc_id long, fault int, view int, faulty boolean, margin double, bits binary"
-    nominated = map_slices(pool, nominate, schema).withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(quota)))
+    def nominate(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        best = np.zeros((len(model.faults), len(VIEWS), 2, quota))
+        for docs in slices:
+            bits = model.space.bits(docs)
+            logits = model.view_logits(bits)
+            rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
+            said, lots = logits[rows, faults, views], docs["lot"].to_numpy()[rows]
+            slots, margins = (faults, views, (said > 0).astype(int), lots), np.abs(said).round(6)
+            np.maximum.at(best, slots, margins)
+            leading = margins == best[slots]
+            yield *(column[leading] for column in (faults, views, said > 0, lots, margins)), bits[rows[leading]].pack()
+
+    schema = "fault int, view int, faulty boolean, lot int, margin double, bits binary"
+    nominated = map_partitions(pool.withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(quota))), nominate, schema)
     lots = ["view", "fault", "faulty", "lot"]
     chosen = nominated.groupBy(*lots).agg(F.max(F.struct("margin", "bits"))["bits"].alias("bits")).toArrow()
     chosen = chosen.sort_by([(name, "ascending") for name in lots])
@@ -236,7 +310,7 @@ def _labelled_examples(sample: DataFrame, space: _FeatureSpace) -> list[_Example
     """The training examples and the calibration examples."""
 
     def describe(docs: pa.RecordBatch) -> Columns:
-        return docs["doc_id"], docs["calibrates"], docs["targets"], _pack(space.bits(docs))
+        return docs["doc_id"], docs["calibrates"], docs["targets"], space.bits(docs).pack()
 
     schema = "doc_id long, calibrates boolean, targets array<double>, bits binary"
     rows = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
@@ -244,36 +318,53 @@ def _labelled_examples(sample: DataFrame, space: _FeatureSpace) -> list[_Example
     return [_Examples(space.unpack(part["bits"]), _targets(part, len(space.used))) for part in parts]
 
 
+@contextmanager
+def _labelled_sample(pages: DataFrame, rated: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """One page per group of exact or near copies and ``targets``; and the pages whose ids and texts were not drawn."""
+    digest = F.xxhash64("text")
+    labelled = pages.select("doc_id", digest.alias("digest")).join(rated, "doc_id")
+    per_id = labelled.groupBy("doc_id", "targets").agg(F.min("digest").alias("digest"))
+    per_text = per_id.groupBy("digest", "targets").agg(F.min("doc_id").alias("doc_id"))
+    with ExitStack() as stored:
+        drawn = stored.enter_context(materialized(per_text.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)))
+        rows = pages.join(F.broadcast(drawn), "doc_id").where(digest == F.col("digest")).drop("digest")
+        texts = stored.enter_context(materialized(first_per_key(rows, ["doc_id"], ["metadata"])))
+        grouped = texts.select("doc_id", "targets").join(jaccard_join(texts).classes, "doc_id")
+        firsts = grouped.groupBy("component_id", "targets").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        sample = texts.join(F.broadcast(stored.enter_context(materialized(firsts))), "doc_id", "left_semi")
+        others = pages.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+        yield sample, others.join(F.broadcast(drawn.select("digest")), digest == F.col("digest"), "left_anti")
+
+
 def train(
     docs: DataFrame, labels: DataFrame, faults: Mapping[str, Column], settings: CoTraining = CoTraining()
 ) -> QualityModel:
     """Co-train on ``docs``. Each of the named ``faults`` is a test on ``labels``: true, false, or null if unknown.
 
-    Where labels of one ``doc_id`` disagree, the fault counts. Labels without a document are ignored, and a repeated
-    document is one example. A fault that lacks faulty or sound examples cannot be learned and is never found; with
-    no labels at all, every document that has text is clean.
+    Where labels of one ``doc_id`` disagree, the fault counts. Labels without a document are ignored. A repeated
+    document is one example, and so are exact and near copies that are labelled alike. A fault that lacks faulty or
+    sound examples cannot be learned and is never found; with no labels at all, every document that has text is clean.
     """
     pages = _pages(docs, settings.metadata).where(F.col("text").rlike(r"\S"))
     targets = F.array(*(F.max(test.cast("double")) for test in faults.values()))
     rated = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(targets.alias("targets"))
-    sampled = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
-    one_each = top_per_key(pages.join(F.broadcast(sampled), "doc_id"), ["doc_id"], ["text", "metadata"], 1)
-    with materialized(one_each.withColumn("calibrates", F.hash("doc_id") % _CALIBRATION_EVERY == 0)) as sample:
+    with _labelled_sample(pages, rated, settings.max_labelled) as (sample, unlabelled):
+        sample = sample.withColumn("calibrates", F.hash("doc_id") % _CALIBRATION_EVERY == 0)
         said = _targets(sample.where("NOT calibrates").select("targets").toArrow(), len(faults))
         totals = {number: (int(np.sum(one == 1)), int(np.sum(one == 0))) for number, one in enumerate(said.T)}
         totals = {number: total for number, total in totals.items() if all(total)}
         learnable = F.array(*(F.col("targets")[number] for number in totals)).cast("array<double>")
         sample = sample.withColumn("targets", learnable)
-        space = _select_features(sample.where("NOT calibrates"), list(totals.values()), settings.features_per_fault)
+        space = _select_features(sample.where("NOT calibrates"), list(totals.values()))
         training, calibration = _labelled_examples(sample, space)
-        lessons = [[training] for _ in VIEWS]
+        lessons, latest = [[training] for _ in VIEWS], {}
 
         def fit() -> QualityModel:
             taught = {view: sum(len(lesson.bits) for lesson in own[1:]) for view, own in zip(VIEWS, lessons)}
             names = [list(faults)[number] for number in totals]
-            return QualityModel(names, settings.metadata, space, *_fit_views(space, lessons, calibration), taught)
+            views, blend = _fit_views(space, lessons, calibration, latest)
+            return QualityModel(names, settings.metadata, space, views, blend, taught)
 
-        unlabelled = pages.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
         quota = max(round(settings.growth * len(training.bits)), 1)
         for step in range(settings.steps if totals else 0):
             pool = unlabelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps)) == step)

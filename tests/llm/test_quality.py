@@ -75,3 +75,28 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     assert held_out.keep[held_out.quality == 0].mean() < 0.05
     assert held_out.keep[held_out.toxic == 1].mean() < 0.2
     assert np.mean((held_out.score - clean) ** 2) < 0.03
+
+
+@pytest.mark.parametrize("share, exact", [(0.05, True), (1 / 3, True), (1 / 3, False)])
+def test_a_labelled_group_of_copies_does_not_hide_other_toxic_documents(spark, data_root, share, exact):
+    docs, rated = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    given = rated.where("doc_id % 4 != 0")
+    ids = spark.range(round(given.count() * share / (1 - share))).select((F.col("id") + 10**6).alias("doc_id"))
+    copies, copied_labels = (ids.crossJoin(table.where("doc_id = 8009").drop("doc_id")) for table in (docs, rated))
+    assert set(values(copied_labels, "toxic")) == {1}
+    if not exact:
+        copies = copies.withColumn("text", F.concat_ws(" ", "text", "doc_id"))
+    model = quality.train(docs.unionByName(copies), given.unionByName(copied_labels), {"toxic": F.col("toxic") == 1})
+    held_out = quality.score(docs, model).join(rated.where("doc_id % 4 = 0"), "doc_id").toPandas()
+    caught = ~held_out.keep[held_out.toxic == 1]
+    assert caught.mean() > 0.85, f"{caught.sum()} of {len(caught)}"
+    assert held_out.keep[held_out.toxic == 0].mean() > 0.98
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    """Each junk document has one of 300 made-up words, and each of these is in a dozen labelled ones."""
+    docs = documents([f"plain text {key // 4 % 300 if key % 4 == 0 else 999:03d}x {key:05d}" for key in range(15_600)])
+    model = quality.train(docs, labels([(key, int(key % 4 == 0)) for key in range(14_400)]), junk_test())
+    assert model.space.used[0, 0].sum() > 300
+    kept = quality.keep_clean(docs.where("doc_id >= 14400"), model)
+    assert values(kept, "doc_id") == [key for key in range(14_400, 15_600) if key % 4]
