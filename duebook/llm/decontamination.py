@@ -4,8 +4,11 @@ Terms are runs of letters and digits in lower case, so changes of case, punctuat
 items are indexed in pieces of at most half a passage, and passages overlap by half, so a piece always lies whole in
 some passage. Retrieval ignores word order; the check then asks how many of the word trigrams of the question and of
 the answer stand in or next to that passage. The corpus is read once per index and never shuffled.
+
+An item whose answer is only a stand-in is also found by any long run of its terms, whatever the passage scores.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of, owners_of, places_in, ranges, run_starts
+from duebook.llm.arrays import offsets_of, owners_of, places_in, ranges, run_starts, sorted_distinct
 from duebook.llm.bm25 import Bm25Index
 from duebook.llm.tasks import Columns, computed_column, ids_and_texts, map_slices
 from duebook.llm.words import Words, run_hashes
 
+_log = logging.getLogger(__name__)
+
 _LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 _CHECKS_AT_ONCE = 2**12
 
@@ -31,9 +36,11 @@ class LeakRule:
     """When a passage counts as holding an item.
 
     It must reach ``min_score`` of the BM25 score of the item, or of a piece of it, against itself, and hold the given
-    shares of the n-grams of question and answer; a ``min_answer_overlap`` of 0 also catches bare questions. Items
-    with fewer than ``min_terms`` terms would match by chance and take no part. Items beyond ``index_bytes`` of text
-    are spread over several indexes, which bounds what is collected and sent to a task at a time.
+    shares of the n-grams of question and answer; a ``min_answer_overlap`` of 0 also catches bare questions. Where
+    the answer is a stand-in, ``min_run_terms`` consecutive terms of the item are enough. Items with fewer than
+    ``min_terms`` terms would match by chance and take no part; ``skipped_items`` lists them.
+
+    Items beyond ``index_bytes`` of text are spread over several indexes, which bounds what is searched at a time.
     """
 
     min_score: float = 0.5
@@ -43,9 +50,11 @@ class LeakRule:
     min_terms: int = 5
     half_passage: int = 48
     index_bytes: int = 4 * 2**20
+    min_run_terms: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_score <= 1 or min(self.gram_terms, self.min_terms, self.half_passage) < 1:
+        counts = self.gram_terms, self.min_terms, self.half_passage, self.min_run_terms
+        if not 0 < self.min_score <= 1 or min(counts) < 1:
             raise ValueError("min_score must be above 0 and at most 1, and numbers of terms must be positive")
 
 
@@ -74,6 +83,23 @@ class _ItemIndex:
             grams[gram_widths == width] = run_hashes(hashes, width)[starts[gram_widths == width]]
         self._grams, self._gram_ids = np.unique(grams, return_inverse=True)
 
+        run_counts = np.maximum(self._item_terms - rule.min_run_terms + 1, 0) * items["stand_in"].to_numpy()
+        runs = run_hashes(hashes, rule.min_run_terms)[ranges(offsets_of(self._item_terms)[:-1], run_counts)]
+        self._runs, run_ids = np.unique(runs, return_inverse=True)
+        holders = sorted_distinct(run_ids << 32 | owners_of(run_counts))
+        self._run_items, self._run_offsets = holders & 0xFFFFFFFF, offsets_of(np.bincount(holders >> 32))
+
+    def _quotes(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``_retrieve``, for one long run of each item in each text that has any. The scores are NaN."""
+        windows, counts = words.windows(self._rule.min_run_terms)
+        runs = places_in(self._runs, windows)
+        starts, runs = ranges(words.offsets[:-1], counts)[runs >= 0], runs[runs >= 0]
+        _, once = np.unique(words.owners[starts] << 32 | runs, return_index=True)
+        firsts, beyond = self._run_offsets[runs[once]], self._run_offsets[runs[once] + 1]
+        starts, items = np.repeat(starts[once], beyond - firsts), self._run_items[ranges(firsts, beyond - firsts)]
+        _, once = np.unique(words.owners[starts] << 32 | items, return_index=True)
+        return starts[once], items[once], np.full(len(once), np.nan)
+
     def _retrieve(self, words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word of the passage, the item and the score of every match."""
         step = self._rule.half_passage
@@ -114,27 +140,47 @@ class _ItemIndex:
         """Text, item, score and both overlaps, from the best passage of each pair that passes."""
         words, rule = Words.terms(texts), self._rule
         terms = self._index.term_ids(words.hashes)
-        starts, items, scores = self._retrieve(words, terms)
+        starts, items, scores = map(np.concatenate, zip(self._retrieve(words, terms), self._quotes(words)))
         rows, margins = words.owners[starts], 2 * self._item_terms[items]
         lows = np.maximum(starts - margins, words.offsets[rows])
         highs = np.minimum(starts + 2 * rule.half_passage + margins, words.offsets[rows + 1])
         occurrences = self._occurrences(words, terms)
         question, answer = (self._overlaps(occurrences, 2 * items + part, lows, highs) for part in (0, 1))
-        passed = np.flatnonzero((question >= rule.min_question_overlap) & (answer >= rule.min_answer_overlap))
-        passed = passed[np.lexsort((-scores[passed], -(question + answer)[passed], items[passed], rows[passed]))]
+        quoted, pairs = np.isnan(scores), rows << 32 | items
+        whole = ~quoted & (question >= rule.min_question_overlap) & (answer >= rule.min_answer_overlap)
+        passed = np.flatnonzero(whole | np.isin(pairs, pairs[quoted]))
+        passed = passed[np.lexsort([key[passed] for key in (-scores, -(question + answer), quoted, ~whole, pairs)])]
         best = passed[run_starts(rows[passed], items[passed])]
         return [column[best] for column in (rows, items, scores.round(6), question, answer)]
 
     def leaks(self, docs: pa.RecordBatch) -> Columns:
-        rows, items, *measures = self._verified(docs["text"])
-        return docs["doc_id"].take(rows), self._item_ids.take(items), *measures
+        rows, items, scores, *overlaps = self._verified(docs["text"])
+        return docs["doc_id"].take(rows), self._item_ids.take(items), pa.array(scores, mask=np.isnan(scores)), *overlaps
 
     def is_clean(self, docs: pa.RecordBatch) -> pa.Array:
         return pa.array(np.bincount(self._verified(docs["text"])[0], minlength=len(docs)) == 0)
 
 
+def _distinct_items(items: DataFrame) -> DataFrame:
+    stand_in = F.col("stand_in").eqNullSafe(True) if "stand_in" in items.columns else F.lit(False)
+    parts = F.array("question", "answer").alias("parts")
+    return items.select(F.col("item_id").cast("long"), parts, stand_in.alias("stand_in")).distinct()
+
+
+def skipped_items(items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """``item_id`` and ``n_terms`` of the items that are too short to be searched for."""
+
+    def count(rows: pa.RecordBatch) -> Columns:
+        return rows["item_id"], Words.terms(rows["text"]).counts
+
+    texts = _distinct_items(items).select("item_id", F.array_join("parts", " ").alias("text"))
+    return map_slices(texts, count, "item_id long, n_terms long").where(F.col("n_terms") < rule.min_terms)
+
+
 def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
-    distinct = items.select(F.col("item_id").cast("long"), F.array("question", "answer").alias("parts")).distinct()
+    if skipped := skipped_items(items, rule).count():
+        _log.warning("%d items have fewer than %d terms and are not searched for", skipped, rule.min_terms)
+    distinct = _distinct_items(items)
     total_bytes = distinct.agg(F.sum(F.octet_length(F.array_join("parts", "")) + 8)).first()[0] or 1
     count = math.ceil(total_bytes / rule.index_bytes)
     for number in range(count):
@@ -142,11 +188,12 @@ def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
 
 
 def as_questions_and_answers(items: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
-    """Treat items that are one ``text`` as completion tasks: its last words are the answer to those before."""
+    """Treat items that are one ``text`` as completion tasks: its last words are a ``stand_in`` for an answer."""
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0)
     asked = F.size(words) - F.floor(F.size(words) * answer_share).cast("int")
     parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
-    return items.select("item_id", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
+    texts = (F.array_join(part, " ").alias(name) for name, part in parts.items())
+    return items.select("item_id", *texts, F.lit(True).alias("stand_in"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -156,6 +203,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     of 1, and repeated items count once. Whole texts are searched; null and empty ones hold nothing. Null ids are
     reported as they are, and a repeated document once per row. Other columns are ignored. If either table is empty,
     so is the result.
+
+    An optional boolean ``stand_in`` marks the items that a long run of terms gives away. If no passage of such a
+    pair reaches ``min_score``, its ``score`` is null. A warning counts the items that ``skipped_items`` lists.
     """
     texts = ids_and_texts(docs)
     return reduce(DataFrame.union, (map_slices(texts, index.leaks, _LEAKS) for index in _indexes(items, rule)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duebook.llm import bm25, queries
-from duebook.llm.decontamination import LeakRule, as_questions_and_answers, find_leaks, remove_leaks
+from duebook.llm.decontamination import LeakRule, as_questions_and_answers, find_leaks, remove_leaks, skipped_items
 from tests.llm.support import documents, odd_pairs, prose, with_clashing_columns
 from tests.support import frame, values
 
@@ -77,6 +77,23 @@ def test_items_of_any_length_are_found_at_every_offset_and_over_several_indexes(
     assert values(found) == [(number, number % 5, 1, 1, 1) for number in range(750)]
 
 
+def test_a_long_quote_is_a_leak_where_the_answer_is_a_stand_in(spark):
+    words = [f"w{number}" for number in range(59)]
+    benchmark = as_questions_and_answers(frame("item_id long, text string", [(7, " ".join(words))]))
+    quotes = [words[:50], words[30:], words[23:36], words[23:35], words[35:47], words[::-1]]
+    docs = documents([" ".join(quote) for quote in quotes])
+    assert values(find_leaks(docs, benchmark).selectExpr("doc_id", "score > 0.5")) == [(0, True), (1, True), (2, None)]
+    assert values(remove_leaks(docs, benchmark), "doc_id") == [3, 4, 5]
+    assert find_leaks(docs, benchmark.drop("stand_in")).count() == 0
+
+
+def test_items_that_are_too_short_are_reported(spark, caplog):
+    benchmark = items((1, QUESTION, ANSWER), (2, "Two and two?", "Four."), (3, None, None), (4, "a b c d", "e"))
+    assert values(skipped_items(benchmark)) == [(2, 4), (3, 0)]
+    find_leaks(documents([]), benchmark)
+    assert "2 items have fewer than 5 terms" in caplog.text
+
+
 def test_odd_rows(spark):
     leaking = [(None, QUESTION), (20, QUESTION), (20, QUESTION), (101, f"{prose(60_000)} {QUESTION} 42")]
     docs = with_clashing_columns(documents([*odd_pairs(), *leaking]))
