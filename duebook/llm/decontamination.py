@@ -3,16 +3,15 @@
 Terms are runs of letters and digits in lower case, so changes of case, punctuation and layout hide nothing. Long
 items are indexed in pieces of at most half a passage, and passages overlap by half, so a piece always lies whole in
 some passage. Retrieval ignores word order; the check then asks how many of the word trigrams of the question and of
-the answer stand in or next to that passage. The corpus is read once per index and never shuffled.
+the answer stand in or next to that passage. The search never shuffles the corpus.
 
 An item whose answer is only a stand-in is also found by any long run of its terms, whatever the passage scores.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+import pickle
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of, owners_of, places_in, ranges, run_starts, sorted_distinct
+from duebook.llm.arrays import as_lists, offsets_of, owners_of, places_in, ranges, run_starts, sorted_distinct
 from duebook.llm.bm25 import Bm25Index
-from duebook.llm.tasks import Columns, computed_column, ids_and_texts, map_slices
+from duebook.llm.tasks import Columns, computed_column, ids_and_texts, map_groups, map_slices, slices_of
 from duebook.llm.words import Words, run_hashes
+from duebook.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-_LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+_EVIDENCE = "item_id long, score double, question_overlap double, answer_overlap double"
 _CHECKS_AT_ONCE = 2**12
+_BLOCK_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -177,14 +178,41 @@ def skipped_items(items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     return map_slices(texts, count, "item_id long, n_terms long").where(F.col("n_terms") < rule.min_terms)
 
 
-def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
+def _count_indexes(items: DataFrame, rule: LeakRule) -> int:
+    """How many indexes the items need. Warns of items that will be in none."""
     if skipped := skipped_items(items, rule).count():
         _log.warning("%d items have fewer than %d terms and are not searched for", skipped, rule.min_terms)
-    distinct = _distinct_items(items)
-    total_bytes = distinct.agg(F.sum(F.octet_length(F.array_join("parts", "")) + 8)).first()[0] or 1
-    count = math.ceil(total_bytes / rule.index_bytes)
-    for number in range(count):
-        yield _ItemIndex(distinct.where(F.pmod(F.xxhash64("item_id", "parts"), F.lit(count)) == number).toArrow(), rule)
+    total_bytes = _distinct_items(items).agg(F.sum(F.octet_length(F.array_join("parts", "")) + 8)).first()[0] or 1
+    return math.ceil(total_bytes / rule.index_bytes)
+
+
+def _only_index(items: DataFrame, rule: LeakRule) -> _ItemIndex:
+    return _ItemIndex(_distinct_items(items).toArrow(), rule)
+
+
+def _search_stored_indexes(texts: DataFrame, items: DataFrame, rule: LeakRule, count: int) -> DataFrame:
+    """Tasks build ``count`` indexes as rows of a table, and then search each block of texts with each of them.
+
+    The ``doc_id`` of ``texts`` may have any type.
+    """
+
+    def build(rows: pa.Table) -> Columns:
+        return [[pickle.dumps(_ItemIndex(rows, rule))]]
+
+    def pack(docs: pa.RecordBatch) -> Columns:
+        return [as_lists(column, offsets_of([len(docs)])) for column in docs.columns]
+
+    def search(pair: pa.RecordBatch) -> Columns:
+        index = pickle.loads(pair["index"][0].as_buffer())
+        block = pa.record_batch({name: pair[name].flatten() for name in ("doc_id", "text")})
+        return [pa.chunked_array(parts) for parts in zip(*map(index.leaks, slices_of(block)))]
+
+    dealt = _distinct_items(items).withColumn("piece", F.pmod(F.xxhash64("item_id", "parts"), F.lit(count)))
+    indexes = materialize(map_groups(dealt.repartition(count, "piece"), ["piece"], build, "index binary"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    blocks = map_slices(texts, pack, f"doc_id array<{id_type}>, text array<string>", size=_BLOCK_BYTES)
+    pairs = blocks.crossJoin(indexes.hint("shuffle_replicate_nl"))
+    return map_slices(pairs, search, f"doc_id {id_type}, {_EVIDENCE}", column="index", size=0)
 
 
 def as_questions_and_answers(items: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
@@ -207,12 +235,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     An optional boolean ``stand_in`` marks the items that a long run of terms gives away. If no passage of such a
     pair reaches ``min_score``, its ``score`` is null. A warning counts the items that ``skipped_items`` lists.
     """
-    texts = ids_and_texts(docs)
-    return reduce(DataFrame.union, (map_slices(texts, index.leaks, _LEAKS) for index in _indexes(items, rule)))
+    texts, count = ids_and_texts(docs), _count_indexes(items, rule)
+    if count == 1:
+        return map_slices(texts, _only_index(items, rule).leaks, f"doc_id long, {_EVIDENCE}")
+    return _search_stored_indexes(texts, items, rule, count)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    for index in _indexes(items, rule):
-        docs = docs.where(computed_column(docs.sparkSession, index.is_clean, "boolean", text=F.col("text")))
-    return docs
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing.
+
+    With several indexes, rows are joined to the digests of the leaking texts, since ids may be null or repeated.
+    """
+    text, count = F.col("text").cast("string"), _count_indexes(items, rule)
+    if count == 1:
+        return docs.where(computed_column(docs.sparkSession, _only_index(items, rule).is_clean, "boolean", text=text))
+    digest = F.sha2(text, 256)
+    found = _search_stored_indexes(docs.select(digest.alias("doc_id"), text.alias("text")), items, rule, count)
+    leaking = materialize(found.select("doc_id").distinct())
+    return docs.join(leaking, digest == leaking["doc_id"], "left_anti")

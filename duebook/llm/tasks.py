@@ -83,7 +83,7 @@ def _table_maker(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     return lambda columns: pa.Table.from_arrays(list(columns), schema=layout)
 
 
-def _slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+def slices_of(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(batch):
@@ -104,7 +104,7 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _turn_to(operation)
-        for columns in function(piece for batch in batches for piece in _slices(batch, column, size)):
+        for columns in function(piece for batch in batches for piece in slices_of(batch, column, size)):
             yield from as_table(columns).to_batches()
 
     return rows.mapInArrow(run, schema)
@@ -141,7 +141,7 @@ def computed_column(
     def run(*columns: pa.Array) -> pa.Array:
         _turn_to(operation)
         batch = pa.RecordBatch.from_arrays(list(columns), names)
-        return pa.concat_arrays([function(piece) for piece in _slices(batch, "text", SLICE_BYTES)])
+        return pa.concat_arrays([function(piece) for piece in slices_of(batch)])
 
     # Unmarked, the column would be computed again, by a second worker, for any later filter on it.
     return F.arrow_udf(run, data_type).asNondeterministic()(*inputs.values())

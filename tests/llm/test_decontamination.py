@@ -94,6 +94,20 @@ def test_items_that_are_too_short_are_reported(spark, caplog):
     assert "2 items have fewer than 5 terms" in caplog.text
 
 
+def test_several_indexes_are_neither_collected_nor_kept_in_the_plan(spark, monkeypatch):
+    texts = [prose(30, seed) for seed in range(10, 40)]
+    benchmark, rule = items(*((key, text, None) for key, text in enumerate(texts))), LeakRule(index_bytes=1000)
+    docs = with_clashing_columns(documents([*odd_pairs(), *enumerate(texts), (None, texts[3]), (0, texts[0])]))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+        found, kept = find_leaks(docs, benchmark, rule), remove_leaks(docs, benchmark, rule)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    assert values(found, "doc_id", "item_id") == [(None, 3), (0, 0), *((key, key) for key in range(30))]
+    assert values(kept) == values(with_clashing_columns(documents(odd_pairs())))
+    assert find_leaks(documents([]), benchmark, rule).count() == 0
+
+
 def test_odd_rows(spark):
     leaking = [(None, QUESTION), (20, QUESTION), (20, QUESTION), (101, f"{prose(60_000)} {QUESTION} 42")]
     docs = with_clashing_columns(documents([*odd_pairs(), *leaking]))
