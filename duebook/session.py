@@ -1,5 +1,7 @@
 """The Spark session that the jobs are tuned for, and running independent jobs side by side in it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +33,9 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``TUNING`` to a session, except where the cluster or the caller has chosen otherwise."""
@@ -42,15 +47,24 @@ def tune(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except where the cluster or the caller has chosen otherwise."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of a block, except where the cluster or the caller has chosen otherwise.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them is left.
+    """
+    with _borrowing:
+        borrowed = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
