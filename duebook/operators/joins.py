@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sieve has at most this many words of 64 bits, whatever the data, which bounds its broadcast.
 _SIEVE_WORDS = 2**20
+# How many bits of one word a key sets. Four let the fewest other rows through at about ten keys per word.
+_BITS_PER_KEY = 4
 
 KEY_HASH = "_key_hash"
 # How to write a table that has ``KEY_HASH``: a probe reads every file's footer, the page index and the
@@ -57,17 +59,65 @@ def lookup(
     return joined.drop(*table_key.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` that spreads the stored ``rows`` of a hot key over all partitions, ``by`` another of their columns.
+
+    A row of ``table`` is copied only for the salts that occur with its key, so other keys cost next to nothing more.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = lookup(salted.select(*on, "_salt").distinct(), table, on, "inner")
+    return lookup(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _bloom_filter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter of the ``wanted`` keys, and the join condition under which a row passes it.
+
+    The low bits of a key's hash choose a word, and groups of six high bits choose the bits in it. Since all bits of
+    a key lie in one word, a row is tested by a single lookup.
+    """
+    key_hash = _key_hash(rows, on)
+    word = f"{key_hash} & {_SIEVE_WORDS - 1}"
+    shifts = range(64 - 6 * _BITS_PER_KEY, 64, 6)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in shifts)
+    hashed = wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    words = hashed.groupBy("_word").agg(F.expr("bit_or(_bits) AS _bits"))
+    return F.broadcast(words), F.expr(f"({word}) = _word AND (~_bits & ({bits})) = 0")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and a few others, found without shuffling ``rows``.
 
-    Put it before a join that keeps a small part of a large table. The keys of ``wanted`` are hashed into a
-    bitmap of fixed size. It holds back most other rows up to some ten million keys; beyond that it lets more
-    and more through, and the join does the work.
+    Put it before a join that keeps a small part of a large table. The keys of ``wanted`` go into a Bloom filter of
+    8 MB. Of the other rows it passes 0.03% at a million keys and 5% at ten million; beyond some fifty million it
+    passes most, and the join does the work.
     """
-    key_hash = _key_hash(rows, on)
-    word, bit = f"shiftright({key_hash}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key_hash} & 63))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"({word}) = _word AND (_bits & {bit}) != 0"), "left_semi")
+    return rows.join(*_bloom_filter(rows, wanted, on), "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sieve`` passes, and all the others, whose keys are certainly not in ``wanted``."""
+    words, passes = _bloom_filter(rows, wanted, on)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the rows' size lies within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored ``rows`` whose key is not among a far smaller number of ``keys``.
+
+    Where the keys are too many to broadcast, only the rows that may have one of them are shuffled. The others
+    bypass the join, at the price of a second scan.
+    """
+    keys = keys.select(*on)
+    if _will_be_broadcast(keys):
+        return lookup(rows, keys, on, "left_anti")
+    candidates, untouched = sift(rows, keys, on)
+    return untouched.union(lookup(candidates, keys, on, "left_anti"))
 
 
 def sorted_for_probing(rows: DataFrame, on: Sequence[str], across_files: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
-from duebook.operators.joins import lookup
+from duebook.operators.joins import lookup, without_keys
 
 
 def stamp_lastmod(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -24,12 +24,12 @@ def upsert(
 ) -> DataFrame:
     """Add the source rows with new keys, and let the others replace the target rows with theirs.
 
-    Columns that the source lacks become null. With ``columns``, a stored row takes only those.
+    Columns that the source lacks become null. With ``columns``, a stored row takes only those. Otherwise the
+    target rows that no source row can replace are not shuffled, however large the source is.
     """
     if columns is not None:
         return insert_missing(update_from(target, source, key, columns), source, key)
-    kept = lookup(target, source.select(*key), key, "left_anti")
-    return kept.unionByName(source, allowMissingColumns=True)
+    return without_keys(target, source, key).unionByName(source, allowMissingColumns=True)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
