@@ -17,6 +17,9 @@ QUERIES = (
     queries.stored_tokens,
     queries.document_shards,
     queries.nearest_vectors,
+    queries.fingerprint_classes,
+    queries.periodic_runs,
+    queries.shared_prefixes,
 )
 
 

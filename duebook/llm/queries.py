@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import bpe, decontamination, language_id, quality, sharding, vector_search
+from duebook.llm import bpe, decontamination, language_id, quality, sharding, spot_signatures, vector_search
+from duebook.llm.digests import digest_ids
 from duebook.llm.jaccard_join import jaccard_join
+from duebook.llm.periodic_runs import find_runs, strongest_run
+from duebook.llm.prefix_trie import PrefixTrie, prefix_trie
 from duebook.llm.substring_dedup import remove_duplicate_spans
 from duebook.llm.token_counts import count_tokens
 from duebook.llm.token_store import TokenStore
@@ -14,6 +17,7 @@ from duebook.sources.scratch import materialize, scratch_location
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,7 +78,7 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenize
 def deduplicated_substrings(spark: SparkSession, data_dir: str, min_words: int = 13) -> DataFrame:
     """How many words of every document repeat a passage of an earlier one, and a digest of the other words."""
     trimmed = remove_duplicate_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words)
-    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
     return trimmed.withColumn("kept", kept).selectExpr(
         "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
     )
@@ -104,3 +108,55 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be neither of low quality nor toxic, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
     return quality.score(docs, quality_model(docs, data_dir))
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document under links between SpotSigs fingerprints with a similarity of 0.75 or more."""
+    return spot_signatures.match_documents(read_table(spark, data_dir, "documents"))
+
+
+def edit_report(versions: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """How alike the fingerprint of each ``text`` is to those of its ``edited_text`` and of a ``next_text``.
+
+    A likeness below ``threshold`` is pruned and reported as 0.
+    """
+    compared = spot_signatures.compare_versions(versions, ["edited", "next"], threshold)
+    return compared.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
+        *(spot_signatures.as_text(F.col(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+        "near_edited",
+        "near_next",
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with the most periods, and digests of all and of the rest."""
+    found = find_runs(docs).withColumn("strongest", strongest_run(F.col("runs")))
+    listed = F.expr("transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\\n'))")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document repeats some words at least four times in a row, and where it does so most."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node, named by its smallest member and its depth, with a digest of the conversations that end there."""
+    ends = digest_ids(trie.endings, "node", "conv_id")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return trie.nodes.join(ends, "node", "left").withColumn("ends_sha256", digest).drop("node", "parent", "sha256")
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what caching below it would save."""
+    return trie_report(prefix_trie(read_table(spark, data_dir, "conversations")))

@@ -17,6 +17,7 @@ def row_counts(request, spark, tmp_path_factory):
         "labels": frame("doc_id long, quality int, toxic int", [(4, None, 1), (5, 0, None), (6, 1, 0), (7, 1, 0)]),
         "benchmark": frame("item_id long, text string", [(0, None), (1, ODD_TEXTS[7])]),
         "embeddings": frame("vec_id long, embedding array<float>", [(0, [1.0]), (1, [2.0]), (2, [None]), (50, None)]),
+        "conversations": frame("conv_id long, turn long, role string, text string", [(0, None, None, None)]),
     }
     for name, rows in tables.items():
         with_clashing_columns(rows).write.parquet(str(odd / f"{name}.parquet"))
@@ -31,5 +32,5 @@ def row_counts(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", BY_NAME)
 def test_query_runs_on_odd_and_on_empty_tables(row_counts, name):
-    expected = 1 if name in ("benchmark_leaks", "nearest_vectors") else len(ODD_TEXTS)
+    expected = {"benchmark_leaks": 1, "nearest_vectors": 1, "shared_prefixes": 2}.get(name, len(ODD_TEXTS))
     assert row_counts[name].result() == [expected, 0]
