@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from duebook.customers.extracts import overlay_customers
 from duebook.customers.jobs import OVERLAY
 from duebook.functions.money import as_money
-from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import OVERLAY_EXTRACT
-from duebook.sources.delimited import MALFORMED, MALFORMED_AMOUNT, Dialect, read_delimited, write_delimited
+from duebook.sources.delimited import MALFORMED, Dialect, read_delimited, read_quoted, write_delimited
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
@@ -28,17 +27,19 @@ def export_overlay(sources: Sources, path: str, separator: str = "|") -> None:
     write_delimited(exported_rows(sources), path, Dialect(separator, quoted=True))
 
 
-def read_overlay(spark: SparkSession, path: str, separator: str, keep_malformed: bool = False) -> DataFrame:
-    dialect = Dialect(separator, quoted=True)
-    return read_delimited(spark, path, OVERLAY_EXTRACT.schema, dialect, keep_malformed=keep_malformed)
+def read_overlay(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    return read_delimited(spark, path, OVERLAY_EXTRACT.schema, Dialect(separator, quoted=True))
 
 
 def load_overlay_file(workspace: Workspace, path: str, separator: str = ";") -> DataFrame:
-    """Replace the staged overlay with a file's records, quarantining the malformed and the unfit ones."""
-    records = materialize(read_overlay(workspace.spark, path, separator, keep_malformed=True))
-    reasons = [Rule("malformed", name, f"{MALFORMED_AMOUNT} = '{name}'") for name in _DECIMALS]
-    reasons.append(Rule("malformed", None, f"{MALFORMED_AMOUNT} IS NULL"))
-    malformed = with_violations(records.where(F.isnotnull(MALFORMED)), reasons)
-    workspace.quarantine.write("overlay_file", malformed.select(MALFORMED, "violations"))
-    readable = records.where(F.isnull(MALFORMED)).drop(MALFORMED, MALFORMED_AMOUNT)
-    return workspace.staging.write(OVERLAY, workspace.admit(OVERLAY, readable, OVERLAY_EXTRACT))
+    """Replace the staged overlay with the records of a file or folder.
+
+    Malformed records are quarantined with their file, line and reasons, and cost no other record. Unfit ones are
+    quarantined like those that come from the source system.
+    """
+    records = materialize(read_quoted(workspace.spark, path, OVERLAY_EXTRACT.schema, Dialect(separator, quoted=True)))
+    is_sound = F.size("violations") == 0
+    malformed = records.where(~is_sound).drop("row").withColumnRenamed("record", MALFORMED)
+    workspace.quarantine.write("overlay_file", malformed)
+    fitting = workspace.admit(OVERLAY, records.where(is_sound).select("row.*"), OVERLAY_EXTRACT)
+    return workspace.staging.write(OVERLAY, fitting)

@@ -5,20 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from duebook.functions.formats import money_text, timestamp_text
 from duebook.functions.text import clean
 from duebook.operators.columns import text_columns
-from duebook.operators.constraints import Rule
+from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import DATE, MONEY, TEXT, TIMESTAMP
+from duebook.sources.quoted import read_records, split_fields, unquote
 
 LINE_END = "\r\n"
 MALFORMED = "malformed_record"
-MALFORMED_AMOUNT = "malformed_amount"
 
 # An amount has no grouping marks and no fraction of a cent. Spark's own parser drops the one and rounds the other.
 _AMOUNT = r"\A[-+]?(?=\.?[0-9])[0-9]*(\.[0-9]{0,2}0*)?\z"
+_INTEGER = r"\A[-+]?[0-9]+\z"
 
 # The lower 33 bits of monotonically_increasing_id count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
@@ -108,35 +109,27 @@ def write_delimited(rows: DataFrame, path: str, dialect: Dialect, compression: s
     write_lines(rows.select(record_text(rows, dialect).alias("line")), header_line(rows, dialect), path, compression)
 
 
-def _line_end_of(spark: SparkSession, path: str, file_pattern: str | None) -> str:
-    """How the first header ends. Left to find that out itself, the reader changes line breaks inside values."""
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=file_pattern)
-    header = lines.where("_metadata.file_block_start = 0").first()
-    return LINE_END if header and header.value.endswith("\r") else "\n"
-
-
-def _quoting(spark: SparkSession, path: str, dialect: Dialect, file_pattern: str | None) -> dict:
-    if not dialect.quoted:
-        # The reader insists on a quote character, so it gets one that no line can hold.
-        return {"quote": "\n"}
-    # Unless it is given an escape for the escape, the reader takes NUL for one and drops it.
-    options = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    lines = spark.read.text(path, pathGlobFilter=file_pattern)
-    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return options
-    return {**options, "multiLine": True, "lineSep": _line_end_of(spark, path, file_pattern)}
+def _as_value(text: Column, data_type: DataType, dialect: Dialect) -> Column:
+    """The reverse of ``_as_text``; null where the text cannot be read."""
+    if data_type == MONEY or isinstance(data_type, IntegralType):
+        return F.regexp_extract(text, _AMOUNT if data_type == MONEY else _INTEGER, 0).try_cast(data_type)
+    if data_type == DATE:
+        return F.try_to_date(text, dialect.date_format)
+    if data_type == TIMESTAMP:
+        layout = F.lit(f"{dialect.date_format} {dialect.time_format}")
+        return F.when(F.try_to_timestamp(text, layout).isNotNull(), F.to_timestamp_ntz(text, layout))
+    return text.try_cast(data_type)
 
 
 def _with_amounts(rows: DataFrame, schema: StructType, dialect: Dialect, keep_malformed: bool) -> DataFrame:
     """Turn the text of the money columns into amounts."""
     names = [field.name for field in schema if field.dataType == MONEY]
-    amounts = {name: F.regexp_extract(name, _AMOUNT, 0).try_cast(MONEY) for name in names}
+    amounts = {name: _as_value(F.col(name), MONEY, dialect) for name in names}
     unreadable = {name: F.isnotnull(name) & F.isnull(amounts[name]) for name in names}
     if keep_malformed:
-        column = F.coalesce(*(F.when(unreadable[name], name) for name in names), F.lit(None).cast("string"))
         record = F.array_join(F.array(*(F.col(name).cast("string") for name in schema.names)), dialect.separator, "")
-        marks = {MALFORMED: F.coalesce(MALFORMED, F.when(column.isNotNull(), record)), MALFORMED_AMOUNT: column}
-        return rows.withColumns({**amounts, **marks})
+        malformed = F.coalesce(MALFORMED, *(F.when(test, record) for test in unreadable.values()))
+        return rows.withColumns({**amounts, MALFORMED: malformed})
 
     def checked(name: str) -> Column:
         complaint = F.concat(F.lit(f"[MALFORMED_RECORD] {name} is not an amount: "), name)
@@ -145,6 +138,49 @@ def _with_amounts(rows: DataFrame, schema: StructType, dialect: Dialect, keep_ma
     return rows.select(*(checked(name).alias(name) if name in amounts else name for name in schema.names))
 
 
+def read_quoted(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    dialect: Dialect,
+    file_pattern: str | None = None,
+    check_headers: bool = False,
+) -> DataFrame:
+    """``file_path``, ``line_no``, ``record``, typed ``row`` and ``violations`` of all records of quoted files.
+
+    A record is sound if it has no violations. The others have a ``bad_quote``, the wrong ``field_count``, or a column
+    that is ``malformed``. With ``check_headers``, a header that does not name the columns is a ``wrong_header``.
+    """
+    records = read_records(spark, path, dialect.separator, len(schema), file_pattern)
+    is_wrong = F.lower(F.replace("record", F.lit('"'))) != dialect.separator.join(schema.names).lower()
+    fields = F.transform(split_fields(F.col("record"), dialect.separator), unquote)
+    texts = F.transform(fields, lambda text: F.when(~text.isin("", dialect.null), text))
+    split = records.where(~F.col("is_header") | (is_wrong & F.lit(check_headers))).withColumn("texts", texts)
+
+    row = []
+    rules = [
+        Rule("wrong_header", None, "is_header"),
+        Rule("bad_quote", None, "texts IS NULL"),
+        Rule("field_count", None, f"array_size(texts) != {len(schema)}", "array_size(texts)"),
+    ]
+    for place, field in enumerate(schema):
+        text = f"get(texts, {place})"
+        row.append(_as_value(F.expr(text), field.dataType, dialect).alias(field.name))
+        if field.dataType != TEXT:
+            lost = f"array_size(texts) = {len(schema)} AND {text} IS NOT NULL AND row.{field.name} IS NULL"
+            rules.append(Rule("malformed", field.name, lost))
+    return with_violations(split.withColumn("row", F.struct(*row)), rules).drop("is_header", "texts")
+
+
+def _sound_rows(records: DataFrame, keep_malformed: bool) -> DataFrame:
+    is_sound = F.size("violations") == 0
+    if keep_malformed:
+        return records.select("row.*", F.when(~is_sound, F.col("record")).alias(MALFORMED))
+    fault = F.col("violations")[0]["violation"]
+    complaint = F.format_string("[MALFORMED_RECORD] %s in line %d of %s", fault, "line_no", "file_path")
+    return records.where(F.when(is_sound, True).otherwise(F.raise_error(complaint))).select("row.*")
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -158,11 +194,12 @@ def read_delimited(
     """Read a file or folder by position. Headers and blank lines are skipped, and nothing is trimmed.
 
     A malformed record fails the read. With ``keep_malformed`` its text appears in the extra column ``MALFORMED``
-    instead, and ``MALFORMED_AMOUNT`` names its first unreadable amount. With ``check_headers``, a file whose first
-    line does not name the columns in order fails the read.
+    instead. With ``check_headers``, a file must begin with a line that names the columns in order.
 
-    Files are split over many tasks, unless a quoted value somewhere spans lines; then each is read by one.
+    Each line may end in CRLF, LF or CR, and files are split over many tasks even where quoted values span lines.
     """
+    if dialect.quoted:
+        return _sound_rows(read_quoted(spark, path, schema, dialect, file_pattern, check_headers), keep_malformed)
     fields = [StructField(field.name, TEXT) if field.dataType == MONEY else field for field in schema]
     if keep_malformed:
         fields.append(StructField(MALFORMED, TEXT))
@@ -175,6 +212,7 @@ def read_delimited(
         timestampNTZFormat=f"{dialect.date_format} {dialect.time_format}",
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
         columnNameOfCorruptRecord=MALFORMED,
-        **_quoting(spark, path, dialect, file_pattern),
+        # The reader insists on a quote character, so it gets one that no line can hold.
+        quote="\n",
     )
     return _with_amounts(reader.csv(path, pathGlobFilter=file_pattern), schema, dialect, keep_malformed)

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -8,6 +9,7 @@ from duebook import schemas
 from duebook.catalog import ready_made_queries
 from duebook.customers.extracts import ledger_customers, overlay_customers
 from duebook.customers.overlay_file import load_overlay_file
+from duebook.session import default_settings
 from duebook.sources.delimited import MALFORMED, Dialect, breaks_layout, read_delimited, write_delimited
 from duebook.sources.external import ConfiguredSources, JdbcTables
 from duebook.sources.files import Location, OwnFolder
@@ -112,6 +114,16 @@ def test_a_copy_for_one_block_goes_with_the_block(spark):
     assert not any(Location(spark, path).exists() for path in copy.inputFiles())
 
 
+def test_a_borrowed_setting_stays_until_the_last_of_overlapping_blocks_is_left(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {"made.up.for.the.test": "on"}))
+    first.close()
+    assert spark.conf.get("made.up.for.the.test", None) == "on"
+    second.close()
+    assert spark.conf.get("made.up.for.the.test", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
@@ -159,9 +171,9 @@ def test_a_quoted_file_may_end_its_lines_either_way(spark, tmp_path, line_end):
     assert values(rows) == [("w", 2), ("x\r\ny\nz", 1)]
 
 
-def test_a_quoted_file_is_split_over_tasks_unless_a_value_spans_lines(spark, tmp_path, configure):
+def test_a_quoted_file_is_split_over_tasks_even_if_values_span_lines(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "1"})
-    rows = frame("text string, n int", [(text, number) for text in [*AWKWARD, "a|b", None] for number in range(30)])
+    rows = frame("text string, n int", [(text, n) for text in [*AWKWARD, *BREAKING, None] for n in range(30)])
     write_delimited(rows.coalesce(1), str(tmp_path / "out"), Dialect(quoted=True))
     read = read_delimited(spark, str(tmp_path / "out"), rows.schema, Dialect(quoted=True))
     assert read.select(F.spark_partition_id()).distinct().count() > 3
@@ -175,7 +187,7 @@ def test_an_overlay_amount_in_another_notation_is_quarantined_with_its_column(wo
     (tmp_path / "in.txt").write_text("\n".join(["HEADER", *lines]))
     assert values(load_overlay_file(workspace, str(tmp_path / "in.txt")), "custid", "ttmrev") == [("B", -0.5)]
     reasons = values(workspace.quarantine.read("overlay_file"), F.left(MALFORMED, F.lit(1)), "violations.column_name")
-    assert reasons == [("A", ["ttmrev"]), ("C", [None])]
+    assert reasons == [("A", ["ttmrev"]), ("C", ["terms"])]
 
 
 def test_line_breaks_that_cleaning_removes_do_not_break_the_layout():
