@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import datetime
 from itertools import accumulate
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators import constraints, merge, ranking
 from duebook.operators.columns import conform_schema
-from duebook.operators.joins import having_key_in, lacking_key_in, lookup, sieve
+from duebook.operators.joins import having_key_in, lacking_key_in, lookup, salted_lookup, sieve, sift
 from duebook.operators.periods import period_lookup
 from duebook.schemas import DATE, FISCAL_CALENDAR, INT, Field, Table
 from tests.support import frame, values
@@ -71,6 +72,25 @@ def test_sieve_loses_no_wanted_row_and_passes_few_others(spark):
     assert passed.count() < 20_500
 
 
+def test_at_ten_million_keys_the_sieve_passes_far_fewer_rows_than_one_bit_per_key_would(spark):
+    others = spark.range(-200_000, 0)
+    with_one_bit = 1 - math.exp(-10_000_000 / 2**26)
+    assert sieve(others, spark.range(10_000_000), ["id"]).count() / others.count() < 0.055 < with_one_bit / 2
+
+
+def test_sift_puts_every_row_on_one_side_even_with_null_keys_of_another_type():
+    rows, wanted = frame("k bigint", [(1,), (1,), (2,), (None,)]), frame("k int", [(1,), (None,)])
+    assert list(map(values, sift(rows, wanted, ["k"]))) == [[None, 1, 1], [2]]
+    assert list(map(values, sift(rows, wanted.limit(0), ["k"]))) == [[], [None, 1, 1, 2]]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS k")
+    table = spark.range(40).selectExpr("id % 30 AS k", "id AS found")
+    assert values(salted_lookup(rows, table, ["k"], "id", how)) == values(lookup(rows, table, ["k"], how))
+
+
 def test_upsert_overwrites_with_nulls_too():
     target, source = frame(ROW, [(1, "a", "b"), (2, "a", "b")]), frame(ROW, [(2, None, "B"), (3, "A", "B")])
     assert values(merge.upsert(target, source, ["id"])) == [(1, "a", "b"), (2, None, "B"), (3, "A", "B")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.catalog import ready_made_queries
 from duebook.operators.constraints import check_constraints
 from duebook.operators.joins import lookup
+from duebook.operators.merge import upsert
 from duebook.schemas import ITEM_MASTER
 from duebook.sources.tables import ParquetSources
 
@@ -98,3 +99,17 @@ def test_checking_constraints_reads_the_extract_once(spark, small_data_dir, plan
     checked = check_constraints(master.withColumn("docnum", F.col("docnum") % 3), ITEM_MASTER)
     checked.collect()
     assert plan_of(checked).count("FileScan") == 1
+
+
+def rows_shuffled(plan):
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+def test_an_upsert_of_one_percent_shuffles_only_a_few_percent_of_the_master(spark, configure):
+    configure(NEVER_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    master = spark.range(50_000).withColumn("state", F.lit("old"))
+    merged = upsert(master, spark.range(-100, 50_000, 100).withColumn("state", F.lit("new")), ["id"])
+    expected = [(-100, "new"), *((key, "old" if key % 100 else "new") for key in range(50_000))]
+    assert sorted(merged.collect()) == expected
+    assert 0 < rows_shuffled(merged._jdf.queryExecution().executedPlan()) < 0.025 * 50_000
