@@ -9,6 +9,7 @@ maximum in the bounds, and are looked up only for entries that pass. Common word
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,20 +23,47 @@ _ROUNDING = 1e-9
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class Bm25Index:
-    """Built from the fingerprints of all entries' terms, end to end, and the number of terms of each entry."""
+class Statistics(NamedTuple):
+    """How many ``entries`` and ``terms`` there are in all, and the ``holders`` of each term of a sorted vocabulary."""
+
+    entries: int
+    terms: int
+    vocabulary: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, lengths: np.ndarray) -> "Statistics":
+        vocabulary, term_ids = np.unique(hashes, return_inverse=True)
+        holders = np.bincount(sorted_distinct(term_ids << 32 | owners_of(lengths)) >> 32)
+        return cls(len(lengths), len(hashes), vocabulary, holders)
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, threshold: float, k1: float = 1.2, b: float = 0.75):
+
+class Bm25Index:
+    """Built from the fingerprints of all entries' terms, end to end, and the number of terms of each entry.
+
+    An index of only some entries scores them as the whole one would if it is given the ``statistics`` of all.
+    """
+
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        lengths: np.ndarray,
+        threshold: float,
+        statistics: Statistics | None = None,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ) -> None:
         self._threshold = threshold - _ROUNDING
         self._blocks = len(lengths) // _BLOCK_ENTRIES + 1
-        self._vocabulary, term_ids = np.unique(hashes, return_inverse=True)
+        self.vocabulary, term_ids = np.unique(hashes, return_inverse=True)
         stride = self._blocks * _BLOCK_ENTRIES
         keys, frequencies = np.unique(term_ids * stride + owners_of(lengths), return_counts=True)
         terms, entries = np.divmod(keys, stride)
 
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[entries] * len(lengths) / max(len(hashes), 1)
+        whole = statistics or Statistics.of(hashes, lengths)
+        holders = whole.holders[np.searchsorted(whole.vocabulary, self.vocabulary)][terms]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        relative_length = lengths[entries] * whole.entries / max(whole.terms, 1)
         impacts = rarity * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * relative_length))
         impacts /= np.bincount(entries, impacts)[entries]
 
@@ -53,11 +81,11 @@ class Bm25Index:
         self._run_offsets = np.append(runs, len(self._postings))
         self._run_maxima = np.maximum.reduceat(self._impacts, runs)
         run_terms, self._run_blocks = np.divmod(self._postings[runs] // _BLOCK_ENTRIES, self._blocks)
-        self._term_offsets = offsets_of(np.bincount(run_terms, minlength=len(self._vocabulary)))
+        self._term_offsets = offsets_of(np.bincount(run_terms, minlength=len(self.vocabulary)))
 
     def term_ids(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term, or -1 if no entry has it."""
-        return places_in(self._vocabulary, hashes)
+        return places_in(self.vocabulary, hashes)
 
     def _walk(self, probes: np.ndarray, runs: np.ndarray, needed: np.ndarray) -> Iterator[Matches]:
         """WAND. A probe is one query in one block, with a cursor on each of its terms' runs of postings there.

@@ -5,12 +5,13 @@ items are indexed in pieces of at most half a passage, and passages overlap by h
 some passage. Retrieval ignores word order; the check then asks how many of the word trigrams of the question and of
 the answer stand in or next to that passage. The search never shuffles the corpus.
 
-An item whose answer is only a stand-in is also found by any long run of its terms, whatever the passage scores.
+An item whose answer is only a stand-in is also given away by any long run of its terms. Such an item is therefore
+indexed a second time, in excerpts of half that length, of which every long run holds one whole.
 """
 
-import logging
 import math
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, offsets_of, owners_of, places_in, ranges, run_starts, sorted_distinct
-from duebook.llm.bm25 import Bm25Index
+from duebook.llm.arrays import as_lists, offsets_of, owners_of, places_in, ranges, run_starts
+from duebook.llm.bm25 import Bm25Index, Statistics
 from duebook.llm.tasks import Columns, computed_column, ids_and_texts, map_groups, map_slices, slices_of
 from duebook.llm.words import Words, run_hashes
 from duebook.sources.scratch import materialize
 
-_log = logging.getLogger(__name__)
-
 _EVIDENCE = "item_id long, score double, question_overlap double, answer_overlap double"
 _CHECKS_AT_ONCE = 2**12
 _BLOCK_BYTES = 8 * 2**20
@@ -39,9 +38,10 @@ class LeakRule:
     It must reach ``min_score`` of the BM25 score of the item, or of a piece of it, against itself, and hold the given
     shares of the n-grams of question and answer; a ``min_answer_overlap`` of 0 also catches bare questions. Where
     the answer is a stand-in, ``min_run_terms`` consecutive terms of the item are enough. Items with fewer than
-    ``min_terms`` terms would match by chance and take no part; ``skipped_items`` lists them.
+    ``min_terms`` terms would match by chance, and count only where they stand whole.
 
     Items beyond ``index_bytes`` of text are spread over several indexes, which bounds what is searched at a time.
+    All of them weigh terms by the statistics of the whole benchmark, so their number changes no result.
     """
 
     min_score: float = 0.5
@@ -59,50 +59,48 @@ class LeakRule:
             raise ValueError("min_score must be above 0 and at most 1, and numbers of terms must be positive")
 
 
+class _Pieces:
+    """The terms of some items, cut into pieces of even lengths that each fit into half a passage."""
+
+    def __init__(self, items: pa.Table | pa.RecordBatch, rule: LeakRule) -> None:
+        self.parts = Words.terms(pc.list_flatten(items["parts"]))
+        self.item_terms = np.diff(self.parts.offsets[::2])
+        pieces = -(-self.item_terms // rule.half_passage)
+        self.items = owners_of(pieces)
+        self.lengths = (self.item_terms[self.items] + ranges(0, pieces)) // pieces[self.items]
+
+
 class _ItemIndex:
-    """Part ``2 * i`` is the question of item i, and part ``2 * i + 1`` its answer."""
-
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
-        self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
-        parts = Words.terms(pc.list_flatten(items["parts"]))
-        usable = np.repeat(np.diff(parts.offsets[::2]) >= rule.min_terms, 2)
-        hashes, part_terms = parts.hashes[usable[parts.owners]], parts.counts * usable
-        self._item_terms = part_terms[::2] + part_terms[1::2]
-
-        pieces = -(-self._item_terms // rule.half_passage)
-        self._piece_items = owners_of(pieces)
-        piece_terms = (self._item_terms[self._piece_items] + ranges(0, pieces)) // pieces[self._piece_items]
-        self._index = Bm25Index(hashes, piece_terms, rule.min_score)
-
-        widths = np.clip(part_terms, 1, rule.gram_terms)
-        self._gram_counts = part_terms - widths + 1
+    """Part ``3 * i`` is the question of item i, the next its answer, and the third, of a stand-in, all its terms."""
+
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None = None) -> None:
+        pieces, stand_in = _Pieces(items, rule), items["stand_in"].to_numpy()
+        hashes, item_starts = pieces.parts.hashes, pieces.parts.offsets[:-1:2]
+        self._rule, self._item_ids, self._item_terms = rule, items["item_id"].combine_chunks(), pieces.item_terms
+        self._is_short, self._stand_in = self._item_terms < rule.min_terms, stand_in
+
+        width = min((rule.min_run_terms + 1) // 2, rule.half_passage)
+        excerpts = self._item_terms // width * (stand_in & (self._item_terms >= rule.min_run_terms))
+        excerpt_terms = hashes[ranges(item_starts, excerpts * width)]
+        self._indexes = [
+            (Bm25Index(hashes, pieces.lengths, rule.min_score, statistics), pieces.items),
+            (Bm25Index(excerpt_terms, np.full(excerpts.sum(), width), threshold=1), owners_of(excerpts)),
+        ]
+
+        halves = pieces.parts.counts.reshape(-1, 2)
+        run_terms = np.where(self._is_short, np.maximum(self._item_terms, 1), rule.min_run_terms)
+        widths = np.column_stack([np.clip(halves, 1, rule.gram_terms), run_terms]).ravel()
+        part_starts = np.column_stack([item_starts, item_starts + halves[:, 0], item_starts]).ravel()
+        self._gram_counts = np.maximum(np.column_stack([halves, self._item_terms * stand_in]).ravel() - widths + 1, 0)
         self._gram_offsets = offsets_of(self._gram_counts)
-        starts = ranges(offsets_of(part_terms)[:-1], self._gram_counts)
-        gram_widths = np.repeat(widths, self._gram_counts)
+        starts, gram_widths = ranges(part_starts, self._gram_counts), np.repeat(widths, self._gram_counts)
         self._widths, grams = np.unique(gram_widths).tolist(), np.zeros(len(starts), np.uint64)
         for width in self._widths:
             grams[gram_widths == width] = run_hashes(hashes, width)[starts[gram_widths == width]]
         self._grams, self._gram_ids = np.unique(grams, return_inverse=True)
 
-        run_counts = np.maximum(self._item_terms - rule.min_run_terms + 1, 0) * items["stand_in"].to_numpy()
-        runs = run_hashes(hashes, rule.min_run_terms)[ranges(offsets_of(self._item_terms)[:-1], run_counts)]
-        self._runs, run_ids = np.unique(runs, return_inverse=True)
-        holders = sorted_distinct(run_ids << 32 | owners_of(run_counts))
-        self._run_items, self._run_offsets = holders & 0xFFFFFFFF, offsets_of(np.bincount(holders >> 32))
-
-    def _quotes(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like ``_retrieve``, for one long run of each item in each text that has any. The scores are NaN."""
-        windows, counts = words.windows(self._rule.min_run_terms)
-        runs = places_in(self._runs, windows)
-        starts, runs = ranges(words.offsets[:-1], counts)[runs >= 0], runs[runs >= 0]
-        _, once = np.unique(words.owners[starts] << 32 | runs, return_index=True)
-        firsts, beyond = self._run_offsets[runs[once]], self._run_offsets[runs[once] + 1]
-        starts, items = np.repeat(starts[once], beyond - firsts), self._run_items[ranges(firsts, beyond - firsts)]
-        _, once = np.unique(words.owners[starts] << 32 | items, return_index=True)
-        return starts[once], items[once], np.full(len(once), np.nan)
-
-    def _retrieve(self, words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word of the passage, the item and the score of every match."""
+    def _retrieve(self, words: Words, terms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each index, the first word of the passage, the item and the score of every match, and its own number."""
         step = self._rule.half_passage
         counts = -(-words.counts // step)
         first_words = np.repeat(words.offsets[:-1], counts) + ranges(0, counts) * step
@@ -113,8 +111,11 @@ class _ItemIndex:
         # A half opens one passage and closes the one before; the last half of a longer text opens none.
         opens, closes = (halves == 0) | (halves < counts[owners] - 1), halves > 0
         queries, asked = np.append(passages[opens], passages[closes] - 1), np.append(known[opens], known[closes])
-        passages, pieces, scores = self._index.retrieve(queries, terms[asked])
-        return first_words[passages], self._piece_items[pieces], scores
+        vocabulary = self._indexes[0][0].vocabulary
+        for number, (index, items) in enumerate(self._indexes):
+            own_terms = index.term_ids(vocabulary)[terms[asked]]
+            passages, entries, scores = index.retrieve(queries[own_terms >= 0], own_terms[own_terms >= 0])
+            yield first_words[passages], items[entries], scores.round(6), np.full(len(scores), number)
 
     def _occurrences(self, words: Words, terms: np.ndarray) -> np.ndarray:
         """The items' n-grams in the texts, sorted, as the gram's number in the high half and the word's in the low."""
@@ -140,23 +141,27 @@ class _ItemIndex:
     def _verified(self, texts: pa.Array) -> list[np.ndarray]:
         """Text, item, score and both overlaps, from the best passage of each pair that passes."""
         words, rule = Words.terms(texts), self._rule
-        terms = self._index.term_ids(words.hashes)
-        starts, items, scores = map(np.concatenate, zip(self._retrieve(words, terms), self._quotes(words)))
+        terms = self._indexes[0][0].term_ids(words.hashes)
+        starts, items, scores, by_excerpt = map(np.concatenate, zip(*self._retrieve(words, terms)))
         rows, margins = words.owners[starts], 2 * self._item_terms[items]
         lows = np.maximum(starts - margins, words.offsets[rows])
         highs = np.minimum(starts + 2 * rule.half_passage + margins, words.offsets[rows + 1])
         occurrences = self._occurrences(words, terms)
-        question, answer = (self._overlaps(occurrences, 2 * items + part, lows, highs) for part in (0, 1))
-        quoted, pairs = np.isnan(scores), rows << 32 | items
-        whole = ~quoted & (question >= rule.min_question_overlap) & (answer >= rule.min_answer_overlap)
-        passed = np.flatnonzero(whole | np.isin(pairs, pairs[quoted]))
-        passed = passed[np.lexsort([key[passed] for key in (-scores, -(question + answer), quoted, ~whole, pairs)])]
+        question, answer, runs = (self._overlaps(occurrences, 3 * items + part, lows, highs) for part in range(3))
+        overlapping = np.where(
+            self._is_short[items],
+            (question + answer == 2) & ~self._stand_in[items],
+            (question >= rule.min_question_overlap) & (answer >= rule.min_answer_overlap),
+        )
+        passed = np.flatnonzero(overlapping | (runs * self._gram_counts[3 * items + 2] > 0))
+        order = rows, items, -(question + answer), by_excerpt, -scores, -question
+        passed = passed[np.lexsort([key[passed] for key in reversed(order)])]
         best = passed[run_starts(rows[passed], items[passed])]
-        return [column[best] for column in (rows, items, scores.round(6), question, answer)]
+        return [column[best] for column in (rows, items, scores, question, answer)]
 
     def leaks(self, docs: pa.RecordBatch) -> Columns:
-        rows, items, scores, *overlaps = self._verified(docs["text"])
-        return docs["doc_id"].take(rows), self._item_ids.take(items), pa.array(scores, mask=np.isnan(scores)), *overlaps
+        rows, items, *evidence = self._verified(docs["text"])
+        return docs["doc_id"].take(rows), self._item_ids.take(items), *evidence
 
     def is_clean(self, docs: pa.RecordBatch) -> pa.Array:
         return pa.array(np.bincount(self._verified(docs["text"])[0], minlength=len(docs)) == 0)
@@ -168,20 +173,7 @@ def _distinct_items(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), parts, stand_in.alias("stand_in")).distinct()
 
 
-def skipped_items(items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """``item_id`` and ``n_terms`` of the items that are too short to be searched for."""
-
-    def count(rows: pa.RecordBatch) -> Columns:
-        return rows["item_id"], Words.terms(rows["text"]).counts
-
-    texts = _distinct_items(items).select("item_id", F.array_join("parts", " ").alias("text"))
-    return map_slices(texts, count, "item_id long, n_terms long").where(F.col("n_terms") < rule.min_terms)
-
-
 def _count_indexes(items: DataFrame, rule: LeakRule) -> int:
-    """How many indexes the items need. Warns of items that will be in none."""
-    if skipped := skipped_items(items, rule).count():
-        _log.warning("%d items have fewer than %d terms and are not searched for", skipped, rule.min_terms)
     total_bytes = _distinct_items(items).agg(F.sum(F.octet_length(F.array_join("parts", "")) + 8)).first()[0] or 1
     return math.ceil(total_bytes / rule.index_bytes)
 
@@ -190,6 +182,21 @@ def _only_index(items: DataFrame, rule: LeakRule) -> _ItemIndex:
     return _ItemIndex(_distinct_items(items).toArrow(), rule)
 
 
+def _with_statistics(dealt: DataFrame, rule: LeakRule) -> tuple[DataFrame, int, int]:
+    """Add a row per ``index_no`` and ``term`` with its ``holders`` in all indexes, and count all entries and terms."""
+
+    def count(items: pa.Table) -> Columns:
+        pieces = _Pieces(items, rule)
+        own = Statistics.of(pieces.parts.hashes, pieces.lengths)
+        return items["index_no"][:1], [own.entries], [own.terms], [own.vocabulary.view(np.int64)], [own.holders]
+
+    schema = "index_no long, entries long, terms long, term array<long>, holders array<long>"
+    counted = materialize(map_groups(dealt, ["index_no"], count, schema))
+    held = counted.select("index_no", F.inline(F.arrays_zip("term", "holders")))
+    overall = held.drop("holders").join(held.groupBy("term").agg(F.sum("holders").alias("holders")), "term")
+    return dealt.unionByName(overall, allowMissingColumns=True), *counted.agg(F.sum("entries"), F.sum("terms")).first()
+
+
 def _search_stored_indexes(texts: DataFrame, items: DataFrame, rule: LeakRule, count: int) -> DataFrame:
     """Tasks build ``count`` indexes as rows of a table, and then search each block of texts with each of them.
 
@@ -197,7 +204,11 @@ def _search_stored_indexes(texts: DataFrame, items: DataFrame, rule: LeakRule, c
     """
 
     def build(rows: pa.Table) -> Columns:
-        return [[pickle.dumps(_ItemIndex(rows, rule))]]
+        is_item = pc.is_valid(rows["parts"])
+        term, holders = (rows.filter(pc.invert(is_item))[name].to_numpy() for name in ("term", "holders"))
+        vocabulary, places = np.unique(term.view(np.uint64), return_index=True)
+        index = _ItemIndex(rows.filter(is_item), rule, Statistics(entries, terms, vocabulary, holders[places]))
+        return [[pickle.dumps(index)]]
 
     def pack(docs: pa.RecordBatch) -> Columns:
         return [as_lists(column, offsets_of([len(docs)])) for column in docs.columns]
@@ -207,8 +218,9 @@ def _search_stored_indexes(texts: DataFrame, items: DataFrame, rule: LeakRule, c
         block = pa.record_batch({name: pair[name].flatten() for name in ("doc_id", "text")})
         return [pa.chunked_array(parts) for parts in zip(*map(index.leaks, slices_of(block)))]
 
-    dealt = _distinct_items(items).withColumn("piece", F.pmod(F.xxhash64("item_id", "parts"), F.lit(count)))
-    indexes = materialize(map_groups(dealt.repartition(count, "piece"), ["piece"], build, "index binary"))
+    dealt = _distinct_items(items).withColumn("index_no", F.pmod(F.xxhash64("item_id", "parts"), F.lit(count)))
+    described, entries, terms = _with_statistics(dealt, rule)
+    indexes = materialize(map_groups(described.repartition(count, "index_no"), ["index_no"], build, "index binary"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     blocks = map_slices(texts, pack, f"doc_id array<{id_type}>, text array<string>", size=_BLOCK_BYTES)
     pairs = blocks.crossJoin(indexes.hint("shuffle_replicate_nl"))
@@ -232,8 +244,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     reported as they are, and a repeated document once per row. Other columns are ignored. If either table is empty,
     so is the result.
 
-    An optional boolean ``stand_in`` marks the items that a long run of terms gives away. If no passage of such a
-    pair reaches ``min_score``, its ``score`` is null. A warning counts the items that ``skipped_items`` lists.
+    An optional boolean ``stand_in`` marks the items that a long run of terms gives away. An item without any term
+    is in no text. The evidence is that of the passage with the most overlap. Ties go to one that was retrieved for a
+    piece before one retrieved for an excerpt, which always scores 1, and then to the higher score.
     """
     texts, count = ids_and_texts(docs), _count_indexes(items, rule)
     if count == 1:

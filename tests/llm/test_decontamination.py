@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duebook.llm import bm25, queries
-from duebook.llm.decontamination import LeakRule, as_questions_and_answers, find_leaks, remove_leaks, skipped_items
+from duebook.llm.decontamination import LeakRule, as_questions_and_answers, find_leaks, remove_leaks
 from tests.llm.support import documents, odd_pairs, prose, with_clashing_columns
 from tests.support import frame, values
 
@@ -82,16 +82,58 @@ def test_a_long_quote_is_a_leak_where_the_answer_is_a_stand_in(spark):
     benchmark = as_questions_and_answers(frame("item_id long, text string", [(7, " ".join(words))]))
     quotes = [words[:50], words[30:], words[23:36], words[23:35], words[35:47], words[::-1]]
     docs = documents([" ".join(quote) for quote in quotes])
-    assert values(find_leaks(docs, benchmark).selectExpr("doc_id", "score > 0.5")) == [(0, True), (1, True), (2, None)]
+    assert values(find_leaks(docs, benchmark).selectExpr("doc_id", "score > 0.5")) == [(0, True), (1, True), (2, True)]
     assert values(remove_leaks(docs, benchmark), "doc_id") == [3, 4, 5]
     assert find_leaks(docs, benchmark.drop("stand_in")).count() == 0
 
 
-def test_items_that_are_too_short_are_reported(spark, caplog):
-    benchmark = items((1, QUESTION, ANSWER), (2, "Two and two?", "Four."), (3, None, None), (4, "a b c d", "e"))
-    assert values(skipped_items(benchmark)) == [(2, 4), (3, 0)]
-    find_leaks(documents([]), benchmark)
-    assert "2 items have fewer than 5 terms" in caplog.text
+def test_a_short_item_counts_only_where_it_stands_whole(spark):
+    whole, apart = "Capital of Burkina? Ouagadougou", "Capital of Burkina? A: Ouagadougou"
+    docs = documents([whole, f"{prose(94)} {whole} {prose(9)}", apart, "Capital of Burkina"])
+    assert values(find_leaks(docs, items((1, "Capital of Burkina?", "Ouagadougou"))), "doc_id") == [0, 1, 2]
+    benchmark = as_questions_and_answers(frame("item_id long, text string", [(1, whole), (2, "?!")]))
+    assert values(find_leaks(docs, benchmark)) == [(0, 1, 1, 1, 1), (1, 1, 1, 1, 1)]
+
+
+def leaks_by_definition(texts, benchmark):
+    """Score and check every passage against every stand-in item of 13 to 48 terms, under the usual rule."""
+
+    def share(part, width, text, low, high):
+        present = {tuple(text[start : start + width]) for start in range(max(low, 0), high)}
+        grams = [tuple(part[start : start + width]) for start in range(len(part) - width + 1)]
+        return sum(gram in present for gram in grams) / len(grams)
+
+    for doc_id, text in enumerate(texts):
+        best = {}
+        for start in range(0, max(len(text) - 48, 1), 48):
+            passage = set(text[start : start + 96])
+            for item_id, (item, score) in enumerate(zip(benchmark, relative_scores(benchmark, passage))):
+                by_piece = score >= 0.5
+                if by_piece or any(passage >= set(item[first : first + 7]) for first in range(0, len(item) - 6, 7)):
+                    near, asked = (text, start - 2 * len(item), start + 96 + 2 * len(item)), len(item) - len(item) // 3
+                    overlaps = share(item[:asked], 3, *near), share(item[asked:], 3, *near)
+                    if min(overlaps) >= 0.5 or share(item, 13, *near):
+                        evidence = sum(overlaps), by_piece, round(score, 6) if by_piece else 1, *overlaps
+                        best[item_id] = max(evidence, best.get(item_id, evidence))
+        yield from ((doc_id, item_id, *best[item_id][2:]) for item_id in sorted(best))
+
+
+@pytest.mark.parametrize("indexes", [1, 4, 20])
+def test_partial_quotes_equal_brute_force_however_many_indexes_there_are(spark, indexes):
+    draw = np.random.default_rng(1)
+
+    def words(count):
+        return [f"w{number}" for number in draw.zipf(1.2, count) % 2000]
+
+    benchmark, texts = [words(draw.integers(13, 49)) for _ in range(60)], []
+    for item in benchmark * 8:
+        start, length = draw.integers(len(item)), draw.integers(len(item) // 4, 3 * len(item) // 4)
+        texts.append(words(draw.integers(120)) + item[:start] + words(2) + item[start + length :] + words(30))
+    table = as_questions_and_answers(frame("item_id long, text string", enumerate(map(" ".join, benchmark))))
+    rule = LeakRule(index_bytes=sum(len(" ".join(item)) + 8 for item in benchmark) // indexes)
+    expected = list(leaks_by_definition(texts, benchmark))
+    assert sum(score < 0.55 for _, _, score, _, _ in expected) > 10
+    assert values(find_leaks(documents(map(" ".join, texts)), table, rule)) == expected
 
 
 def test_several_indexes_are_neither_collected_nor_kept_in_the_plan(spark, monkeypatch):
@@ -113,8 +155,9 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents([*odd_pairs(), *leaking]))
     benchmark = items((1, QUESTION, None), (1, QUESTION, None), (None, QUESTION, "42"), (2, None, None), (3, "one", ""))
     found = values(find_leaks(docs, benchmark), "doc_id", "item_id")
-    assert found == [(None, 1), (20, 1), (20, 1), (101, None), (101, 1)]
-    assert values(remove_leaks(docs, benchmark)) == values(with_clashing_columns(documents(odd_pairs())))
+    assert found == [(None, 1), (4, 3), (20, 1), (20, 1), (101, None), (101, 1)]
+    clean = documents([pair for pair in odd_pairs() if pair != (4, "one")])
+    assert values(remove_leaks(docs, benchmark)) == values(with_clashing_columns(clean))
     assert find_leaks(docs, items()).count() == 0
     assert find_leaks(documents([]), benchmark).count() == remove_leaks(documents([]), benchmark).count() == 0
 
