@@ -3,8 +3,11 @@
 A version is a run of consecutive snapshots that hold one key with the same values; ``lastmod`` does not count. It is
 valid from its first snapshot's day up to the day of the first snapshot without it, and ends as ``changed`` or
 ``removed``. A key that comes back starts another version.
+
+Each day stores the versions that it ended, which are never written again, apart from those that it leaves open.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +15,14 @@ from pyspark.sql import functions as F
 
 from duebook.archive.snapshots import Snapshots
 from duebook.operators.columns import empty_table
+from duebook.operators.joins import sieve
 from duebook.schemas import DATE, INT, ITEM_MASTER, Field, Table
-from duebook.sources.store import TableStore, label_of
+from duebook.sources.files import Location
+from duebook.sources.store import COMPLETE, Versions, label_of
 from duebook.workspace import Workspace
 
 _FOLDER = "history"
+_OPEN = "open"
 _VERSION_FIELDS = (Field("version_no", INT), Field("valid_from", DATE), Field("valid_to", DATE), Field("end_reason"))
 
 
@@ -24,13 +30,16 @@ def history_table(master: Table) -> Table:
     return Table(master.name, (*master.without("lastmod").fields, *_VERSION_FIELDS), (*master.key, "valid_from"))
 
 
-def fold_snapshot(history: DataFrame, snapshot: DataFrame, day: date, master: Table) -> DataFrame:
-    """The history after one more snapshot. Ended versions are not shuffled, except for the keys of removed ones."""
+def fold_snapshot(current: DataFrame, removed: DataFrame, snapshot: DataFrame, day: date, master: Table) -> DataFrame:
+    """The ``current`` versions, carried on or ended by one more snapshot, and those that it begins.
+
+    Of the versions that ended as ``removed`` only keys and numbers are read, for the keys that may have come back.
+    """
     key, today = list(master.key), f"DATE '{day}'"
     values = f"struct({', '.join(master.without('lastmod', *key).columns)})"
-    current = history.where("valid_to IS NULL").selectExpr(*key, f"{values} AS old", "version_no", "valid_from")
-    removed = history.where("end_reason = 'removed'").groupBy(*key).agg(F.max("version_no").alias("removed_no"))
-    paired = current.join(snapshot.selectExpr(*key, f"{values} AS new").join(removed, key, "left"), key, "full_outer")
+    returning = sieve(removed, snapshot, key).groupBy(*key).agg(F.max("version_no").alias("removed_no"))
+    before = current.selectExpr(*key, f"{values} AS old", "version_no", "valid_from")
+    paired = before.join(snapshot.selectExpr(*key, f"{values} AS new").join(returning, key, "left"), key, "full_outer")
     carried_on = f"""struct(
         old AS state, version_no, valid_from, IF(old <=> new, NULL, {today}) AS valid_to,
         CASE WHEN new IS NULL THEN 'removed' WHEN old != new THEN 'changed' END AS end_reason)"""
@@ -38,11 +47,29 @@ def fold_snapshot(history: DataFrame, snapshot: DataFrame, day: date, master: Ta
         IF(old <=> new, NULL, new) AS state, coalesce(version_no, removed_no, 0) + 1 AS version_no,
         {today} AS valid_from, date(NULL) AS valid_to, string(NULL) AS end_reason)"""
     versions = paired.selectExpr(*key, f"inline(array({carried_on}, {begun}))").where("state IS NOT NULL")
-    return history.where("valid_to IS NOT NULL").unionByName(versions.select("*", "state.*").drop("state"))
+    return versions.select("*", "state.*").select(*history_table(master).columns)
+
+
+def _folded_days(workspace: Workspace, master: Table) -> Versions:
+    return Versions(workspace.root / _FOLDER / master.name)
+
+
+def _parts(days: Sequence[Location], *names: str) -> list[Location]:
+    return [part for day in days for name in names if (part := day / f"part={name}").exists()]
+
+
+def _read(workspace: Workspace, master: Table, parts: Sequence[Location]) -> DataFrame:
+    table = history_table(master)
+    if not parts:
+        return empty_table(workspace.spark, table)
+    return workspace.spark.read.schema(table.schema).parquet(*(part.path for part in parts))
 
 
 def read_history(workspace: Workspace, master: Table = ITEM_MASTER) -> DataFrame:
-    return workspace.store(_FOLDER).read(master.name)
+    """The versions that ended on any day, and those that the latest day left open."""
+    if not (days := list(_folded_days(workspace, master).newest_first())):
+        raise FileNotFoundError(f"no history of {master.name} in {workspace.root}")
+    return _read(workspace, master, _parts(days, "changed", "removed") + _parts(days[:1], _OPEN))
 
 
 def add_snapshot(workspace: Workspace, day: date, master: Table = ITEM_MASTER) -> DataFrame:
@@ -50,10 +77,22 @@ def add_snapshot(workspace: Workspace, day: date, master: Table = ITEM_MASTER) -
 
     Folding the latest day again changes nothing, and an earlier day is refused.
     """
-    store = TableStore(workspace.root / _FOLDER, label=day.isoformat())
-    latest = store.versions(master.name).current()
-    if latest and label_of(latest) > store.label:
-        raise ValueError(f"the history of {master.name} already reaches {label_of(latest)}")
-    history = store.read(master.name) if latest else empty_table(workspace.spark, history_table(master))
-    snapshot = Snapshots.of(workspace).read(day)[master.name]
-    return store.write(master.name, fold_snapshot(history, snapshot, day, master))
+    folded, label = _folded_days(workspace, master), day.isoformat()
+    days = list(folded.newest_first())
+    reached = label_of(days[0]) if days else ""
+    if reached > label:
+        raise ValueError(f"the history of {master.name} already reaches {reached}")
+    if reached < label:
+        current = _read(workspace, master, _parts(days[:1], _OPEN))
+        removed = _read(workspace, master, _parts(days, "removed"))
+        versions = fold_snapshot(current, removed, Snapshots.of(workspace).read(day)[master.name], day, master)
+        folder, part = folded.upcoming(label), F.coalesce("end_reason", F.lit(_OPEN))
+        versions.withColumn("part", part).write.parquet(folder.path, partitionBy="part")
+        folder.write_marker(COMPLETE)
+    return read_history(workspace, master)
+
+
+def obsolete(workspace: Workspace) -> list[Location]:
+    """The open versions of all days but the latest. Every folder of ended versions is needed for good."""
+    histories = (list(Versions(table).newest_first()) for table in (workspace.root / _FOLDER).children())
+    return [part for days in histories for part in _parts(days[1:], _OPEN)]

@@ -277,10 +277,10 @@ def restore_dump(run: Invocation) -> None:
     arrivals={"help": "a folder with a subfolder per source table, in which new Parquet files appear"},
     max_files={"type": int, "help": "the most files in one batch; the rest follow in further batches"},
     every={"help": "an interval such as '5 minutes'; without it the stream stops when it has caught up"},
-    poll_seconds={"type": int, "default": 60, "help": "how often a running stream lists the landing folders"},
+    check_seconds={"type": int, "default": 600, "help": "how often to look for landed files that a stream cannot see"},
 )
 def stream(run: Invocation) -> None:
-    """Keep a table current as rows or files arrive."""
+    """Keep a table current as rows or files arrive. Accounting dates follow what the statement stream has loaded."""
     folder, every = run.workspace.root / "streams" / run.args.table, run.args.every
     match run.args.table:
         case "items":
@@ -289,14 +289,19 @@ def stream(run: Invocation) -> None:
             started = SettlementTotals(run.sources, folder).start(run.arrivals(schemas.LEDGER_PAYLINES), every)
         case "balances":
             started = CustomerBalances(run.sources, folder).start(run.arrivals(schemas.LEDGER_LINES), every)
-        case "statements":
+        case "statements" if run.args.landing:
             intake = StatementIntake(folder)
-            started = intake.start(run.landing, every, run.args.max_files)
-            while every and not started.awaitTermination(run.args.poll_seconds):
-                intake.announce(run.landing, run.args.max_files)
+            started = intake.watch(run.landing, every, run.args.max_files)
+            try:
+                while not started.awaitTermination(run.args.check_seconds):
+                    intake.check(run.landing)
+            finally:
+                started.stop()
+        case "statements":
+            started = StatementIntake(folder).start(run.arrivals(schemas.STATEMENT_FILES), every)
         case _:
-            items, files = run.arrivals(schemas.ITEM_MASTER), run.arrivals(schemas.STATEMENT_FILES)
-            started = AccountingDates(folder).start(items, files, every)
+            transactions = StatementIntake(run.workspace.root / "streams" / "statements").follow()
+            started = AccountingDates(folder).start(run.arrivals(schemas.ITEM_MASTER), transactions, every)
     started.awaitTermination()
 
 

@@ -30,13 +30,18 @@ def net_balances(balances: DataFrame, year: int, period: int) -> DataFrame:
     )
 
 
-def postings(lines: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFrame:
-    """The receivable lines of posted documents in scope, with ``custid``, ``docdate`` and ``amount_usd``.
+def valued_lines(lines: DataFrame, companies: DataFrame) -> DataFrame:
+    """The receivable lines in scope, with ``custid`` and ``amount_usd``.
 
     Lines that name no customer are left out, and a missing amount counts as zero.
     """
     receivable = lines.where(is_receivable_line() & is_in_scope()).withColumn("custid", customer_id("el5"))
-    valued = join_company(receivable.where("custid IS NOT NULL"), companies, "left").withColumn(
+    return join_company(receivable.where("custid IS NOT NULL"), companies, "left").withColumn(
         "amount_usd", money.or_zero(money.normalized_value("valuehome", "valuedual"))
     )
-    return lookup(valued, heads.where(is_posted()).select(*DOCUMENT_KEY, "docdate"), DOCUMENT_KEY, "inner")
+
+
+def postings(lines: DataFrame, heads: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ``valued_lines`` of posted documents, with their ``docdate``."""
+    posted = heads.where(is_posted()).select(*DOCUMENT_KEY, "docdate")
+    return lookup(valued_lines(lines, companies), posted, DOCUMENT_KEY, "inner")

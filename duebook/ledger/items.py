@@ -107,6 +107,12 @@ def fold_items(lines: DataFrame, elements: DataFrame) -> DataFrame:
     return combine_elements(fold_by_element(lines), currency_groups(elements))
 
 
+def fold_grouped_lines(lines: DataFrame) -> DataFrame:
+    """``fold_items`` in a single aggregation, as a stream needs it, for lines that already have their ``grpcode``."""
+    first_line = f"min_by(struct({_FIRST_LINE}, el5, grpcode), IF(grpcode IS NULL, NULL, doclinenum)) AS first_line"
+    return lines.groupBy(*ITEM_KEY).agg(*_status_totals(), F.expr(first_line))
+
+
 def fold_items_with(lines: DataFrame, elements: DataFrame, some_line: Column) -> DataFrame:
     """``fold_items`` for the items in which a line passes a test. Most other documents are sieved out at the scan."""
     folds = fold_by_element(sieve(lines, lines.where(some_line), DOCUMENT_KEY), some_line)
@@ -128,10 +134,7 @@ def _merged_totals() -> Mapping[str, Column]:
 
 
 def merge_folds(folds: DataFrame) -> DataFrame:
-    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines.
-
-    Any further columns must be the same for all rows of an item, as those of its header are.
-    """
+    """Combine ``fold_items`` results for separate sets of lines into the result for all of those lines."""
     merged = _merged_totals()
     by_item = folds.groupBy(_key_hash(), *(name for name in folds.columns if name not in merged))
     return by_item.agg(*(merged[name] for name in folds.columns if name in merged)).drop("key_hash")

@@ -10,16 +10,6 @@ _SIEVE_WORDS = 2**20
 # How many bits of one word a key sets. Four let the fewest other rows through at about ten keys per word.
 _BITS_PER_KEY = 4
 
-KEY_HASH = "_key_hash"
-# How to write a table that has ``KEY_HASH``: a probe reads every file's footer, the page index and the
-# dictionaries of each row group that holds one of its keys, and whole pages.
-PROBED_LAYOUT = {
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "parquet.page.row.count.limit": "512",
-    "parquet.enable.dictionary": "false",
-}
-_PROBED_KEYS = 512
-
 
 def _key_hash(rows: DataFrame, on: Sequence[str], prefix: str = "") -> str:
     """SQL for the hash of a key, in the types that ``rows`` has it, since equal values must hash alike."""
@@ -120,27 +110,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return untouched.union(lookup(candidates, keys, on, "left_anti"))
 
 
-def sorted_for_probing(rows: DataFrame, on: Sequence[str], across_files: bool = True) -> DataFrame:
-    """Add ``KEY_HASH`` and sort by it, so that Parquet's statistics tell in which pages of a stored copy a key lies."""
-    hashed = rows.withColumn(KEY_HASH, F.expr(_key_hash(rows, on)))
-    return hashed.orderBy(KEY_HASH) if across_files else hashed.sortWithinPartitions(KEY_HASH)
-
-
-def _is_any_of(hashes: Sequence[int]) -> str:
-    """A balanced tree of equalities, since Parquet prunes by a long list only as far as by its range."""
-    if len(hashes) < 2:
-        return f"{KEY_HASH} = {hashes[0]}L" if hashes else "false"
-    return f"({_is_any_of(hashes[::2])} OR {_is_any_of(hashes[1::2])})"
-
-
-def probe(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Like ``sieve``, for a table stored ``sorted_for_probing``. For a few keys, only their pages are even read."""
-    hashes = wanted.selectExpr(_key_hash(stored, on)).distinct().limit(_PROBED_KEYS + 1).collect()
-    if len(hashes) > _PROBED_KEYS:
-        return sieve(stored.drop(KEY_HASH), wanted, on)
-    return stored.where(_is_any_of([row[0] for row in hashes])).drop(KEY_HASH)
-
-
 def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``, however often it does."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)

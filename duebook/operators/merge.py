@@ -32,9 +32,14 @@ def upsert(
     return without_keys(target, source, key).unionByName(source, allowMissingColumns=True)
 
 
-def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the source rows with new keys. The first write of a key wins."""
-    unseen = lookup(source, target.select(*key), key, "left_anti")
+def insert_missing(
+    target: DataFrame, source: DataFrame, key: Sequence[str], known: DataFrame | None = None
+) -> DataFrame:
+    """Add the source rows with new keys. The first write of a key wins.
+
+    Where ``target`` is only the part of a table that stays, ``known`` is all of it; only its keys are read.
+    """
+    unseen = lookup(source, (target if known is None else known).select(*key), key, "left_anti")
     return target.unionByName(unseen, allowMissingColumns=True)
 
 

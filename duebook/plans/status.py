@@ -5,16 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.archive import history
 from duebook.archive.snapshots import Snapshots
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER, STATEMENT_MASTER
 from duebook.sources.files import Location
 from duebook.sources.store import TableStore
-from duebook.streaming.batches import BatchTable
 from duebook.streaming.ledger import LOOKUPS
 from duebook.workspace import Workspace
 
 # The folders of a workspace in which a new version replaces all earlier ones.
-_REPLACED_WHOLE = ("masters", "staging", "history", "reports", "warehouse", "dashboards", "forecasts", "models")
+_REPLACED_WHOLE = ("masters", "staging", "reports", "warehouse", "dashboards", "forecasts", "models")
 
 
 def high_water_marks(workspace: Workspace) -> DataFrame:
@@ -45,6 +45,5 @@ def obsolete_folders(workspace: Workspace) -> list[Location]:
     """What no job will read again. The jobs never delete it; that is left to whoever manages the storage."""
     folders = [folder for name in _REPLACED_WHOLE for folder in workspace.store(name).obsolete()]
     for stream in (workspace.root / "streams").children():
-        folders += [folder for table in stream.children() for folder in BatchTable(table).obsolete()]
         folders += TableStore(stream / LOOKUPS).obsolete()
-    return folders + workspace.quarantine.obsolete() + Snapshots.of(workspace).obsolete()
+    return folders + workspace.quarantine.obsolete() + Snapshots.of(workspace).obsolete() + history.obsolete(workspace)

@@ -4,14 +4,45 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from functools import cached_property
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 from os import PathLike
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its path from where the walk began."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified_millis: int
+
+
+@cache
+def _column_reader(spark: SparkSession, getter: str) -> Callable[[JavaObject], list[str]]:
+    """Reads one property of a whole list of file statuses inside the JVM. A call per file would take far longer."""
+    java, commons = spark._jvm.java.lang, spark._jvm.org.apache.commons
+    method = java.Class.forName("org.apache.hadoop.fs.FileStatus").getMethod(getter, None)
+    of_one = java.invoke.MethodHandleProxies.asInterfaceInstance(
+        java.Class.forName("org.apache.commons.collections4.Transformer"),
+        java.invoke.MethodHandles.publicLookup().unreflect(method),
+    )
+    collect, join = commons.collections4.CollectionUtils.collect, commons.lang3.StringUtils.join
+    each_of = commons.collections4.iterators.ArrayIterator
+    return lambda statuses: join(collect(each_of(statuses), of_one), "\0").split("\0")
+
+
+def _described(spark: SparkSession, listing: JavaObject) -> Iterator[tuple[str, ...]]:
+    if len(listing):
+        getters = "getPath", "isDirectory", "getLen", "getModificationTime"
+        yield from zip(*(_column_reader(spark, getter)(listing) for getter in getters))
+
+
 class Location:
     """A path in the session's Hadoop file systems. Data goes through Spark; this is for bookkeeping."""
 
@@ -52,23 +83,17 @@ class Location:
         """The path for a reader that would take some of its characters for a pattern."""
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
-    def hidden_descendants(self) -> list[Location]:
-        """The files and folders at any depth that Spark's readers pass over because of their names."""
-        found, prefix, level = [], len(self.absolute_path()) + 1, self.literal()
-        while len(self._glob(f"{level}/*")):
-            found += [self / status.getPath().toUri().getPath()[prefix:] for status in self._glob(f"{level}/[._]*")]
-            level += "/*"
-        return [entry for entry in found if entry.name.startswith(".") or "=" not in entry.name]
-
-    def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        return self._file_system.globStatus(Location(self.spark, pattern)._hadoop_path)
-
-    def is_folder(self) -> bool:
-        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
-
-    def size(self) -> int:
-        """The bytes of the file, or of everything in the folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def walk(self) -> Iterator[Entry]:
+        """The files and folders at any depth, parents first. Each folder is listed once, and no file is touched."""
+        folders = deque([""])
+        while folders:
+            prefix = folders.popleft()
+            listing = self._file_system.listStatus((self / prefix)._hadoop_path)
+            for uri, is_folder, size, modified in _described(self.spark, listing):
+                entry = Entry(prefix + uri.rpartition("/")[2], is_folder == "true", int(size), int(modified))
+                if entry.is_folder:
+                    folders.append(f"{entry.path}/")
+                yield entry
 
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)

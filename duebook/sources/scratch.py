@@ -45,7 +45,7 @@ def scratch_location(spark: SparkSession) -> Location:
 def _stored_copy(rows: DataFrame, location: Location) -> DataFrame:
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(location.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
+    return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,9 +57,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for an application that runs on and on: the copy goes when the block is left."""
-    folder = OwnFolder(_application_folder(rows.sparkSession), uuid.uuid4().hex)
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for an application that runs on and on: the copy goes when the block is left.
+
+    It belongs to the session of the rows, or to the session ``reader``.
+    """
+    folder = OwnFolder(_application_folder(reader or rows.sparkSession), uuid.uuid4().hex)
     try:
         yield _stored_copy(rows, folder / "rows")
     finally:

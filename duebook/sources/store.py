@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from functools import partial
 from typing import Protocol
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.joins import KEY_HASH, PROBED_LAYOUT
-from duebook.session import default_settings, run_together
+from duebook.session import run_together
 from duebook.sources.files import Location, OwnFolder
+from duebook.sources.layouts import Layout
 
 COMPLETE = "_COMPLETE"
 # Tables that are replaced together each get this marker, which names one in the store's root that completes them all.
@@ -50,30 +51,36 @@ def label_of(version: Location) -> str:
     return version.name.partition("_")[2]
 
 
-def _write_rows(folder: Location, rows: DataFrame) -> None:
-    with default_settings(rows.sparkSession, PROBED_LAYOUT if KEY_HASH in rows.columns else {}):
-        rows.write.parquet(folder.path, "append" if isinstance(folder, OwnFolder) else "error")
+def _description(folder: Location) -> tuple[StructType, Layout]:
+    """The columns and the layout that the marker of a complete folder records."""
+    described = json.loads(folder.read_marker(COMPLETE) or _jointly_completed(folder))
+    return StructType.fromJson(described), Layout(**described.get("layout", {}))
 
 
 def write_folder(
-    folder: Location, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, notes: Sequence[str] = ()
+    folder: Location,
+    rows: DataFrame,
+    verify: Callable[[DataFrame], None] | None = None,
+    notes: Sequence[str] = (),
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Write rows to a new folder and mark it complete, unless ``verify`` raises on the stored rows.
 
     The columns named in ``notes`` are stored and returned, but later readers do not get them.
     """
-    _write_rows(folder, rows)
-    stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
+    layout.write(rows, folder)
+    stored = layout.read(folder, rows.schema)
     if verify:
         verify(stored)
-    folder.write_marker(COMPLETE, StructType([field for field in rows.schema if field.name not in notes]).json())
+    schema = StructType([field for field in rows.schema if field.name not in notes])
+    folder.write_marker(COMPLETE, json.dumps({**schema.jsonValue(), "layout": asdict(layout)}))
     return stored
 
 
-def read_folder(folder: Location, *others: Location) -> DataFrame:
-    """The rows of a complete folder, typed as they were written, and those of ``others`` like it."""
-    schema = StructType.fromJson(json.loads(folder.read_marker(COMPLETE) or _jointly_completed(folder)))
-    return folder.spark.read.schema(schema).parquet(folder.path, *(other.path for other in others))
+def read_folder(folder: Location, since: datetime | None = None) -> DataFrame:
+    """The rows of a complete folder, typed as they were written. A dated layout skips what ended by ``since``."""
+    schema, layout = _description(folder)
+    return layout.read(folder, schema, since)
 
 
 @dataclass(frozen=True)
@@ -131,10 +138,10 @@ class TableStore:
     def names(self) -> list[str]:
         return sorted({*self.seeds, *(child.name for child in self.root.children() if child.name in self)})
 
-    def read(self, name: str, seed_schema: StructType | None = None) -> DataFrame:
-        """The current rows. A seed's path is read with ``seed_schema``, or else with the schema in its files."""
+    def read(self, name: str, seed_schema: StructType | None = None, since: datetime | None = None) -> DataFrame:
+        """The current rows by ``read_folder``. A seed's path is read with ``seed_schema``, or as its files have it."""
         if current := self.versions(name).current():
-            return read_folder(current)
+            return read_folder(current, since)
         if name not in self.seeds:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         seed = self.seeds[name]
@@ -143,22 +150,32 @@ class TableStore:
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names()}
 
+    def layout(self, name: str) -> Layout:
+        """How the current rows are stored; plain for a seed, and where there are none."""
+        current = self.versions(name).current()
+        return _description(current)[1] if current else Layout()
+
     def write(
-        self, name: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None, notes: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        notes: Sequence[str] = (),
+        layout: Layout = Layout(),
     ) -> DataFrame:
         """Replace a table by ``write_folder``, and return its stored rows."""
         versions = self.versions(name)
         if self.label and (written := versions.current(self.label)):
-            return self.root.spark.read.schema(rows.schema).parquet(written.path)
+            return _description(written)[1].read(written, rows.schema)
         folder = OwnFolder(versions.root, versions.upcoming(self.label).name)
         self.made.append(folder)
-        return write_folder(folder, rows, verify, notes)
+        return write_folder(folder, rows, verify, notes, layout)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at once. One marker decides for all, so even a crash leaves all old or all new."""
         commit = f"_COMMIT_{uuid.uuid4().hex}"
         folders = {name: self.versions(name).upcoming(self.label) for name in tables}
-        run_together(self.root.spark, [partial(_write_rows, folders[name], rows) for name, rows in tables.items()])
+        run_together(self.root.spark, [partial(Layout().write, rows, folders[name]) for name, rows in tables.items()])
         for name, rows in tables.items():
             folders[name].write_marker(_PREPARED, f"{commit}\n{rows.schema.json()}")
         self.root.write_marker(commit)
@@ -185,11 +202,12 @@ class TableStore:
 class Quarantine(TableStore):
     """Tables of rejected rows. A rejected row is not extracted again until it changes, so each write adds to them."""
 
-    def read(self, name: str, seed_schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, seed_schema: StructType | None = None, since: datetime | None = None) -> DataFrame:
         """The rows of all runs. ``rejected_in`` names a row's folder, which may be deleted once it is dealt with."""
         if not (folders := list(self.versions(name).newest_first())):
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return read_folder(*folders).withColumn("rejected_in", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        rows = self.root.spark.read.schema(_description(folders[0])[0]).parquet(*(folder.path for folder in folders))
+        return rows.withColumn("rejected_in", F.expr("split_part(_metadata.file_path, '/', -2)"))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         return self.write(name, rows)

@@ -6,18 +6,19 @@ a file of any size can be parsed by many tasks and its lines still be numbered.
 blocks, so whoever needs positions twice stores them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.files import Location
+from duebook.sources.files import Entry, Location
 from duebook.sources.scratch import scratch_location
 
 _LINES_PER_BLOCK = 1_000_000
-_MAX_COPIED_BYTES = 2**28
+# By default a stream ignores files that are a week older than the newest that it has seen.
+_ANY_AGE = "3650000d"
 
 
 class StatementSource(Protocol):
@@ -43,55 +44,106 @@ class StatementArchive:
 class LandingFolder:
     """Text files in any folders below ``root``. Paths are relative to it, and file times are in UTC.
 
-    Spark passes over names that start with a dot or an underscore. Such folders are therefore named to it one by
-    one, and such files are read from copies; too many bytes of them fail the read. A sender that has not finished
-    a file lets its name end in ``._COPYING_``, as Hadoop does.
+    Spark passes over names that start with a dot or an underscore. One walk of the folders finds these. Such folders
+    are then named to Spark one by one, and such files, if they are wanted, are read from copies; more than
+    ``max_copied_bytes`` of them fail the read. A sender that has not finished a file lets its name end in
+    ``._COPYING_``, as Hadoop does.
     """
 
     root: Location
+    max_copied_bytes: int = 2**28
 
     def lines(self, wanted: Column | None = None) -> DataFrame:
-        """Unwanted files are ruled out from the listing and never opened."""
-        text = self._read("text", "_metadata.file_block_start AS block", "value AS line")
+        """Unwanted files, of whatever name and size, are ruled out from the listing and neither opened nor copied."""
+        text = self._read(["_metadata.file_block_start AS block", "value AS line"], wanted)
         # Spark gives a task only a few dozen files, however small, so tasks are merged to the usual number.
         spark = self.root.spark
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        chosen = text if wanted is None else text.where(wanted)
-        return chosen.coalesce(tasks).withColumn("position", F.monotonically_increasing_id())
+        return text.coalesce(tasks).withColumn("position", F.monotonically_increasing_id())
 
     def listing(self) -> DataFrame:
-        """The ``file_path`` and ``modified_at`` of every file that is not empty."""
-        return self._read("binaryFile")
-
-    def _read(self, file_format: str, *columns: str) -> DataFrame:
-        reader = self.root.spark.read.format(file_format).options(lineSep="\n", recursiveFileLookup=True)
-        folders, files = [self.root], []
-        for entry in self.root.hidden_descendants():
-            (folders if entry.is_folder() else files).append(entry)
+        """The ``file_path`` and ``modified_at`` of every finished file that is not empty. None is opened."""
+        return self._as_table(filter(_has_content, self.root.walk()))
+
+    def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """A stream of ``file_path``, ``modified_at`` and ``file_text``, oldest first, in which no file is too old.
+
+        It brings each path once, and none of the ``hidden_files``. A file is one row, and so is read by one task.
+        """
+        limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit)
+        files = reader.text(self.root.literal(), wholetext=True)
+        return files.select(*_file_columns(self.root, ["value AS file_text"]))
+
+    def hidden_files(self) -> list[str]:
+        """The paths of the finished files with content that have a hidden name or lie in a hidden folder."""
+        paths = (entry.path for entry in self.root.walk() if _has_content(entry))
+        return [path for path in paths if any(map(_is_hidden, path.split("/")))]
+
+    def changed_since(self, seen: DataFrame) -> DataFrame:
+        """The ``file_path`` of files that were ``seen``, as a URI in ``path``, with another epoch ``timestamp``."""
+        times = seen.select(_relative_path("path", self.root), _utc_time("timestamp * 1000").alias("seen_at"))
+        now = self.root.spark.read.load(self.root.literal(), "binaryFile", recursiveFileLookup=True)
+        both = now.select(*_file_columns(self.root, [])).join(times, "file_path")
+        return both.where("modified_at != seen_at").select("file_path")
+
+    def _read(self, columns: Sequence[str], wanted: Column | None) -> DataFrame:
+        reader = self.root.spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True)
+        hidden = [entry for entry in self.root.walk() if _is_hidden(entry.path.rpartition("/")[2])]
+        folders = [self.root, *(self.root / entry.path for entry in hidden if _is_skipped_folder(entry))]
         rows = reader.load([folder.literal() for folder in folders]).select(*_file_columns(self.root, columns))
+        files = list(filter(_has_content, hidden))
+        if wanted is not None:
+            rows, files = rows.where(wanted), self._passing(files, wanted)
         if not files:
             return rows
         copies = self._visible_copies(files)
         copied = reader.load(copies.literal()).select(*_file_columns(copies, columns))
         return rows.union(copied.withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1")))
 
-    def _visible_copies(self, files: list[Location]) -> Location:
+    def _as_table(self, files: Iterable[Entry]) -> DataFrame:
+        rows = [(file.path, file.modified_millis) for file in files]
+        listed = self.root.spark.createDataFrame(rows, "file_path string, millis bigint")
+        return listed.select("file_path", _utc_time("millis * 1000").alias("modified_at"))
+
+    def _passing(self, files: list[Entry], wanted: Column) -> list[Entry]:
+        paths = {row.file_path for row in self._as_table(files).where(wanted).collect()} if files else ()
+        return [file for file in files if file.path in paths]
+
+    def _visible_copies(self, files: list[Entry]) -> Location:
         """A new folder that holds the files under their paths, with an x before every name."""
-        if sum(file.size() for file in files) > _MAX_COPIED_BYTES:
-            raise ValueError(f"too much lies in hidden files, such as {files[0]}; give them plain names")
+        if sum(file.size for file in files) > self.max_copied_bytes:
+            raise ValueError(f"too much lies in hidden files, such as {files[0].path}; give them plain names")
         copies = scratch_location(self.root.spark)
         for file in files:
-            file.copy_file(copies / file.path.removeprefix(self.root.path).replace("/", "/x")[1:])
+            (self.root / file.path).copy_file(copies / f"x{file.path.replace('/', '/x')}")
         return copies
 
 
-def _file_columns(root: Location, others: Sequence[str]) -> list[Column]:
-    # Spark reports a URI, in which a plus sign stands for itself and not for a blank.
-    encoded_path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _is_skipped_folder(hidden: Entry) -> bool:
+    """Spark does enter folders that are named like the summary files of Parquet."""
+    return hidden.is_folder and not hidden.path.rpartition("/")[2].startswith(("_metadata", "_common_metadata"))
+
+
+def _has_content(entry: Entry) -> bool:
+    return not entry.is_folder and entry.size > 0 and not entry.path.endswith("._COPYING_")
+
+
+def _relative_path(uri: str, root: Location) -> Column:
+    # In a URI, a plus sign stands for itself and not for a blank.
+    encoded_path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    modified_micros = "unix_micros(_metadata.file_modification_time)"
-    return [
-        F.substr(path, F.lit(len(root.absolute_path()) + 2)).alias("file_path"),
-        F.expr(f"timestampadd(MICROSECOND, {modified_micros}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
-        *map(F.expr, others),
-    ]
+    return F.substr(path, F.lit(len(root.absolute_path()) + 2)).alias("file_path")
+
+
+def _utc_time(epoch_micros: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, {epoch_micros}, TIMESTAMP_NTZ '1970-01-01')")
+
+
+def _file_columns(root: Location, others: Sequence[str]) -> list[Column]:
+    modified_at = _utc_time("unix_micros(_metadata.file_modification_time)").alias("modified_at")
+    return [_relative_path("_metadata.file_path", root), modified_at, *map(F.expr, others)]

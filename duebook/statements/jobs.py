@@ -9,6 +9,7 @@ from duebook.operators.marks import latest_day
 from duebook.operators.merge import apply_retention, insert_missing, stamp_lastmod
 from duebook.rules import STATEMENT_HISTORY_MONTHS
 from duebook.schemas import STATEMENT_MASTER
+from duebook.sources.layouts import Layout
 from duebook.statements import records, selection
 from duebook.statements.files import StatementSource
 from duebook.workspace import Workspace
@@ -23,9 +24,11 @@ def _admit_transactions(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 
 def _add_to_master(workspace: Workspace, transactions: DataFrame, as_of: datetime, months: int) -> DataFrame:
-    new_rows = stamp_lastmod(transactions.drop("file_path"), as_of)
-    loaded = insert_missing(workspace.master_so_far(STATEMENT_MASTER), new_rows, STATEMENT_MASTER.key)
-    return workspace.replace_master(STATEMENT_MASTER, apply_retention(loaded, "acctdate", months_before(as_of, months)))
+    """The master is stored by month. Of an expired month only the keys are read, since they still block new rows."""
+    new_rows, cutoff = stamp_lastmod(transactions.drop("file_path"), as_of), months_before(as_of, months)
+    recent, known = workspace.master_so_far(STATEMENT_MASTER, cutoff), workspace.master_so_far(STATEMENT_MASTER)
+    kept = apply_retention(insert_missing(recent, new_rows, STATEMENT_MASTER.key, known), "acctdate", cutoff)
+    return workspace.replace_master(STATEMENT_MASTER, kept, layout=Layout(dated_by="acctdate", monthly=True))
 
 
 def refresh_statements(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions import ColumnOrName
 from duebook.functions.text import as_compact_date, as_number, clean
 from duebook.operators.constraints import Rule, with_violations
 from duebook.operators.joins import lookup
@@ -21,25 +22,43 @@ TRANSACTION_ID_FIELD = (44, 9)
 TRANSACTION_COLUMNS = ("secid", "xactid", "rptdate", "acctdate")
 
 
+def _header(line: ColumnOrName) -> Column:
+    return F.struct(
+        as_number(F.substring(line, *SECURITY_ID_FIELD), "int").alias("secid"),
+        as_compact_date(F.substring(line, *STATEMENT_DATE_FIELD)).cast("timestamp_ntz").alias("rptdate"),
+        as_compact_date(F.substring(line, *ACCOUNTING_DATE_FIELD)).cast("timestamp_ntz").alias("acctdate"),
+    )
+
+
+def _transaction_id(line: ColumnOrName) -> Column:
+    return clean(F.substring(line, *TRANSACTION_ID_FIELD))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its record ``code``, null if it is blank, and its ``header`` or ``xactid``.
 
     A field that is missing or unreadable is null.
     """
     code = F.substring("line", 1, len(HEADER_CODE))
-    header = F.struct(
-        as_number(F.substring("line", *SECURITY_ID_FIELD), "int").alias("secid"),
-        as_compact_date(F.substring("line", *STATEMENT_DATE_FIELD)).cast("timestamp_ntz").alias("rptdate"),
-        as_compact_date(F.substring("line", *ACCOUNTING_DATE_FIELD)).cast("timestamp_ntz").alias("acctdate"),
-    )
     fields = {
         "code": code,
-        "header": F.when(code == HEADER_CODE, header),
-        "xactid": F.when(code == DETAIL_CODE, clean(F.substring("line", *TRANSACTION_ID_FIELD))),
+        "header": F.when(code == HEADER_CODE, _header("line")),
+        "xactid": F.when(code == DETAIL_CODE, _transaction_id("line")),
     }
     return lines.withColumn("line", clean("line")).withColumns(fields).drop("line")
 
 
+def details_of_whole_files(files: DataFrame) -> DataFrame:
+    """The rows of ``details_of`` for files that each are one row. This needs no shuffle, and so suits a stream."""
+    split = files.select("file_path", "modified_at", F.transform(F.split("file_text", "\n"), clean).alias("lines"))
+    last_header = F.slice(F.filter("lines", lambda line: line.startswith(HEADER_CODE)), -1, 1)
+    headed = split.select("*", F.inline(F.transform(last_header, _header)))
+    lines = headed.select("*", F.posexplode("lines").alias("place", "line"))
+    details = lines.where(F.col("line").startswith(DETAIL_CODE))
+    numbered = details.withColumns({"line_no": F.expr("place + 1L"), "xactid": _transaction_id("line")})
+    return numbered.select("file_path", "line_no", *TRANSACTION_COLUMNS, "modified_at")
+
+
 def read_details(lines: DataFrame) -> DataFrame:
     """The ``details_of`` some lines, which are read and parsed once and stored as narrow records."""
     return details_of(materialize(parse_lines(lines)))

@@ -1,7 +1,6 @@
 """Keeping tables current as ledger lines, pay lines and statement files arrive.
 
-Nothing in receivables is ever too late, so no state may expire. It therefore lives in the stored tables and
-not on the executors: each micro-batch is summed up, merged with the stored rows of the keys that it touches,
-and written as one more folder of changed rows. Those tables, and copies of the ledger tables that stand still,
-are sorted by a hash of their key, so a small batch reads only the pages that hold its keys.
+Each stream is one aggregation or join of Structured Streaming, whose state Spark keeps in RocksDB and in the
+stream's checkpoint. Nothing in receivables is ever too late, so there is no watermark and no state expires. After each
+micro-batch the rows that it changed are added to a Parquet table, which the stream itself never reads.
 """

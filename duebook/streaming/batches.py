@@ -1,120 +1,73 @@
 """Running a stream into tables that take each micro-batch exactly once."""
 
-import math
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duebook.operators.joins import KEY_HASH, lookup, probe, sorted_for_probing
 from duebook.operators.ranking import first_per_key
-from duebook.sources.files import Location, OwnFolder
+from duebook.session import default_settings
+from duebook.sources.files import Location
 from duebook.sources.scratch import materialized
-from duebook.sources.store import Versions, is_complete, label_of, number_of, read_folder, write_folder
 
-_COMPACTED_FROM = "compacted-from-"
+CHECKPOINT = "checkpoint"
 
+# State lies on the executors' disks instead of their heaps, and a batch uploads only the keys that it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def start_batches(
-    stream: DataFrame, folder: Location, on_batch: Callable[[DataFrame, int], None], every: str | None = None
-) -> StreamingQuery:
+
+def start_query(writer: DataStreamWriter, folder: Location, every: str | None = None) -> StreamingQuery:
     """Work off what has arrived and stop, or go on at an interval such as ``"5 minutes"``.
 
     The checkpoint lies in ``folder``, beside the tables, and a later start resumes from it.
     """
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", (folder / "checkpoint").path)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with default_settings(folder.spark, _STATE_SETTINGS):
+        return triggered.start(checkpointLocation=(folder / CHECKPOINT).path)
+
+
+def start_updates(
+    summary: DataFrame, folder: Location, on_batch: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """``start_query`` for an aggregation. ``on_batch`` gets the rows that each batch changed, and its number."""
+
+    def deliver(changes: DataFrame, batch_id: int) -> None:
+        # Each action on the batch would update the state again, and none would leave it behind. A stored copy may
+        # be read any number of times, and outside the stream's own session its joins are planned adaptively.
+        with materialized(changes, folder.spark) as stored:
+            on_batch(stored, batch_id)
+
+    return start_query(summary.writeStream.outputMode("update").foreachBatch(deliver), folder, every)
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one folder per micro-batch, so that a batch writes only what it changes.
-
-    Without a ``key`` the rows add up; with one, a later row replaces an earlier. Rows are found by ``found_by``, or
-    else by the key. After ``compact_every`` batches the newest folders are written out together, back to one that
-    is larger than all of them, so a row is rewritten only as often as its folder doubles.
-    """
+    """Parquet files that are partitioned by ``batch``. With a ``key``, a later row stands for an earlier one."""
 
     root: Location
     key: Sequence[str] = ()
-    compact_every: int = 20
-    found_by: Sequence[str] = ()
-    _made: list[OwnFolder] = field(default_factory=list, init=False, compare=False)
 
     def exists(self) -> bool:
-        return Versions(self.root).current() is not None
+        return (self.root / "batch=0").exists()
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that can be found by the rows of ``near`` and perhaps a few others."""
-        if not (folders := self._live_folders()):
-            raise FileNotFoundError(f"no batch has been written to {self.root}")
-        stored = read_folder(*folders)
-        return self._latest(stored if near is None else probe(stored, near, self._order)).drop("_batch", KEY_HASH)
-
-    def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them. For a batch that is delivered again, return what was stored."""
-        if written := Versions(self.root).current(f"batch-{batch_id}"):
-            return read_folder(written).drop("_batch", KEY_HASH)
-        stored = self._write(f"batch-{batch_id}", rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        if (batch_id + 1) % self.compact_every == 0:
-            self._compact()
-        return stored.drop("_batch", KEY_HASH)
-
-    def commit_unseen(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Commit those of the rows, one per key, whose key no earlier batch has brought."""
-        if not self.exists():
-            return self.commit(batch_id, rows)
-        with materialized(rows) as fresh:
-            return self.commit(batch_id, lookup(fresh, self.read(near=fresh).select(*key), key, "left_anti"))
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Let a batch's rows appear all at once. A batch that is delivered again changes nothing."""
+        target = self.root / f"batch={batch_id}"
+        if not target.exists():
+            pending = self.root / f"_{uuid.uuid4().hex}"
+            rows.write.parquet(pending.path)
+            pending.rename(target)
 
-    def commit_merged(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Commit rows, one per key, after ``merge`` has combined each with the stored row of its key."""
+    def read(self) -> DataFrame:
         if not self.exists():
-            return self.commit(batch_id, rows)
-        with materialized(rows) as fresh:
-            touched = lookup(self.read(near=fresh), fresh.select(*self.key), self.key, "left_semi", nulls_match=True)
-            return self.commit(batch_id, merge(fresh.unionByName(touched)))
-
-    def obsolete(self) -> list[Location]:
-        """The folders whose rows a later compaction has taken over."""
-        live = {folder.name for folder in self._live_folders()}
-        return [folder for folder in Versions(self.root).newest_first() if folder.name not in live]
-
-    @property
-    def _order(self) -> Sequence[str]:
-        return self.found_by or self.key
-
-    def _write(self, label: str, rows: DataFrame, across_files: bool = False) -> DataFrame:
-        self._made.append(OwnFolder(self.root, Versions(self.root).upcoming(label).name))
-        ordered = sorted_for_probing(rows, self._order, across_files) if self._order else rows
-        return write_folder(self._made[-1], ordered)
-
-    def _compact(self) -> None:
-        """Folders of this run go one compaction after they were taken over, which lets their readers finish."""
-        folders = self._live_folders()
-        for own in [own for own in self._made if all(own.name != folder.name for folder in folders)]:
-            own.remove()
-            self._made.remove(own)
-        sizes = [folder.size() for folder in folders]
-        count = next((count for count in range(2, len(sizes)) if sizes[count] > sum(sizes[:count])), len(sizes))
-        rows = self._latest(read_folder(*folders[:count]))
-        self._write(f"{_COMPACTED_FROM}{_reaches_back_to(folders[count - 1])}", rows, across_files=True)
-
-    def _live_folders(self) -> list[Location]:
-        folders, covered_from = [], math.inf
-        for folder in reversed(Versions(self.root).all()):
-            if number_of(folder) < covered_from and is_complete(folder):
-                folders.append(folder)
-                covered_from = _reaches_back_to(folder)
-        return folders
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        return first_per_key(stored, self.key, [F.desc("_batch")]) if self.key else stored
-
-
-def _reaches_back_to(folder: Location) -> int:
-    """The number of the oldest folder whose rows this one holds."""
-    label = label_of(folder)
-    return int(label.removeprefix(_COMPACTED_FROM)) if label.startswith(_COMPACTED_FROM) else number_of(folder)
+            raise FileNotFoundError(f"no batch has been written to {self.root}")
+        rows = self.root.spark.read.parquet(self.root.literal())
+        return (first_per_key(rows, self.key, [F.desc("batch")]) if self.key else rows).drop("batch")

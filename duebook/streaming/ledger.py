@@ -3,7 +3,6 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 from typing import ClassVar
 from urllib.parse import unquote
 
@@ -12,19 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions import money
-from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line, is_receivable_line
+from duebook.functions.codes import customer_id
+from duebook.functions.dates import midnight
+from duebook.functions.documents import is_in_scope, is_open_line, is_paid_line, is_posted, is_receivable_line
 from duebook.ledger import items
-from duebook.ledger.balances import postings
-from duebook.ledger.settlements import SETTLEMENT_KEY, describe_settlements, settled_amounts
-from duebook.operators.joins import probe, sorted_for_probing
+from duebook.ledger.balances import valued_lines
+from duebook.ledger.settlements import SETTLEMENT_KEY, describe_settlements, is_matched
+from duebook.operators.joins import lookup, sieve
 from duebook.schemas import DOCUMENT_KEY, LINE_KEY
 from duebook.sources.files import Location
+from duebook.sources.layouts import Layout
 from duebook.sources.store import TableStore
 from duebook.sources.tables import Sources
-from duebook.streaming.batches import BatchTable, start_batches
+from duebook.streaming.batches import BatchTable, start_updates
 
 LOOKUPS = "lookups"
 
+# Adaptive execution does not split hot keys in a stream, so the lines of one customer are spread over so many tasks.
+_SALTS = 32
+
 
 def _state_of(rows: DataFrame) -> str:
     """A name that changes whenever one of the files behind the rows does, and every time if there are none."""
@@ -36,7 +41,7 @@ def _state_of(rows: DataFrame) -> str:
 
 
 class LedgerSummary(ABC):
-    """A table with one row per ``key``, into which the summary of each batch is merged."""
+    """A streaming aggregation with one row per ``key``, and the table of the rows that it has put out."""
 
     key: ClassVar[Sequence[str]]
 
@@ -46,34 +51,27 @@ class LedgerSummary(ABC):
         self.table = BatchTable(folder / "table", self.key)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(self._needed(rows), self.folder, self.add_batch, every)
-
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.commit_merged(batch_id, self._summarize(rows), self._merge)
-
-    def _sorted_copy(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """A copy to probe, which is made again only when the source's files have changed."""
-        return TableStore(self.folder / LOOKUPS, label=_state_of(rows)).write(name, sorted_for_probing(rows, key))
+        return start_updates(self._summarize(rows.where(is_in_scope())), self.folder, self.add_batch, every)
 
-    @cached_property
-    def _heads(self) -> DataFrame:
-        return self._sorted_copy("heads", self.sources.heads.where(is_in_scope()), DOCUMENT_KEY)
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        self.table.write(batch_id, changes)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
+        return self.table.read()
 
     @abstractmethod
-    def _needed(self, stream: DataFrame) -> DataFrame:
-        """The rows and columns that matter. Only here, not within a batch, do such choices reach the scan."""
+    def _summarize(self, stream: DataFrame) -> DataFrame:
+        """The aggregation."""
 
-    @abstractmethod
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        """One row per key that a batch touches."""
+    def _join_standing(self, stream: DataFrame, name: str, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Join to a bucketed copy of ``rows``, which each batch scans but none shuffles.
 
-    @abstractmethod
-    def _merge(self, summaries: DataFrame) -> DataFrame:
-        """One row per key from several."""
+        The copy is made again only when the source's files have changed.
+        """
+        layout = Layout.bucketed(self.folder.spark, on)
+        copy = TableStore(self.folder / LOOKUPS, label=_state_of(rows)).write(name, layout.arrange(rows), layout=layout)
+        return stream.join(copy, list(on), how)
 
 
 class ItemStates(LedgerSummary):
@@ -84,22 +82,20 @@ class ItemStates(LedgerSummary):
 
     key = items.ITEM_KEY
 
-    def read(self) -> DataFrame:
-        return items.describe_items(self.table.read().where(items.has_amount()))
-
-    def _needed(self, stream: DataFrame) -> DataFrame:
-        return items.item_lines(stream.where(is_in_scope()))
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Only the changed items, not their lines, meet their headers."""
+        heads = sieve(self.sources.heads, changes, DOCUMENT_KEY)
+        super().add_batch(items.join_documents(changes, heads, self.sources.companies), batch_id)
 
-    @cached_property
-    def _groups(self) -> DataFrame:
-        return self._sorted_copy("groups", items.currency_groups(self.sources.elements), items.GROUP_KEY)
-
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        folded = items.combine_elements(items.fold_by_element(batch), probe(self._groups, batch, items.GROUP_KEY))
-        return items.join_documents(folded, probe(self._heads, batch, DOCUMENT_KEY), self.sources.companies)
+    def read(self) -> DataFrame:
+        return items.describe_items(super().read().where(items.has_amount()))
 
-    def _merge(self, summaries: DataFrame) -> DataFrame:
-        return items.merge_folds(summaries)
+    def _summarize(self, stream: DataFrame) -> DataFrame:
+        lines = items.item_lines(stream).withColumn("salt", F.pmod(F.hash(*LINE_KEY), F.lit(_SALTS)))
+        every_salt = F.expr(f"explode(sequence(0, {_SALTS - 1}))")
+        groups = items.currency_groups(self.sources.elements).withColumn("salt", every_salt)
+        grouped = self._join_standing(lines, "groups", groups, [*items.GROUP_KEY, "salt"], "left")
+        return items.fold_grouped_lines(grouped)
 
 
 class SettlementTotals(LedgerSummary):
@@ -108,21 +104,15 @@ class SettlementTotals(LedgerSummary):
     key = SETTLEMENT_KEY
 
     def read(self) -> DataFrame:
-        return describe_settlements(self.table.read())
-
-    def _needed(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_in_scope())
-
-    @cached_property
-    def _lines(self) -> DataFrame:
-        lines = self.sources.lines.select(*LINE_KEY, "el1", "matchlevel", "el5", "valuedoc")
-        return self._sorted_copy("lines", lines.where(is_receivable_line() & is_in_scope()), DOCUMENT_KEY)
-
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        return settled_amounts(batch, probe(self._lines, batch, DOCUMENT_KEY), probe(self._heads, batch, DOCUMENT_KEY))
+        return describe_settlements(super().read())
 
-    def _merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*self.key, "curdoc").agg(money.total("payval_doc").alias("payval_doc"))
+    def _summarize(self, stream: DataFrame) -> DataFrame:
+        receivable = self.sources.lines.where(is_receivable_line() & is_in_scope())
+        amounts = receivable.select(*LINE_KEY, customer_id("el5").alias("custid"), "valuedoc")
+        lines = lookup(amounts, self.sources.heads.select(*DOCUMENT_KEY, "curdoc"), DOCUMENT_KEY, "inner")
+        matched = stream.where(is_matched() & F.isnotnull("moddate")).withColumn("paydate", midnight("moddate"))
+        paid = self._join_standing(matched, "lines", lines, LINE_KEY, "inner")
+        return paid.groupBy(*self.key, "curdoc").agg(money.total("valuedoc").alias("payval_doc"))
 
 
 class CustomerBalances(LedgerSummary):
@@ -130,28 +120,13 @@ class CustomerBalances(LedgerSummary):
 
     key = ("custid",)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _needed(self, stream: DataFrame) -> DataFrame:
-        receivable = items.item_lines(stream.where(is_in_scope()))
-        return receivable.select(*DOCUMENT_KEY, *"el1 el5 matchlevel statpay valuehome valuedual moddate".split())
-
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        amount = F.col("amount_usd")
-        moves = postings(batch, probe(self._heads, batch, DOCUMENT_KEY), self.sources.companies).select(
-            "custid",
-            F.when(is_open_line(), 1).otherwise(0).alias("open_lines"),
-            F.when(is_open_line(), amount).alias("open_usd"),
-            F.when(is_paid_line(), amount).alias("paid_usd"),
-            F.col("moddate").alias("last_activity"),
-        )
-        return self._merge(moves)
-
-    def _merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*self.key).agg(
-            F.sum("open_lines").alias("open_lines"),
-            money.or_zero(F.sum("open_usd")).alias("open_usd"),
-            money.or_zero(F.sum("paid_usd")).alias("paid_usd"),
-            F.max("last_activity").alias("last_activity"),
+    def _summarize(self, stream: DataFrame) -> DataFrame:
+        posted = self.sources.heads.where(is_posted() & is_in_scope()).select(*DOCUMENT_KEY)
+        valued = valued_lines(stream, self.sources.companies)
+        lines = self._join_standing(valued, "posted", posted, DOCUMENT_KEY, "inner")
+        return lines.groupBy(*self.key).agg(
+            F.count_if(is_open_line()).alias("open_lines"),
+            money.or_zero(money.total("amount_usd", is_open_line())).alias("open_usd"),
+            money.or_zero(money.total("amount_usd", is_paid_line())).alias("paid_usd"),
+            F.max("moddate").alias("last_activity"),
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from duebook.operators import constraints
 from duebook.operators.columns import empty_table
 from duebook.schemas import Table
 from duebook.sources.files import Location, OwnFolder
+from duebook.sources.layouts import Layout
 from duebook.sources.scratch import materialize, scratch_location
 from duebook.sources.store import Quarantine, Seed, TableStore
 from duebook.sources.tables import ParquetSources
@@ -51,17 +53,29 @@ class Workspace:
         """The same workspace, in which that step writes each table only once, however often it is run."""
         return replace(self, step=step)
 
-    def master(self, table: Table) -> DataFrame:
-        """The current rows. A master that has neither been seeded nor loaded is an error."""
-        return self.masters.read(table.name, table.schema)
+    def master(self, table: Table, since: datetime | None = None) -> DataFrame:
+        """The current rows. A master that has neither been seeded nor loaded is an error.
 
-    def master_so_far(self, table: Table) -> DataFrame:
-        """Like ``master``, but empty before the first load."""
-        return self.master(table) if table.name in self.masters else empty_table(self.spark, table)
+        A caller that will drop the rows dated before ``since`` anyway is spared the stored days before it.
+        """
+        return self.masters.read(table.name, table.schema, since)
 
-    def replace_master(self, table: Table, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
-        """Store the table's columns of ``rows`` as the new master, and return it as stored, with any ``notes``."""
-        return self.masters.write(table.name, rows.selectExpr(*table.columns, *notes), notes=notes)
+    def master_so_far(self, table: Table, since: datetime | None = None) -> DataFrame:
+        """Like ``master``, but empty before the first load."""
+        return self.master(table, since) if table.name in self.masters else empty_table(self.spark, table)
+
+    def replace_master(
+        self, table: Table, rows: DataFrame, notes: Sequence[str] = (), layout: Layout | None = None
+    ) -> DataFrame:
+        """Store the table's columns of ``rows`` as the new master, and return it as stored, with any ``notes``.
+
+        It keeps the layout of the old master, unless the caller has arranged the rows for a ``layout``.
+        """
+        rows = rows.selectExpr(*table.columns, *notes)
+        if layout is None:
+            layout = self.masters.layout(table.name)
+            rows = layout.arrange(rows)
+        return self.masters.write(table.name, rows, notes=notes, layout=layout)
 
     def admit(self, name: str, rows: DataFrame, table: Table) -> DataFrame:
         """The different rows of an extract that fit ``table``; the rest go to the quarantine ``name``."""

@@ -5,6 +5,7 @@ import pytest
 
 from duebook.archive import dumps, history
 from duebook.archive.snapshots import Snapshots
+from duebook.plans.status import obsolete_folders
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER
 from duebook.sources.files import Location
 from tests.support import TODAY, assert_same_rows, frame, item, items, values
@@ -171,3 +172,8 @@ def test_the_history_tells_changes_from_removals_and_needs_no_earlier_snapshot(w
     ]
     with pytest.raises(ValueError, match="already reaches 2016-05-01"):
         history.add_snapshot(workspace, date(2016, 3, 1))
+
+    ended = workspace.spark.read.parquet(f"{workspace.root}/history/*/*/part={{changed,removed}}")
+    assert values(ended, "docnum", "version_no") == [(2, 1), (2, 2), (3, 1)]
+    obsolete = [folder.path.split("_")[-1] for folder in obsolete_folders(workspace) if "/history/" in folder.path]
+    assert sorted(obsolete) == ["2016-01-01/part=open", "2016-03-01/part=open"]

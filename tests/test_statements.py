@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +7,10 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import DayWindow
 from duebook.rules import OPEN
 from duebook.schemas import STATEMENT_FILES, STATEMENT_MASTER
+from duebook.sources.files import Location
 from duebook.statements import audits, jobs, selection
-from duebook.statements.files import StatementArchive
-from duebook.statements.records import first_reports, read_details
+from duebook.statements.files import LandingFolder, StatementArchive
+from duebook.statements.records import details_of_whole_files, first_reports, read_details
 from tests.support import (
     RUN_TIME,
     TODAY,
@@ -77,6 +79,39 @@ def test_an_unwanted_file_is_never_opened(folder):
     assert values(landing.lines(selection.is_new(None, RUN_TIME, 6)), "line") == ["AK00"]
 
 
+def test_the_selective_loads_ignore_a_large_hidden_backup(folder, workspace, monkeypatch):
+    landing = land(folder / "in", statement_file("a/lik840701.txt", RUN_TIME, header_line(), detail_line("1")))
+    with open(f"{landing.root}/a/_old_backup.zip", "wb") as backup:
+        backup.truncate(300 * 2**20)
+    monkeypatch.setattr(Location, "copy_file", lambda *_: pytest.fail("a file was copied"))
+    days = date(2016, 6, 1), TODAY
+    assert values(jobs.refresh_statements(landing, workspace, RUN_TIME), "xactid") == ["1"]
+    assert values(jobs.backfill_statements(landing, workspace, *days), "xactid") == ["1"]
+    assert values(jobs.load_backfill(landing, workspace, *days, RUN_TIME), "xactid") == ["1"]
+    with pytest.raises(ValueError, match="such as a/_old_backup.zip"):
+        landing.lines()
+
+
+def test_only_wanted_hidden_files_count_towards_the_limit_on_copies(folder):
+    land(folder, statement_file("_new", RUN_TIME, "AK00"), statement_file("_old", "2015-01-01", "AK99" * 100))
+    lines = LandingFolder(folder, max_copied_bytes=10).lines(F.year("modified_at") == 2016)
+    assert values(lines, "file_path", "line") == [("_new", "AK00")]
+
+
+def test_a_walk_lists_each_folder_once_and_touches_nothing_else(folder):
+    land(folder, *(statement_file(path, "1970-01-02", "AK00") for path in ("a/b c/1%20", "a/_2", "3")))
+    (folder / "empty").make_folder()
+    folder._file_system = watched = Mock(wraps=folder._file_system)
+    files = [entry for entry in folder.walk() if not entry.is_folder]
+    assert sorted(files) == [(path, False, 4, 86_400_000) for path in ("3", "a/_2", "a/b c/1%20")]
+    assert [name for name, _, _ in watched.method_calls] == ["listStatus"] * 4
+
+
+def test_whole_files_give_the_same_details_as_their_lines():
+    files = archive(*ODD_FILES)
+    assert_same_rows(details_of_whole_files(files.files), read_details(files.lines()))
+
+
 def test_audit_names_the_worst_fault_of_each_file():
     assert values(audits.audit_files(archive(*ODD_FILES).lines())) == [
         ("a/empty.txt", 0, 0, 0, 0, 0, "empty"),

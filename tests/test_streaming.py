@@ -2,15 +2,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from duebook.ledger.items import item_lines
-from duebook.operators.joins import probe, sorted_for_probing
 from duebook.rules import OPEN, PAID
-from duebook.schemas import ITEM_MASTER, LEDGER_ELEMENTS, LEDGER_HEADS, LEDGER_LINES, LEDGER_PAYLINES, STATEMENT_FILES
-from duebook.sources.store import write_folder
-from duebook.sources.tables import ParquetSources
+from duebook.schemas import ITEM_MASTER, LEDGER_LINES, LEDGER_PAYLINES, STATEMENT_FILES
 from duebook.streaming.batches import BatchTable
 from duebook.streaming.ledger import CustomerBalances, ItemStates, SettlementTotals
-from duebook.streaming.statements import AccountingDates, StatementIntake
+from duebook.streaming.statements import AccountingDates, StatementIntake, UnseenFileError
 from tests.support import (
     detail_line,
     element,
@@ -57,62 +53,32 @@ def crash_after_next_batch(monkeypatch):
     return crash
 
 
-def test_a_batch_table_replaces_rows_by_key_and_compacts(folder):
-    def add_up(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-    table = BatchTable(folder, ["k"], compact_every=2)
-    batches = [[("a", 1), (None, 1)], [("a", 1), ("b", 1)], [(None, 1), ("a", 1)]]
-    for batch_id in (0, 1, 1, 2):
-        table.commit_merged(batch_id, frame("k string, n bigint", batches[batch_id]), add_up)
-    assert values(table.read()) == [(None, 2), ("a", 3), ("b", 1)]
-    assert sorted(version.name for version in table.obsolete()) == ["000001_batch-0", "000002_batch-1"]
-
-
-def test_compaction_leaves_a_large_folder_alone_and_frees_its_own_small_ones(spark, folder):
-    table = BatchTable(folder, ["id"], compact_every=3)
-    table.commit(0, spark.range(20_000))
-    for batch_id in range(1, 6):
-        table.commit(batch_id, spark.range(-batch_id, 1, numPartitions=1))
-    assert table.read().count() == 20_005
-    labels = [version.name.partition("_")[2] for version in folder.children()]
-    assert labels == ["batch-0", "compacted-from-2", "batch-3", "batch-4", "batch-5", "compacted-from-2"]
-
-
-def bytes_read(spark):
-    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
-
-def ledger_of_size(spark, folder, documents):
-    """So many invoices of one paid line, each for a customer of its own."""
-    one = ledger([line(1, 1, PAID, 10)], paylines=[payline(1, 1, 7, "2016-06-28")])
-    code = F.expr("concat('CLO', 100000 + id, '000')")
-    for table in (LEDGER_LINES, LEDGER_PAYLINES, LEDGER_HEADS, LEDGER_ELEMENTS):
-        numbered = spark.range(documents).join(one.read(table))
-        rows = numbered.withColumns({"docnum": F.col("id").cast("string"), "el5": code, "code": code})
-        rows.select(*table.columns).write.parquet(f"{folder}/{table.name}.parquet")
-    one.companies.write.parquet(f"{folder}/ledger_companies.parquet")
-    return ParquetSources(spark, folder.path)
+def test_a_batch_table_replaces_rows_by_key_and_takes_each_batch_once(folder):
+    table = BatchTable(folder, ["k"])
+    for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("a", 2), ("b", 1)]), (1, [("b", 9)]), (2, [(None, 3)])]:
+        table.write(batch_id, frame("k string, n bigint", rows))
+    assert values(table.read()) == [(None, 3), ("a", 2), ("b", 1)]
 
 
 @pytest.mark.parametrize("summary", [ItemStates, SettlementTotals, CustomerBalances])
-def test_a_small_batch_reads_a_sliver_of_what_is_stored(spark, folder, summary):
-    sources, job = ledger_of_size(spark, folder / "ledger", 150_000), folder / "job"
-    rows = sources.paylines if summary is SettlementTotals else item_lines(sources.lines)
-    summary(sources, job).add_batch(rows, 0)
-    few = spark.createDataFrame(rows.limit(10).toArrow())
-    before = bytes_read(spark)
-    summary(sources, job).add_batch(few, 1)
-    assert bytes_read(spark) - before < 0.1 * job.size()
-
-
-@pytest.mark.parametrize("size", [50_000, 500_000])
-def test_a_probe_decodes_one_page_per_key_whatever_the_size_of_the_table(spark, folder, size):
-    stored = write_folder(folder / "table", sorted_for_probing(spark.range(size), ["id"]))
-    found = probe(stored, spark.range(10), ["id"])
-    assert values(found) == list(range(10))
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 10 * 512
+def test_a_batch_touches_only_its_own_keys_and_does_not_shuffle_the_ledger(folder, arrive, configure, capsys, summary):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = [f"CLO{100000 + number}000" for number in range(200)]
+    lines = [line(number, 1, PAID, 10, el5=code) for number, code in enumerate(codes)]
+    paid = [payline(number, 1, 7, "2016-06-28") for number in range(200)]
+    table, rows = (LEDGER_PAYLINES, paid) if summary is SettlementTotals else (LEDGER_LINES, lines)
+    job = summary(ledger(lines, elements=list(map(element, codes))), folder / "job")
+    job.start(arrive(table, *rows)).awaitTermination()
+    second = job.start(arrive(table, *rows[:3]))
+    second.awaitTermination()
+
+    (state,) = second.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 3)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert folder.spark.read.parquet(f"{job.table.root}/batch=1").count() == 3
+    second.explain()
+    plan = capsys.readouterr().out
+    assert ("Bucketed: true" in plan, plan.count("Exchange hashpartitioning")) == (True, 2)
 
 
 def test_later_lines_reopen_reassign_and_remove_items(folder, arrive):
@@ -170,36 +136,73 @@ def test_a_stream_with_an_interval_keeps_running(folder, arrive):
 def test_the_first_file_wins_and_no_file_is_too_old(folder, crash_after_next_batch):
     job = StatementIntake(folder / "job")
     landing = land(folder / "landing", statement_file("a/1.txt", "2016-06-01", header_line(), detail_line("7"), "AK20"))
-    crash_after_next_batch(job, lambda: job.start(landing))
+    crash_after_next_batch(job, lambda: job.watch(landing))
     land(landing.root, statement_file("b/2.txt", "2015-01-01", header_line(), detail_line("7"), detail_line("8")))
     for _ in range(2):
-        job.start(landing).awaitTermination()
+        job.watch(landing).awaitTermination()
     assert values(job.read(), "xactid", "file_path") == [("7", "a/1.txt"), ("8", "b/2.txt")]
     assert values(job.quarantine.read(), "file_path", "line_no") == [("a/1.txt", 3)]
 
 
-def test_a_path_that_is_used_again_and_a_hidden_one_are_loaded_in_order_of_arrival(folder):
+def test_a_folder_per_year_lets_names_recur_and_the_oldest_file_of_a_batch_is_first(folder):
+    landing = land(
+        folder / "in box",
+        statement_file("2017/a+b/lik840301.txt", "2017-03-01", header_line(), *map(detail_line, "1234")),
+        statement_file("2016/a+b/lik840301.txt", "2016-03-02", header_line(), *map(detail_line, "12")),
+        statement_file("2016/z/lik840301.txt", "2016-03-01", header_line(), detail_line("1")),
+    )
+    job = StatementIntake(folder / "job")
+    job.watch(landing, max_files_per_batch=2).awaitTermination()
+    found = values(job.read(), "xactid", F.left("file_path", F.lit(6)))
+    assert found == [("1", "2016/z"), ("2", "2016/a"), ("3", "2017/a"), ("4", "2017/a")]
+    assert len(job.transactions.root.children()) == 2
+
+    job.check(landing)
+    land(landing.root, statement_file("2016/a+b/lik840301.txt", "2018-03-01", header_line(), detail_line("5")))
+    with pytest.raises(UnseenFileError, match="2016/a.b/lik840301.txt was replaced"):
+        job.watch(landing)
+
+
+@pytest.mark.parametrize("path", ["_old/lik840302.txt", "a/.lik840302.txt"])
+def test_a_name_that_a_stream_cannot_see_is_an_error(folder, path):
+    harmless = statement_file("a/_SUCCESS", "2016-03-02"), statement_file("a/_b._COPYING_", "2016-03-02", "AK")
     job = StatementIntake(folder / "job")
-    landing = land(folder / "landing", statement_file("a/lik840301.txt", "2016-03-01", header_line(), detail_line("1")))
-    job.start(landing).awaitTermination()
-    next_year = statement_file("a/lik840301.txt", "2017-03-01", header_line(), *map(detail_line, "123"))
-    land(landing.root, next_year, statement_file("_old/lik840302.txt", "2016-03-02", header_line(), detail_line("3")))
-    job.start(landing, max_files_per_batch=1).awaitTermination()
-    assert values(job.read(), "xactid", F.left("file_path", F.lit(1))) == [("1", "a"), ("2", "a"), ("3", "_")]
-    assert len(job.transactions.root.children()) == 3
+    job.check(land(folder / "landing", *harmless))
+    with pytest.raises(UnseenFileError, match=f"cannot see {path}"):
+        job.watch(land(folder / "landing", statement_file(path, "2016-03-02", header_line())))
+
+
+def test_a_running_stream_loads_a_new_file_by_itself(folder):
+    job = StatementIntake(folder / "job")
+    landing = land(folder / "landing", statement_file("a/1.txt", "2016-06-01", header_line(), detail_line("7")))
+    running = job.watch(landing, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land(folder / "sent", statement_file("2.txt", "2016-06-02", header_line(), *map(detail_line, "78")))
+        (folder / "sent").rename(landing.root / "b")
+        # The first call may return on the strength of a look at the folder from before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert values(job.read(), "xactid", "file_path") == [("7", "a/1.txt"), ("8", "b/2.txt")]
+    finally:
+        running.stop()
 
 
 def test_items_and_transactions_find_each_other_in_either_order(folder, arrive):
-    job = AccountingDates(folder / "job")
+    intake, job = StatementIntake(folder / "intake"), AccountingDates(folder / "job")
+
+    def dated_after(items, files):
+        intake.start(arrive(STATEMENT_FILES, *files)).awaitTermination()
+        job.start(arrive(ITEM_MASTER, *items), intake.follow()).awaitTermination()
+        return values(job.read(), "docnum", "k84acctdate")
+
     first_file = statement_file("1", "2016-06-11", header_line("20160610"), detail_line("1"), detail_line("2"))
     first_items = [item(1, xactref="1231"), item(3, xactref="1233"), item(4, xactref="never")]
-    job.start(arrive(ITEM_MASTER, *first_items), arrive(STATEMENT_FILES, first_file)).awaitTermination()
-    assert values(job.read(), "docnum", "k84acctdate") == [(1, "2016-06-10")]
+    assert dated_after(first_items, [first_file]) == [(1, "2016-06-10")]
 
     later_files = [
         statement_file("2", "2016-06-12", header_line("20160601"), detail_line("2"), detail_line("3")),
         statement_file("3", "2016-06-13", header_line("20160605", secid="00012"), detail_line("31")),
     ]
     later_items = [item(2, xactref="1232"), item(5, xactref="1232", k84acctdate="2016-01-01")]
-    job.start(arrive(ITEM_MASTER, *later_items), arrive(STATEMENT_FILES, *later_files)).awaitTermination()
-    assert values(job.read(), "docnum", "k84acctdate") == [(1, "2016-06-05"), (2, "2016-06-10"), (3, "2016-06-01")]
+    assert dated_after(later_items, later_files) == [(1, "2016-06-05"), (2, "2016-06-10"), (3, "2016-06-01")]
