@@ -3,6 +3,8 @@
 Between the sources and the master stands the customer snapshot, which remembers everybody the sources ever
 delivered. Parents are repaired there, so a fault that a source repeats every night never shows up as a change
 of the master and is not sent out again.
+
+Both are stored in the same buckets of the customer id, so they are compared without a shuffle.
 """
 
 from datetime import datetime
@@ -16,6 +18,7 @@ from duebook.functions.dates import timestamp
 from duebook.operators.merge import apply_changes, diff_tables, upsert
 from duebook.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_EXTRACT, CUSTOMER_MASTER, OVERLAY_EXTRACT
 from duebook.session import run_together
+from duebook.sources.layouts import Layout
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
@@ -68,8 +71,12 @@ def refresh_customers(
     links = materialize(upsert(remembered.select("custid", "parent"), merged.select("custid", "parent"), ["custid"]))
     updated = apply_changes(diff_customers(remembered, merged), {"laststate": F.col("flag")})
     repaired = _repair_hierarchy(workspace, updated, links).drop("old_parent", "action")
-    changes = diff_customers(workspace.master_so_far(CUSTOMER_MASTER), workspace.staging.write(SNAPSHOT, repaired))
-    return workspace.replace_master(CUSTOMER_MASTER, apply_changes(changes, {"lastmod": timestamp(as_of)}))
+    by_id = Layout.bucketed(workspace.spark, CUSTOMER_MASTER.key)
+    snapshot = workspace.staging.write(SNAPSHOT, by_id.arrange(repaired), layout=by_id)
+    changes = diff_customers(workspace.master_so_far(CUSTOMER_MASTER), snapshot)
+    # The comparison leaves every row in the task of its bucket.
+    master = apply_changes(changes, {"lastmod": timestamp(as_of)})
+    return workspace.replace_master(CUSTOMER_MASTER, master, layout=by_id)
 
 
 def clean_hierarchy(workspace: Workspace) -> DataFrame:

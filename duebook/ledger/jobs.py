@@ -1,7 +1,8 @@
 """Keeping the item and settlement masters in step with the ledger.
 
 Each job quarantines the extracted rows that do not fit, replaces its master all or nothing, and returns the
-master as stored.
+master as stored. The nightly loads store a master by the day that decides its retention, so that the next night
+does not read the rows that have expired by then, apart from the columns that give it its mark and its known keys.
 """
 
 from datetime import datetime, timedelta
@@ -17,6 +18,7 @@ from duebook.operators.merge import apply_retention, insert_missing, stamp_lastm
 from duebook.rules import HISTORY_DAYS
 from duebook.schemas import ITEM_EXTRACT, ITEM_MASTER, LINE_KEY, SETTLEMENT_EXTRACT, SETTLEMENT_MASTER, Table
 from duebook.session import run_together
+from duebook.sources.layouts import Layout
 from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
 
@@ -37,14 +39,12 @@ def _admit_settlements(sources: Sources, workspace: Workspace, window: DayWindow
     return stamp_lastmod(workspace.admit("settlements", settlements(sources, window), SETTLEMENT_EXTRACT), as_of)
 
 
-def _without_old_items(master: DataFrame, as_of: datetime, history_days: int) -> DataFrame:
-    return apply_retention(master, "cleardate", as_of - timedelta(days=history_days))
-
-
-def with_changed_items(sources: Sources, workspace: Workspace, window: DayWindow, as_of: datetime) -> DataFrame:
-    """The item master with the items that changed in the window loaded over it. It is not stored yet."""
+def with_changed_items(
+    sources: Sources, workspace: Workspace, window: DayWindow, as_of: datetime, since: datetime | None = None
+) -> DataFrame:
+    """The item master, as read ``since``, with the items that changed in the window loaded over it. Not yet stored."""
     changed = _admit_items(workspace, "items", items.item_delta(sources, window), as_of)
-    return upsert(workspace.master(ITEM_MASTER), changed, ITEM_MASTER.key)
+    return upsert(workspace.master(ITEM_MASTER, since), changed, ITEM_MASTER.key)
 
 
 def refresh_items(
@@ -57,8 +57,9 @@ def refresh_items(
     last_posted = latest_day(workspace.master_so_far(ITEM_MASTER), "postdate")
     if last_posted is None:
         return rebuild_items(sources, workspace, as_of, history_days)
-    loaded = with_changed_items(sources, workspace, DayWindow(last_posted + ONE_DAY, as_of.date()), as_of)
-    return workspace.replace_master(ITEM_MASTER, _without_old_items(loaded, as_of, history_days))
+    window, cutoff = DayWindow(last_posted + ONE_DAY, as_of.date()), as_of - timedelta(days=history_days)
+    kept = apply_retention(with_changed_items(sources, workspace, window, as_of, cutoff), "cleardate", cutoff)
+    return workspace.replace_master(ITEM_MASTER, kept, layout=Layout(dated_by="cleardate"))
 
 
 def refresh_settlements(
@@ -67,11 +68,12 @@ def refresh_settlements(
     """Add the settlements after the master's last pay day, and drop those older than the history."""
     master = workspace.master_so_far(SETTLEMENT_MASTER)
     last_paid = latest_day(master, "paydate")
-    today = as_of.date()
+    today, cutoff = as_of.date(), as_of - timedelta(days=history_days)
     window = DayWindow(last_paid + ONE_DAY, today) if last_paid else DayWindow.before(today, history_days)
-    loaded = insert_missing(master, _admit_settlements(sources, workspace, window, as_of), SETTLEMENT_MASTER.key)
-    kept = apply_retention(loaded, "paydate", as_of - timedelta(days=history_days))
-    return workspace.replace_master(SETTLEMENT_MASTER, kept)
+    new_rows = _admit_settlements(sources, workspace, window, as_of)
+    loaded = insert_missing(workspace.master_so_far(SETTLEMENT_MASTER, cutoff), new_rows, SETTLEMENT_MASTER.key, master)
+    kept = apply_retention(loaded, "paydate", cutoff)
+    return workspace.replace_master(SETTLEMENT_MASTER, kept, layout=Layout(dated_by="paydate"))
 
 
 def rebuild_items(
@@ -112,7 +114,8 @@ def rebuild_receivables(
 
 def trim_items(workspace: Workspace, as_of: datetime, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Drop the items that cleared before the history began. Uncleared items stay, however old."""
-    kept = _without_old_items(workspace.master(ITEM_MASTER), as_of, history_days)
+    cutoff = as_of - timedelta(days=history_days)
+    kept = apply_retention(workspace.master(ITEM_MASTER, cutoff), "cleardate", cutoff)
     return workspace.replace_master(ITEM_MASTER, kept)
 
 
