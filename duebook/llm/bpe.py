@@ -8,6 +8,7 @@ one matrix, so that each step serves all of them. The tokenizers library only no
 import heapq
 import json
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -75,23 +76,30 @@ class Merges:
             ranks[rows, columns] = self._rank(parts[rows, columns], parts[rows, columns + 1])
         return parts, ranks
 
-    def _merge_long(self, parts: list[int]) -> list[int]:
-        parts = [-1, *parts, -1]
-        before, after = list(range(-1, len(parts))), list(range(1, len(parts) + 1))
+    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Parts and their neighbours lie in typed arrays, and a waiting boundary is one number: rank, then place."""
+        parts = array("i", np.pad(symbols.astype(np.intc), 1, constant_values=-1).tobytes())
+        before, after = array("i", range(-1, len(parts))), array("i", range(1, len(parts) + 1))
 
         def rank_after(place: int) -> int:
             return self._rank_of.get(parts[place] << 32 | parts[after[place]], _NO_MERGE)
 
-        heap = sorted((rank_after(place), place) for place in range(len(parts) - 1))
-        while heap[0][0] != _NO_MERGE:
-            rank, place = heapq.heappop(heap)
+        # The word's own boundaries wait in a sorted array, so the heap holds only those that merges have made.
+        ranks = self._rank(symbols[:-1], symbols[1:]).astype(np.int64)
+        places = np.flatnonzero(ranks != _NO_MERGE)
+        given, made = array("q", np.sort(ranks[places] << 32 | places + 1)[::-1].tobytes()), []
+        while given or made:
+            lowest = given.pop() if given and (not made or given[-1] < made[0]) else heapq.heappop(made)
+            rank, place = divmod(lowest, 2**32)
             if rank_after(place) == rank:
-                parts[place], parts[after[place]] = int(self._results[rank]), -1
+                parts[place], parts[after[place]] = self._results[rank], -1
                 after[place] = after[after[place]]
                 before[after[place]] = place
                 for neighbour in (before[place], place):
-                    heapq.heappush(heap, (rank_after(neighbour), neighbour))
-        return [part for part in parts if part >= 0]
+                    if (new_rank := rank_after(neighbour)) != _NO_MERGE:
+                        heapq.heappush(made, new_rank << 32 | neighbour)
+        merged = np.frombuffer(parts, np.intc)
+        return merged[merged >= 0]
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word, the lowest rank first and of equal ranks the leftmost. Returns ids and offsets."""
@@ -112,7 +120,7 @@ class Merges:
             parts, ranks = self._delete_boundaries(parts[~done], ranks[~done], at[~done])
         merged[offsets[words]], counts[words] = parts[:, 0], 1
         for word in np.flatnonzero(lengths > _SHORT_WORD):
-            ids = self._merge_long(symbols[offsets[word] : offsets[word + 1]].tolist())
+            ids = self._merge_long(symbols[offsets[word] : offsets[word + 1]])
             merged[offsets[word] : offsets[word] + len(ids)], counts[word] = ids, len(ids)
         return merged[ranges(offsets[:-1], counts)], offsets_of(counts)
 

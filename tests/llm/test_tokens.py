@@ -186,3 +186,10 @@ def test_the_queries_match_the_libraries(spark, small_data_dir, pieces):
         ids = library.encode(text, add_special_tokens=False).ids
         contents = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         assert row == (key, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents))
+
+
+def test_a_word_of_a_megabyte_is_merged_as_the_library_does():
+    file = read_vocabulary(queries.WORD_TOKENIZER)
+    word = prose(170_000).replace(" ", "")
+    ids, _ = bpe.BytePairCodec(file).encode(pa.array([word]))
+    assert len(word) > 10**6 and ids.tolist() == Tokenizer.from_buffer(file).encode(word, add_special_tokens=False).ids
