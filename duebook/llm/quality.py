@@ -5,17 +5,16 @@ fresh part of the unlabelled documents, and each hands its most confident predic
 all steps, every unlabelled document is offered once. A fifth of the labelled documents is kept out of all fitting. It
 calibrates each view, and then the weights with which the two are combined.
 
-Spark selects the features and scores the corpus. The regressions are fitted on a sparse matrix of bits with a row per
-example and a column for every feature that passes the test of evidence. A group of copies is a single example.
+Examples stay in tables. Every feature that passes a test of evidence gets a column of their sparse vectors, and Spark
+ML fits the regressions; only coefficients and the logits of the calibration sample are collected. Features are selected
+again after each step, so a view can learn a word that no labelled document has. A group of copies is a single example.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_binary, from_binary, offsets_of, places_in, ranges
+from duebook.llm.arrays import as_lists, offsets_of, places_in
 from duebook.llm.jaccard_join import jaccard_join
-from duebook.llm.quality_features import VIEWS, distinct
+from duebook.llm.quality_features import VIEWS, Features, distinct
 from duebook.llm.tasks import Columns, computed_column, map_partitions, map_slices
 from duebook.operators.ranking import first_per_key
-from duebook.sources.scratch import materialized
+from duebook.session import run_together
+from duebook.sources.scratch import materialize, materialized
 
 _CALIBRATION_EVERY = 5
 # The G statistic that a feature needs with some fault; by chance, one feature in about 15,000 reaches it.
 _MIN_EVIDENCE = 16.0
 _RIDGE = 0.5
+_EXAMPLES_PER_TASK = 5_000
+# How Parquet holds the vectors of Spark ML; type 0 is a sparse one.
+_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+
+# The numbers of a fault and of a view, which together have one regression.
+Learner = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class CoTraining:
 
     In each of the ``steps`` a view hands over, per fault and class, up to ``growth`` times the labelled documents, if
     its calibrated probability is at least ``confidence``. These examples count ``pseudo_weight`` times as much as a
-    labelled one.
+    labelled one. A regression makes at most ``iterations`` steps of L-BFGS.
     """
 
     metadata: Sequence[str] = ("source", "lang")
@@ -51,147 +57,54 @@ class CoTraining:
     growth: float = 0.02
     confidence: float = 0.97
     pseudo_weight: float = 0.3
-
-
-@dataclass(frozen=True)
-class _Bits:
-    """A sparse matrix: the ``columns`` that are set, row after row, and the ``counts`` of these in each row."""
-
-    columns: np.ndarray
-    counts: np.ndarray
-    width: int
-
-    # Makes NumPy leave ``vector @ bits`` to this class.
-    __array_ufunc__ = None
-
-    @classmethod
-    def stack(cls, parts: Sequence[_Bits]) -> _Bits:
-        return cls(*map(np.concatenate, zip(*((part.columns, part.counts) for part in parts))), parts[0].width)
-
-    def __len__(self) -> int:
-        return len(self.counts)
-
-    def __getitem__(self, rows: np.ndarray) -> _Bits:
-        counts = self.counts[rows]
-        return _Bits(self.columns[ranges(offsets_of(self.counts)[:-1][rows], counts)], counts, self.width)
-
-    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        sums, filled = np.zeros(len(self)), np.flatnonzero(self.counts)
-        sums[filled] = np.add.reduceat(vector.take(self.columns), offsets_of(self.counts)[filled], dtype=np.float64)
-        return sums
-
-    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(vector, self.counts), self.width)
-
-    def only(self, used: np.ndarray) -> _Bits:
-        """The matrix of the flagged columns."""
-        columns = (np.cumsum(used) - 1)[self.columns[used[self.columns]]]
-        return _Bits(columns, (self @ used).astype(np.int64), int(used.sum()))
-
-    def pack(self) -> pa.Array:
-        return as_binary(self.columns.astype("<i4"), offsets_of(self.counts))
-
-
-class _Examples(NamedTuple):
-    """A row of feature ``bits`` per document, and for each fault its target: 1, 0, or NaN if there is none."""
-
-    bits: _Bits
-    targets: np.ndarray
-    weight: float = 1.0
+    iterations: int = 40
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _solve(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """Conjugate gradients: the vector that a positive definite map takes to within a tenth of ``wanted``."""
-    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted
-    while (error := residual @ residual) > 0.01 * (wanted @ wanted):
-        image = times(direction)
-        length = error / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        direction = residual + (residual @ residual) / error * direction
-    return solution
-
-
-def _fit_logistic(
-    inputs: np.ndarray | _Bits, targets: np.ndarray, weights: np.ndarray, expected: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Coefficients and, last, the intercept, by damped Newton steps with a ridge that pulls them to ``expected``.
-
-    ``inputs`` is only ever multiplied with vectors, so time and memory follow its entries and not its width.
-    """
-    targets, weights, fitted = np.nan_to_num(targets), weights * ~np.isnan(targets), start
-
-    def logits_of(candidate: np.ndarray) -> np.ndarray:
-        return inputs @ candidate[:-1] + candidate[-1]
-
-    def column_sums(per_row: np.ndarray) -> np.ndarray:
-        return np.append(per_row @ inputs, per_row.sum())
-
-    def loss(candidate: np.ndarray) -> float:
-        logits = logits_of(candidate)
-        return weights @ (np.logaddexp(0, logits) - targets * logits) + _RIDGE / 2 * np.sum((candidate - expected) ** 2)
-
-    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        return column_sums(variances * logits_of(direction)) + _RIDGE * direction
-
-    for _ in range(30):
-        chances = _sigmoid(logits_of(fitted))
-        gradient = column_sums(weights * (chances - targets)) + _RIDGE * (fitted - expected)
-        step = _solve(partial(curvature, weights * chances * (1 - chances)), gradient)
-        fitted = min((fitted - step * damping for damping in (1, 0.25, 0.06, 0.01)), key=loss)
-        if gradient @ step < 0.01:
-            break
-    return fitted
+def _view_features(docs: pa.RecordBatch, view: int) -> Features:
+    return distinct(*map(np.concatenate, zip(*list(VIEWS.values())[view](docs))))
 
 
 @dataclass(frozen=True)
-class _FeatureSpace:
-    """The selected ``features`` of each view, sorted, and which of all their columns are ``used[fault, view]``."""
-
-    features: list[np.ndarray]
-    used: np.ndarray
+class Regression:
+    """A coefficient for each of some sorted ``features``."""
 
-    def bits(self, docs: pa.RecordBatch) -> _Bits:
-        cells, width = [], 0
-        for view, selected in zip(VIEWS.values(), self.features):
-            rows, features = distinct(*map(np.concatenate, zip(*view(docs))))
-            places = places_in(selected, features)
-            cells.append((rows << 32 | width + places)[places >= 0])
-            width += len(selected)
-        ordered = np.sort(np.concatenate(cells))
-        return _Bits(ordered & 0xFFFFFFFF, np.bincount(ordered >> 32, minlength=len(docs)), width)
+    features: np.ndarray
+    coefficients: np.ndarray
+    intercept: float
 
-    def unpack(self, packed: pa.ChunkedArray) -> _Bits:
-        columns, offsets = from_binary(packed, "<i4")
-        return _Bits(columns, np.diff(offsets), self.used.shape[2])
+    def logits(self, found: Features, documents: int) -> np.ndarray:
+        rows, places = found[0], places_in(self.features, found[1])
+        return np.bincount(rows[places >= 0], self.coefficients[places[places >= 0]], documents) + self.intercept
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated coefficients and intercepts: ``views[fault, view]`` on features, ``blend[fault]`` on the views.
+    """Calibrated ``regressions[fault, view]``, and the coefficients and intercept ``blend[fault]`` on their logits.
 
     ``taught`` counts the pseudo-labels that each view has received from the other.
     """
 
     faults: list[str]
     metadata: Sequence[str]
-    space: _FeatureSpace
-    views: np.ndarray
+    regressions: Mapping[Learner, Regression]
     blend: np.ndarray
     taught: Mapping[str, int]
 
-    def view_logits(self, bits: _Bits) -> np.ndarray:
-        logits = np.zeros((len(bits), *self.views.shape[:2]))
-        for fault, view in np.ndindex(self.views.shape[:2]):
-            logits[:, fault, view] = bits @ self.views[fault, view, :-1]
-        return logits + self.views[..., -1]
+    def view_logits(self, docs: pa.RecordBatch) -> np.ndarray:
+        logits = np.zeros((len(docs), len(self.faults), len(VIEWS)))
+        for view in range(len(VIEWS)):
+            found = _view_features(docs, view)
+            for fault in range(len(self.faults)):
+                logits[:, fault, view] = self.regressions[fault, view].logits(found, len(docs))
+        return logits
 
     def judge(self, docs: pa.RecordBatch) -> list[np.ndarray]:
         """The probability of each fault; then that of having none, by each view alone and by both."""
-        logits = self.view_logits(self.space.bits(docs))
+        logits = self.view_logits(docs)
         faulty = _sigmoid((logits * self.blend[:, :-1]).sum(axis=2) + self.blend[:, -1])
         has_text = pc.match_substring_regex(docs["text"], r"[^\s\v]").fill_null(False).to_numpy(zero_copy_only=False)
         clean = np.column_stack([_sigmoid(-logits).prod(axis=1), (1 - faulty).prod(axis=1)]) * has_text[:, None]
@@ -222,100 +135,159 @@ def _evidence(faulty: Column, sound: Column, all_faulty: Column, all_sound: Colu
     return F.round(2 * (cells - spread(having, total - having, all_faulty, all_sound)), 6)
 
 
-def _select_features(training: DataFrame, totals: list[tuple[int, int]]) -> _FeatureSpace:
-    """``totals`` has the numbers of faulty and of sound training documents for each fault."""
+def _count_features(examples: DataFrame, faults: int) -> DataFrame:
+    """Per ``view`` and ``feature``, how many of the examples that have it are faulty and sound, for each fault.
+
+    An example is for both views, or only for its ``pupil``. A null feature, which all have, counts the examples.
+    """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for docs in slices:
-            targets = _targets(docs, len(totals))
-            for number, view in enumerate(VIEWS.values()):
-                rows, features = distinct(*map(np.concatenate, zip(*view(docs))))
+            for view in range(len(VIEWS)):
+                own = docs.filter(pc.equal(docs["pupil"], view).fill_null(True))
+                rows, features = _view_features(own, view)
                 features, places = np.unique(features, return_inverse=True)
-                counts = [np.bincount(places, column[rows] == target) for column in targets.T for target in (1, 0)]
-                yield np.full(len(features), number), features, *counts
-
-    names = [f"{target}_{fault}" for fault in range(len(totals)) for target in ("faulty", "sound")]
-    chosen = np.empty((0, 3), np.int64)
-    if totals:
-        schema = ", ".join(["view int", "feature long", *(f"{name} int" for name in names)])
-        counts = map_partitions(training, count, schema).groupBy("view", "feature")
-        evidence = (
-            _evidence(F.col(f"faulty_{fault}"), F.col(f"sound_{fault}"), *map(F.lit, total))
-            for fault, total in enumerate(totals)
-        )
-        rated = counts.agg(*(F.sum(name).alias(name) for name in names)).select(
-            "view", "feature", F.posexplode(F.array(*evidence)).alias("fault", "evidence")
-        )
-        telling = rated.where(F.col("evidence") >= _MIN_EVIDENCE).select("fault", "view", "feature").toArrow()
-        chosen = np.column_stack([column.to_numpy() for column in telling.columns])
-    columns, places = np.unique(chosen[:, 1:], axis=0, return_inverse=True)
-    used = np.zeros((len(totals), len(VIEWS), len(columns)), bool)
-    used[chosen[:, 0], chosen[:, 1], places] = True
-    return _FeatureSpace([columns[columns[:, 0] == view, 1] for view in range(len(VIEWS))], used)
-
-
-def _fit_views(
-    space: _FeatureSpace, lessons: list[list[_Examples]], calibration: _Examples, latest: dict[tuple, np.ndarray]
-) -> tuple[np.ndarray, ...]:
-    """``views`` and ``blend`` of a model whose every view learns from its own list of ``lessons``.
-
-    Each regression starts from its coefficients in ``latest[fault, view]``, and leaves the new ones there.
-    """
-    faults, n_views, width = space.used.shape
-    views, blend = np.zeros((faults, n_views, width + 1)), np.zeros((faults, n_views + 1))
-    evenly, unchanged, mostly_content = np.ones(len(calibration.bits)), np.array([1.0, 0.0]), np.array([0.8, 0.2, 0.0])
-    for fault, truth in enumerate(calibration.targets.T):
-        for view, (coefficients, used, own) in enumerate(zip(views[fault], space.used[fault], lessons)):
-            inputs = _Bits.stack([lesson.bits.only(used) for lesson in own])
-            said = np.concatenate([lesson.targets[:, fault] for lesson in own])
-            weights = np.concatenate([np.full(len(lesson.bits), lesson.weight) for lesson in own])
-            zeros = np.zeros(inputs.width + 1)
-            fitted = latest[fault, view] = _fit_logistic(inputs, said, weights, zeros, latest.get((fault, view), zeros))
-            logits = calibration.bits.only(used) @ fitted[:-1] + fitted[-1]
-            slope, shift = _fit_logistic(logits[:, None], truth, evenly, unchanged, unchanged)
-            coefficients[np.append(used, True)] = slope * fitted
-            coefficients[-1] += shift
-        logits = np.column_stack([calibration.bits @ view[:-1] + view[-1] for view in views[fault]])
-        blend[fault] = _fit_logistic(logits, truth, evenly, mostly_content, mostly_content)
-    return views, blend
-
-
-def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, quota: int) -> list[_Examples]:
-    """Each view's most confident prediction of either kind in each of ``quota`` lots into which the pool is dealt."""
-
-    def nominate(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        best = np.zeros((len(model.faults), len(VIEWS), 2, quota))
+                classes = [column == target for column in _targets(own, faults).T for target in (1, 0)]
+                yield np.full(len(features), view), features, *(np.bincount(places, some[rows]) for some in classes)
+                yield [view], [None], *([some.sum()] for some in classes)
+
+    names = [f"{target}_{fault}" for fault in range(faults) for target in ("faulty", "sound")]
+    schema = ", ".join(["view int", "feature long", *(f"{name} int" for name in names)])
+    return _summed(map_partitions(examples, count, schema))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("view", "feature").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
+
+
+def _telling_features(counts: DataFrame, learner: Learner, faulty: int, sound: int) -> np.ndarray:
+    fault, view = learner
+    evidence = _evidence(F.col(f"faulty_{fault}"), F.col(f"sound_{fault}"), F.lit(faulty), F.lit(sound))
+    telling = counts.where((F.col("view") == view) & (evidence >= _MIN_EVIDENCE))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _vectors(examples: DataFrame, selected: Mapping[Learner, np.ndarray], faults: int) -> DataFrame:
+    """``label``, ``weight`` and sparse ``features`` of the examples of each ``fault`` and ``view``."""
+
+    def describe(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for docs in slices:
-            bits = model.space.bits(docs)
-            logits = model.view_logits(bits)
-            rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
-            said, lots = logits[rows, faults, views], docs["lot"].to_numpy()[rows]
-            slots, margins = (faults, views, (said > 0).astype(int), lots), np.abs(said).round(6)
-            np.maximum.at(best, slots, margins)
-            leading = margins == best[slots]
-            yield *(column[leading] for column in (faults, views, said > 0, lots, margins)), bits[rows[leading]].pack()
-
-    schema = "fault int, view int, faulty boolean, lot int, margin double, bits binary"
-    nominated = map_partitions(pool.withColumn("lot", F.pmod(F.hash("doc_id"), F.lit(quota))), nominate, schema)
-    lots = ["view", "fault", "faulty", "lot"]
-    chosen = nominated.groupBy(*lots).agg(F.max(F.struct("margin", "bits"))["bits"].alias("bits")).toArrow()
-    chosen = chosen.sort_by([(name, "ascending") for name in lots])
-    targets = np.full((len(chosen), len(model.faults)), np.nan)
-    targets[np.arange(len(chosen)), chosen["fault"].to_numpy()] = chosen["faulty"].to_numpy()
-    bits, teachers = model.space.unpack(chosen["bits"]), chosen["view"].to_numpy()
-    return [_Examples(bits[teachers == view], targets[teachers == view], settings.pseudo_weight) for view in (0, 1)]
-
-
-def _labelled_examples(sample: DataFrame, space: _FeatureSpace) -> list[_Examples]:
-    """The training examples and the calibration examples."""
-
-    def describe(docs: pa.RecordBatch) -> Columns:
-        return docs["doc_id"], docs["calibrates"], docs["targets"], space.bits(docs).pack()
-
-    schema = "doc_id long, calibrates boolean, targets array<double>, bits binary"
-    rows = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
-    parts = (rows.filter(pc.equal(rows["calibrates"], calibrates)) for calibrates in (False, True))
-    return [_Examples(space.unpack(part["bits"]), _targets(part, len(space.used))) for part in parts]
+            found = {view: _view_features(docs, view) for view in {view for _, view in selected}}
+            for (fault, view), features in selected.items():
+                labels, places = _targets(docs, faults)[:, fault], places_in(features, found[view][1])
+                cells = np.sort((found[view][0] << 32 | places)[places >= 0])
+                offsets = offsets_of(np.bincount(cells >> 32, minlength=len(docs)))
+                fields = {
+                    "type": np.zeros(len(docs), np.int8),
+                    "size": np.full(len(docs), len(features), np.int32),
+                    "indices": as_lists(cells.astype(np.int32), offsets),
+                    "values": as_lists(np.ones(len(cells)), offsets),
+                }
+                own = np.flatnonzero(~np.isnan(labels) & (docs["pupil"].fill_null(view).to_numpy() == view))
+                vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(own)
+                yield np.full(len(own), fault), np.full(len(own), view), labels[own], docs["weight"].take(own), vectors
+
+    return map_partitions(examples, describe, f"fault int, view int, label double, weight double, features {_VECTOR}")
+
+
+def _fit(vectors: DataFrame, learner: Learner, features: np.ndarray, iterations: int) -> Regression:
+    """The ridge regression of one learner on stored ``_vectors``."""
+    # Imported here, since the workers that load this module have no use for Spark ML.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import VectorUDT
+
+    typed = vectors.sparkSession.read.schema(vectors.drop("features").schema.add("features", VectorUDT()))
+    own = typed.parquet(*map(unquote, vectors.inputFiles())).where("fault = {} AND view = {}".format(*learner))
+    count, total, faulty = own.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
+    if not len(features):
+        return Regression(features, np.empty(0), np.log(faulty / (total - faulty)))
+    regression = LogisticRegression(regParam=_RIDGE / total, standardization=False, maxIter=iterations, tol=1e-4)
+    fitted = regression.setWeightCol("weight").fit(own.coalesce(count // _EXAMPLES_PER_TASK + 1))
+    return Regression(features, fitted.coefficients.toArray(), fitted.intercept)
+
+
+def calibrate(logits: np.ndarray, truth: np.ndarray, expected: Sequence[float]) -> np.ndarray:
+    """A factor for each of a few columns of logits, and a shift, with a ridge that pulls them to ``expected``."""
+    known = ~np.isnan(truth)
+    inputs, truth, fitted = np.column_stack([logits[known], np.ones(known.sum())]), truth[known], np.array(expected)
+
+    def loss(candidate: np.ndarray) -> float:
+        said = inputs @ candidate
+        return np.sum(np.logaddexp(0, said) - truth * said) + _RIDGE / 2 * np.sum((candidate - expected) ** 2)
+
+    for _ in range(30):
+        chances = _sigmoid(inputs @ fitted)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + _RIDGE * np.eye(len(fitted))
+        step = np.linalg.solve(curvature, (chances - truth) @ inputs + _RIDGE * (fitted - expected))
+        fitted = min((fitted - step * damping for damping in (1, 0.25, 0.06, 0.01)), key=loss)
+    return fitted
+
+
+def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:
+    def judge(docs: pa.RecordBatch) -> Columns:
+        return docs["targets"], model.view_logits(docs).reshape(len(docs), -1).tolist()
+
+    judged = map_slices(held_back, judge, "targets array<double>, logits array<double>").toArrow()
+    logits = pc.list_flatten(judged["logits"]).to_numpy().reshape(len(judged), len(model.faults), len(VIEWS)).copy()
+    truths, regressions = _targets(judged, len(model.faults)).T, {}
+    for (fault, view), raw in model.regressions.items():
+        slope, shift = calibrate(logits[:, fault, view], truths[fault], expected=[1.0, 0.0])
+        regressions[fault, view] = Regression(raw.features, slope * raw.coefficients, slope * raw.intercept + shift)
+        logits[:, fault, view] = slope * logits[:, fault, view] + shift
+    blend = [calibrate(logits[:, fault], truth, expected=[0.8, 0.2, 0.0]) for fault, truth in enumerate(truths)]
+    return replace(model, regressions=regressions, blend=np.array(blend))
+
+
+class _Lessons:
+    """The examples so far, and the regressions that have been fitted to them."""
+
+    def __init__(self, labelled: DataFrame, faults: int, iterations: int) -> None:
+        self._faults, self._iterations = faults, iterations
+        self._examples = labelled.selectExpr("text", "metadata", "targets", "int(NULL) AS pupil", "1D AS weight")
+        self._counts = materialize(_count_features(self._examples, faults))
+        self._fitted_to: dict[Learner, tuple[int, int]] = {}
+        self._regressions: dict[Learner, Regression] = {}
+
+    def add(self, examples: DataFrame) -> None:
+        self._examples = self._examples.unionByName(examples)
+        self._counts = materialize(_summed(self._counts.union(_count_features(examples, self._faults))))
+
+    def learn(self) -> dict[Learner, Regression]:
+        """Select features and fit again for every learner that has got new examples."""
+        sizes = {
+            (fault, row.view): (row[f"faulty_{fault}"], row[f"sound_{fault}"])
+            for row in self._counts.where("feature IS NULL").collect()
+            for fault in range(self._faults)
+        }
+        behind = sorted(sizes.items() - self._fitted_to.items())
+        selected = {learner: _telling_features(self._counts, learner, *size) for learner, size in behind}
+        with materialized(_vectors(self._examples, selected, self._faults)) as vectors:
+            fits = [partial(_fit, vectors, *choice, self._iterations) for choice in selected.items()]
+            self._regressions = self._regressions | dict(zip(selected, run_together(vectors.sparkSession, fits)))
+        self._fitted_to = sizes
+        return self._regressions
+
+
+def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, quota: int) -> DataFrame:
+    """Each view's most confident prediction of either kind in each of ``quota`` lots, as an example for the other.
+
+    Copies of a text fall into one lot, and ties go to the page with the highest hash.
+    """
+
+    def nominate(docs: pa.RecordBatch) -> Columns:
+        logits = model.view_logits(docs)
+        rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
+        said = logits[rows, faults, views]
+        return faults, 1 - views, said > 0, docs["lot"].take(rows), np.abs(said).round(3), docs["page"].take(rows)
+
+    pages = pool.select("text", "metadata", F.xxhash64("text", "metadata").alias("page"))
+    schema = "fault int, pupil int, faulty boolean, lot int, margin double, page long"
+    nominated = map_slices(pages.withColumn("lot", F.pmod(F.hash("text"), F.lit(quota))), nominate, schema)
+    best = F.max(F.struct("margin", "page"))["page"].alias("page")
+    chosen = F.broadcast(materialize(nominated.groupBy("fault", "pupil", "faulty", "lot").agg(best)))
+    fetched = pages.join(chosen, "page", "left_semi").dropDuplicates(["page"]).join(chosen, "page")
+    targets = f"transform(sequence(0, {len(model.faults) - 1}), each -> IF(each = fault, double(faulty), NULL))"
+    return fetched.selectExpr("text", "metadata", f"{targets} AS targets", "pupil", f"{settings.pseudo_weight}D weight")
 
 
 @contextmanager
@@ -350,26 +322,26 @@ def train(
     rated = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(targets.alias("targets"))
     with _labelled_sample(pages, rated, settings.max_labelled) as (sample, unlabelled):
         sample = sample.withColumn("calibrates", F.hash("doc_id") % _CALIBRATION_EVERY == 0)
-        said = _targets(sample.where("NOT calibrates").select("targets").toArrow(), len(faults))
-        totals = {number: (int(np.sum(one == 1)), int(np.sum(one == 0))) for number, one in enumerate(said.T)}
-        totals = {number: total for number, total in totals.items() if all(total)}
-        learnable = F.array(*(F.col("targets")[number] for number in totals)).cast("array<double>")
-        sample = sample.withColumn("targets", learnable)
-        space = _select_features(sample.where("NOT calibrates"), list(totals.values()))
-        training, calibration = _labelled_examples(sample, space)
-        lessons, latest = [[training] for _ in VIEWS], {}
+        said = sample.where("NOT calibrates").select(F.posexplode("targets")).groupBy("pos")
+        both_kinds = said.agg(F.count("*"), F.count_distinct("col").alias("kinds")).where("kinds = 2").drop("kinds")
+        examples = dict(sorted(both_kinds.collect()))
+        names, taught = [list(faults)[number] for number in examples], dict.fromkeys(VIEWS, 0)
+        untrained = QualityModel(names, settings.metadata, {}, np.empty((0, len(VIEWS) + 1)), taught)
+        if not names:
+            return untrained
+        sample = sample.withColumn("targets", F.array(*(F.col("targets")[number] for number in examples)))
+        lessons = _Lessons(sample.where("NOT calibrates"), len(names), settings.iterations)
 
         def fit() -> QualityModel:
-            taught = {view: sum(len(lesson.bits) for lesson in own[1:]) for view, own in zip(VIEWS, lessons)}
-            names = [list(faults)[number] for number in totals]
-            views, blend = _fit_views(space, lessons, calibration, latest)
-            return QualityModel(names, settings.metadata, space, views, blend, taught)
+            return _calibrated(replace(untrained, regressions=lessons.learn()), sample.where("calibrates"))
 
-        quota = max(round(settings.growth * len(training.bits)), 1)
-        for step in range(settings.steps if totals else 0):
+        quota = max(round(settings.growth * max(examples.values())), 1)
+        for step in range(settings.steps):
             pool = unlabelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps)) == step)
-            for pupil, lesson in zip(reversed(lessons), _pseudo_labels(pool, fit(), settings, quota)):
-                pupil.append(lesson)
+            lesson = materialize(_pseudo_labels(pool, fit(), settings, quota))
+            lessons.add(lesson)
+            for pupil, count in lesson.groupBy("pupil").count().collect():
+                taught[list(VIEWS)[pupil]] += count
         return fit()
 
 
@@ -377,8 +349,8 @@ def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataF
     """``doc_id``, ``p_<fault>`` for each learned fault, the probability ``score`` of having none, and ``keep``.
 
     ``content_score`` and ``metadata_score`` are that probability by one view alone. Whole texts are scored, without
-    a shuffle; a null or blank one scores 0. Null metadata is a value like any other. Null ids and repeated rows
-    each keep their row, other columns are ignored, and an empty table gives no rows.
+    a shuffle; a null or blank one scores 0, and a score equal to ``threshold`` is kept. Null metadata is a value like
+    any other. Null ids and repeated rows each keep their row, other columns are ignored, and an empty table gives none.
     """
     names = [*(f"p_{fault}" for fault in model.faults), *(f"{view}_score" for view in VIEWS), "score"]
     schema = ", ".join(["doc_id long", *(f"`{name}` double" for name in names)])

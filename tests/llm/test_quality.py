@@ -43,6 +43,31 @@ def test_the_views_teach_one_another_and_each_can_judge_alone(corpus, model):
         assert row.score == pytest.approx(1 - row.p_junk, abs=1e-5)
 
 
+@pytest.mark.parametrize(("steps", "caught"), [(0, False), (3, True)])
+def test_only_co_training_teaches_a_junk_word_that_no_labelled_document_has(spark, steps, caught):
+    """Labelled advertising sells made-up pills. Unlabelled pages of the same source push a made-up casino instead."""
+    ends = ["cheap pills" if key < 600 else "lucky casino" for key in range(1500)]
+    rows = [
+        (key, f"{prose(30, key)} {prose(2, -key) if key % 3 else end}", None, "library" if key % 3 else "ads", None)
+        for key, end in enumerate(ends)
+    ]
+    given, settings = labels([(key, int(key % 3 == 0)) for key in range(600)]), CoTraining(steps=steps, growth=0.1)
+    model = quality.train(frame(DOCUMENTS, rows), given, junk_test(), settings)
+    unseen = documents([f"{prose(30, 9000)} lucky casino", prose(32, 9001)], source="forum")
+    assert values(quality.score(unseen, model), "doc_id", "keep") == [(0, not caught), (1, True)]
+
+
+def test_calibration_finds_what_a_search_of_a_fine_grid_does():
+    draw = np.random.default_rng(0)
+    logits = draw.normal(0, 3, 300)
+    truth = (draw.random(300) < 1 / (1 + np.exp(0.7 - 0.5 * logits))).astype(float)
+    slopes, shifts = np.meshgrid(np.arange(0, 1.5, 0.01), np.arange(-1.5, 0.5, 0.01))
+    said = slopes[..., None] * logits + shifts[..., None]
+    best = ((np.log1p(np.exp(said)) - truth * said).sum(axis=2) + ((slopes - 1) ** 2 + shifts**2) / 4).argmin()
+    fitted = quality.calibrate(np.append(logits, 99), np.append(truth, np.nan), expected=[1.0, 0.0])
+    assert fitted == pytest.approx([slopes.flat[best], shifts.flat[best]], abs=0.01)
+
+
 def test_a_view_sees_only_its_own_side(model):
     rows = [(0, "buy now", None, "ads", 7), (1, "buy now", None, "library", 7), (2, "ren sul", None, "ads", 7)]
     first, other_page, other_text = sorted(quality.score(frame(DOCUMENTS, rows), model).collect())
@@ -97,6 +122,6 @@ def test_every_telling_word_is_learned_however_many_there_are(spark):
     """Each junk document has one of 300 made-up words, and each of these is in a dozen labelled ones."""
     docs = documents([f"plain text {key // 4 % 300 if key % 4 == 0 else 999:03d}x {key:05d}" for key in range(15_600)])
     model = quality.train(docs, labels([(key, int(key % 4 == 0)) for key in range(14_400)]), junk_test())
-    assert model.space.used[0, 0].sum() > 300
+    assert len(model.regressions[0, 0].features) > 300
     kept = quality.keep_clean(docs.where("doc_id >= 14400"), model)
     assert values(kept, "doc_id") == [key for key in range(14_400, 15_600) if key % 4]
