@@ -5,13 +5,18 @@ query scans only these, which bound every score from both sides. It then reads e
 bound down, and stops as soon as no unread vector can reach its k-th best score.
 
 Vectors and queries are dealt into blocks of a fixed size by the hash of their ids, and a task holds one block of each.
-Nothing is broadcast, so both sides may have any size, and copies of one vector spread over all blocks.
+Nothing is broadcast, so both sides may have any size, and copies of one vector spread over all blocks. Both sides are
+stored and paired as they are read, so no block passes through a shuffle.
+
+The blocks are searched in rounds that grow sixteenfold, and each round starts from every query's k-th best so far.
+Few vectors can beat that, so few are read or returned, and the shuffle follows the queries rather than the pairs.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,15 @@ from pyspark.sql import functions as F
 
 from duebook.llm.tasks import Columns, map_groups, map_slices
 from duebook.operators.ranking import top_per_key
+from duebook.sources.scratch import materialize
 
 _INDEX = "block int, blocks int, vec_ids binary, cells binary, lows binary, highs binary, vectors binary"
 _BOUNDS_AT_ONCE = 2**20
 _VECTORS_PER_READ = 16
 _SCORE_RANGE = (-(2**63), 2**63 - 1)
+_ROUND_GROWTH = 16
+# The score and id of a k-th best result that any candidate equals or beats.
+_NO_BAR = _SCORE_RANGE
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
@@ -91,10 +100,11 @@ class ApproximationFile:
         numbers = (np.frombuffer(row[name], dtype).reshape(-1, cells.shape[1]) for name in ("lows", "highs", "vectors"))
         return cls(vec_ids, cells, *numbers)
 
-    def _refine(self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the k best. Excluded rows have bounds of minus infinity."""
+    def _refine(self, query: np.ndarray, bounds: np.ndarray, k: int, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and scores of the k best that reach the ``bar``. Excluded rows have bounds of minus infinity."""
+        (lower, upper), (bar_score, bar_id) = bounds, bar
         certain = np.partition(lower, -k)[-k] if k <= len(lower) else -np.inf
-        candidates = np.flatnonzero((upper >= certain) & (upper > -np.inf))
+        candidates = np.flatnonzero(upper >= max(certain, float(bar_score)))
         candidates = candidates[np.argsort(-upper[candidates])]
         best, scores = candidates[:0], np.empty(0, np.int64)
         may_overflow = upper.max() >= 2.0**63 or lower[candidates].min(initial=0) <= -(2.0**63)
@@ -106,10 +116,11 @@ class ApproximationFile:
             best, scores = np.append(best, rows), np.append(scores, exact)
             leading = np.lexsort((self.vec_ids[best], -scores))[:k]
             best, scores = best[leading], scores[leading]
-        return best, scores
+        reaches = (scores > bar_score) | ((scores == bar_score) & (self.vec_ids[best] <= bar_id))
+        return best[reaches], scores[reaches]
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Columns:
-        """Query id, vector id and score of each query's k best in this block."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray | None = None) -> Columns:
+        """Query id, vector id and score of each query's k best in this block, as far as they reach its bar."""
         dimensions = self.cells.shape[1]
         queries = np.pad(queries[:, :dimensions], ((0, 0), (0, max(dimensions - queries.shape[1], 0))))
         low, high = (ends[self.cells, np.arange(dimensions)].astype(np.float64) for ends in (self.lows, self.highs))
@@ -124,7 +135,7 @@ class ApproximationFile:
             for number, (middle, reach) in enumerate(zip(middles, reaches), start):
                 bounds = np.stack([middle - reach, middle + reach]).clip(*_SCORE_RANGE)
                 bounds[:, self.vec_ids == query_ids[number]] = -np.inf
-                best, scores = self._refine(queries[number], *bounds, k)
+                best, scores = self._refine(queries[number], bounds, k, _NO_BAR if bars is None else bars[number])
                 found.append((np.full(len(best), query_ids[number]), self.vec_ids[best], scores))
         return [np.concatenate(column) for column in zip(*found)]
 
@@ -146,6 +157,21 @@ def build_index(vectors: DataFrame, bits: int = 6, block_values: int = 2**20) ->
     return map_groups(dealt, ["block"], build, _INDEX)
 
 
+def _pack(rows: pa.Table) -> Columns:
+    """One row for a block of queries: their ids and bars, and their vectors in the narrowest type."""
+    headings = [rows[name].to_numpy() for name in ("query_id", "bar_score", "bar_id")]
+    distinct = np.unique(np.column_stack([*headings, _matrix(rows["vector"])]), axis=0)
+    vectors = _narrowed(distinct[:, 3:])
+    return [distinct[:, :3].tobytes()], [vectors.tobytes()], [vectors.itemsize]
+
+
+def _scan(pair: pa.RecordBatch, k: int) -> Columns:
+    (row,) = pair.to_pylist()
+    headings = np.frombuffer(row["headings"], "<i8").reshape(-1, 3)
+    vectors = np.frombuffer(row["queries"], f"<i{row['width']}").reshape(len(headings), -1)
+    return ApproximationFile.from_row(row).search(headings[:, 0], vectors, k, headings[:, 1:])
+
+
 def search(index: DataFrame, queries: DataFrame, k: int, block_values: int = 2**19) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k highest inner products.
 
@@ -155,26 +181,17 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_values: int = 2**
     """
     if k < 1:
         raise ValueError("k must be positive")
-    dealt, batches = _in_blocks(queries, block_values)
+    dealt = _in_blocks(queries, block_values)[0].withColumnRenamed("vec_id", "query_id")
     blocks = index.agg(F.max("blocks")).first()[0] or 1
-
-    def pack(rows: pa.Table) -> Columns:
-        distinct = np.unique(np.column_stack([rows["vec_id"].to_numpy(), _matrix(rows["vector"])]), axis=0)
-        return [rows["block"][0].as_py()], [distinct[:, 0].tobytes()], [distinct[:, 1:].tobytes()]
-
-    def scan(rows: pa.RecordBatch) -> Columns:
-        (row,) = rows.to_pylist()
-        query_ids = np.frombuffer(row["query_ids"], "<i8")
-        vectors = np.frombuffer(row["queries"], "<i8").reshape(len(query_ids), -1)
-        return ApproximationFile.from_row(row).search(query_ids, vectors, k)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    packed = map_groups(dealt, ["block"], pack, "batch int, query_ids binary, queries binary")
-    paired = index.withColumn("batch", each_of(batches)).join(
-        packed.withColumn("block", each_of(blocks)).hint("merge"), ["block", "batch"]
-    )
-    found = map_slices(paired, scan, "query_id long, vec_id long, score long", column="cells", size=0)
-    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best = index.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+    start, stop = 0, _ROUND_GROWTH
+    while start < blocks:
+        barred = dealt.join(best.where(F.col("rank") == k), "query_id", "left").withColumns(
+            {"bar_score": F.coalesce("score", F.lit(_NO_BAR[0])), "bar_id": F.coalesce("vec_id", F.lit(_NO_BAR[1]))}
+        )
+        packed = materialize(map_groups(barred, ["block"], _pack, "headings binary, queries binary, width int"))
+        paired = packed.join(index.where(F.col("block").between(start, stop - 1)).hint("shuffle_replicate_nl"))
+        found = map_slices(paired, partial(_scan, k=k), "query_id long, vec_id long, score long", "cells", size=0)
+        ranked = top_per_key(found.unionByName(best.drop("rank")), ["query_id"], [F.desc("score"), "vec_id"], k)
+        best, start, stop = materialize(ranked.select(*best.columns)), stop, stop * _ROUND_GROWTH
+    return best

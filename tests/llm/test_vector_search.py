@@ -2,7 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.llm import vector_search
 from duebook.llm.vector_search import ApproximationFile, build_index, fixed_point, search
+from duebook.operators.ranking import top_per_key
+from duebook.sources.scratch import materialize
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, values
 
@@ -30,6 +33,24 @@ def test_search_is_exact_over_many_blocks(spark, spread, bits):
     assert values(found) == list(brute_force(pairs, pairs[::20], 5))
 
 
+def test_later_rounds_return_few_rows_and_no_block_is_shuffled(spark, monkeypatch):
+    returned = []
+
+    def watched(rows, *ranking):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        returned.append(rows.count())
+        return top_per_key(rows, *ranking)
+
+    monkeypatch.setattr(vector_search, "top_per_key", watched)
+    monkeypatch.setattr(vector_search, "_ROUND_GROWTH", 4)
+    matrix = np.random.default_rng(0).integers(-50, 50, (1280, 8))
+    matrix[::3] = matrix[0]
+    pairs = list(enumerate(matrix.tolist()))
+    found = search(materialize(build_index(vectors(pairs), block_values=160)), vectors(pairs[::40]), 5)
+    assert values(found) == list(brute_force(pairs, pairs[::40], 5))
+    assert len(returned) == 3 and returned[-1] < 1.5 * returned[0]
+
+
 def test_few_exact_vectors_are_read():
     class Counting(np.ndarray):
         read = 0
