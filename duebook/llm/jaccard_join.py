@@ -42,6 +42,8 @@ from duebook.sources.scratch import materialize, materialized
 _SET_WEIGHT = 256
 # In the first pass, one set in so many also visits the next cell of its band, which ties the cells together.
 _VISITOR_EVERY = 16
+# A cell of the first pass should hold enough sets to have visitors.
+_LIGHTEST_CHUNK = 2**15
 _BITS_PER_SHINGLE = 4
 _CELL = ["tile", "band", "cell"]
 
@@ -261,12 +263,19 @@ def _each_once(links: DataFrame) -> DataFrame:
     return links.selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS other_id", "jaccard").distinct()
 
 
+def _fair_share(candidates: DataFrame) -> int:
+    """The weight per shuffle partition, so that a group of copies is split even where one task could hold it."""
+    total = candidates.where("doc_id = node").agg(F.sum(F.col("size") + _SET_WEIGHT)).first()[0] or 0
+    return max(total // int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LIGHTEST_CHUNK)
+
+
 def _connect(
     candidates: DataFrame, sets: DataFrame, sharing: DataFrame, threshold: Fraction, chunk_weight: int
 ) -> DataFrame:
     """Links between nodes that connect all that any links would. ``candidates`` are profiles with their nodes."""
     homes = candidates.selectExpr("node", "node AS component", "size", "explode(array(doc_id, home)) AS tile")
-    at_home = _links_in(_home_cells(_in_bands(homes.dropna().distinct(), threshold), chunk_weight), sets, threshold)
+    cells = _home_cells(_in_bands(homes.dropna().distinct(), threshold), min(chunk_weight, _fair_share(candidates)))
+    at_home = _links_in(cells, sets, threshold)
 
     labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), components(at_home), ["node"])
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
