@@ -132,7 +132,7 @@ def remove_duplicate_spans(docs: DataFrame, min_words: int = 13, block_words: in
     Windows are judged on the input, and repeats within one document stay. The white space around a cut is kept.
     Null, empty and short texts come back unchanged, as do rows without an id, which are no reference either. Rows
     that share an id are each trimmed by their own text and not against one another. Other columns are kept, except
-    one named ``n_removed``. An empty table stays empty.
+    one named ``n_removed``. A very long text is parsed whole, block by block. An empty table stays empty.
     """
     spans = (
         duplicate_factors(docs, min_words, block_words)

@@ -1,5 +1,6 @@
 import bisect
 import math
+import zlib
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import queries
 from duebook.llm.sharding import assign_shards, ring, write_shards
-from tests.llm.support import CLASHING, documents, odd_pairs, with_clashing_columns
+from tests.llm.support import CLASHING, ODD_TEXTS, documents, odd_pairs, prose, with_clashing_columns
 
 
 def numbered(spark, count):
@@ -68,6 +69,33 @@ def test_shards_are_written_as_folders(spark, tmp_path):
     assert_balanced(spark.read.parquet(str(tmp_path / "shards")).collect(), 3)
 
 
+def test_the_query_equals_a_walk_of_the_ring_document_by_document(spark, tmp_path):
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(3, seed) for seed in range(500))]))
+    documents(texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    position = F.shiftrightunsigned(F.xxhash64("doc_id"), 16).alias("position")
+    rows = queries.document_shards(spark, str(tmp_path)).select("*", position).collect()
+    contents = [(texts[row.doc_id] or "").encode() for row in rows]
+    assert [(row.size, row.text_crc32) for row in rows] == [(len(text) + 1, zlib.crc32(text)) for text in contents]
+
+    points, owners = zip(*ring(8, 128))
+    arcs = [bisect.bisect_left(points, row.position) % len(points) for row in rows]
+    demand, sizes = Counter(owners[arc] for arc in arcs), Counter(arcs)
+    by_demand = sorted(range(8), key=lambda shard: -demand[shard])
+    capacity = {shard: (len(rows) + 7 - place) // 8 for place, shard in enumerate(by_demand)}
+    room, placed, overflow = dict(capacity), Counter(), []
+    for arc in sorted(arcs):
+        if room[home := owners[arc]] and placed[arc, home] * demand[home] < sizes[arc] * capacity[home]:
+            placed[arc, home] += 1
+            room[home] -= 1
+        else:
+            overflow.append(arc)
+    for arc in overflow:
+        shard = next(shard for shard in owners[arc + 1 :] + owners if room[shard])
+        placed[arc, shard] += 1
+        room[shard] -= 1
+    assert overflow and Counter(zip(arcs, (row.shard for row in rows))) == placed
+
+
 def test_the_query_runs_no_python(spark, small_data_dir):
     result = queries.document_shards(spark, small_data_dir)
     assert_balanced(result.collect(), 8)
