@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, remove copies and repeats, decontaminate, encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last return the
-columns that they were given, and all accept an empty table.
+columns that they were given, even ones named like their working columns. All read whole texts, however long, and all
+give no rows for an empty table.
 """
 
 from contextlib import ExitStack
@@ -15,19 +16,26 @@ from duebook.sources.scratch import materialize, materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects: junk, toxic documents, and null or blank texts."""
+    """Drop what the co-trained classifier rejects: junk, toxic documents, and null or blank texts.
+
+    A score of exactly one half stays. Repeated rows stay or go together, and null ids and metadata are no fault.
+    """
     return quality.keep_clean(docs, queries.quality_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Rows without an id or without words stay."""
+    """Keep the smallest id of each group of exact and near copies. Rows without an id or without words stay.
+
+    Rows that tie for the smallest id, as repeated rows do, all stay.
+    """
     return jaccard_join.keep_one_per_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, and recount ``n_chars`` of the texts that this changes.
 
-    A document goes only if it has lost all its words.
+    A document goes only if it has lost all its words. Null and empty texts stay as they are, and so do rows without
+    an id. Rows that share an id, as repeated rows do, are not earlier than one another.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))
     trimmed = substring_dedup.remove_duplicate_spans(rows)
@@ -40,12 +48,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark. Null and empty texts stay."""
+    """Drop documents that contain an item of the benchmark. Null and empty texts stay.
+
+    Only the text decides, so null ids do not matter and repeated rows stay or go together. A passage that lies
+    exactly on a threshold is a leak.
+    """
     return decontamination.remove_leaks(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``doc_id``, ``n_tokens``, packed ``ids`` and a digest of the text that these decode to."""
+    """Every row's ``doc_id``, ``n_tokens``, packed ``ids`` and a digest of the text that these decode to.
+
+    Null and empty texts have no tokens. Null ids and repeated rows keep their rows. Of merges that tie, the
+    leftmost is made first.
+    """
     encoded = bpe.encode(docs, read_vocabulary(queries.WORD_TOKENIZER), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
