@@ -239,18 +239,20 @@ def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:
 
 
 class _Lessons:
-    """The examples so far, and the regressions that have been fitted to them."""
+    """The examples so far, and the regressions that have been fitted to them. ``stored`` keeps their counts."""
 
-    def __init__(self, labelled: DataFrame, faults: int, iterations: int) -> None:
-        self._faults, self._iterations = faults, iterations
+    def __init__(self, labelled: DataFrame, faults: int, iterations: int, stored: ExitStack) -> None:
+        self._faults, self._iterations, self._stored = faults, iterations, stored
         self._examples = labelled.selectExpr("text", "metadata", "targets", "int(NULL) AS pupil", "1D AS weight")
-        self._counts = materialize(_count_features(self._examples, faults))
+        self._counts = stored.enter_context(materialized(_count_features(self._examples, faults)))
         self._fitted_to: dict[Learner, tuple[int, int]] = {}
         self._regressions: dict[Learner, Regression] = {}
 
     def add(self, examples: DataFrame) -> None:
         self._examples = self._examples.unionByName(examples)
-        self._counts = materialize(_summed(self._counts.union(_count_features(examples, self._faults))))
+        with self._stored.pop_all():
+            counts = _summed(self._counts.union(_count_features(examples, self._faults)))
+            self._counts = self._stored.enter_context(materialized(counts))
 
     def learn(self) -> dict[Learner, Regression]:
         """Select features and fit again for every learner that has got new examples."""
@@ -320,7 +322,7 @@ def train(
     pages = _pages(docs, settings.metadata).where(F.col("text").rlike(r"\S"))
     targets = F.array(*(F.max(test.cast("double")) for test in faults.values()))
     rated = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(targets.alias("targets"))
-    with _labelled_sample(pages, rated, settings.max_labelled) as (sample, unlabelled):
+    with _labelled_sample(pages, rated, settings.max_labelled) as (sample, unlabelled), ExitStack() as stored:
         sample = sample.withColumn("calibrates", F.hash("doc_id") % _CALIBRATION_EVERY == 0)
         said = sample.where("NOT calibrates").select(F.posexplode("targets")).groupBy("pos")
         both_kinds = said.agg(F.count("*"), F.count_distinct("col").alias("kinds")).where("kinds = 2").drop("kinds")
@@ -330,7 +332,7 @@ def train(
         if not names:
             return untrained
         sample = sample.withColumn("targets", F.array(*(F.col("targets")[number] for number in examples)))
-        lessons = _Lessons(sample.where("NOT calibrates"), len(names), settings.iterations)
+        lessons = _Lessons(sample.where("NOT calibrates"), len(names), settings.iterations, stored)
 
         def fit() -> QualityModel:
             return _calibrated(replace(untrained, regressions=lessons.learn()), sample.where("calibrates"))
