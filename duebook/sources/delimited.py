@@ -13,6 +13,7 @@ from duebook.operators.columns import text_columns
 from duebook.operators.constraints import Rule, with_violations
 from duebook.schemas import DATE, MONEY, TEXT, TIMESTAMP
 from duebook.sources.quoted import read_records, split_fields, unquote
+from duebook.sources.scratch import materialize
 
 LINE_END = "\r\n"
 MALFORMED = "malformed_record"
@@ -176,9 +177,11 @@ def _sound_rows(records: DataFrame, keep_malformed: bool) -> DataFrame:
     is_sound = F.size("violations") == 0
     if keep_malformed:
         return records.select("row.*", F.when(~is_sound, F.col("record")).alias(MALFORMED))
-    fault = F.col("violations")[0]["violation"]
-    complaint = F.format_string("[MALFORMED_RECORD] %s in line %d of %s", fault, "line_no", "file_path")
-    return records.where(F.when(is_sound, True).otherwise(F.raise_error(complaint))).select("row.*")
+    stored = materialize(records.drop("record"))
+    if fault := stored.where(~is_sound).orderBy("file_path", "line_no").first():
+        place = f"line {fault.line_no} of {fault.file_path}"
+        raise ValueError(f"[MALFORMED_RECORD] {fault.violations[0].violation} in {place}")
+    return stored.select("row.*")
 
 
 def read_delimited(

@@ -112,4 +112,5 @@ def test_an_upsert_of_one_percent_shuffles_only_a_few_percent_of_the_master(spar
     merged = upsert(master, spark.range(-100, 50_000, 100).withColumn("state", F.lit("new")), ["id"])
     expected = [(-100, "new"), *((key, "old" if key % 100 else "new") for key in range(50_000))]
     assert sorted(merged.collect()) == expected
-    assert 0 < rows_shuffled(merged._jdf.queryExecution().executedPlan()) < 0.025 * 50_000
+    # One percent each for the words of the filter, the source's keys and the rows that these replace.
+    assert 0 < rows_shuffled(merged._jdf.queryExecution().executedPlan()) < 0.035 * 50_000
