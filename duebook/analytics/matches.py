@@ -8,18 +8,25 @@ from duebook.ledger.items import ITEM_KEY, item_lines
 from duebook.ledger.settlements import is_matched
 from duebook.operators.graph import connected_components
 from duebook.operators.joins import lookup
-from duebook.schemas import LINE_KEY
+from duebook.operators.ranking import running_totals
+from duebook.schemas import DOCUMENT_KEY, LINE_KEY
 from duebook.sources.scratch import materialize
 
 _MATCH_KEY = ("cmpcode", "matchref")
+_DOCUMENT_COLUMNS = ("doccode", "docnum", "docdate")
+
+
+def _members(paylines: DataFrame, lines: DataFrame) -> DataFrame:
+    """The receivable lines of each match, each once however often it is named."""
+    named = paylines.where(is_matched()).groupBy(*LINE_KEY, "matchref").agg(F.max("moddate").alias("matched_at"))
+    return lookup(named, item_lines(lines).select(*LINE_KEY, "valuehome"), LINE_KEY, "inner")
 
 
 def unbalanced_matches(paylines: DataFrame, lines: DataFrame) -> DataFrame:
     """The matches whose receivable lines, each counted once, do not net to zero in home currency."""
-    named = paylines.where(is_matched()).groupBy(*LINE_KEY, "matchref").agg(F.max("moddate").alias("matched_at"))
-    members = lookup(named, item_lines(lines).select(*LINE_KEY, "valuehome"), LINE_KEY, "inner")
     return (
-        members.groupBy(*_MATCH_KEY)
+        _members(paylines, lines)
+        .groupBy(*_MATCH_KEY)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("doccode", "docnum").alias("document_count"),
@@ -52,3 +59,35 @@ def settlement_chains(paylines: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("chain_matches"), F.sum("items").alias("chain_items")
     )
     return lookup(chained.drop("items"), sizes, ["cmpcode", "chain_id"], "inner")
+
+
+def _queued_documents(paylines: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each document's ``place`` on its ``side`` of a match, and the side's total at its ``start`` and its ``end``."""
+    nets = _members(paylines, lines).groupBy(*DOCUMENT_KEY, "matchref").agg(money.total("valuehome").alias("net"))
+    dated = lookup(nets.where("net != 0"), heads.select(*DOCUMENT_KEY, "docdate"), DOCUMENT_KEY)
+    sided = dated.withColumn("side", F.expr("IF(net > 0, 'charge', 'credit')"))
+    order = [F.asc_nulls_last("docdate"), "doccode", "docnum"]
+    queued = running_totals(sided, [*_MATCH_KEY, "side"], order, {"place": F.lit(1), "end": F.abs("net")})
+    return materialize(queued.withColumn("start", F.col("end") - F.abs("net")))
+
+
+def payment_allocations(paylines: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """How much of which charge each credit of a match paid, if both sides are used up oldest first.
+
+    What remains of a document is a row without the other side. Both sides are laid along one line of money, which is
+    cut wherever a document ends. Each piece lies in one credit and one charge, so a match never pairs all with all.
+    """
+    documents, sides = _queued_documents(paylines, lines, heads), ("credit", "charge")
+    cuts = documents.groupBy(*_MATCH_KEY, "end").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    pieces = running_totals(cuts, _MATCH_KEY, ["end"], {f"{side}s_ended": side for side in sides})
+
+    # After a side's last document stands an empty one, in which the remainder of the other side lies.
+    beyond = documents.groupBy(*_MATCH_KEY, "side").agg(F.expr("count(*) + 1 AS place"), F.max("end").alias("start"))
+    queues = documents.unionByName(beyond, allowMissingColumns=True)
+    for side in sides:
+        named = (f"{name} AS {side}_{name}" for name in ("place", "start", *_DOCUMENT_COLUMNS))
+        queue = queues.where(F.col("side") == side).selectExpr(*_MATCH_KEY, *named)
+        placed = pieces.withColumn(f"{side}_place", F.expr(f"{side}s_ended - {side} + 1"))
+        pieces = lookup(placed, queue, [*_MATCH_KEY, f"{side}_place"])
+    amount = money.as_money(F.col("end") - F.greatest("credit_start", "charge_start")).alias("amount_home")
+    return pieces.select(*_MATCH_KEY, *(f"{side}_{name}" for side in sides for name in _DOCUMENT_COLUMNS), amount)

@@ -145,3 +145,9 @@ def settlement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches grouped into chains by the items that they share, which traces short payments."""
     sources = ParquetSources(spark, data_dir)
     return matches.settlement_chains(sources.paylines, sources.lines)
+
+
+def payment_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match broken down into which payment or credit settled how much of which charge."""
+    sources = ParquetSources(spark, data_dir)
+    return matches.payment_allocations(sources.paylines, sources.lines, sources.heads)

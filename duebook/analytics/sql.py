@@ -250,3 +250,26 @@ RECEIVABLE_ROLL_RATES = f"""
         count(*) AS invoice_count, {total("balance")} AS open_usd, count(*) FILTER (later > 0) AS rolled_count,
         {total("least(later, balance)", "later > 0")} AS rolled_usd, rolled_usd::DOUBLE / open_usd::DOUBLE AS roll_rate
     FROM balances WHERE balance > 0 GROUP BY cmpcode, month_end, age_bucket"""
+
+PAYMENT_ALLOCATIONS = f"""
+    WITH queued AS MATERIALIZED (
+        SELECT *, sum(abs(net)) OVER side AS high, high - abs(net) AS low,
+            coalesce(sum(net) FILTER (net > 0) OVER whole, 0) AS charged,
+            coalesce(sum(-net) FILTER (net < 0) OVER whole, 0) AS credited
+        FROM (SELECT {DOCUMENT}, matchref, sum(valuehome) AS net FROM ({_MATCH_MEMBERS}) GROUP BY ALL HAVING net != 0)
+        LEFT JOIN ledger_heads USING ({DOCUMENT})
+        WINDOW whole AS (PARTITION BY cmpcode, matchref),
+            side AS (PARTITION BY cmpcode, matchref, net > 0 ORDER BY docdate NULLS LAST, doccode, docnum)
+    )
+    SELECT cmpcode, matchref,
+        credit.doccode AS credit_doccode, credit.docnum AS credit_docnum, credit.docdate AS credit_docdate,
+        charge.doccode AS charge_doccode, charge.docnum AS charge_docnum, charge.docdate AS charge_docdate,
+        least(credit.high, charge.high) - greatest(credit.low, charge.low) AS amount_home
+    FROM queued credit JOIN queued charge USING (cmpcode, matchref)
+    WHERE credit.net < 0 AND charge.net > 0 AND amount_home > 0
+    UNION ALL
+    SELECT cmpcode, matchref, doccode, docnum, docdate, NULL, NULL, NULL, high - greatest(low, charged)
+    FROM queued WHERE net < 0 AND high > charged
+    UNION ALL
+    SELECT cmpcode, matchref, NULL, NULL, NULL, doccode, docnum, docdate, high - greatest(low, credited)
+    FROM queued WHERE net > 0 AND high > credited"""

@@ -20,10 +20,13 @@ from duebook.customers import jobs as customers
 from duebook.customers import overlay_file
 from duebook.enrichment import jobs as enrichment
 from duebook.feeds import jobs as feeds
+from duebook.feeds.layouts import ITEM_FEED
+from duebook.feeds.reconcile import reconcile_items
 from duebook.forecasting import jobs as forecasting
 from duebook.functions.dates import DayWindow
 from duebook.ledger import jobs as ledger
 from duebook.ledger.rejects import retry_items
+from duebook.ledger.revaluation import revalue_receivables
 from duebook.plans.nightly import NightlyRun
 from duebook.plans.status import high_water_marks, obsolete_folders, quarantine_summary
 from duebook.session import build_session
@@ -79,6 +82,12 @@ class Invocation:
         limit = {"maxFilesPerTrigger": self.args.max_files} if self.args.max_files else {}
         return self.spark.readStream.load(f"{self.given('arrivals')}/{table.name}", "parquet", table.schema, **limit)
 
+    def put_out(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show(truncate=False)
+
     def given(self, option: str) -> str:
         if not (value := getattr(self.args, option)):
             raise SystemExit(f"{self.args.job} needs --{option}")
@@ -94,6 +103,7 @@ _FLAG = {"action": "store_true"}
 _REQUIRED = {"required": True}
 _HISTORY_DAYS = {"type": int, "default": rules.HISTORY_DAYS}
 _HISTORY_MONTHS = {"type": int, "default": rules.STATEMENT_HISTORY_MONTHS}
+_OUTPUT = {"output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"}}
 _DUMPED_MASTER = {"choices": list(dumps.DUMPS), "required": True}
 
 _COMMON_OPTIONS = {
@@ -214,6 +224,28 @@ def resend_listed(run: Invocation) -> None:
     print(feeds.resend_customers(run.workspace, run.args.ids, run.args.name))
 
 
+@_job(lost={"nargs": "+", "default": (), "help": "the feeds that never arrived"}, name=_REQUIRED, **_OUTPUT)
+def catch_up_items(run: Invocation) -> None:
+    """Send the items that the receiver lacks or holds in an older state."""
+    sent = feeds.sent_feeds(run.workspace, ITEM_FEED)
+    if unknown := set(run.args.lost) - {folder.name for folder in sent.values()}:
+        raise SystemExit(f"no item feed is named {min(unknown)}")
+    delivered = {run_time: folder for run_time, folder in sent.items() if folder.name not in run.args.lost}
+    run.put_out(reconcile_items(run.workspace, delivered, run.workspace.master(schemas.ITEM_MASTER), run.args.name))
+
+
+@_job(**_OUTPUT)
+def statement_funding(run: Invocation) -> None:
+    """Show per security id and period how much of what the statements charge has been collected."""
+    run.put_out(statements.report_funding(run.statements, run.sources, run.workspace))
+
+
+@_job(last_month_end=_DAY)
+def revalue(run: Invocation) -> None:
+    """Store the daily exchange rates, and the gain or loss on unpaid foreign documents at each month end."""
+    revalue_receivables(run.sources, run.workspace, run.args.last_month_end)
+
+
 @_job(compression={"choices": ["gzip", "bzip2"]})
 def reports(run: Invocation) -> None:
     """Write the full reports of uncleared items and of customers."""
@@ -322,18 +354,14 @@ def list_obsolete(run: Invocation) -> None:
 @_job(
     name={"choices": list(ready_made_queries()), "required": True, "metavar": "NAME", "help": "%(choices)s"},
     set={"action": "append", "metavar": "PARAMETER=VALUE", "help": "a day, time, number or text to pass"},
-    output={"help": "a new folder for the result as Parquet; without it the first rows are shown"},
+    **_OUTPUT,
 )
 def query(run: Invocation) -> None:
     """Run a ready-made query on a folder of tables."""
     function = ready_made_queries()[run.args.name]
     settings = dict(setting.split("=", 1) for setting in run.args.set or ())
     parameters = {name: _parameter(function, name, text) for name, text in settings.items()}
-    result = function(run.spark, run.args.sources, **parameters)
-    if run.args.output:
-        result.write.parquet(run.args.output)
-    else:
-        result.show(truncate=False)
+    run.put_out(function(run.spark, run.args.sources, **parameters))
 
 
 def _parameter(function: Callable, name: str, text: str) -> object:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.customers import extracts, hierarchy, jobs, merge, overlay_file
+from duebook.customers import duplicates, extracts, hierarchy, jobs, merge, overlay_file
 from duebook.defaults import RUN_TIME
 from duebook.operators.ranking import limit_rows
 from duebook.schemas import CUSTOMER_EXTRACT, LEDGER_ELEMENTS
@@ -116,3 +116,8 @@ def hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent cycles of any length, including those too long for the five-ancestor audit."""
     return hierarchy.rings(ParquetSources(spark, data_dir).customers)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that the master probably holds under several ids, with the record to keep for each."""
+    return duplicates.duplicate_clients(ParquetSources(spark, data_dir).customers)

@@ -1,5 +1,7 @@
 """The customer queries stated in DuckDB SQL, for the tests to compare with."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from duebook.ledger.sql import CURRENCY_GROUPS
 from duebook.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_EXTRACT, TEXT
 from duebook.sqltext import RUN_TIME, clean, customer_id, fitting, listed, money, number
@@ -216,3 +218,31 @@ EXPORT_OVERLAY = f"""
     SELECT * EXCLUDE (createdate, crlimdate)
         REPLACE ({_half_to_even("creditlim", 0)} AS creditlim, {_half_to_even("ttmrev", 1)} AS ttmrev)
     FROM ({OVERLAY_CUSTOMERS})"""
+
+
+def _comparable(column: str) -> str:
+    lowered = f"translate({column}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return rf"nullif(regexp_replace({lowered}, '[^a-z0-9\x80-\x{{10FFFF}}]', '', 'g'), '') AS {column}"
+
+
+def _in_single_bytes(name: str) -> str:
+    """DuckDB counts edits in bytes, so capitals stand in for the wide characters of both names."""
+    wide = "array_to_string(list_sort(list_distinct(regexp_extract_all(one.name || other.name, '[^a-z0-9]'))), '')"
+    return f"translate({name}, coalesce({wide}, ''), '{ascii_uppercase}')"
+
+
+DUPLICATE_CUSTOMERS = f"""
+    WITH RECURSIVE clients AS MATERIALIZED (
+        SELECT custid, lastaract, {", ".join(map(_comparable, ["name", "add1", "city", "postcode"]))}
+        FROM customer_master WHERE length(custid) = 6 OR starts_with(custid, 'CJN')
+    ),
+    links AS MATERIALIZED (
+        SELECT one.custid, other.custid AS partner FROM clients one JOIN clients other USING (add1, postcode)
+        UNION
+        SELECT one.custid, other.custid FROM clients one JOIN clients other USING (city)
+        WHERE levenshtein({_in_single_bytes("one.name")}, {_in_single_bytes("other.name")}) <= 2
+    ),
+    reach(origin, custid) AS (FROM links UNION SELECT origin, partner FROM reach JOIN links USING (custid))
+    SELECT origin AS custid, first(reach.custid ORDER BY lastaract DESC NULLS LAST, reach.custid) AS survivor_id,
+        count(*) AS group_size, (SELECT count(*) - 1 FROM links WHERE links.custid = origin) AS link_count
+    FROM reach JOIN clients USING (custid) GROUP BY origin HAVING group_size > 1"""

@@ -54,7 +54,8 @@ def _write(
     run_together(workspace.spark, writes)
 
 
-def _send(workspace: Workspace, name: str, rows: DataFrame, note: str = "") -> Location:
+def send(workspace: Workspace, name: str, rows: DataFrame, note: str = "") -> Location:
+    """Put rows that are laid out for a feed into the outbox, under a name that has not been used."""
     target = outbox(workspace) / name
     if target.exists():
         raise FileExistsError(f"{target} has been sent already")
@@ -73,6 +74,12 @@ def feed_folder(workspace: Workspace, feed: Feed, as_of: datetime) -> Location:
     return outbox(workspace) / f"{run_id(as_of)}_{feed.name}"
 
 
+def sent_feeds(workspace: Workspace, feed: Feed) -> dict[datetime, Location]:
+    """The folder of each run that has written this feed. Resends and catch-up feeds are not among them."""
+    folders = (folder for folder in outbox(workspace).children() if folder.name.endswith(f"_{feed.name}"))
+    return {datetime.fromisoformat(run): folder for folder in folders if (run := folder.read_marker(COMPLETE))}
+
+
 def write_feed(workspace: Workspace, feed: Feed, rows: DataFrame, since: datetime | None, as_of: datetime) -> Location:
     """Write the rows that changed after ``since``, unless this run has written the feed before."""
     folder = feed_folder(workspace, feed, as_of)
@@ -80,7 +87,7 @@ def write_feed(workspace: Workspace, feed: Feed, rows: DataFrame, since: datetim
         return folder
     if since and since > as_of:
         raise ValueError(f"{feed.name} has been sent up to {since}; choose a run time after that")
-    return _send(workspace, folder.name, feed.lay_out(feed.changes(rows, since)), run_id(as_of))
+    return send(workspace, folder.name, feed.lay_out(feed.changes(rows, since)), run_id(as_of))
 
 
 def publish_feed(workspace: Workspace, feed: Feed, rows: DataFrame, as_of: datetime) -> Location:
@@ -94,7 +101,7 @@ def publish_feed(workspace: Workspace, feed: Feed, rows: DataFrame, as_of: datet
 def resend_customers_since(workspace: Workspace, day: date, name: str) -> Location:
     """Write the customers that changed on or after a day, except dormant ones. The marks stay as they are."""
     changed = workspace.master(CUSTOMER_MASTER).where(F.col("lastmod") >= timestamp(day))
-    return _send(workspace, name, CUSTOMER_FEED.lay_out(CUSTOMER_FEED.changes(changed, since=None)))
+    return send(workspace, name, CUSTOMER_FEED.lay_out(CUSTOMER_FEED.changes(changed, since=None)))
 
 
 def stage_resend_list(workspace: Workspace, path: str) -> DataFrame:
@@ -107,7 +114,7 @@ def resend_customers(workspace: Workspace, id_list_path: str, name: str) -> Loca
     """Write the customers on an id list, dormant or not. The marks stay as they are."""
     ids = stage_resend_list(workspace, id_list_path)
     listed = lookup(workspace.master(CUSTOMER_MASTER), ids, ["custid"], "left_semi")
-    return _send(workspace, name, CUSTOMER_FEED.lay_out(listed))
+    return send(workspace, name, CUSTOMER_FEED.lay_out(listed))
 
 
 def report_versions(workspace: Workspace, name: str) -> Versions:

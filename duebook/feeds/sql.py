@@ -9,21 +9,29 @@ def _sendable(fields: str) -> str:
     return f"SELECT * FROM ({fields}) WHERE {has_no_line_breaker(['COLUMNS(*)'])}"
 
 
+def _fields(fields: str, rows: str, table: Table) -> str:
+    return f"SELECT {fields} FROM ({printed(rows, table, '%Y-%m-%d', '%Y-%m-%d')})"
+
+
 def _feed(fields: str, rows: str, table: Table) -> str:
-    return _sendable(f"SELECT {fields} FROM ({printed(rows, table, '%Y-%m-%d', '%Y-%m-%d')})")
+    return _sendable(_fields(fields, rows, table))
 
 
 def _report(rows: str, table: Table) -> str:
     return _sendable(printed(rows, table, "%m/%d/%Y", "%m/%d/%Y %H:%M:%S"))
 
 
-def item_feed(rows: str) -> str:
+def item_fields(rows: str) -> str:
     fields = """
         cmpcode, custid, doctype, docsubtype, docnum, sourcesys, invoiceref, glacct, docdate, postdate,
         k84acctdate AS k84date, cleardate, docdesc, xactref, custref, extref5, doccurr, homecurr,
         altcurr AS dualcurr, 'USD' AS normcurr, orgval_doc, orgval_home, orgval_alt AS orgval_dual, orgval_norm,
         openval_doc, openval_home, openval_alt AS openval_dual, openval_norm"""
-    return _feed(fields, rows, ITEM_MASTER)
+    return _fields(fields, rows, ITEM_MASTER)
+
+
+def item_feed(rows: str) -> str:
+    return _sendable(item_fields(rows))
 
 
 def settlement_feed(rows: str) -> str:

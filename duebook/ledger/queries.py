@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.defaults import LAST_MONTH_START, RUN_TIME, TODAY
+from duebook.defaults import LAST_MONTH_END, LAST_MONTH_START, RUN_TIME, TODAY
 from duebook.functions.dates import DayWindow
-from duebook.ledger import balances, items, jobs
+from duebook.ledger import balances, items, jobs, revaluation
 from duebook.ledger.settlements import settlements
 from duebook.rules import HISTORY_DAYS
 from duebook.schemas import ITEM_MASTER, SETTLEMENT_MASTER
@@ -120,3 +120,8 @@ def apply_retention(
     """The item master, trimmed to its history length."""
     _, workspace = open_trial(spark, data_dir)
     return jobs.trim_items(workspace, as_of, history_days)
+
+
+def revalue_receivables(spark: SparkSession, data_dir: str, last_month_end: date = LAST_MONTH_END) -> DataFrame:
+    """The unrealised gain or loss on every unpaid document in a foreign currency, at each month end."""
+    return revaluation.revalue_receivables(*open_trial(spark, data_dir), last_month_end)

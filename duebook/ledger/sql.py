@@ -207,3 +207,26 @@ REFRESH_SETTLEMENTS = f"""
     SELECT * FROM both_nights
     QUALIFY lastmod = min(lastmod) OVER (PARTITION BY {ITEM_KEY}, matchref)
         AND paydate >= {RUN_TIME} - INTERVAL 7 DAY"""
+
+REVALUE_RECEIVABLES = f"""
+    WITH abroad AS MATERIALIZED (
+        FROM ledger_lines JOIN ledger_heads USING ({DOCUMENT}) JOIN ledger_companies ON code = cmpcode
+        WHERE {IS_RECEIVABLE} AND {IS_IN_SCOPE} AND status = 78 AND docdate IS NOT NULL AND curdoc != homecur
+    ),
+    rates AS (
+        SELECT curdoc, homecur, docdate AS rate_date, (100 * sum(valuedoc))::HUGEINT AS cents,
+            ((100 * sum(valuehome))::HUGEINT * 2000000 + cents) // (2 * cents) AS millionths
+        FROM abroad WHERE doccode IN {INVOICE_TYPES} AND valuedoc > 0 AND valuehome > 0
+        GROUP BY curdoc, homecur, docdate
+    ),
+    unpaid AS (
+        SELECT {DOCUMENT}, last_day(month) AS month_end, curdoc, homecur,
+            sum(valuedoc) AS open_doc, coalesce(sum(valuehome), 0) AS booked_home
+        FROM abroad, generate_series(date_trunc('month', docdate), DATE '2016-06-01', INTERVAL 1 MONTH) months(month)
+        WHERE statpay = 84 OR (statpay = 89 AND moddate::DATE > last_day(month))
+        GROUP BY ALL HAVING open_doc != 0
+    )
+    SELECT unpaid.*, rate_date, millionths::DECIMAL(28, 0) * 0.000001 AS rate,
+        round(open_doc * rate, 2) - booked_home AS gain_home
+    FROM unpaid ASOF LEFT JOIN rates
+        ON unpaid.curdoc = rates.curdoc AND unpaid.homecur = rates.homecur AND month_end >= rate_date"""

@@ -14,7 +14,7 @@ from duebook.streaming.ledger import LOOKUPS
 from duebook.workspace import Workspace
 
 # The folders of a workspace in which a new version replaces all earlier ones.
-_REPLACED_WHOLE = ("masters", "staging", "reports", "warehouse", "dashboards", "forecasts", "models")
+_REPLACED_WHOLE = ("masters", "staging", "reports", "warehouse", "dashboards", "forecasts", "models", "revaluation")
 
 
 def high_water_marks(workspace: Workspace) -> DataFrame:

@@ -76,7 +76,7 @@ def date_mismatches(items: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def _billing_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
+def billing_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """The receivable lines of posted documents in scope that may quote a transaction, as ``xactref``."""
     quoting = lines.where(is_receivable_line() & is_in_scope() & F.isnotnull("ref1"))
     posted = lookup(quoting, heads.where(is_posted()).select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
@@ -86,14 +86,14 @@ def _billing_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
 def unbilled(transactions: DataFrame, lines: DataFrame, heads: DataFrame, today: date) -> DataFrame:
     """The transactions that no receivable line of a posted document in scope refers to, with their age."""
     quoted_as = transactions.withColumn("xactref", transaction_reference())
-    waiting = lacking_key_in(quoted_as, _billing_lines(lines, heads), ["xactref"])
+    waiting = lacking_key_in(quoted_as, billing_lines(lines, heads), ["xactref"])
     age = F.datediff(F.lit(today), F.to_date("acctdate"))
     return waiting.select("secid", "xactid", "acctdate", "file_path", age.alias("age_days"))
 
 
 def double_billed(transactions: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
     """The transactions that several posted documents refer to, and how many of these are invoices."""
-    documents = _billing_lines(lines, heads).select("xactref", *DOCUMENT_KEY).distinct()
+    documents = billing_lines(lines, heads).select("xactref", *DOCUMENT_KEY).distinct()
     repeated = (
         documents.groupBy("xactref")
         .agg(F.count("*").alias("document_count"), F.count_if(is_invoice()).alias("invoice_count"))

@@ -10,8 +10,10 @@ from duebook.operators.merge import apply_retention, insert_missing, stamp_lastm
 from duebook.rules import STATEMENT_HISTORY_MONTHS
 from duebook.schemas import STATEMENT_MASTER
 from duebook.sources.layouts import Layout
+from duebook.sources.tables import Sources
 from duebook.statements import records, selection
 from duebook.statements.files import StatementSource
+from duebook.statements.funding import funding
 from duebook.workspace import Workspace
 
 TRANSACTIONS = "statement_transactions"
@@ -71,3 +73,10 @@ def load_backfill(
 ) -> DataFrame:
     """Add the unseen transactions of late or missed files to the master. Stored rows never change."""
     return _add_to_master(workspace, backfill_statements(source, workspace, first, last), as_of, history_months)
+
+
+def report_funding(source: StatementSource, sources: Sources, workspace: Workspace) -> DataFrame:
+    """The ``funding`` of the transactions of all files, each with the amount of its first report."""
+    details = records.read_details(source.lines(), with_cents=True)
+    workspace.quarantine.write(TRANSACTIONS, records.incomplete_details(details.drop("cents")))
+    return funding(records.first_lines(details), sources.lines, sources.heads, sources.calendar)

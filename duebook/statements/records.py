@@ -18,6 +18,7 @@ STATEMENT_DATE_FIELD = (69, 8)
 ACCOUNTING_DATE_FIELD = (77, 8)
 SECURITY_ID_FIELD = (85, 5)
 TRANSACTION_ID_FIELD = (44, 9)
+TOTAL_CENTS_FIELD = (118, 13)
 
 TRANSACTION_COLUMNS = ("secid", "xactid", "rptdate", "acctdate")
 
@@ -59,12 +60,19 @@ def details_of_whole_files(files: DataFrame) -> DataFrame:
     return numbered.select("file_path", "line_no", *TRANSACTION_COLUMNS, "modified_at")
 
 
-def read_details(lines: DataFrame) -> DataFrame:
-    """The ``details_of`` some lines, which are read and parsed once and stored as narrow records."""
-    return details_of(materialize(parse_lines(lines)))
+def read_details(lines: DataFrame, with_cents: bool = False) -> DataFrame:
+    """The ``details_of`` some lines, which are read and parsed once and stored as narrow records.
+
+    ``with_cents`` adds each detail's total as ``cents``, which is null if the line ends within it or it is no number.
+    """
+    if not with_cents:
+        return details_of(materialize(parse_lines(lines)))
+    field = F.substring(clean("line"), *TOTAL_CENTS_FIELD)
+    cents = F.when(F.length(field) == TOTAL_CENTS_FIELD[1], as_number(field))
+    return details_of(materialize(parse_lines(lines.withColumn("cents", cents))), "cents")
 
 
-def details_of(records: DataFrame) -> DataFrame:
+def details_of(records: DataFrame, *further_columns: str) -> DataFrame:
     """One row per detail of ``parse_lines``, with its ``line_no`` and the fields of its file's last header.
 
     A file without a header gives no rows. The lines are first summed up per block, and only these summaries
@@ -96,6 +104,7 @@ def details_of(records: DataFrame) -> DataFrame:
         "header.rptdate",
         "header.acctdate",
         "modified_at",
+        *further_columns,
     )
 
 
@@ -113,3 +122,8 @@ def first_reports(details: DataFrame) -> DataFrame:
     """One row per transaction, from the first file to arrive that reports it completely."""
     reports = details.where(is_complete()).select(*TRANSACTION_COLUMNS, "file_path", "modified_at")
     return first_per_key(reports, STATEMENT_MASTER.key, ["modified_at", "file_path"]).drop("modified_at")
+
+
+def first_lines(details: DataFrame) -> DataFrame:
+    """Like ``first_reports``, with all columns of the transaction's first line in that file."""
+    return first_per_key(details.where(is_complete()), STATEMENT_MASTER.key, ["modified_at", "file_path", "line_no"])

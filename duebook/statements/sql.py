@@ -27,7 +27,7 @@ def is_named_for(first: str, last: str) -> str:
     return f"string_split(file_path, '/')[-1] IN (SELECT {_name_of(f'unnest({days})')})"
 
 
-_LINES = f"""
+LINES = f"""
     SELECT file_path, modified_at, line_no, {clean("raw")} AS line, line[1:4] AS code,
         if(code = 'AK20', {clean("line[44:52]")}, NULL) AS xactid
     FROM (
@@ -38,11 +38,11 @@ _LINES = f"""
 _LAST_HEADERS = f"""
     SELECT file_path, {number("line[85:89]", "INT")} AS secid, {_day("line[69:76]")} AS rptdate,
         {_day("line[77:84]")} AS acctdate
-    FROM ({_LINES}) WHERE code = 'AK10' QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path)"""
+    FROM ({LINES}) WHERE code = 'AK10' QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path)"""
 
 DETAILS = f"""
     SELECT file_path, line_no, secid, xactid, rptdate, acctdate, modified_at
-    FROM ({_LINES}) JOIN ({_LAST_HEADERS}) USING (file_path) WHERE code = 'AK20'"""
+    FROM ({LINES}) JOIN ({_LAST_HEADERS}) USING (file_path) WHERE code = 'AK20'"""
 
 COMPLETE_DETAILS = f"SELECT * FROM ({DETAILS}) WHERE COLUMNS(*) IS NOT NULL"
 
@@ -94,7 +94,7 @@ STATEMENT_FILE_AUDIT = f"""
         SELECT file_path, count(line) AS filled, count(*) FILTER (code = 'AK10') AS headers,
             count(*) FILTER (code = 'AK20') AS details, filled - headers - details AS other_lines,
             details - count(xactid) AS cut_details, count(xactid) - count(DISTINCT xactid) AS repeated_details
-        FROM ({_LINES}) GROUP BY file_path
+        FROM ({LINES}) GROUP BY file_path
     )
     LEFT JOIN ({_LAST_HEADERS}) USING (file_path)"""
 

@@ -3,6 +3,8 @@ from pathlib import Path
 import pytest
 
 from duebook.cli import main
+from duebook.feeds.jobs import write_feed
+from duebook.feeds.layouts import ITEM_FEED
 from duebook.ledger.sql import ALL_SETTLEMENTS
 from duebook.schemas import CUSTOMER_MASTER, FISCAL_CALENDAR, ITEM_MASTER
 from duebook.sources.tables import ParquetSources
@@ -107,3 +109,17 @@ def test_a_stream_stops_when_it_has_caught_up(duebook, workspace, folder):
     assert values(StatementIntake(workspace.root / "streams" / "statements").read(), "xactid") == ["7"]
     with pytest.raises(SystemExit, match="needs --arrivals"):
         duebook("stream --table items")
+
+
+def test_a_lost_feed_is_caught_up(duebook, workspace, small_data_dir, spark):
+    write_feed(workspace, ITEM_FEED, ParquetSources(spark, small_data_dir).items, None, RUN_TIME)
+    assert "missing" in duebook("catch-up-items --lost 2016-07-01_AR_EXTRACT --name again")
+    assert (workspace.root / "feeds" / "again").exists()
+    with pytest.raises(SystemExit, match="no item feed is named typo"):
+        duebook("catch-up-items --lost typo --name other")
+
+
+def test_the_month_end_jobs(duebook, workspace):
+    assert "collected_late" in duebook("statement-funding")
+    duebook("revalue --last-month-end 2016-05-31")
+    assert workspace.store("revaluation").names() == ["daily_rates", "revalued_documents"]
