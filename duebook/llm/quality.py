@@ -5,16 +5,15 @@ fresh part of the unlabelled documents, and each hands its most confident predic
 all steps, every unlabelled document is offered once. A fifth of the labelled documents is kept out of all fitting. It
 calibrates each view, and then the weights with which the two are combined.
 
-Examples stay in tables. Every feature that passes a test of evidence gets a column of their sparse vectors, and Spark
-ML fits the regressions; only coefficients and the logits of the calibration sample are collected. Features are selected
-again after each step, so a view can learn a word that no labelled document has. A group of copies is a single example.
+Examples stay in tables, and Spark selects every feature that passes a test of evidence. Each regression is then fitted
+by a task of its own on the bounded sample; only coefficients and the logits of the calibration sample are collected.
+Features are selected again after each step, so a view can learn a word that no labelled document has. A group of
+copies is a single example.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import as_lists, offsets_of, places_in
+from duebook.llm.arrays import as_binary, as_lists, from_binary, offsets_of, places_in
 from duebook.llm.jaccard_join import jaccard_join
+from duebook.llm.logistic import SparseBits, fit_logistic, sigmoid
 from duebook.llm.quality_features import VIEWS, Features, distinct
-from duebook.llm.tasks import Columns, computed_column, map_partitions, map_slices
+from duebook.llm.tasks import Columns, computed_column, map_groups, map_partitions, map_slices
 from duebook.operators.ranking import first_per_key
-from duebook.session import run_together
 from duebook.sources.scratch import materialize, materialized
 
 _CALIBRATION_EVERY = 5
 # The G statistic that a feature needs with some fault; by chance, one feature in about 15,000 reaches it.
 _MIN_EVIDENCE = 16.0
-_RIDGE = 0.5
-_EXAMPLES_PER_TASK = 5_000
-# How Parquet holds the vectors of Spark ML; type 0 is a sparse one.
-_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
 # The numbers of a fault and of a view, which together have one regression.
 Learner = tuple[int, int]
@@ -48,7 +43,7 @@ class CoTraining:
 
     In each of the ``steps`` a view hands over, per fault and class, up to ``growth`` times the labelled documents, if
     its calibrated probability is at least ``confidence``. These examples count ``pseudo_weight`` times as much as a
-    labelled one. A regression makes at most ``iterations`` steps of L-BFGS.
+    labelled one.
     """
 
     metadata: Sequence[str] = ("source", "lang")
@@ -57,11 +52,6 @@ class CoTraining:
     growth: float = 0.02
     confidence: float = 0.97
     pseudo_weight: float = 0.3
-    iterations: int = 40
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
 
 
 def _view_features(docs: pa.RecordBatch, view: int) -> Features:
@@ -80,6 +70,13 @@ class Regression:
         rows, places = found[0], places_in(self.features, found[1])
         return np.bincount(rows[places >= 0], self.coefficients[places[places >= 0]], documents) + self.intercept
 
+    def on(self, features: np.ndarray) -> "Regression":
+        """This regression on other features, of which the new ones count for nothing."""
+        return Regression(features, np.append(self.coefficients, 0)[places_in(self.features, features)], self.intercept)
+
+
+_UNTRAINED = Regression(np.empty(0, np.int64), np.empty(0), 0.0)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -105,9 +102,9 @@ class QualityModel:
     def judge(self, docs: pa.RecordBatch) -> list[np.ndarray]:
         """The probability of each fault; then that of having none, by each view alone and by both."""
         logits = self.view_logits(docs)
-        faulty = _sigmoid((logits * self.blend[:, :-1]).sum(axis=2) + self.blend[:, -1])
+        faulty = sigmoid((logits * self.blend[:, :-1]).sum(axis=2) + self.blend[:, -1])
         has_text = pc.match_substring_regex(docs["text"], r"[^\s\v]").fill_null(False).to_numpy(zero_copy_only=False)
-        clean = np.column_stack([_sigmoid(-logits).prod(axis=1), (1 - faulty).prod(axis=1)]) * has_text[:, None]
+        clean = np.column_stack([sigmoid(-logits).prod(axis=1), (1 - faulty).prod(axis=1)]) * has_text[:, None]
         return list(np.hstack([faulty, clean]).round(6).T)
 
 
@@ -167,8 +164,8 @@ def _telling_features(counts: DataFrame, learner: Learner, faulty: int, sound: i
     return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _vectors(examples: DataFrame, selected: Mapping[Learner, np.ndarray], faults: int) -> DataFrame:
-    """``label``, ``weight`` and sparse ``features`` of the examples of each ``fault`` and ``view``."""
+def _packed_examples(examples: DataFrame, selected: Mapping[Learner, np.ndarray], faults: int) -> DataFrame:
+    """For each ``fault`` and ``view``, lists of examples with the numbers of their selected features as ``columns``."""
 
     def describe(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for docs in slices:
@@ -176,58 +173,47 @@ def _vectors(examples: DataFrame, selected: Mapping[Learner, np.ndarray], faults
             for (fault, view), features in selected.items():
                 labels, places = _targets(docs, faults)[:, fault], places_in(features, found[view][1])
                 cells = np.sort((found[view][0] << 32 | places)[places >= 0])
-                offsets = offsets_of(np.bincount(cells >> 32, minlength=len(docs)))
-                fields = {
-                    "type": np.zeros(len(docs), np.int8),
-                    "size": np.full(len(docs), len(features), np.int32),
-                    "indices": as_lists(cells.astype(np.int32), offsets),
-                    "values": as_lists(np.ones(len(cells)), offsets),
-                }
+                columns = as_binary(cells.astype("<i4"), offsets_of(np.bincount(cells >> 32, minlength=len(docs))))
                 own = np.flatnonzero(~np.isnan(labels) & (docs["pupil"].fill_null(view).to_numpy() == view))
-                vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(own)
-                yield np.full(len(own), fault), np.full(len(own), view), labels[own], docs["weight"].take(own), vectors
+                lists = docs["page"], pa.array(labels), docs["weight"], columns.cast(pa.binary())
+                yield [fault], [view], *(as_lists(values.take(own), [0, len(own)]) for values in lists)
 
-    return map_partitions(examples, describe, f"fault int, view int, label double, weight double, features {_VECTOR}")
+    schema = "fault int, view int, page array<long>, label array<double>, weight array<double>, columns array<binary>"
+    return map_partitions(examples.withColumn("page", F.xxhash64(*examples.columns)), describe, schema)
 
 
-def _fit(vectors: DataFrame, learner: Learner, features: np.ndarray, iterations: int) -> Regression:
-    """The ridge regression of one learner on stored ``_vectors``."""
-    # Imported here, since the workers that load this module have no use for Spark ML.
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.linalg import VectorUDT
+def _fitted(examples: DataFrame, starts: Mapping[Learner, Regression], faults: int) -> dict[Learner, Regression]:
+    """Fit some regressions on their features, each in a task of its own and beginning with its given coefficients."""
 
-    typed = vectors.sparkSession.read.schema(vectors.drop("features").schema.add("features", VectorUDT()))
-    own = typed.parquet(*map(unquote, vectors.inputFiles())).where("fault = {} AND view = {}".format(*learner))
-    count, total, faulty = own.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
-    if not len(features):
-        return Regression(features, np.empty(0), np.log(faulty / (total - faulty)))
-    regression = LogisticRegression(regParam=_RIDGE / total, standardization=False, maxIter=iterations, tol=1e-4)
-    fitted = regression.setWeightCol("weight").fit(own.coalesce(count // _EXAMPLES_PER_TASK + 1))
-    return Regression(features, fitted.coefficients.toArray(), fitted.intercept)
+    def fit(packed: pa.Table) -> Columns:
+        fault, view = packed["fault"][0].as_py(), packed["view"][0].as_py()
+        rows = pa.table({name: pc.list_flatten(packed[name]) for name in packed.column_names[2:]}).sort_by("page")
+        (columns, offsets), start = from_binary(rows["columns"], "<i4"), starts[fault, view]
+        inputs = SparseBits(columns, np.diff(offsets), len(start.features))
+        labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
+        return [fault], [view], [fit_logistic(inputs, labels, np.append(start.coefficients, start.intercept), weights)]
 
+    packed = _packed_examples(examples, {learner: start.features for learner, start in starts.items()}, faults)
+    apart = packed.repartition(8 * len(starts), "fault", "view")
+    fits = map_groups(apart, ["fault", "view"], fit, "fault int, view int, fitted array<double>").collect()
+    return {
+        (fault, view): Regression(starts[fault, view].features, np.array(fitted[:-1]), fitted[-1])
+        for fault, view, fitted in fits
+    }
 
-def calibrate(logits: np.ndarray, truth: np.ndarray, expected: Sequence[float]) -> np.ndarray:
-    """A factor for each of a few columns of logits, and a shift, with a ridge that pulls them to ``expected``."""
-    known = ~np.isnan(truth)
-    inputs, truth, fitted = np.column_stack([logits[known], np.ones(known.sum())]), truth[known], np.array(expected)
-
-    def loss(candidate: np.ndarray) -> float:
-        said = inputs @ candidate
-        return np.sum(np.logaddexp(0, said) - truth * said) + _RIDGE / 2 * np.sum((candidate - expected) ** 2)
 
-    for _ in range(30):
-        chances = _sigmoid(inputs @ fitted)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + _RIDGE * np.eye(len(fitted))
-        step = np.linalg.solve(curvature, (chances - truth) @ inputs + _RIDGE * (fitted - expected))
-        fitted = min((fitted - step * damping for damping in (1, 0.25, 0.06, 0.01)), key=loss)
-    return fitted
+def calibrate(logits: np.ndarray, truth: np.ndarray, expected: Sequence[float]) -> np.ndarray:
+    """A factor for each column of logits, and a shift, which stay near ``expected`` where there is little truth."""
+    columns = logits.reshape(len(truth), len(expected) - 1)
+    return fit_logistic(columns, truth, start=np.array(expected), expected=np.array(expected))
 
 
 def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:
     def judge(docs: pa.RecordBatch) -> Columns:
-        return docs["targets"], model.view_logits(docs).reshape(len(docs), -1).tolist()
+        return docs["doc_id"], docs["targets"], model.view_logits(docs).reshape(len(docs), -1).tolist()
 
-    judged = map_slices(held_back, judge, "targets array<double>, logits array<double>").toArrow()
+    schema = "doc_id long, targets array<double>, logits array<double>"
+    judged = map_slices(held_back, judge, schema).toArrow().sort_by("doc_id")
     logits = pc.list_flatten(judged["logits"]).to_numpy().reshape(len(judged), len(model.faults), len(VIEWS)).copy()
     truths, regressions = _targets(judged, len(model.faults)).T, {}
     for (fault, view), raw in model.regressions.items():
@@ -241,8 +227,8 @@ def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:
 class _Lessons:
     """The examples so far, and the regressions that have been fitted to them. ``stored`` keeps their counts."""
 
-    def __init__(self, labelled: DataFrame, faults: int, iterations: int, stored: ExitStack) -> None:
-        self._faults, self._iterations, self._stored = faults, iterations, stored
+    def __init__(self, labelled: DataFrame, faults: int, stored: ExitStack) -> None:
+        self._faults, self._stored = faults, stored
         self._examples = labelled.selectExpr("text", "metadata", "targets", "int(NULL) AS pupil", "1D AS weight")
         self._counts = stored.enter_context(materialized(_count_features(self._examples, faults)))
         self._fitted_to: dict[Learner, tuple[int, int]] = {}
@@ -261,11 +247,12 @@ class _Lessons:
             for row in self._counts.where("feature IS NULL").collect()
             for fault in range(self._faults)
         }
-        behind = sorted(sizes.items() - self._fitted_to.items())
-        selected = {learner: _telling_features(self._counts, learner, *size) for learner, size in behind}
-        with materialized(_vectors(self._examples, selected, self._faults)) as vectors:
-            fits = [partial(_fit, vectors, *choice, self._iterations) for choice in selected.items()]
-            self._regressions = self._regressions | dict(zip(selected, run_together(vectors.sparkSession, fits)))
+        starts = {
+            learner: self._regressions.get(learner, _UNTRAINED).on(_telling_features(self._counts, learner, *size))
+            for learner, size in sizes.items() - self._fitted_to.items()
+        }
+        if starts:
+            self._regressions = self._regressions | _fitted(self._examples, starts, self._faults)
         self._fitted_to = sizes
         return self._regressions
 
@@ -278,7 +265,7 @@ def _pseudo_labels(pool: DataFrame, model: QualityModel, settings: CoTraining, q
 
     def nominate(docs: pa.RecordBatch) -> Columns:
         logits = model.view_logits(docs)
-        rows, faults, views = np.nonzero(_sigmoid(np.abs(logits)) >= settings.confidence)
+        rows, faults, views = np.nonzero(sigmoid(np.abs(logits)) >= settings.confidence)
         said = logits[rows, faults, views]
         return faults, 1 - views, said > 0, docs["lot"].take(rows), np.abs(said).round(3), docs["page"].take(rows)
 
@@ -332,7 +319,7 @@ def train(
         if not names:
             return untrained
         sample = sample.withColumn("targets", F.array(*(F.col("targets")[number] for number in examples)))
-        lessons = _Lessons(sample.where("NOT calibrates"), len(names), settings.iterations, stored)
+        lessons = _Lessons(sample.where("NOT calibrates"), len(names), stored)
 
         def fit() -> QualityModel:
             return _calibrated(replace(untrained, regressions=lessons.learn()), sample.where("calibrates"))

@@ -2,9 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from duebook.llm import quality, queries
+from duebook.llm.logistic import RIDGE, SparseBits, fit_logistic, sigmoid
 from duebook.llm.quality import CoTraining
 from tests.llm.support import DOCUMENTS, documents, odd_pairs, prose, with_clashing_columns
 from tests.support import frame, values
@@ -57,6 +60,20 @@ def test_only_co_training_teaches_a_junk_word_that_no_labelled_document_has(spar
     assert values(quality.score(unseen, model), "doc_id", "keep") == [(0, not caught), (1, True)]
 
 
+def test_the_sparse_solver_agrees_with_spark_ml(spark):
+    draw = np.random.default_rng(0)
+    bits = draw.random((400, 12)) < np.linspace(0, 0.4, 12)
+    labels, weights = (draw.random(400) < sigmoid(bits @ draw.normal(0, 2, 12))) * 1.0, draw.choice([0.3, 1], 400)
+    fitted = fit_logistic(SparseBits(np.nonzero(bits)[1], bits.sum(axis=1), 12), labels, np.zeros(13), weights)
+
+    # Spark ML ignores a constant feature, like the one for the intercept. A row of zeros varies it and moves nothing.
+    rows = zip((Vectors.dense([*row, 1.0]) for row in bits), labels.tolist(), weights.tolist())
+    examples = spark.createDataFrame([*rows, (Vectors.dense([0.0] * 13), 0.0, 100.0)], ["features", "label", "weight"])
+    regression = LogisticRegression(regParam=RIDGE / (weights.sum() + 100), standardization=False, fitIntercept=False)
+    expected = regression.setWeightCol("weight").setTol(1e-9).fit(examples.coalesce(1)).coefficients
+    assert fitted == pytest.approx(expected.toArray(), abs=0.02)
+
+
 def test_calibration_finds_what_a_search_of_a_fine_grid_does():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 3, 300)
