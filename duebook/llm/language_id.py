@@ -187,12 +187,13 @@ class LanguageModel:
         evidence = np.add.reduceat(scores, starts, dtype=np.float64)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         certainty = odds[np.arange(len(starts)), labels] / odds.sum(axis=1)
-        sizes = np.add.reduceat(words.lengths, starts)
+        continuations = np.flatnonzero(words.texts.data & 0xC0 == 0x80)
+        extra_bytes = np.diff(np.searchsorted(continuations, [words.starts, words.starts + words.lengths]), axis=0)[0]
+        sizes = np.add.reduceat(words.lengths - extra_bytes, starts)
         shares = np.zeros((len(texts), len(self.languages)))
         np.add.at(shares, (owners, labels), certainty * sizes / np.bincount(owners, sizes)[owners])
 
         names = pa.array(self.languages)
-        continuations = np.flatnonzero(words.texts.data & 0xC0 == 0x80)
         ends = words.starts[lasts] + words.lengths[lasts]
         in_bytes = np.stack([words.texts.offsets[owners], words.starts[starts], ends])
         text_starts, *limits = in_bytes - np.searchsorted(continuations, in_bytes)

@@ -51,6 +51,14 @@ def test_lanes_change_no_span_even_where_a_lead_must_last_through_many():
     np.testing.assert_array_equal(viterbi(scores, offsets, 6.0, lane_words=64), in_one_lane)
 
 
+@pytest.mark.parametrize("larger", ["aa", "cc"])
+def test_a_tie_goes_to_the_language_with_more_training_rows(spark, larger):
+    rows = [(text_in(language, 50), language) for language in ("aa", "cc", larger)]
+    model = train(frame("text string, lang string", rows))
+    halves = documents(["kato " * 40 + "дажу " * 40, "дажу " * 40 + "kato " * 40])
+    assert values(identify(halves, model), "lang_pred", "score") == [(larger, 0.5)] * 2
+
+
 def test_no_language_is_silently_left_out(spark):
     examples = frame("text string, lang string", [(text_in(language, 5), language) for language in SYLLABLES])
     assert train(examples, max_languages=3).languages == list(SYLLABLES)
