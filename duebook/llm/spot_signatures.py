@@ -12,12 +12,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.tasks import ids_and_texts
 from duebook.operators.graph import connected_components
-from duebook.operators.joins import lookup, salted_lookup
+from duebook.operators.joins import lookup, salted_lookup, sieve
 from duebook.sources.scratch import materialize
 
 # Articles, conjunctions, prepositions, pronouns and auxiliary verbs of English, German, French and Spanish.
@@ -149,17 +149,31 @@ def compare_versions(docs: DataFrame, versions: list[str], threshold: float, rul
     )
 
 
+def _can_reach(shared: Column, sizes: Column, threshold: float) -> Column:
+    """Whether two sets whose ``sizes`` add up to that would be alike enough if they had so many in common."""
+    return shared * (1 + threshold) >= sizes * threshold * (1 - _ROUNDING)
+
+
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index per partition, pruned to the leading signatures of which similar sets must share one.
+    """An inverted index per partition, pruned to the signatures that can be the rarest one that alike sets share.
 
-    A set is listed in its own partition and, as a ``guest``, in the next.
+    Two sets share at most the ``rest`` of either from that signature on, so a passage that many documents have brings
+    together only those that have little else. A set is listed in its own partition and as a ``guest`` in the next.
     """
-    size, partition = F.size("fingerprint"), length_partition(F.col("fingerprint"), threshold)
-    leading = F.slice("fingerprint", 1, (size - F.ceil(size * threshold - _ROUNDING) + 1).cast("int"))
-    listed = sets.select("node", partition.alias("partition"), F.explode(leading).alias("signature"))
-    return listed.selectExpr("*", "explode(array(0, 1)) AS guest").selectExpr(
-        "node", "xxhash64(signature, partition + guest) AS list", "guest = 1 AS guest"
+    partition = length_partition(F.col("fingerprint"), threshold).alias("partition")
+    held = sets.select("node", F.size("fingerprint").alias("size"), partition, F.explode("fingerprint").alias("key"))
+    repeated = materialize(held.groupBy("key").count().where("count > 1"))
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key"))
+    ranked = salted_lookup(sieve(held, repeated, ["key"]), repeated, ["key"], by="node").withColumn("rest", rest)
+    early = ranked.where(_can_reach(F.col("rest"), F.col("size") + F.col("rest"), threshold))
+    listed = materialize(
+        early.selectExpr("*", "explode(array(0, 1)) AS guest").selectExpr(
+            "node", "size", "rest", "xxhash64(key, partition + guest) AS list", "guest = 1 AS guest"
+        )
     )
+    smallest = listed.groupBy("list").agg(F.min("size").alias("smallest"))
+    with_a_chance = _can_reach(F.col("rest"), F.col("size") + F.col("smallest"), threshold)
+    return salted_lookup(listed, smallest, ["list"], by="node").where(with_a_chance).drop("smallest")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -173,7 +187,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def _linked_classes(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of every ``node``. A large group of near copies is linked as a star, not pair by pair."""
     postings = materialize(_postings(sets, threshold))
-    leaders = postings.groupBy("list").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
+    leaders = postings.groupBy("list").agg(F.expr("min_by(node, (size, node)) AS leader"), F.count("*").alias("length"))
     shared = materialize(salted_lookup(postings, leaders.where("length > 1").drop("length"), ["list"], by="node"))
     stars = materialize(_verified(shared.selectExpr("leader AS a", "node AS b"), sets, threshold))
     classes = materialize(connected_components(sets.select("node"), stars))
@@ -182,9 +196,10 @@ def _linked_classes(sets: DataFrame, threshold: float) -> DataFrame:
     members = materialize(lookup(shared, classes, ["node"], "inner"))
     led = members.where("node = leader").selectExpr("list", "component AS led")
     strays = salted_lookup(members, led, ["list"], by="node").where("component != led")
-    strays = strays.selectExpr("list", "node AS a", "component AS own", "guest AS is_guest")
-    met = salted_lookup(members, strays, ["list"], by="node").where("own != component AND NOT (guest AND is_guest)")
-    others = _verified(met.where("node != leader").selectExpr("a", "node AS b"), sets, threshold)
+    met = salted_lookup(members, strays.select("list", F.struct("*").alias("stray")), ["list"], by="node")
+    undecided = met.where("component != stray.component AND node != leader AND NOT (guest AND stray.guest)")
+    hopeful = undecided.where(_can_reach(F.least("rest", "stray.rest"), F.expr("size + stray.size"), threshold))
+    others = _verified(hopeful.selectExpr("stray.node AS a", "node AS b"), sets, threshold)
     return connected_components(sets.select("node"), stars.union(others))
 
 

@@ -106,7 +106,7 @@ def test_classes_equal_those_of_all_pairs(threshold):
     assert values(match_documents(documents(texts), threshold)) == list(enumerate(classes))
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
+def test_neither_near_copies_nor_holders_of_one_passage_are_compared_pair_by_pair(monkeypatch):
     compared, verified = [], spot_signatures._verified
 
     def counting(pairs, *arguments):
@@ -115,8 +115,10 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
 
     monkeypatch.setattr(spot_signatures, "_verified", counting)
     original = " ".join(sentences(200, 0))
-    docs = documents([f"{original} of copy {number // 2}" for number in range(1200)])
-    assert set(values(match_documents(docs), "class_id")) == {0}
+    copies = [f"{original} of copy {number // 2}" for number in range(1200)]
+    passage = " ".join(f"the shared {number}" for number in range(40))
+    holders = [passage + "".join(f" the own{number} {part}" for part in range(10)) for number in range(800)]
+    assert values(match_documents(documents(copies + holders)), "class_id") == [0] * 1200 + list(range(1200, 2000))
     assert sum(compared) < 5 * 600
 
 
