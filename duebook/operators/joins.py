@@ -110,6 +110,12 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return untouched.union(lookup(candidates, keys, on, "left_anti"))
 
 
+def with_new_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not among a far larger number of ``known`` ones, of which few are shuffled."""
+    keys = known.select(*on)
+    return lookup(rows, keys if _will_be_broadcast(keys) else sieve(keys, rows, on), on, "left_anti")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``, however often it does."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi", nulls_match=nulls_match)

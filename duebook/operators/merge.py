@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
-from duebook.operators.joins import lookup, without_keys
+from duebook.operators.joins import lookup, with_new_keys, without_keys
 
 
 def stamp_lastmod(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -39,7 +39,7 @@ def insert_missing(
 
     Where ``target`` is only the part of a table that stays, ``known`` is all of it; only its keys are read.
     """
-    unseen = lookup(source, (target if known is None else known).select(*key), key, "left_anti")
+    unseen = with_new_keys(source, target if known is None else known, key)
     return target.unionByName(unseen, allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.catalog import ready_made_queries
 from duebook.operators.constraints import check_constraints
 from duebook.operators.joins import lookup
-from duebook.operators.merge import upsert
+from duebook.operators.merge import insert_missing, upsert
 from duebook.schemas import ITEM_MASTER
 from duebook.sources.tables import ParquetSources
 
@@ -106,11 +106,12 @@ def rows_shuffled(plan):
     return own + sum(rows_shuffled(plan.children().apply(number)) for number in range(plan.children().size()))
 
 
-def test_an_upsert_of_one_percent_shuffles_only_a_few_percent_of_the_master(spark, configure):
+@pytest.mark.parametrize(("merge", "on_a_match"), [(upsert, "new"), (insert_missing, "old")])
+def test_a_delta_of_one_percent_shuffles_only_a_few_percent_of_the_master(spark, configure, merge, on_a_match):
     configure(NEVER_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     master = spark.range(50_000).withColumn("state", F.lit("old"))
-    merged = upsert(master, spark.range(-100, 50_000, 100).withColumn("state", F.lit("new")), ["id"])
-    expected = [(-100, "new"), *((key, "old" if key % 100 else "new") for key in range(50_000))]
+    merged = merge(master, spark.range(-100, 50_000, 100).withColumn("state", F.lit("new")), ["id"])
+    expected = [(-100, "new"), *((key, "old" if key % 100 else on_a_match) for key in range(50_000))]
     assert sorted(merged.collect()) == expected
-    # One percent each for the words of the filter, the source's keys and the rows that these replace.
+    # One percent each for the words of the filter, the source's keys and the rows that these match.
     assert 0 < rows_shuffled(merged._jdf.queryExecution().executedPlan()) < 0.035 * 50_000
