@@ -1,30 +1,43 @@
 """Logistic regression with a ridge, for a sample that one task can hold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
-from duebook.llm.arrays import offsets_of, owners_of
+from duebook.llm.arrays import offsets_of, run_starts
 
 RIDGE = 0.5
+_ENTRIES_AT_ONCE = 2**16
 
 
 class SparseBits:
     """A matrix of bits: the ``columns`` that are set, row after row, and the ``counts`` of these in each row."""
 
+    # Makes NumPy leave ``vector @ bits`` to this class.
+    __array_ufunc__ = None
+
     def __init__(self, columns: np.ndarray, counts: np.ndarray, width: int) -> None:
-        self._columns, self._counts, self._width = columns.astype(np.intp, copy=False), counts, width
-        self._filled = np.flatnonzero(counts)
-        self._starts = offsets_of(counts)[self._filled]
+        self._columns, self._counts, self._width, self._offsets = columns, counts, width, offsets_of(counts)
+        self._borders = [*np.flatnonzero(run_starts(self._offsets[:-1] // _ENTRIES_AT_ONCE)), len(counts)]
 
-    def transpose(self) -> "SparseBits":
-        rows = np.sort(self._columns << 32 | owners_of(self._counts)) & 0xFFFFFFFF
-        return SparseBits(rows, np.bincount(self._columns, minlength=self._width), len(self._counts))
+    def _stretches(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some rows at a time with their columns, so that a product needs hardly any memory beside the matrix."""
+        for first, beyond in pairwise(self._borders):
+            yield slice(first, beyond), self._columns[self._offsets[first] : self._offsets[beyond]]
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self._counts))
-        sums[self._filled] = np.add.reduceat(vector.take(self._columns), self._starts)
+        for rows, columns in self._stretches():
+            filled = rows.start + np.flatnonzero(self._counts[rows])
+            sums[filled] = np.add.reduceat(vector.take(columns), self._offsets[filled] - self._offsets[rows.start])
+        return sums
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._width)
+        for rows, columns in self._stretches():
+            sums += np.bincount(columns, np.repeat(vector[rows], self._counts[rows]), self._width)
         return sums
 
 
@@ -55,14 +68,13 @@ def fit_logistic(
     Rows whose target is NaN do not count. ``inputs`` is only ever multiplied with vectors, so time and memory follow
     its entries and not its width.
     """
-    targets, weights = np.nan_to_num(targets), weights * ~np.isnan(targets)
-    fitted, transposed = start, inputs.transpose()
+    targets, weights, fitted = np.nan_to_num(targets), weights * ~np.isnan(targets), start
 
     def logits_of(candidate: np.ndarray) -> np.ndarray:
         return inputs @ candidate[:-1] + candidate[-1]
 
     def column_sums(per_row: np.ndarray) -> np.ndarray:
-        return np.append(transposed @ per_row, per_row.sum())
+        return np.append(per_row @ inputs, per_row.sum())
 
     def loss(candidate: np.ndarray) -> float:
         logits = logits_of(candidate)

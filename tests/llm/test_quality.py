@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from duebook.llm import quality, queries
+from duebook.llm import logistic, quality, queries
 from duebook.llm.logistic import RIDGE, SparseBits, fit_logistic, sigmoid
 from duebook.llm.quality import CoTraining
 from tests.llm.support import DOCUMENTS, documents, odd_pairs, prose, with_clashing_columns
@@ -60,7 +60,8 @@ def test_only_co_training_teaches_a_junk_word_that_no_labelled_document_has(spar
     assert values(quality.score(unseen, model), "doc_id", "keep") == [(0, not caught), (1, True)]
 
 
-def test_the_sparse_solver_agrees_with_spark_ml(spark):
+def test_the_sparse_solver_agrees_with_spark_ml(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_ENTRIES_AT_ONCE", 100)
     draw = np.random.default_rng(0)
     bits = draw.random((400, 12)) < np.linspace(0, 0.4, 12)
     labels, weights = (draw.random(400) < sigmoid(bits @ draw.normal(0, 2, 12))) * 1.0, draw.choice([0.3, 1], 400)
