@@ -1,4 +1,4 @@
-"""SpotSigs: fingerprints of the prose in a document, which menus, tables and other framing hardly change.
+"""SpotSigs: fingerprints of the prose in a document, which menus, captions and other framing hardly change.
 
 Common words are frequent in sentences and rare elsewhere. Each occurrence of one is an anchor, and forms a signature
 with a short chain of the content words after it. A document's fingerprint is the set of its signatures, and the
@@ -11,6 +11,7 @@ All other pairs are pruned without a look at their signatures. Everything here r
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,17 +35,23 @@ COMMON_WORDS = frozenset(
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HEX_DIGITS = 16
+_WORDS_PER_STAND_IN = 4
 # Keeps a ratio that equals a threshold from being rounded to just below it.
 _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class SpotRule:
-    """After each of the ``anchors``, every ``distance``-th content word is taken until there are ``chain_length``."""
+    """After each of the ``anchors``, every ``distance``-th content word is taken until there are ``chain_length``.
+
+    More than ``max_gap`` content words in a row are no frame but a table or list that belongs to the document, so a
+    quarter of them, chosen by their checksums, stand in as anchors. With ``None`` such stretches are ignored too.
+    """
 
     anchors: frozenset[str] = COMMON_WORDS
     distance: int = 1
     chain_length: int = 2
+    max_gap: int | None = 24
 
     def __post_init__(self) -> None:
         if not self.anchors or min(self.distance, self.chain_length) < 1:
@@ -62,26 +69,43 @@ def _chain(anchor: Column, content: Column, first: Column, rule: SpotRule) -> Co
     return F.xxhash64(anchor, *(F.get(content, first + (link * rule.distance - 1)) for link in links))
 
 
+def _stand_in_spots(content: Column, firsts: Column, rule: SpotRule) -> Column:
+    """The signatures within long gaps. ``firsts`` has, for each anchor, the number of the content word after it."""
+
+    def in_gap(start: Column, end: Column) -> Column:
+        return F.when(end - start > rule.max_gap, F.sequence(start, end - 1))
+
+    gaps = F.zip_with(F.array_prepend(firsts, 0), F.array_append(firsts, F.size(content)), in_gap)
+    places = F.flatten(F.array_compact(gaps))
+    chosen = F.filter(places, lambda place: F.crc32(F.get(content, place).cast("binary")) % _WORDS_PER_STAND_IN == 0)
+    return F.transform(chosen, lambda place: _chain(F.get(content, place), content, place + 1, rule))
+
+
 def _spots(words: Column, rule: SpotRule) -> Column:
     """The signatures of all anchors that have a chain. The k-th anchor, at place i, follows i - k content words."""
     anchors = sorted(rule.anchors)
-    places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
+    anchor_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
+    content_words = F.filter(words, lambda word: ~word.isin(anchors))
 
-    def chains(content: Column) -> Column:
+    def chains(places: Column, content: Column) -> Column:
         def signature(place: Column, number: Column) -> Column:
             first = place - number
             return F.when(first + rule.distance <= F.size(content), _chain(F.get(words, place), content, first, rule))
 
-        return F.array_compact(F.transform(places, signature))
+        spots = F.array_compact(F.transform(places, signature))
+        if rule.max_gap is None:
+            return spots
+        firsts = F.transform(places, lambda place, number: place - number)
+        return F.concat(spots, _stand_in_spots(content, firsts, rule))
 
-    return _once(F.filter(words, lambda word: ~word.isin(anchors)), chains)
+    return _once(anchor_places, lambda places: _once(content_words, partial(chains, places)))
 
 
 def signatures(text: Column, rule: SpotRule = SpotRule()) -> Column:
     """The fingerprint of a whole text of any length, as a sorted set of 64-bit numbers that is never empty.
 
-    Words are runs of letters and digits, in lower case. In a text without any spot, such as a table or one in
-    another language, every word is an anchor. A text without words is its own signature, and a null text is empty.
+    Words are runs of letters and digits, in lower case. In a text without any spot, such as a short list, every word
+    is an anchor. A text without words is its own signature, and a null text is empty.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
 

@@ -1,7 +1,8 @@
 """All texts are made up for the tests."""
 
 import random
-from itertools import combinations
+import zlib
+from itertools import combinations, groupby
 
 import pytest
 import regex
@@ -25,6 +26,11 @@ def chains_by_definition(text, rule=SpotRule()):
     for place, word in enumerate(words):
         if word in rule.anchors and (links := chain([later for later in words[place:] if later not in rule.anchors])):
             spots.add((word, *links))
+    content = [word for word in words if word not in rule.anchors]
+    gaps = [len(list(gap)) for is_anchor, gap in groupby(words, rule.anchors.__contains__) if not is_anchor]
+    for place, (word, gap) in enumerate(zip(content, (gap for gap in gaps for _ in range(gap)))):
+        if rule.max_gap is not None and gap > rule.max_gap and zlib.crc32(word.encode()) % 4 == 0:
+            spots.add((word, *chain(content[place + 1 :])))
     return spots or {(word, *chain(words[place + 1 :])) for place, word in enumerate(words)} or {text or ""}
 
 
@@ -50,7 +56,9 @@ def likenesses(pairs, threshold, rule=SpotRule()):
     return [near for _, near in values(compare_versions(rows, ["other"], threshold, rule), "doc_id", "near_other")]
 
 
-@pytest.mark.parametrize("rule", [SpotRule(), SpotRule(distance=2, chain_length=3), SpotRule(frozenset({"of"}), 1, 1)])
+@pytest.mark.parametrize(
+    "rule", [SpotRule(), SpotRule(distance=2, chain_length=3, max_gap=None), SpotRule(frozenset({"of"}), 1, 1, 5)]
+)
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 1])
 def test_pruned_likeness_equals_brute_force(rule, threshold):
     draw = random.Random(1)
@@ -73,6 +81,14 @@ def test_texts_without_anchors_or_words_are_still_told_apart():
     assert likenesses(pairs, 0.05) == [1, 0, 0, 1]
 
 
+def test_a_long_table_counts_beside_the_prose_unless_the_rule_says_otherwise():
+    one, other = (" | ".join(f"{item}{number}" for number in range(400)) for item in ("nail", "screw"))
+    pairs = [(f"The price list: {one}", f"The price list: {other}"), (one, f"{one} and so forth")]
+    different_tables, same_table = likenesses(pairs, 0.05)
+    assert (different_tables, same_table > 0.9) == (0, True)
+    assert likenesses(pairs, 0.05, SpotRule(max_gap=None)) == [1, 0]
+
+
 def test_a_fingerprint_survives_as_text():
     signed = fingerprints(documents([*ODD_TEXTS, " ".join(sentences(500, 0))]))
     assert values(signed, from_text(as_text(F.col("fingerprint")))) == values(signed, "fingerprint")
