@@ -195,16 +195,21 @@ def _home_cells(members: DataFrame, chunk_weight: int) -> DataFrame:
     return lookup(members, bands, ["tile", "band"], "inner").withColumn("cell", F.explode(cells))
 
 
-def _crossing_cells(members: DataFrame, chunk_weight: int) -> DataFrame:
-    """Cells of two chunks in which all sets of a band meet, except that its largest component never meets itself."""
+def _crossing_cells(members: DataFrame, chunk_weight: int, fair_share: int) -> DataFrame:
+    """Cells of two chunks in which all sets of a band meet, except that its largest component never meets itself.
+
+    The other sets are copied to each chunk of that component, so its chunks are lighter only where they are few.
+    """
+    loose_weight = F.sum("weight") - F.max("weight")
+    settled_weight = F.least(F.greatest(loose_weight, F.lit(fair_share)), F.lit(chunk_weight))
     bands = (
         members.groupBy("tile", "band", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("tile", "band")
         .agg(
             F.max_by("component", F.struct("weight", "component")).alias("largest"),
-            F.ceil(F.max("weight") / chunk_weight).alias("settled"),
-            F.ceil((F.sum("weight") - F.max("weight")) / chunk_weight).alias("loose"),
+            F.ceil(F.max("weight") / settled_weight).alias("settled"),
+            F.ceil(loose_weight / chunk_weight).alias("loose"),
         )
         .where("loose > 0")
     )
@@ -274,14 +279,15 @@ def _connect(
 ) -> DataFrame:
     """Links between nodes that connect all that any links would. ``candidates`` are profiles with their nodes."""
     homes = candidates.selectExpr("node", "node AS component", "size", "explode(array(doc_id, home)) AS tile")
-    cells = _home_cells(_in_bands(homes.dropna().distinct(), threshold), min(chunk_weight, _fair_share(candidates)))
+    fair_share = _fair_share(candidates)
+    cells = _home_cells(_in_bands(homes.dropna().distinct(), threshold), min(chunk_weight, fair_share))
     at_home = _links_in(cells, sets, threshold)
 
     labelled = lookup(candidates.select("doc_id", "node", "size", "unindexed"), components(at_home), ["node"])
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     with materialized(sets.join(_unfinished(labelled, sharing, threshold), "node")) as unfinished:
         members = materialize(_in_bands(_tile_members(unfinished, threshold), threshold))
-        return at_home.union(_links_in(_crossing_cells(members, chunk_weight), unfinished, threshold))
+        return at_home.union(_links_in(_crossing_cells(members, chunk_weight, fair_share), unfinished, threshold))
 
 
 class _Corpus:
@@ -337,7 +343,8 @@ def every_link(
     corpus = _Corpus(docs, threshold, shingle_words)
     with materialized(corpus.sets.withColumn("component", F.col("node"))) as sets:
         in_tiles = materialize(_in_bands(_tile_members(sets, corpus.threshold), corpus.threshold))
-        found = _links_in(_crossing_cells(in_tiles, chunk_weight), sets, corpus.threshold, merging=False)
+        cells = _crossing_cells(in_tiles, chunk_weight, _fair_share(corpus.candidates))
+        found = _links_in(cells, sets, corpus.threshold, merging=False)
     links = materialize(_each_once(found))
     copies = corpus.candidates.groupBy(F.col("node").alias("partner")).count()
     both_ways = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (node, partner)")
