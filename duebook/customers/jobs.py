@@ -58,10 +58,19 @@ def _repair_hierarchy(workspace: Workspace, customers: DataFrame, links: DataFra
 
 def _snapshot(workspace: Workspace) -> DataFrame:
     if SNAPSHOT in workspace.staging:
-        return workspace.staging.read(SNAPSHOT)
+        return workspace.staging.read_for_join(SNAPSHOT)
     return workspace.master_so_far(CUSTOMER_MASTER).selectExpr(*CUSTOMER_EXTRACT.columns, "string(NULL) AS laststate")
 
 
+def pending_changes(workspace: Workspace) -> DataFrame:
+    """How the stored snapshot differs from the master."""
+    if CUSTOMER_MASTER.name in workspace.masters:
+        master = workspace.masters.read_for_join(CUSTOMER_MASTER.name, CUSTOMER_MASTER.schema)
+    else:
+        master = workspace.master_so_far(CUSTOMER_MASTER)
+    return diff_customers(master, _snapshot(workspace))
+
+
 def refresh_customers(
     sources: Sources, workspace: Workspace, as_of: datetime, by_field: bool = False, staged_overlay: bool = False
 ) -> DataFrame:
@@ -72,10 +81,9 @@ def refresh_customers(
     updated = apply_changes(diff_customers(remembered, merged), {"laststate": F.col("flag")})
     repaired = _repair_hierarchy(workspace, updated, links).drop("old_parent", "action")
     by_id = Layout.bucketed(workspace.spark, CUSTOMER_MASTER.key)
-    snapshot = workspace.staging.write(SNAPSHOT, by_id.arrange(repaired), layout=by_id)
-    changes = diff_customers(workspace.master_so_far(CUSTOMER_MASTER), snapshot)
+    workspace.staging.write(SNAPSHOT, by_id.arrange(repaired), layout=by_id)
     # The comparison leaves every row in the task of its bucket.
-    master = apply_changes(changes, {"lastmod": timestamp(as_of)})
+    master = apply_changes(pending_changes(workspace), {"lastmod": timestamp(as_of)})
     return workspace.replace_master(CUSTOMER_MASTER, master, layout=by_id)
 
 

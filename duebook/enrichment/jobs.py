@@ -13,6 +13,7 @@ from duebook.functions.dates import DayWindow
 from duebook.ledger.jobs import with_changed_items
 from duebook.operators.marks import earliest_day
 from duebook.schemas import CUSTOMER_MASTER, FISCAL_CALENDAR, ITEM_MASTER, STATEMENT_MASTER
+from duebook.sources.layouts import Layout
 from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
 
@@ -36,7 +37,7 @@ def enrich_customers(workspace: Workspace, since: datetime, as_of: datetime) ->
     return workspace.replace_master(CUSTOMER_MASTER, reactivate(active, as_of), notes=["reactivated"])
 
 
-def enrich_items(workspace: Workspace, as_of: datetime) -> DataFrame:
+def enrich_items(workspace: Workspace, as_of: datetime, layout: Layout | None = None) -> DataFrame:
     """Fill missing accounting dates, and then the missing due dates, which may follow from them."""
     transactions, with_due_dates = workspace.master(STATEMENT_MASTER), _due_dater(workspace, as_of)
     dated = _dating(
@@ -44,7 +45,7 @@ def enrich_items(workspace: Workspace, as_of: datetime) -> DataFrame:
         F.expr("duedate IS NULL OR (k84acctdate IS NULL AND xactref IS NOT NULL)"),
         lambda items: with_due_dates(stamp_accounting_dates(items, transactions, as_of)),
     )
-    return workspace.replace_master(ITEM_MASTER, dated)
+    return workspace.replace_master(ITEM_MASTER, dated, layout=layout)
 
 
 def enrich_masters(workspace: Workspace, since: datetime, as_of: datetime) -> DataFrame:

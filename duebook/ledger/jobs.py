@@ -23,6 +23,7 @@ from duebook.sources.tables import Sources
 from duebook.workspace import Workspace
 
 ALTERNATE_COLUMNS = ("altcurr", "orgval_alt", "openval_alt", "payval_alt")
+BY_DAY_OF_CLEARING = Layout(dated_by="cleardate")
 
 
 def as_master_items(extract: DataFrame, as_of: datetime) -> DataFrame:
@@ -48,7 +49,11 @@ def with_changed_items(
 
 
 def refresh_items(
-    sources: Sources, workspace: Workspace, as_of: datetime, history_days: int = HISTORY_DAYS
+    sources: Sources,
+    workspace: Workspace,
+    as_of: datetime,
+    history_days: int = HISTORY_DAYS,
+    layout: Layout = BY_DAY_OF_CLEARING,
 ) -> DataFrame:
     """Load what changed after the master's last posting day, and drop items that cleared too long ago.
 
@@ -59,7 +64,7 @@ def refresh_items(
         return rebuild_items(sources, workspace, as_of, history_days)
     window, cutoff = DayWindow(last_posted + ONE_DAY, as_of.date()), as_of - timedelta(days=history_days)
     kept = apply_retention(with_changed_items(sources, workspace, window, as_of, cutoff), "cleardate", cutoff)
-    return workspace.replace_master(ITEM_MASTER, kept, layout=Layout(dated_by="cleardate"))
+    return workspace.replace_master(ITEM_MASTER, kept, layout=layout)
 
 
 def refresh_settlements(

@@ -36,7 +36,7 @@ def lookup(
     Where the key is often null, ``spread_nulls_by`` names columns by which those rows, which match nothing,
     are spread over all partitions.
     """
-    row_hash = _key_hash(rows, on)
+    row_hash = f"xxhash64({', '.join(on)})"
     if spread_nulls_by:
         has_null = " OR ".join(f"{name} IS NULL" for name in on)
         row_hash = f"IF({has_null}, xxhash64({', '.join(spread_nulls_by)}), {row_hash})"
@@ -60,19 +60,21 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], by: str,
     return lookup(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _bits(key_hash: str) -> str:
+    """SQL for the bits of a key within its word. A shift heeds only the lowest six bits of its distance."""
+    return " | ".join(f"(1L << int({key_hash} >> {58 - 6 * number}))" for number in range(_BITS_PER_KEY))
+
+
 def _bloom_filter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
     """The words of a Bloom filter of the ``wanted`` keys, and the join condition under which a row passes it.
 
     The low bits of a key's hash choose a word, and groups of six high bits choose the bits in it. Since all bits of
     a key lie in one word, a row is tested by a single lookup.
     """
-    key_hash = _key_hash(rows, on)
-    word = f"{key_hash} & {_SIEVE_WORDS - 1}"
-    shifts = range(64 - 6 * _BITS_PER_KEY, 64, 6)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in shifts)
-    hashed = wanted.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
-    words = hashed.groupBy("_word").agg(F.expr("bit_or(_bits) AS _bits"))
-    return F.broadcast(words), F.expr(f"({word}) = _word AND (~_bits & ({bits})) = 0")
+    own_hash, of_word = f"xxhash64({', '.join(on)})", f"& {_SIEVE_WORDS - 1}"
+    hashed = wanted.selectExpr(f"{_key_hash(rows, on)} AS _hash")
+    words = hashed.groupBy(F.expr(f"_hash {of_word} AS _word")).agg(F.expr(f"bit_or({_bits('_hash')}) AS _bits"))
+    return F.broadcast(words), F.expr(f"({own_hash} {of_word}) = _word AND (~_bits & ({_bits(own_hash)})) = 0")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

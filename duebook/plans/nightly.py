@@ -17,9 +17,10 @@ from duebook.enrichment.jobs import enrich_customers, enrich_items
 from duebook.feeds.jobs import feed_marks, write_feed
 from duebook.feeds.layouts import FEEDS, Feed
 from duebook.functions.dates import run_id
-from duebook.ledger.jobs import refresh_items, refresh_settlements
+from duebook.ledger.jobs import BY_DAY_OF_CLEARING, refresh_items, refresh_settlements
 from duebook.plans.journal import Journal
 from duebook.session import run_together
+from duebook.sources.layouts import Layout
 from duebook.sources.tables import Sources
 from duebook.statements.files import StatementSource
 from duebook.statements.jobs import refresh_statements
@@ -65,7 +66,8 @@ class NightlyRun:
         """Bring the four masters up to date. They do not depend on one another, so they load side by side."""
         receivables = {"as_of": self.as_of, "history_days": self.history_days}
         loads = {
-            "load_items": partial(refresh_items, self.sources, **receivables),
+            # Enrichment writes the items again, so only that write sorts them into folders by day.
+            "load_items": partial(refresh_items, self.sources, layout=Layout(), **receivables),
             "load_settlements": partial(refresh_settlements, self.sources, **receivables),
             "load_statements": partial(
                 refresh_statements, self.statements, as_of=self.as_of, history_months=self.history_months
@@ -79,7 +81,7 @@ class NightlyRun:
     def enrich(self) -> None:
         since = self.journal.last_run_of("enrich_customers", self.as_of) or self.previous_run or datetime.min
         self._stage("enrich_customers", partial(enrich_customers, since=since, as_of=self.as_of), stamps=True)
-        self._stage("enrich_items", partial(enrich_items, as_of=self.as_of), stamps=True)
+        self._stage("enrich_items", partial(enrich_items, as_of=self.as_of, layout=BY_DAY_OF_CLEARING), stamps=True)
 
     def publish(self) -> None:
         for feed in FEEDS:

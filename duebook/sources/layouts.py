@@ -53,8 +53,7 @@ class Layout:
         mode = "append" if isinstance(folder, OwnFolder) else "error"
         if self.buckets:
             with _catalog_name(rows.sparkSession) as name:
-                writer = rows.write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
-                writer.saveAsTable(name, "parquet", path=folder.uri())
+                rows.write.bucketBy(self.buckets, *self.key).saveAsTable(name, "parquet", path=folder.uri())
         elif self.dated_by:
             day = F.to_date(self.dated_by)
             dated = rows.withColumn(_PERIOD, F.trunc(day, "month") if self.monthly else day)
@@ -65,13 +64,6 @@ class Layout:
     def read(self, folder: Location, schema: StructType, since: datetime | None = None) -> DataFrame:
         """The stored rows. With ``since``, the folders of days or months that ended by then are not read."""
         spark = folder.spark
-        if self.buckets:
-            columns, key = schema.toNullable().toDDL(), ", ".join(self.key)
-            clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
-            path = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
-            with _catalog_name(spark) as name:
-                spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustering} LOCATION '{path}'")
-                return spark.table(name)
         if not self.dated_by:
             return spark.read.schema(schema).parquet(folder.path)
         rows = spark.read.schema(StructType([*schema, StructField(_PERIOD, DATE)])).parquet(folder.path)
@@ -79,3 +71,13 @@ class Layout:
             first = since.date().replace(day=1) if self.monthly else since.date()
             rows = rows.where(f"{_PERIOD} IS NULL OR {_PERIOD} >= DATE '{first}'")
         return rows.drop(_PERIOD)
+
+    def read_for_join(self, folder: Location, schema: StructType) -> DataFrame:
+        """Like ``read``, but with any buckets made known to the planner, which takes a visit to the catalog."""
+        if not self.buckets:
+            return self.read(folder, schema)
+        path = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
+        storage = f"USING parquet CLUSTERED BY ({', '.join(self.key)}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        with _catalog_name(folder.spark) as name:
+            folder.spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {storage}")
+            return folder.spark.table(name)

@@ -147,6 +147,14 @@ class TableStore:
         seed = self.seeds[name]
         return seed() if callable(seed) else self.root.spark.read.load(seed, "parquet", seed_schema)
 
+    def read_for_join(self, name: str, seed_schema: StructType | None = None) -> DataFrame:
+        """Like ``read``, but a join on the key of the table's buckets does not shuffle it."""
+        versions = self.versions(name)
+        if not (current := versions.current(self.label) or versions.current()):
+            return self.read(name, seed_schema)
+        schema, layout = _description(current)
+        return layout.read_for_join(current, schema)
+
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names()}
 

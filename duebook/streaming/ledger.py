@@ -69,9 +69,10 @@ class LedgerSummary(ABC):
 
         The copy is made again only when the source's files have changed.
         """
+        copies = TableStore(self.folder / LOOKUPS, label=_state_of(rows))
         layout = Layout.bucketed(self.folder.spark, on)
-        copy = TableStore(self.folder / LOOKUPS, label=_state_of(rows)).write(name, layout.arrange(rows), layout=layout)
-        return stream.join(copy, list(on), how)
+        copies.write(name, layout.arrange(rows), layout=layout)
+        return stream.join(copies.read_for_join(name), list(on), how)
 
 
 class ItemStates(LedgerSummary):

@@ -34,6 +34,7 @@ def test_a_layout_changes_neither_rows_nor_columns_and_leaves_the_catalog_empty(
     step.write("t", layout.arrange(rows), layout=layout)
     assert_same_rows(step.write("t", rows.limit(0)), rows)
     assert_same_rows(TableStore(step.root).read("t"), rows)
+    assert_same_rows(step.read_for_join("t"), rows)
     assert (step.layout("t"), spark.sql("SHOW TABLES LIKE 'duebook*'").count()) == (layout, 0)
 
 
@@ -73,7 +74,7 @@ def test_snapshot_and_master_are_compared_without_an_exchange_after_a_night(spar
     enrich_customers(workspace, datetime.min, RUN_TIME)
 
     snapshot = workspace.staging.read(customer_jobs.SNAPSHOT)
-    changes = customer_jobs.diff_customers(workspace.master(CUSTOMER_MASTER), snapshot)
+    changes = customer_jobs.pending_changes(workspace)
     changes.explain()
     assert re.findall("Exchange|SortMergeJoin", capsys.readouterr().out) == ["SortMergeJoin"]
     assert values(changes.groupBy("flag").agg(F.count("*"))) == [("identical", snapshot.count())]

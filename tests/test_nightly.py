@@ -41,6 +41,11 @@ def test_a_run_publishes_marks_and_snapshots_everything(undisturbed):
         assert_same_rows(snapshot[table.name], workspace.master(table))
 
 
+def test_a_run_leaves_every_master_laid_out_for_the_next(undisturbed):
+    layouts = (undisturbed.workspace.masters.layout(table.name) for table in LOADED_MASTERS.values())
+    assert {layout.dated_by or layout.key for layout in layouts} == {"cleardate", "paydate", "acctdate", ("custid",)}
+
+
 def test_a_run_frees_the_versions_that_it_has_replaced_itself(undisturbed):
     assert obsolete_folders(undisturbed.workspace) == []
     versions = undisturbed.workspace.masters.versions(ITEM_MASTER.name).all()
