@@ -190,6 +190,6 @@ def test_the_queries_match_the_libraries(spark, small_data_dir, pieces):
 
 def test_a_word_of_a_megabyte_is_merged_as_the_library_does():
     file = read_vocabulary(queries.WORD_TOKENIZER)
-    word = prose(170_000).replace(" ", "")
+    word = prose(175_000).replace(" ", "")
     ids, _ = bpe.BytePairCodec(file).encode(pa.array([word]))
     assert len(word) > 10**6 and ids.tolist() == Tokenizer.from_buffer(file).encode(word, add_special_tokens=False).ids
