@@ -22,6 +22,10 @@ class Entry(NamedTuple):
     size: int
     modified_millis: int
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 @cache
 def _column_reader(spark: SparkSession, getter: str) -> Callable[[JavaObject], list[str]]:

@@ -6,8 +6,9 @@ a file of any size can be parsed by many tasks and its lines still be numbered.
 blocks, so whoever needs positions twice stores them.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from duebook.sources.files import Entry, Location
 from duebook.sources.scratch import scratch_location
 
 _LINES_PER_BLOCK = 1_000_000
+_FILES_AT_ONCE = 200_000
 # By default a stream ignores files that are a week older than the newest that it has seen.
 _ANY_AGE = "3650000d"
 
@@ -54,7 +56,10 @@ class LandingFolder:
     max_copied_bytes: int = 2**28
 
     def lines(self, wanted: Column | None = None) -> DataFrame:
-        """Unwanted files, of whatever name and size, are ruled out from the listing and neither opened nor copied."""
+        """Unwanted files, of whatever name and size, are ruled out from the listing and neither opened nor copied.
+
+        Spark is then given the wanted files by name, so it lists no folder again and indexes no other file.
+        """
         text = self._read(["_metadata.file_block_start AS block", "value AS line"], wanted)
         # Spark gives a task only a few dozen files, however small, so tasks are merged to the usual number.
         spark = self.root.spark
@@ -89,26 +94,37 @@ class LandingFolder:
 
     def _read(self, columns: Sequence[str], wanted: Column | None) -> DataFrame:
         reader = self.root.spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True)
-        hidden = [entry for entry in self.root.walk() if _is_hidden(entry.path.rpartition("/")[2])]
-        folders = [self.root, *(self.root / entry.path for entry in hidden if _is_skipped_folder(entry))]
-        rows = reader.load([folder.literal() for folder in folders]).select(*_file_columns(self.root, columns))
-        files = list(filter(_has_content, hidden))
-        if wanted is not None:
-            rows, files = rows.where(wanted), self._passing(files, wanted)
-        if not files:
+        paths, hidden_files = self._find_all() if wanted is None else self._find(wanted)
+        rows = reader.load([path.literal() for path in paths]).select(*_file_columns(self.root, columns))
+        if not hidden_files:
             return rows
-        copies = self._visible_copies(files)
+        copies = self._visible_copies(hidden_files)
         copied = reader.load(copies.literal()).select(*_file_columns(copies, columns))
         return rows.union(copied.withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1")))
 
+    def _find_all(self) -> tuple[list[Location], list[Entry]]:
+        """The folders to name to Spark, and the files in them that it would pass over."""
+        hidden = [entry for entry in self.root.walk() if _is_hidden(entry.name)]
+        folders = [self.root / entry.path for entry in hidden if _is_skipped_folder(entry)]
+        return [self.root, *folders], list(filter(_has_content, hidden))
+
+    def _find(self, wanted: Column) -> tuple[list[Location], list[Entry]]:
+        """The wanted files that can be named to Spark, and those that it would pass over."""
+        files = list(self._passing(wanted))
+        visible = [self.root / file.path for file in files if not _is_hidden(file.name)]
+        return visible, [file for file in files if _is_hidden(file.name)]
+
     def _as_table(self, files: Iterable[Entry]) -> DataFrame:
         rows = [(file.path, file.modified_millis) for file in files]
         listed = self.root.spark.createDataFrame(rows, "file_path string, millis bigint")
         return listed.select("file_path", _utc_time("millis * 1000").alias("modified_at"))
 
-    def _passing(self, files: list[Entry], wanted: Column) -> list[Entry]:
-        paths = {row.file_path for row in self._as_table(files).where(wanted).collect()} if files else ()
-        return [file for file in files if file.path in paths]
+    def _passing(self, wanted: Column) -> Iterator[Entry]:
+        """The listing is tested in parts as the walk goes on, so years of old files are never held at once."""
+        files = filter(_has_content, self.root.walk())
+        while some := list(islice(files, _FILES_AT_ONCE)):
+            paths = {row.file_path for row in self._as_table(some).where(wanted).select("file_path").collect()}
+            yield from (file for file in some if file.path in paths)
 
     def _visible_copies(self, files: list[Entry]) -> Location:
         """A new folder that holds the files under their paths, with an x before every name."""
@@ -126,7 +142,7 @@ def _is_hidden(name: str) -> bool:
 
 def _is_skipped_folder(hidden: Entry) -> bool:
     """Spark does enter folders that are named like the summary files of Parquet."""
-    return hidden.is_folder and not hidden.path.rpartition("/")[2].startswith(("_metadata", "_common_metadata"))
+    return hidden.is_folder and not hidden.name.startswith(("_metadata", "_common_metadata"))
 
 
 def _has_content(entry: Entry) -> bool:

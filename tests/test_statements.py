@@ -79,6 +79,24 @@ def test_an_unwanted_file_is_never_opened(folder):
     assert values(landing.lines(selection.is_new(None, RUN_TIME, 6)), "line") == ["AK00"]
 
 
+def test_a_selective_read_names_only_the_wanted_files_to_spark(folder, monkeypatch):
+    monkeypatch.setattr("duebook.statements.files._FILES_AT_ONCE", 3)
+    paths = [f"{sender}/lik8407{day:02d}.txt" for sender in ("a", "b/2016", "c") for day in range(1, 5)]
+    landing = land(folder, *(statement_file(path, RUN_TIME, path) for path in paths))
+    lines = landing.lines(selection.file_name() == "lik840702.txt")
+    assert sorted(lines.inputFiles()) == [f"file://{folder}/{path}" for path in paths[1::4]]
+    assert values(lines, "line") == paths[1::4]
+    assert read_details(landing.lines(F.lit(False))).isEmpty()
+
+
+def test_a_selective_read_finds_wanted_files_of_any_name(folder):
+    paths = ["_old/a.txt", "_old/.deep[1]/a*.txt", "a/_b.txt", "_e=1/f", "g/_h=2", "b c/two+é%20,{x}.txt"]
+    new = [statement_file(path, RUN_TIME, header_line(), detail_line("1")) for path in paths]
+    old = [statement_file(f"{path}.txt", "2015-01-01", header_line(), detail_line("2")) for path in paths]
+    lines = land(folder / "in{box}", *new, *old).lines(F.year("modified_at") == 2016)
+    assert_same_rows(read_details(lines), read_details(archive(*new).lines()))
+
+
 def test_the_selective_loads_ignore_a_large_hidden_backup(folder, workspace, monkeypatch):
     landing = land(folder / "in", statement_file("a/lik840701.txt", RUN_TIME, header_line(), detail_line("1")))
     with open(f"{landing.root}/a/_old_backup.zip", "wb") as backup:
