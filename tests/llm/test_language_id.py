@@ -1,5 +1,7 @@
+import math
+import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -51,6 +53,56 @@ def test_lanes_change_no_span_even_where_a_lead_must_last_through_many():
     np.testing.assert_array_equal(viterbi(scores, offsets, 6.0, lane_words=64), in_one_lane)
 
 
+def features(word):
+    data = word.encode()
+    return list(enumerate([data, data[:2], data[:4], data[-2:], data[-4:]]))
+
+
+def word_scores(word, seen):
+    """Each language's score for a word, from the words ``seen`` in it, with every feature counted in full."""
+    scores = {lang: 0 if any(other.isascii() == word.isascii() for other in seen[lang]) else -1000 for lang in seen}
+    for feature in features(word):
+        shares = {lang: sum(feature in features(other) for other in seen[lang]) / len(seen[lang]) for lang in seen}
+        floor = 0.05 * sum(shares.values()) / len(seen)
+        for lang, share in shares.items():
+            scores[lang] += math.log((share + floor) / (max(shares.values()) + floor)) / 5
+    return scores
+
+
+def brute_force(words, scores, penalty):
+    """The main language, its score, and the language and text of each span, by trying every labelling."""
+
+    def total(path):
+        switches = sum(one != other for one, other in pairwise(path))
+        return sum(scores[word][lang] for word, lang in zip(words, path)) - penalty * switches
+
+    best, spans, shares = max(product(SYLLABLES, repeat=len(words)), key=total), [], Counter()
+    for lang, labelled in groupby(zip(best, words), key=lambda pair: pair[0]):
+        span = [word for _, word in labelled]
+        odds = {other: math.exp(sum(scores[word][other] for word in span)) for other in SYLLABLES}
+        shares[lang] += odds[lang] / sum(odds.values()) * len("".join(span)) / len("".join(words))
+        spans.append((lang, " ".join(span)))
+    return *shares.most_common(1)[0], spans
+
+
+@pytest.mark.parametrize("penalty", [0.3, 2.0])
+def test_training_and_labelling_equal_brute_force_where_two_languages_share_their_words(spark, penalty):
+    draw, latin = random.Random(5), sorted(set(prose(20, 1, ("ka", "to", "mi", "ung")).split()))
+    vocabularies = {"aa": latin, "bb": latin[::-1], "cc": text_in("cc", 4).split()}
+    seen = {lang: draw.choices(words, range(1, len(words) + 1), k=300) for lang, words in vocabularies.items()}
+    examples = [(" ".join(words[half::2]), lang) for lang, words in seen.items() for half in (0, 1)]
+    scores = {word: word_scores(word, seen) for word in sorted(set().union(*seen.values()))}
+    texts = [" ".join(draw.choices(list(scores), k=draw.randint(1, 7))) for _ in range(60)]
+
+    found = identify(documents(texts), train(frame("text string, lang string", examples)), penalty).collect()
+    assert len(found) == len(texts) and max(len(row.spans) for row in found) > 2
+    for row in found:
+        text = texts[row.doc_id]
+        lang, score, spans = brute_force(text.split(), scores, penalty)
+        assert [(span.lang, text[span.start : span.end]) for span in row.spans] == spans
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5))
+
+
 @pytest.mark.parametrize("larger", ["aa", "cc"])
 def test_a_tie_goes_to_the_language_with_more_training_rows(spark, larger):
     rows = [(text_in(language, 50), language) for language in ("aa", "cc", larger)]
