@@ -5,7 +5,8 @@ quoting, so a row whose text holds a pipe or a line break goes to the quarantine
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from duebook.operators.joins import lookup
 from duebook.schemas import CUSTOMER_MASTER, ITEM_MASTER, TEXT
 from duebook.session import run_together
 from duebook.sources.delimited import Dialect, breaks_layout, layout_rules, read_delimited, write_delimited
-from duebook.sources.files import Location
+from duebook.sources.files import Location, OwnFolder
 from duebook.sources.store import COMPLETE, Versions
 from duebook.workspace import Workspace
 
@@ -54,15 +55,29 @@ def _write(
     run_together(workspace.spark, writes)
 
 
-def send(workspace: Workspace, name: str, rows: DataFrame, note: str = "") -> Location:
+@contextmanager
+def drafts_folder(workspace: Workspace) -> Iterator[Location]:
+    """A new hidden folder in the outbox. Whatever has not gone out when the block is left is removed with it."""
+    folder = OwnFolder(outbox(workspace), f"_pending-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def _draft(workspace: Workspace, rows: DataFrame, folder: Location, note: str = "") -> Location:
+    _write(workspace, folder.name, rows, folder, FEED_DIALECT)
+    folder.write_marker(COMPLETE, note)
+    return folder
+
+
+def send(workspace: Workspace, name: str, rows: DataFrame) -> Location:
     """Put rows that are laid out for a feed into the outbox, under a name that has not been used."""
     target = outbox(workspace) / name
     if target.exists():
         raise FileExistsError(f"{target} has been sent already")
-    pending = outbox(workspace) / f"_pending-{uuid.uuid4().hex}"
-    _write(workspace, name, rows, pending, FEED_DIALECT)
-    pending.write_marker(COMPLETE, note)
-    pending.rename(target)
+    with drafts_folder(workspace) as drafts:
+        _draft(workspace, rows, drafts / name).rename(target)
     return target
 
 
@@ -80,14 +95,31 @@ def sent_feeds(workspace: Workspace, feed: Feed) -> dict[datetime, Location]:
     return {datetime.fromisoformat(run): folder for folder in folders if (run := folder.read_marker(COMPLETE))}
 
 
-def write_feed(workspace: Workspace, feed: Feed, rows: DataFrame, since: datetime | None, as_of: datetime) -> Location:
-    """Write the rows that changed after ``since``, unless this run has written the feed before."""
+def draft_feed(
+    workspace: Workspace, feed: Feed, rows: DataFrame, since: datetime | None, as_of: datetime, drafts: Location
+) -> None:
+    """Write the rows that changed after ``since`` into ``drafts``, unless this run's feed has gone out already."""
     folder = feed_folder(workspace, feed, as_of)
     if folder.exists():
-        return folder
+        return
     if since and since > as_of:
         raise ValueError(f"{feed.name} has been sent up to {since}; choose a run time after that")
-    return send(workspace, folder.name, feed.lay_out(feed.changes(rows, since)), run_id(as_of))
+    _draft(workspace, feed.lay_out(feed.changes(rows, since)), drafts / folder.name, run_id(as_of))
+
+
+def release_feed(workspace: Workspace, feed: Feed, as_of: datetime, drafts: Location) -> Location:
+    """Let a drafted feed appear in the outbox, unless this run's feed is there already."""
+    folder = feed_folder(workspace, feed, as_of)
+    if not folder.exists():
+        (drafts / folder.name).rename(folder)
+    return folder
+
+
+def write_feed(workspace: Workspace, feed: Feed, rows: DataFrame, since: datetime | None, as_of: datetime) -> Location:
+    """Write the rows that changed after ``since``, unless this run has written the feed before."""
+    with drafts_folder(workspace) as drafts:
+        draft_feed(workspace, feed, rows, since, as_of, drafts)
+        return release_feed(workspace, feed, as_of, drafts)
 
 
 def publish_feed(workspace: Workspace, feed: Feed, rows: DataFrame, as_of: datetime) -> Location:

@@ -14,12 +14,13 @@ from duebook import rules
 from duebook.archive.snapshots import Snapshots
 from duebook.customers.jobs import refresh_customers
 from duebook.enrichment.jobs import enrich_customers, enrich_items
-from duebook.feeds.jobs import feed_marks, write_feed
+from duebook.feeds.jobs import draft_feed, drafts_folder, feed_marks, release_feed
 from duebook.feeds.layouts import FEEDS, Feed
 from duebook.functions.dates import run_id
 from duebook.ledger.jobs import BY_DAY_OF_CLEARING, refresh_items, refresh_settlements
 from duebook.plans.journal import Journal
 from duebook.session import run_together
+from duebook.sources.files import Location
 from duebook.sources.layouts import Layout
 from duebook.sources.tables import Sources
 from duebook.statements.files import StatementSource
@@ -84,20 +85,32 @@ class NightlyRun:
         self._stage("enrich_items", partial(enrich_items, as_of=self.as_of, layout=BY_DAY_OF_CLEARING), stamps=True)
 
     def publish(self) -> None:
-        for feed in FEEDS:
-            self._publish(feed)
+        """Draft the feeds side by side where no receiver sees them, and then let them go out one by one."""
+        with drafts_folder(self.workspace) as drafts:
+            run_together(self.workspace.spark, [partial(self._draft, feed, drafts) for feed in FEEDS])
+            for feed in FEEDS:
+                self._release(feed, drafts)
 
     def archive(self) -> None:
         snapshots, today = Snapshots.of(self.workspace), self.as_of.date()
         self._stage("take_snapshot", lambda workspace: snapshots.take(today, workspace.masters.read_all()))
         self._stage("prune_snapshots", lambda _: snapshots.prune(today, self.snapshot_days))
 
-    def _publish(self, feed: Feed) -> None:
-        marks = feed_marks(self.workspace)
-        since = marks.current(feed.name) or self.previous_run
-        rows = self.workspace.master(feed.master)
-        self._stage(f"write_{feed.name}", lambda workspace: write_feed(workspace, feed, rows, since, self.as_of))
-        self._stage(f"mark_{feed.name}", lambda _: marks.advance(feed.name, self.as_of))
+    def _draft(self, feed: Feed, drafts: Location) -> None:
+        """Prepare the stage that writes a feed. A draft lasts for one attempt, so it is never out of date."""
+        stage = f"write_{feed.name}"
+        if stage in self.journal.finished_stages(self.as_of):
+            return
+        with self.journal.recording_failure(self.as_of, stage):
+            since = feed_marks(self.workspace).current(feed.name) or self.previous_run
+            draft_feed(self._step(stage), feed, self.workspace.master(feed.master), since, self.as_of, drafts)
+
+    def _release(self, feed: Feed, drafts: Location) -> None:
+        self._stage(f"write_{feed.name}", lambda workspace: release_feed(workspace, feed, self.as_of, drafts))
+        self._stage(f"mark_{feed.name}", lambda workspace: feed_marks(workspace).advance(feed.name, self.as_of))
+
+    def _step(self, stage: str) -> Workspace:
+        return self.workspace.for_step(f"{run_id(self.as_of)}-{stage}")
 
     def _begin(self, name: str, work: Callable[[Workspace], object], stamps: bool = False) -> Callable[[], None]:
         """Announce a stage and return what is left to do of it. One that ``stamps`` rows must not trail the feeds."""
@@ -108,8 +121,7 @@ class NightlyRun:
                 self.on_stage(name)
             if stamps:
                 feed_marks(self.workspace).require_unsent(self.as_of)
-        step = self.workspace.for_step(f"{run_id(self.as_of)}-{name}")
-        return partial(self.journal.run, self.as_of, name, partial(work, step))
+        return partial(self.journal.run, self.as_of, name, partial(work, self._step(name)))
 
     def _stage(self, name: str, work: Callable[[Workspace], object], stamps: bool = False) -> None:
         self._begin(name, work, stamps)()

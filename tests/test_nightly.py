@@ -1,10 +1,11 @@
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from duebook.archive.snapshots import Snapshots
-from duebook.feeds.jobs import feed_folder, feed_marks, outbox, read_fields
+from duebook.feeds.jobs import draft_feed, feed_folder, feed_marks, outbox, read_fields
 from duebook.feeds.layouts import CUSTOMER_FEED, FEEDS, ITEM_FEED, SETTLEMENT_FEED
 from duebook.plans.nightly import NightlyRun
 from duebook.plans.queries import LOADED_MASTERS, trial_run
@@ -106,6 +107,28 @@ def test_no_feed_goes_out_after_one_has_failed(spark, small_data_dir):
         night.run()
     assert [folder.name for folder in outbox(night.workspace).children()] == [f"2016-07-01_{SETTLEMENT_FEED.name}"]
     assert [feed_marks(night.workspace).current(feed.name) for feed in FEEDS] == [RUN_TIME, None, None]
+    assert not any(entry.path.startswith("_") for entry in outbox(night.workspace).walk())
+
+
+def test_a_failed_draft_holds_back_all_feeds_and_leaves_nothing_behind(undisturbed, folder, monkeypatch):
+    def fail_at_the_end(workspace, feed, *rest):
+        draft_feed(workspace, feed, *rest)
+        if feed is ITEM_FEED:
+            raise PowerCut(feed.name)
+
+    seeds = {table.name: partial(undisturbed.workspace.master, table) for table in LOADED_MASTERS.values()}
+    night = replace(undisturbed, workspace=Workspace(folder, seeds))
+    with monkeypatch.context() as patched, pytest.raises(PowerCut):
+        patched.setattr("duebook.plans.nightly.draft_feed", fail_at_the_end)
+        night.publish()
+    assert list(outbox(night.workspace).walk()) == []
+    assert [feed_marks(night.workspace).current(feed.name) for feed in FEEDS] == [None] * 3
+    (run,) = night.journal.root.children()
+    assert [entry.name.partition("-")[0] for entry in run.children()] == [f"write_{ITEM_FEED.name}.failed"]
+
+    night.publish()
+    for feed in FEEDS:
+        assert_same_rows(sent(night, feed), sent(undisturbed, feed))
 
 
 def test_the_next_night_sends_a_paid_a_new_and_a_reopened_item_once_each(workspace):
