@@ -48,6 +48,14 @@ def workspace(folder):
     return Workspace(folder / "workspace")
 
 
+@pytest.fixture
+def listing_jobs(spark):
+    """Tells how often in this test executors have sent a listing of files to the driver."""
+    counter = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    before = counter.getCount()
+    return lambda: counter.getCount() - before
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -172,6 +172,18 @@ def test_a_name_that_a_stream_cannot_see_is_an_error(folder, path):
         job.watch(land(folder / "landing", statement_file(path, "2016-03-02", header_line())))
 
 
+def test_no_start_or_batch_sends_the_listing_of_a_mounted_folder_to_the_driver(folder, listing_jobs):
+    job, settings = StatementIntake(folder / "job"), folder.spark.conf.getAll
+    for day in (1, 2):
+        # Statements made up for the test, from more senders than Spark would list without a job.
+        lines = {f"{sender}/{day}.txt": detail_line(f"{day}{sender}") for sender in range(40)}
+        files = [statement_file(path, f"2016-06-0{day}", header_line(), detail) for path, detail in lines.items()]
+        job.watch(land(folder / "landing", *files)).awaitTermination()
+    assert listing_jobs() == 0
+    assert values(job.read(), "xactid") == sorted(f"{day}{sender}" for day in (1, 2) for sender in range(40))
+    assert folder.spark.conf.getAll == settings
+
+
 def test_a_running_stream_loads_a_new_file_by_itself(folder):
     job = StatementIntake(folder / "job")
     landing = land(folder / "landing", statement_file("a/1.txt", "2016-06-01", header_line(), detail_line("7")))
