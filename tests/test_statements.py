@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import DayWindow
 from duebook.rules import OPEN
 from duebook.schemas import STATEMENT_FILES, STATEMENT_MASTER
-from duebook.sources.files import Location
+from duebook.sources.files import Location, _described
 from duebook.statements import audits, jobs, selection
 from duebook.statements.files import LandingFolder, StatementArchive
 from duebook.statements.records import details_of_whole_files, first_reports, read_details
@@ -125,6 +125,25 @@ def test_a_walk_lists_each_folder_once_and_touches_nothing_else(folder):
     assert [name for name, _, _ in watched.method_calls] == ["listStatus"] * 4
 
 
+def test_a_refresh_needs_no_task_per_file_and_no_transfer_per_folder(folder, workspace, listing_jobs, monkeypatch):
+    # Statements made up for the test, from more senders than Spark would list without a job.
+    senders = [f"{number:02d}" for number in range(40)]
+    files = [statement_file(f"{name}/lik840701.txt", RUN_TIME, header_line(), detail_line(name)) for name in senders]
+    monkeypatch.setattr("duebook.sources.files._described", transfers := Mock(wraps=_described))
+    assert values(jobs.refresh_statements(land(folder / "in", *files), workspace, RUN_TIME), "xactid") == senders
+    assert (listing_jobs(), transfers.call_count) == (0, 2)
+
+
+def test_a_listing_made_in_many_parts_is_whole(folder, monkeypatch):
+    monkeypatch.setattr("duebook.sources.files._ENTRIES_AT_ONCE", 5)
+    monkeypatch.setattr("duebook.statements.files._FILES_AT_ONCE", 25)
+    (folder / "7/empty").make_folder()
+    assert LandingFolder(folder).listing().isEmpty()
+    paths = [f"{sender}/{'old/' * depth}{sender}.txt" for sender in range(40) for depth in range(sender % 4)]
+    landing = land(folder, *(statement_file(path, RUN_TIME, "AK00") for path in paths))
+    assert values(landing.listing(), "file_path") == sorted(paths)
+
+
 def test_whole_files_give_the_same_details_as_their_lines():
     files = archive(*ODD_FILES)
     assert_same_rows(details_of_whole_files(files.files), read_details(files.lines()))
