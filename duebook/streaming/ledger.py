@@ -29,6 +29,8 @@ LOOKUPS = "lookups"
 
 # Adaptive execution does not split hot keys in a stream, so the lines of one customer are spread over so many tasks.
 _SALTS = 32
+# Every salt needs all currency groups. Those of about so many elements share a row, or each batch would sort them all.
+_ELEMENTS_PER_PACK = 64
 
 
 def _state_of(rows: DataFrame) -> str:
@@ -92,11 +94,20 @@ class ItemStates(LedgerSummary):
         return items.describe_items(super().read().where(items.has_amount()))
 
     def _summarize(self, stream: DataFrame) -> DataFrame:
-        lines = items.item_lines(stream).withColumn("salt", F.pmod(F.hash(*LINE_KEY), F.lit(_SALTS)))
-        every_salt = F.expr(f"explode(sequence(0, {_SALTS - 1}))")
-        groups = items.currency_groups(self.sources.elements).withColumn("salt", every_salt)
-        grouped = self._join_standing(lines, "groups", groups, [*items.GROUP_KEY, "salt"], "left")
-        return items.fold_grouped_lines(grouped)
+        # One text per company and element, which is null if either is.
+        element = F.expr("concat(string(length(cmpcode)), ':', cmpcode, el5)")
+        pack_count = self.sources.elements.count() // _ELEMENTS_PER_PACK + 1
+        first_slot = F.pmod(F.xxhash64(element), F.lit(pack_count)) * _SALTS
+        packs = (
+            items.currency_groups(self.sources.elements)
+            .where(element.isNotNull())
+            .groupBy(first_slot.alias("slot"))
+            .agg(F.map_from_entries(F.collect_list(F.struct(element, "grpcode"))).alias("pack"))
+            .withColumn("slot", F.expr(f"explode(sequence(slot, slot + {_SALTS - 1}))"))
+        )
+        lines = items.item_lines(stream).withColumn("slot", first_slot + F.pmod(F.hash(*LINE_KEY), F.lit(_SALTS)))
+        joined = self._join_standing(lines, "group_packs", packs, ["slot"], "left")
+        return items.fold_grouped_lines(joined.withColumn("grpcode", F.try_element_at("pack", element)))
 
 
 class SettlementTotals(LedgerSummary):

@@ -2,12 +2,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from duebook.ledger.items import all_items
 from duebook.rules import OPEN, PAID
 from duebook.schemas import ITEM_MASTER, LEDGER_LINES, LEDGER_PAYLINES, STATEMENT_FILES
+from duebook.sources.store import TableStore
 from duebook.streaming.batches import BatchTable
-from duebook.streaming.ledger import CustomerBalances, ItemStates, SettlementTotals
+from duebook.streaming.ledger import LOOKUPS, CustomerBalances, ItemStates, SettlementTotals
 from duebook.streaming.statements import AccountingDates, StatementIntake, UnseenFileError
 from tests.support import (
+    assert_same_rows,
     detail_line,
     element,
     frame,
@@ -99,6 +102,19 @@ def test_later_lines_reopen_reassign_and_remove_items(folder, arrive):
     assert values(job.read(), *shown) == [(1, "123456", 3, False), (2, "654321", 15, False), (4, "123456", None, True)]
 
 
+def test_a_batch_of_lines_meets_fewer_stored_rows_than_there_are_elements(folder, arrive):
+    codes = [f"CLO{100000 + number}000" for number in range(300)]
+    lines = [line(number, 1, OPEN, 10, el5=code) for number, code in enumerate([*codes, "CLO999999000", None])]
+    elements = [{**element(code), "grpcodes": [("USE", "CAD", "KEY")[n % 3]]} for n, code in enumerate([*codes, None])]
+    of_another_company = [{**element(code), "cmpcode": "M220"} for code in codes]
+    job = ItemStates(ledger(lines, elements=elements + of_another_company), folder / "job")
+    job.start(arrive(LEDGER_LINES, *lines)).awaitTermination()
+    assert job.read().count() == 200
+    assert_same_rows(job.read(), all_items(job.sources))
+    (stored,) = TableStore(job.folder / LOOKUPS).read_all().values()
+    assert stored.count() < job.sources.elements.count()
+
+
 def test_a_repeated_pay_line_counts_but_a_repeated_batch_does_not(folder, arrive, crash_after_next_batch):
     job = SettlementTotals(ledger([line(1, 1, PAID, 10, el5=None)]), folder / "job")
     paid = payline(1, 1, 7, "2015-01-01 10:00")
